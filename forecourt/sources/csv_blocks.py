@@ -1,0 +1,109 @@
+"""Read large CSV files in parallel blocks, even where quoted fields hold line breaks.
+
+A task that starts in the middle of a file cannot know whether it is inside quotes. So each block
+is followed under both assumptions, and one summary row per block then settles which was true.
+"""
+
+from collections.abc import Sequence
+
+from pyspark.sql import DataFrame, SparkSession, Window, WindowSpec
+from pyspark.sql import functions as F
+
+from forecourt.functions.csv_text import ends_inside_quotes
+from forecourt.sources.folder import literal_path
+from forecourt.sources.scratch import materialize
+
+FILE = ["path", "modified"]
+_BLOCK = [*FILE, "block"]
+
+
+def read_lines(spark: SparkSession, paths: Sequence[str]) -> DataFrame:
+    """The physical lines of files as ``text``. ``block`` and ``position`` give their order."""
+    return spark.read.text([literal_path(path) for path in paths], lineSep="\n").select(
+        F.col("_metadata.file_path").alias("path"),
+        F.col("_metadata.file_modification_time").alias("modified"),
+        F.col("_metadata.file_block_start").alias("block"),
+        F.monotonically_increasing_id().alias("position"),
+        F.col("value").alias("text"),
+    )
+
+
+def join_continued_lines(lines: DataFrame) -> DataFrame:
+    """Turn lines into records. A record that spans lines takes the place of its first line."""
+    pieces = materialize(_join_within_blocks(_with_quote_state(lines)))
+    is_whole = ~F.col("starts_inside") & ~F.col("ends_inside")
+    columns = [*_BLOCK, "position", "text"]
+
+    # What is left are at most two pieces per block, of records that cross block boundaries.
+    backwards = Window.partitionBy(*FILE).orderBy(F.desc("block"), F.desc("position"))
+    ends_ahead = F.count_if(~F.col("ends_inside")).over(backwards)
+    edges = pieces.where(~is_whole).withColumn("ends_ahead", ends_ahead)
+    crossing = _joined(edges.where(F.col("ends_ahead") > 0), [*FILE, "ends_ahead"])
+    never_closed = edges.where(F.col("ends_ahead") == 0).select(
+        *_BLOCK, "position", F.posexplode(F.split("text", "\n")).alias("offset", "text")
+    )
+    loose_lines = never_closed.withColumn("position", F.col("position") + F.col("offset"))
+    whole = pieces.where(is_whole).select(*columns)
+    return whole.union(crossing.select(*columns)).union(loose_lines.select(*columns))
+
+
+def _with_quote_state(lines: DataFrame) -> DataFrame:
+    """Add whether each line ``starts_inside`` and ``ends_inside`` a quoted field."""
+    in_block = Window.partitionBy(*_BLOCK).orderBy("position")
+    in_file = Window.partitionBy(*FILE).orderBy("block")
+    effects = {
+        "from_outside": ends_inside_quotes(F.col("text")),
+        "from_inside": ends_inside_quotes(F.col("text"), starts_inside=True),
+    }
+    followed = _chain(lines.withColumns(effects), in_block)
+    blocks = followed.groupBy(*_BLOCK).agg(
+        *[F.max_by(name, "position").alias(name) for name in effects]
+    )
+    entries = _chain(blocks, in_file).select(
+        *_BLOCK, F.lag("from_outside", 1, False).over(in_file).alias("entered_inside")
+    )
+    ends = F.when(F.col("entered_inside"), F.col("from_inside")).otherwise(F.col("from_outside"))
+    starts = F.coalesce(F.lag("ends_inside").over(in_block), "entered_inside")
+    settled = followed.join(entries, _BLOCK).withColumn("ends_inside", ends)
+    return settled.withColumn("starts_inside", starts)
+
+
+def _chain(rows: DataFrame, order: WindowSpec) -> DataFrame:
+    """Turn each row's own effect on the quote state into that of all rows up to it.
+
+    A row keeps the state, flips it, or sets it whatever it was. The state after a row is thus the
+    parity of the openings since the last row that set it, or else since the start.
+    """
+    opens = F.col("from_outside").cast("int")
+    sets_state = F.col("from_outside") == F.col("from_inside")
+    forgotten = F.max(F.when(sets_state, F.col("openings") - opens)).over(order)
+    return rows.withColumn("openings", F.sum(opens).over(order)).withColumns(
+        {
+            "from_outside": (F.col("openings") - F.coalesce(forgotten, F.lit(0))) % 2 == 1,
+            "from_inside": (F.col("openings") - F.coalesce(forgotten, F.lit(-1))) % 2 == 1,
+        }
+    )
+
+
+def _join_within_blocks(lines: DataFrame) -> DataFrame:
+    in_block = Window.partitionBy(*_BLOCK).orderBy("position")
+    numbered = lines.withColumn("piece", F.count_if(~F.col("starts_inside")).over(in_block))
+    return _joined(numbered, [*_BLOCK, "piece"])
+
+
+def _joined(rows: DataFrame, record_key: list[str]) -> DataFrame:
+    """Concatenate the consecutive parts of each record."""
+    part = F.struct("block", "position", "starts_inside", "ends_inside", "text")
+    first, last = F.element_at("parts", 1), F.element_at("parts", -1)
+    return (
+        rows.groupBy(*record_key)
+        .agg(F.sort_array(F.collect_list(part)).alias("parts"))
+        .select(
+            *FILE,
+            first["block"].alias("block"),
+            first["position"].alias("position"),
+            first["starts_inside"].alias("starts_inside"),
+            last["ends_inside"].alias("ends_inside"),
+            F.array_join("parts.text", "\n").alias("text"),
+        )
+    )

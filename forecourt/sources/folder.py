@@ -1,0 +1,115 @@
+"""The few file operations that Spark's readers and writers lack, on any Hadoop file system."""
+
+import json
+import re
+import uuid
+from typing import Any
+
+from pyspark.sql import SparkSession
+
+
+def unique_name(prefix: str) -> str:
+    """A name that no other run uses and that is also a valid SQL identifier."""
+    return f"{prefix}_{uuid.uuid4().hex}"
+
+
+def literal_path(path: str) -> str:
+    """Escape a path so that Spark's readers do not take it for a glob pattern."""
+    return re.sub(r"[\\*?\[\]{}]", r"\\\g<0>", path)
+
+
+class Folder:
+    """A folder whose entries are addressed by relative names. It handles metadata, never rows."""
+
+    def __init__(self, spark: SparkSession, location: str):
+        self._jvm = spark._jvm
+        self._path_class = self._jvm.org.apache.hadoop.fs.Path
+        root = self._path_class(location)
+        self._fs = root.getFileSystem(spark._jsc.hadoopConfiguration())
+        self.location: str = self._fs.makeQualified(root).toString().rstrip("/")
+
+    def path(self, name: str = "") -> str:
+        """The full location of an entry."""
+        return f"{self.location}/{name}"
+
+    def exists(self, name: str = "") -> bool:
+        """Whether there is a file or folder of this name."""
+        return self._fs.exists(self._at(name))
+
+    def make(self, name: str = "") -> None:
+        """Create a folder and its parents, unless they exist."""
+        self._fs.mkdirs(self._at(name))
+
+    def names(self, name: str = "") -> list[str]:
+        """The sorted entries of a folder, without those that Spark treats as hidden."""
+        return sorted(self._visible(name))
+
+    def sizes(self, name: str = "") -> dict[str, int]:
+        """The size in bytes of each visible entry of a folder."""
+        return {entry: status.getLen() for entry, status in sorted(self._visible(name).items())}
+
+    def modified(self, name: str) -> int:
+        """When a file last changed, in milliseconds on the file system's clock."""
+        return self._fs.getFileStatus(self._at(name)).getModificationTime()
+
+    def move(self, source: str, target: str) -> None:
+        """Rename an entry. Repeating a move that has happened does nothing."""
+        destination = self._at(target)
+        if self._fs.exists(destination):
+            return
+        parent = destination.getParent()
+        if not self._fs.exists(parent):
+            self._fs.mkdirs(parent)
+        if not self._fs.rename(self._at(source), destination) and not self.exists(target):
+            raise OSError(f"cannot move {self.path(source)} to {self.path(target)}")
+
+    def read_json(self, name: str) -> Any:
+        """The content of a small JSON file."""
+        stream = self._fs.open(self._at(name))
+        try:
+            return json.loads(bytes(stream.readAllBytes()))
+        finally:
+            stream.close()
+
+    def write_json(self, name: str, value: Any) -> None:
+        """Write a small JSON file in place. Readers may see it half written."""
+        stream = self._fs.create(self._at(name), True)
+        try:
+            stream.write(json.dumps(value).encode())
+        finally:
+            stream.close()
+
+    def publish_json(self, name: str, value: Any) -> None:
+        """Make a new JSON file appear whole. Raise ``FileExistsError`` if the name is taken."""
+        draft = unique_name("_draft")
+        self.write_json(draft, value)
+        target = self._at(name)
+        self._fs.mkdirs(target.getParent())
+        if self._fs.exists(target) or not self._fs.rename(self._at(draft), target):
+            self._fs.delete(self._at(draft), False)
+            raise FileExistsError(self.path(name))
+
+    def _at(self, name: str):
+        return self._path_class(self.path(name))
+
+    def _visible(self, name: str) -> dict:
+        folder = self._at(name)
+        if not self._fs.exists(folder):
+            return {}
+        listing = {status.getPath().getName(): status for status in self._fs.listStatus(folder)}
+        return {entry: status for entry, status in listing.items() if entry[0] not in "._"}
+
+
+class OwnFolder(Folder):
+    """A new, uniquely named folder. Since this run made all that is in it, it may delete there."""
+
+    def __init__(self, spark: SparkSession, parent: str, prefix: str):
+        self.name = unique_name(prefix)
+        super().__init__(spark, f"{parent.rstrip('/')}/{self.name}")
+
+    def remove(self, location: str) -> None:
+        """Delete this folder or something in it. Any other location is refused."""
+        target = self._fs.makeQualified(self._path_class(location))
+        if not f"{target.toString()}/".startswith(self.path()):
+            raise ValueError(f"{location} was not made by this run")
+        self._fs.delete(target, True)

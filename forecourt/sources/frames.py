@@ -1,0 +1,19 @@
+"""Ways to make a DataFrame other than reading one."""
+
+from collections.abc import Iterable
+from functools import reduce
+
+from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
+from pyspark.sql.types import StructType
+
+
+def no_rows(spark: SparkSession, schema: StructType) -> DataFrame:
+    """An empty DataFrame that the optimizer knows to be empty."""
+    nulls = [F.lit(None).cast(column.dataType).alias(column.name) for column in schema]
+    return spark.range(1).select(*nulls).limit(0)
+
+
+def stack(parts: Iterable[DataFrame]) -> DataFrame:
+    """The rows of all parts, matched by column name. A column that a part lacks is null."""
+    return reduce(lambda a, b: a.unionByName(b, allowMissingColumns=True), parts)

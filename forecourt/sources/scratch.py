@@ -1,0 +1,53 @@
+"""Intermediate results, kept on storage that outlives any executor."""
+
+import tempfile
+from collections.abc import Iterator
+from contextlib import contextmanager
+
+from pyspark.sql import DataFrame, SparkSession
+
+from forecourt.sources.folder import OwnFolder, literal_path
+
+CHECKPOINT_SETTING = "spark.checkpoint.dir"
+
+
+def shared_location(spark: SparkSession) -> str:
+    """The folder that the cluster names for intermediate results.
+
+    Only a local session, which has no other machine to share with, may do without the setting.
+    """
+    location = spark.conf.get(CHECKPOINT_SETTING, None) or spark.sparkContext.getCheckpointDir()
+    if location:
+        return location
+    master = spark.sparkContext.master
+    if master != "local" and not master.startswith("local["):
+        raise RuntimeError(f"set {CHECKPOINT_SETTING} to a folder that all executors can reach")
+    spark.sparkContext.setCheckpointDir(tempfile.mkdtemp(prefix="forecourt-"))
+    return spark.sparkContext.getCheckpointDir()
+
+
+def scratch_folder(spark: SparkSession, prefix: str) -> OwnFolder:
+    """A new folder on shared storage."""
+    return OwnFolder(spark, shared_location(spark), prefix)
+
+
+def materialize(rows: DataFrame) -> DataFrame:
+    """Compute rows once, write them to shared storage and continue from the files.
+
+    This cuts the lineage like ``checkpoint()``, but runs the plan only once and leaves the
+    optimizer a true size and columns to prune.
+    """
+    spark = rows.sparkSession
+    location = scratch_folder(spark, "step").location
+    rows.write.parquet(location)
+    return spark.read.schema(rows.schema).parquet(literal_path(location))
+
+
+@contextmanager
+def cached(rows: DataFrame) -> Iterator[DataFrame]:
+    """Cache rows for the actions in a block. Lost blocks are recomputed from the lineage."""
+    rows.persist()
+    try:
+        yield rows
+    finally:
+        rows.unpersist()
