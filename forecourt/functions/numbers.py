@@ -1,5 +1,7 @@
 """Strict number parsing and the arithmetic of the reports. Nothing here raises on bad input."""
 
+import json
+
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
@@ -63,6 +65,16 @@ def total(value: Column | str) -> Column:
     return F.coalesce(F.sum(value), F.lit(0))
 
 
+def array_sum(values: Column) -> Column:
+    """The sum of an array of doubles; null if any of them is null."""
+    return F.aggregate(values, F.lit(0.0), lambda so_far, value: so_far + value)
+
+
+def array_constant(values: list, data_type: str) -> Column:
+    """A model's parameters as one constant. ``lit`` would send each number to the JVM alone."""
+    return F.from_json(F.lit(json.dumps(values)), data_type)
+
+
 def best_by(label: Column, score: Column) -> Column:
     """Aggregate to the label with the greatest integer score; a tie goes to the least label."""
     # Bitwise negation reverses the order of integers and, unlike a minus sign, cannot overflow.

@@ -4,12 +4,11 @@ The two factors are fitted in turn (iterative proportional fitting). There is on
 calendar month, a short list of fixed length, so each pass is a scan without a join.
 """
 
-import json
-
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from forecourt.functions.dates import PERIOD_COUNT, month_of, year_of
+from forecourt.functions.numbers import array_constant
 from forecourt.sources.scratch import materialize
 
 
@@ -57,5 +56,4 @@ def _brand_size(levels: dict[int, float]) -> Column:
 
 def _by_period(levels: dict[int, float]) -> Column:
     """The levels as one array constant, with null for months that nobody reported."""
-    values = [levels.get(period) for period in range(PERIOD_COUNT)]
-    return F.from_json(F.lit(json.dumps(values)), "array<double>")
+    return array_constant([levels.get(period) for period in range(PERIOD_COUNT)], "array<double>")

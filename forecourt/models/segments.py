@@ -1,11 +1,14 @@
-"""Segment brands by the shape of their selling year, with k-means."""
+"""Segment brands by the shape of their selling year, with k-means.
+
+Each pass is one aggregation, from which only the segments' means are fetched. MLlib's k-means is
+not used because its start depends on how the rows are partitioned and it may leave segments empty.
+"""
 
-from pyspark.ml.clustering import KMeans
-from pyspark.ml.functions import array_to_vector
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from forecourt.functions.dates import month_of
+from forecourt.functions.numbers import array_constant, array_sum
 from forecourt.sources.scratch import materialize
 
 # Profiles that differ by less than this are the same profile with floating-point noise.
@@ -24,7 +27,7 @@ def season_profiles(figures: DataFrame) -> DataFrame:
     return (
         figures.groupBy("make")
         .agg(F.array(*means).alias("means"))
-        .withColumn("year_units", F.aggregate("means", F.lit(0.0), lambda a, b: a + b))
+        .withColumn("year_units", array_sum(F.col("means")))
         .where(F.col("year_units") > 0)
         .select(
             "make",
@@ -34,56 +37,68 @@ def season_profiles(figures: DataFrame) -> DataFrame:
     )
 
 
-def season_segments(figures: DataFrame, segments: int = 4, seed: int = 0) -> DataFrame:
-    """Each brand's ``segment``, from 0, and its ``distance`` to the segment's mean profile."""
+def season_segments(figures: DataFrame, segments: int = 4, tolerance: float = 0.005) -> DataFrame:
+    """Each brand's ``segment``, from 0, and its ``distance`` to the segment's mean profile.
+
+    Fitting ends when at most the share ``tolerance`` of brands is nearer to another mean.
+    """
     profiles = materialize(season_profiles(figures))
-    centres = _fit(profiles, segments, seed)
-    means = _segment_means(profiles, centres)
-    while 0 < len(means) < segments:
-        # k-means can leave a segment empty. The worst-placed profile then starts a new one.
-        centres = [centres[segment] for segment in sorted(means)]
-        misfit = _worst_placed(profiles, centres)
-        means = _segment_means(profiles, centres := centres + misfit)
-        if not misfit:
+    centres = _filled_up(profiles, [], segments)
+    means, _ = _regroup(profiles, centres, centres)
+    while True:
+        next_centres = _filled_up(profiles, means, len(centres))
+        next_means, moved = _regroup(profiles, next_centres, centres)
+        if len(means) == len(centres) and moved <= tolerance:
             break
+        centres, means = next_centres, next_means
 
-    own_mean = _constant([means[segment] for segment in sorted(means)])[F.col("segment")]
+    own_mean = _constant(means)[F.col("segment")]
     return profiles.withColumn("segment", _nearest(centres)).select(
         "make", "peak_month", "segment", _distance_to(own_mean).alias("distance")
     )
 
 
-def _fit(profiles: DataFrame, segments: int, seed: int) -> Centres:
-    """The k-means centres, ordered by their peak month so that the numbering means something."""
-    if profiles.isEmpty():
-        return []
-    points = profiles.select(array_to_vector("profile").alias("features"))
-    model = KMeans(k=segments, seed=seed, maxIter=100, tol=1e-5).fit(points)
-    centres = [centre.tolist() for centre in model.clusterCenters()]
-    return sorted(centres, key=lambda centre: (centre.index(max(centre)), centre))
-
-
-def _segment_means(profiles: DataFrame, centres: Centres) -> dict[int, list[float]]:
-    mean = F.array(*[F.avg(F.col("profile")[index]) for index in range(12)])
-    return dict(profiles.groupBy(_nearest(centres)).agg(mean).collect())
+def _filled_up(profiles: DataFrame, centres: Centres, count: int) -> Centres:
+    """Draw profiles as further centres, as k-means++ does, while distinct ones are left.
 
-
-def _worst_placed(profiles: DataFrame, centres: Centres) -> Centres:
-    """The profile farthest from all centres, or nothing if every profile is a centre."""
-    gap = F.array_min(F.transform(_constant(centres), _distance_to)).alias("gap")
-    worst = profiles.agg(F.max(F.struct(gap, "profile"))).first()[0]
-    return [worst.profile] if worst.gap > _NOISE else []
+    The least of exponential waiting times is a draw by weight. Hashes stand in for chance.
+    """
+    while len(centres) < count:
+        gap = F.coalesce(F.array_min(F.transform(_constant(centres), _distance_to)), F.lit(1.0))
+        uniform = (F.shiftrightunsigned(F.xxhash64("make", F.lit(len(centres))), 12) + 1) / 2**52
+        wait = -F.log(uniform) / F.pow("gap", 2)
+        candidates = profiles.withColumn("gap", gap).where(F.col("gap") > _NOISE)
+        drawn = candidates.agg(F.min_by("profile", wait)).first()[0]
+        if drawn is None:
+            break
+        centres = [*centres, drawn]
+    return centres
+
+
+def _regroup(profiles: DataFrame, centres: Centres, former: Centres) -> tuple[Centres, float]:
+    """The means of the segments that are in use, and the share of brands that changed segment."""
+    groups = (
+        profiles.withColumns({"segment": _nearest(centres), "former": _nearest(former)})
+        .groupBy("segment")
+        .agg(
+            F.array(*[F.avg(F.col("profile")[index]) for index in range(12)]).alias("mean"),
+            F.count("*").alias("brands"),
+            F.count_if(F.col("segment") != F.col("former")).alias("moved"),
+        )
+        .collect()
+    )
+    moved = sum(group.moved for group in groups) / max(1, sum(group.brands for group in groups))
+    return [group.mean for group in sorted(groups)], moved
 
 
 def _nearest(centres: Centres) -> Column:
-    distances = F.transform(_constant(centres), lambda centre: F.rint(_distance_to(centre) / _NOISE))
+    distances = F.transform(_constant(centres), lambda c: F.rint(_distance_to(c) / _NOISE))
     return F.array_position(distances, F.array_min(distances)) - 1
 
 
 def _distance_to(centre: Column) -> Column:
-    squares = F.zip_with("profile", centre, lambda a, b: (a - b) * (a - b))
-    return F.sqrt(F.aggregate(squares, F.lit(0.0), lambda a, b: a + b))
+    return F.sqrt(array_sum(F.zip_with("profile", centre, lambda a, b: (a - b) * (a - b))))
 
 
 def _constant(centres: Centres) -> Column:
-    return F.lit(centres).cast("array<array<double>>")
+    return array_constant(centres, "array<array<double>>")

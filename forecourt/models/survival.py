@@ -25,7 +25,8 @@ def entrants(silver: DataFrame, survival_years: int = SURVIVAL_YEARS) -> DataFra
         F.sum("quantity").alias("units"),
         F.bit_or(month_bit).alias("months"),
     )
-    aged = years.withColumn("age", F.try_subtract(year, F.min(year).over(Window.partitionBy("make"))))
+    entry_year = F.min(year).over(Window.partitionBy("make"))
+    aged = years.withColumn("age", F.try_subtract(year, entry_year))
     early = [
         total(F.when(age == index, F.col(name))).alias(f"{which}_{name}")
         for index, which in enumerate(["first", "second"])

@@ -137,7 +137,8 @@ def quantity_outliers(bronze: DataFrame, factor: float = 5) -> DataFrame:
     counted = bronze.groupBy(*group, "quantity").agg(F.count("*").alias("n"))
     ascending = Window.partitionBy(*group).orderBy("quantity")
     whole = ascending.rowsBetween(Window.unboundedPreceding, Window.unboundedFollowing)
-    placed = counted.withColumn("past_half", 2 * F.sum("n").over(ascending) - F.sum("n").over(whole))
+    past_half = 2 * F.sum("n").over(ascending) - F.sum("n").over(whole)
+    placed = counted.withColumn("past_half", past_half)
 
     quantity, median = F.col("quantity"), F.col("median_quantity")
     lower = F.min(F.when(F.col("past_half") >= 0, quantity)).over(whole)

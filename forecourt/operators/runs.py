@@ -10,6 +10,7 @@ from forecourt.operators.joins import attach_next_event
 from forecourt.operators.quality import total_rejects
 from forecourt.operators.ranking import first_rows
 from forecourt.schemas import SERVING_KEY
+from forecourt.sources.frames import stack
 
 SUCCEEDED = "SUCCEEDED"
 PROMISED_DELAY_SECONDS = 24 * 60 * 60
@@ -69,7 +70,7 @@ def publish_history(bronze: DataFrame, runs: DataFrame) -> DataFrame:
     contents = [
         F.coalesce(F.sum(name).over(so_far), F.lit(0)).alias(name) for name in changes.columns[1:]
     ]
-    return good.join(changes, "started_at", "left").select("run_id", *contents)
+    return stack([good, changes]).select("run_id", *contents).where(F.col("run_id").isNotNull())
 
 
 def publish_freshness(

@@ -30,11 +30,20 @@ def active_brands(silver: DataFrame, log_sketch_size: int = 14) -> DataFrame:
     )
 
 
-def quantity_quantiles(silver: DataFrame, rank_error: float = 0.0005) -> DataFrame:
-    """Per year, the median and upper quantiles of quantity, to within ``rank_error`` in rank."""
-    estimates = F.percentile_approx("quantity", list(QUANTILES.values()), math.ceil(1 / rank_error))
-    years = silver.groupBy("year").agg(F.count("*").alias("row_count"), estimates.alias("values"))
-    quantiles = [F.col("values")[index].alias(name) for index, name in enumerate(QUANTILES)]
+def quantity_quantiles(silver: DataFrame, sketch_size: int = 8192) -> DataFrame:
+    """Per year, the median and upper quantiles of quantity.
+
+    A KLL sketch of the default size finds a rank to within about 0.04% of the rows. Unlike
+    ``percentile_approx`` it does not go through doubles, so each estimate is a reported quantity.
+    """
+    years = silver.groupBy("year").agg(
+        F.count("*").alias("row_count"),
+        F.kll_sketch_agg_bigint("quantity", sketch_size).alias("quantities"),
+    )
+    quantiles = [
+        F.kll_sketch_get_quantile_bigint("quantities", F.lit(rank)).alias(name)
+        for name, rank in QUANTILES.items()
+    ]
     return years.select("year", "row_count", *quantiles)
 
 

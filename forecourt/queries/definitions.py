@@ -1,4 +1,4 @@
-"""SQL definitions that the expected answers of several queries share, as common table expressions."""
+"""Common table expressions that the expected answers of several queries share."""
 
 from forecourt.functions.text import MISSING_MARKERS
 from forecourt.schemas import FIELDS
@@ -25,7 +25,8 @@ _UNQUOTED_FIELDS = """list_transform(
 CSV_ROWS_SQL = rf"""
 texts AS (
     SELECT file_id, feed, landed_at,
-           regexp_extract_all(regexp_replace(content, '^\x{{FEFF}}', ''), '(?:"[^"]*"|[^"\n])+') AS r
+           regexp_extract_all(
+               regexp_replace(content, '^\x{{FEFF}}', ''), '(?:"[^"]*"|[^"\n])+') AS r
     FROM landed_files),
 lines AS (
     SELECT * EXCLUDE (r), regexp_replace(unnest(r), '\r$', '') AS record,
@@ -82,13 +83,16 @@ sent AS (
 trimmed AS (SELECT *, {_TRIMMED} FROM sent),
 typed AS (
     SELECT *, {_TYPED_INTEGERS}, bare_make AS make,
-           CASE WHEN regexp_full_match(bare_pct, '[+-]?([0-9]+\.?[0-9]*|\.[0-9]+)([eE][+-]?[0-9]+)?')
-                AND isfinite(try_cast(bare_pct AS DOUBLE)) THEN try_cast(bare_pct AS DOUBLE) END AS pct
+           CASE WHEN regexp_full_match(
+                    bare_pct, '[+-]?([0-9]+\.?[0-9]*|\.[0-9]+)([eE][+-]?[0-9]+)?')
+                AND isfinite(try_cast(bare_pct AS DOUBLE))
+                THEN try_cast(bare_pct AS DOUBLE) END AS pct
     FROM trimmed),
 checked AS (
     SELECT *, {_INTEGER_ERRORS},
            CASE WHEN make IS NULL THEN 'Input should be a valid string'
-                WHEN make = '' THEN 'Value error, Manufacturer name cannot be empty.' END AS make_error,
+                WHEN make = '' THEN 'Value error, Manufacturer name cannot be empty.'
+                END AS make_error,
            CASE WHEN sent_pct IS NOT NULL AND pct IS NULL
                 THEN 'Input should be a valid number, unable to parse string as a number'
                 END AS pct_error

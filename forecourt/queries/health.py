@@ -60,7 +60,8 @@ def error_type_totals(spark: SparkSession, folder: str) -> DataFrame:
 ERROR_REASON_BREAKDOWN_SQL = """
 WITH numbered AS (SELECT *, row_number() OVER () AS id FROM quarantine_rows),
 pieces AS (
-    SELECT id, ingestion_date, unnest(string_split(validation_errors, '; ')) AS piece FROM numbered),
+    SELECT id, ingestion_date, unnest(string_split(validation_errors, '; ')) AS piece
+    FROM numbered),
 reasons AS (
     SELECT DISTINCT id, ingestion_date,
            if(contains(piece, ': '), split_part(piece, ': ', 1), '') AS field,
@@ -101,7 +102,8 @@ WITH loads AS (
            list_sort(list(to_json([year, month, make, quantity, pct])::VARCHAR)) AS lines
     FROM feed_rows GROUP BY ALL)
 SELECT load_id,
-       first_value(load_id) OVER (PARTITION BY lines ORDER BY loaded_at, load_id) AS original_load_id,
+       first_value(load_id) OVER (PARTITION BY lines ORDER BY loaded_at, load_id)
+           AS original_load_id,
        line_count
 FROM loads QUALIFY load_id <> original_load_id"""
 

@@ -21,7 +21,8 @@ series AS (
     UNION ALL SELECT NULL, year, month, sum(quantity) FROM figures GROUP BY year, month),
 complete AS (
     SELECT *, 12 * quantity / sum(quantity) OVER y AS ratio FROM series
-    WINDOW y AS (PARTITION BY make, year) QUALIFY count(*) OVER y = 12 AND sum(quantity) OVER y > 0),
+    WINDOW y AS (PARTITION BY make, year)
+    QUALIFY count(*) OVER y = 12 AND sum(quantity) OVER y > 0),
 indexes AS (
     SELECT make, month, count(*) AS years_used, avg(ratio) AS seasonal_index
     FROM complete GROUP BY ALL)
@@ -85,7 +86,8 @@ levels_0 AS (SELECT DISTINCT year, month, 1::DOUBLE AS level FROM figures),
 {_FITTING_PASSES_SQL},
 spans AS (SELECT make, min(period) AS earliest, max(period) AS latest FROM figures GROUP BY ALL)
 SELECT make, year, month, size * level AS estimated_units
-FROM spans JOIN sizes_10 USING (make) JOIN levels_10 ON year * 12 + month BETWEEN earliest AND latest
+FROM spans JOIN sizes_10 USING (make)
+JOIN levels_10 ON year * 12 + month BETWEEN earliest AND latest
 ANTI JOIN figures USING (make, year, month)"""
 
 

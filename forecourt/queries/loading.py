@@ -74,7 +74,8 @@ SELECT load_id, line_no,
            'Month: ' || if(month NOT BETWEEN 1 AND 12, 'Out of range', month_error),
            'Make: ' || make_error,
            'Quantity: ' || quantity_error,
-           'Pct: ' || if(pct NOT BETWEEN 0 AND 100, 'Out of range', pct_error)) AS validation_errors,
+           'Pct: ' || if(pct NOT BETWEEN 0 AND 100, 'Out of range', pct_error)
+       ) AS validation_errors,
        errors = '' AS newly_rejected
 FROM judged WHERE validation_errors <> ''"""
 
@@ -142,7 +143,8 @@ WITH {GATED_FILES_SQL},
 stored AS (
     SELECT ingestion_date, quantity FROM bronze_rows
     UNION ALL SELECT ingestion_date, NULL FROM quarantine_rows
-    UNION ALL SELECT ingestion_date, if(errors = '', quantity, NULL) FROM judged WHERE feed = 'hourly')
+    UNION ALL SELECT ingestion_date, if(errors = '', quantity, NULL)
+    FROM judged WHERE feed = 'hourly')
 SELECT ingestion_date, count(quantity) AS bronze_count,
        coalesce(sum(quantity), 0)::BIGINT AS bronze_units,
        count(*) - count(quantity) AS quarantine_count

@@ -43,7 +43,8 @@ def serving_upsert(spark: SparkSession, folder: str) -> DataFrame:
 
 
 DUAL_PUBLISH_SQL = f"""
-SELECT manufacturer, count(silver) AS silver_count, coalesce(sum(silver), 0)::BIGINT AS silver_units,
+SELECT manufacturer,
+       count(silver) AS silver_count, coalesce(sum(silver), 0)::BIGINT AS silver_units,
        count(served) AS serving_count, coalesce(sum(served), 0)::BIGINT AS serving_units
 FROM (SELECT make AS manufacturer, quantity AS silver FROM bronze_rows
       UNION ALL BY NAME SELECT manufacturer, quantity AS served FROM ({SERVING_UPSERT_SQL}))
@@ -66,7 +67,8 @@ restated AS (
 merged AS (
     SELECT year, make, quantity, true AS is_restated FROM restated
     UNION ALL
-    SELECT year, make, quantity, false FROM bronze_rows ANTI JOIN restated USING (make, year, month))
+    SELECT year, make, quantity, false
+    FROM bronze_rows ANTI JOIN restated USING (make, year, month))
 SELECT year, make, count(*) AS row_count, sum(quantity)::BIGINT AS total_units,
        count(*) FILTER (is_restated) AS restated_months
 FROM merged GROUP BY ALL"""

@@ -6,66 +6,94 @@ is followed under both assumptions, and one summary row per block then settles w
 
 from collections.abc import Sequence
 
-from pyspark.sql import DataFrame, SparkSession, Window, WindowSpec
+from pyspark.sql import Column, DataFrame, SparkSession, Window, WindowSpec
 from pyspark.sql import functions as F
 
 from forecourt.functions.csv_text import ends_inside_quotes
 from forecourt.sources.folder import literal_path
 from forecourt.sources.scratch import materialize
 
-FILE = ["path", "modified"]
-_BLOCK = [*FILE, "block"]
+_BLOCK = ["path", "block"]
+# The two assumptions. Each names the column that says whether a row then ends inside quotes.
+_ASSUMPTIONS = {"from_outside": False, "from_inside": True}
 
 
-def read_lines(spark: SparkSession, paths: Sequence[str]) -> DataFrame:
-    """The physical lines of files as ``text``. ``block`` and ``position`` give their order."""
+def read_records(spark: SparkSession, paths: Sequence[str]) -> DataFrame:
+    """The ``text`` of each record, with its file's ``path`` and ``modified`` time.
+
+    Within a file, ``place`` sorts the records in their original order.
+    """
+    # Another scan might cut the files into other blocks, so the lines are stored once.
+    lines = materialize(_follow_blocks(_read_lines(spark, paths)))
+    record = F.coalesce(_as_settled("record_from"), "inherited_record")
+    settled = lines.join(_settle_blocks(lines), _BLOCK).withColumns(
+        {"record": record, "place": F.struct("block", "line")}
+    )
+    is_whole = (F.col("record") == F.col("line")) & ~_as_settled("from")
+    stands_alone = is_whole | F.col("record").eqNullSafe(F.col("unclosed_record"))
+
+    parts = F.sort_array(F.collect_list(F.struct("place", "text")))
+    joined = (
+        settled.where(~stands_alone)
+        .groupBy("path", "modified", "record")
+        .agg(F.min("place").alias("place"), F.array_join(parts["text"], "\n").alias("text"))
+        .drop("record")
+    )
+    return settled.where(stands_alone).select(*joined.columns).union(joined)
+
+
+def _read_lines(spark: SparkSession, paths: Sequence[str]) -> DataFrame:
     return spark.read.text([literal_path(path) for path in paths], lineSep="\n").select(
         F.col("_metadata.file_path").alias("path"),
         F.col("_metadata.file_modification_time").alias("modified"),
         F.col("_metadata.file_block_start").alias("block"),
-        F.monotonically_increasing_id().alias("position"),
+        F.monotonically_increasing_id().alias("line"),
         F.col("value").alias("text"),
     )
 
 
-def join_continued_lines(lines: DataFrame) -> DataFrame:
-    """Turn lines into records. A record that spans lines takes the place of its first line."""
-    pieces = materialize(_join_within_blocks(_with_quote_state(lines)))
-    is_whole = ~F.col("starts_inside") & ~F.col("ends_inside")
-    columns = [*_BLOCK, "position", "text"]
+def _follow_blocks(lines: DataFrame) -> DataFrame:
+    """Under each assumption: whether a line ends inside quotes, and which record it is part of.
 
-    # What is left are at most two pieces per block, of records that cross block boundaries.
-    backwards = Window.partitionBy(*FILE).orderBy(F.desc("block"), F.desc("position"))
-    ends_ahead = F.count_if(~F.col("ends_inside")).over(backwards)
-    edges = pieces.where(~is_whole).withColumn("ends_ahead", ends_ahead)
-    crossing = _joined(edges.where(F.col("ends_ahead") > 0), [*FILE, "ends_ahead"])
-    never_closed = edges.where(F.col("ends_ahead") == 0).select(
-        *_BLOCK, "position", F.posexplode(F.split("text", "\n")).alias("offset", "text")
-    )
-    loose_lines = never_closed.withColumn("position", F.col("position") + F.col("offset"))
-    whole = pieces.where(is_whole).select(*columns)
-    return whole.union(crossing.select(*columns)).union(loose_lines.select(*columns))
-
-
-def _with_quote_state(lines: DataFrame) -> DataFrame:
-    """Add whether each line ``starts_inside`` and ``ends_inside`` a quoted field."""
-    in_block = Window.partitionBy(*_BLOCK).orderBy("position")
-    in_file = Window.partitionBy(*FILE).orderBy("block")
-    effects = {
-        "from_outside": ends_inside_quotes(F.col("text")),
-        "from_inside": ends_inside_quotes(F.col("text"), starts_inside=True),
-    }
-    followed = _chain(lines.withColumns(effects), in_block)
-    blocks = followed.groupBy(*_BLOCK).agg(
-        *[F.max_by(name, "position").alias(name) for name in effects]
-    )
-    entries = _chain(blocks, in_file).select(
-        *_BLOCK, F.lag("from_outside", 1, False).over(in_file).alias("entered_inside")
+    A record is known by its first line. That is null if it began in an earlier block.
+    """
+    in_block = Window.partitionBy(*_BLOCK).orderBy("line")
+    effects, records = {}, {}
+    for name, is_inside in _ASSUMPTIONS.items():
+        effects[name] = ends_inside_quotes(F.col("text"), starts_inside=is_inside)
+        starts_record = ~F.lag(name, 1, is_inside).over(in_block)
+        records[f"record_{name}"] = F.when(starts_record, F.col("line"))
+    starts = _chain(lines.withColumns(effects), in_block).withColumns(records)
+    return starts.withColumns({name: F.max(name).over(in_block) for name in records})
+
+
+def _settle_blocks(lines: DataFrame) -> DataFrame:
+    """Per block: whether it is entered inside quotes, and the record that it then continues.
+
+    If the file ends inside quotes, ``unclosed_record`` names the record that opened them.
+    """
+    outcomes = [*_ASSUMPTIONS, *[f"record_{name}" for name in _ASSUMPTIONS]]
+    blocks = lines.groupBy(*_BLOCK).agg(*[F.max_by(name, "line").alias(name) for name in outcomes])
+    in_file = Window.partitionBy("path").orderBy("block")
+    whole_file = in_file.rowsBetween(Window.unboundedPreceding, Window.unboundedFollowing)
+    left_open = F.when(F.col("from_outside"), F.col("last_record"))
+    return (
+        _chain(blocks, in_file)
+        .withColumn("entered_inside", F.lag("from_outside", 1, False).over(in_file))
+        .withColumn("last_record", F.last(_as_settled("record_from"), True).over(in_file))
+        .select(
+            *_BLOCK,
+            "entered_inside",
+            F.lag("last_record").over(in_file).alias("inherited_record"),
+            F.last(left_open).over(whole_file).alias("unclosed_record"),
+        )
     )
-    ends = F.when(F.col("entered_inside"), F.col("from_inside")).otherwise(F.col("from_outside"))
-    starts = F.coalesce(F.lag("ends_inside").over(in_block), "entered_inside")
-    settled = followed.join(entries, _BLOCK).withColumn("ends_inside", ends)
-    return settled.withColumn("starts_inside", starts)
+
+
+def _as_settled(prefix: str) -> Column:
+    """Of the two columns with a prefix, the one whose assumption turned out to be true."""
+    inside, outside = F.col(f"{prefix}_inside"), F.col(f"{prefix}_outside")
+    return F.when(F.col("entered_inside"), inside).otherwise(outside)
 
 
 def _chain(rows: DataFrame, order: WindowSpec) -> DataFrame:
@@ -74,36 +102,12 @@ def _chain(rows: DataFrame, order: WindowSpec) -> DataFrame:
     A row keeps the state, flips it, or sets it whatever it was. The state after a row is thus the
     parity of the openings since the last row that set it, or else since the start.
     """
-    opens = F.col("from_outside").cast("int")
+    opens, openings = F.col("from_outside").cast("int"), F.col("openings")
     sets_state = F.col("from_outside") == F.col("from_inside")
-    forgotten = F.max(F.when(sets_state, F.col("openings") - opens)).over(order)
-    return rows.withColumn("openings", F.sum(opens).over(order)).withColumns(
-        {
-            "from_outside": (F.col("openings") - F.coalesce(forgotten, F.lit(0))) % 2 == 1,
-            "from_inside": (F.col("openings") - F.coalesce(forgotten, F.lit(-1))) % 2 == 1,
-        }
-    )
-
-
-def _join_within_blocks(lines: DataFrame) -> DataFrame:
-    in_block = Window.partitionBy(*_BLOCK).orderBy("position")
-    numbered = lines.withColumn("piece", F.count_if(~F.col("starts_inside")).over(in_block))
-    return _joined(numbered, [*_BLOCK, "piece"])
-
-
-def _joined(rows: DataFrame, record_key: list[str]) -> DataFrame:
-    """Concatenate the consecutive parts of each record."""
-    part = F.struct("block", "position", "starts_inside", "ends_inside", "text")
-    first, last = F.element_at("parts", 1), F.element_at("parts", -1)
-    return (
-        rows.groupBy(*record_key)
-        .agg(F.sort_array(F.collect_list(part)).alias("parts"))
-        .select(
-            *FILE,
-            first["block"].alias("block"),
-            first["position"].alias("position"),
-            first["starts_inside"].alias("starts_inside"),
-            last["ends_inside"].alias("ends_inside"),
-            F.array_join("parts.text", "\n").alias("text"),
-        )
-    )
+    since_set = openings - F.max(F.when(sets_state, openings - opens)).over(order)
+    states = {
+        name: F.coalesce(since_set, openings + int(is_inside)) % 2 == 1
+        for name, is_inside in _ASSUMPTIONS.items()
+    }
+    counted = rows.withColumn("openings", F.sum(opens).over(order))
+    return counted.withColumns(states).drop("openings")

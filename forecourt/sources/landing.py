@@ -5,7 +5,6 @@ id. Any other file is loaded as of its modification time, under an id derived fr
 """
 
 from collections.abc import Iterator
-from urllib.parse import unquote
 
 import pyarrow as pa
 import pyarrow.fs
@@ -53,8 +52,8 @@ def _with_text_if_small(files: DataFrame, whole_file_bytes: int) -> DataFrame:
     files = files.withColumnRenamed("modificationTime", "modified")
     is_small = (F.col("length") <= whole_file_bytes) & ~F.col("path").rlike(_COMPRESSED)
     text = F.col("content").cast("string").alias("text")
-    small = files.where(is_small).select(*csv_blocks.FILE, text)
-    large = files.where(~is_small).select(*csv_blocks.FILE)
+    small = files.where(is_small).select("path", "modified", text)
+    large = files.where(~is_small).select("path", "modified")
     return small.unionByName(large, allowMissingColumns=True)
 
 
@@ -74,45 +73,22 @@ def raw_rows(files: DataFrame) -> DataFrame:
         .where(F.col("position") > 0)
         .drop("position")
     )
-    large = [row.path for row in files.where(~is_small).select("path").collect()]
-    for more in _records_by_line(files.sparkSession, large):
-        records = records.unionByName(more)
+    if large := [row.path for row in files.where(~is_small).select("path").collect()]:
+        records = records.union(_below_header(csv_blocks.read_records(files.sparkSession, large)))
     return _bind(records.where(~csv_text.is_blank(F.col("text"))))
 
 
-def _records_by_line(spark: SparkSession, paths: list[str]) -> Iterator[DataFrame]:
-    """The records of large files. Only files with line breaks inside fields need a shuffle."""
-    if not paths:
-        return
-    heads = _heads(csv_blocks.read_lines(spark, paths))
-    kinds = heads.select("path", "has_continued_lines").collect()
-    if plain := [unquote(path) for path, continued in kinds if not continued]:
-        yield _below_header(csv_blocks.read_lines(spark, plain), heads)
-    if others := [unquote(path) for path, continued in kinds if continued]:
-        records = csv_blocks.join_continued_lines(csv_blocks.read_lines(spark, others))
-        yield _below_header(records, _heads(records))
-
-
-def _heads(records: DataFrame) -> DataFrame:
-    """Per file, its ``load``, the place of its header and whether a line ends inside quotes."""
-    text = F.col("text")
-    files = (
-        records.where(~csv_text.is_blank(text))
-        .groupBy(*csv_blocks.FILE)
-        .agg(
-            F.min(F.struct("block", "position", "text")).alias("first"),
-            F.bool_or(csv_text.ends_inside_quotes(text)).alias("has_continued_lines"),
-        )
+def _below_header(records: DataFrame) -> DataFrame:
+    """The records of large files after each file's first, which gives them their ``load``."""
+    heads = (
+        records.where(~csv_text.is_blank(F.col("text")))
+        .groupBy("path", "modified")
+        .agg(F.min(F.struct("place", "text")).alias("first"))
         .withColumn("header", _header_names(F.col("first.text")))
+        .select("path", F.col("first.place").alias("header_place"), _load().alias("load"))
     )
-    return materialize(files.select("path", "first", "has_continued_lines", _load().alias("load")))
-
-
-def _below_header(records: DataFrame, heads: DataFrame) -> DataFrame:
-    is_header = (F.col("block") == F.col("first.block")) & (
-        F.col("position") == F.col("first.position")
-    )
-    return records.join(heads, "path").where(~is_header).select("load", "text")
+    bound = records.join(materialize(heads), "path")
+    return bound.where(F.col("place") > F.col("header_place")).select("load", "text")
 
 
 def _header_names(record: Column) -> Column:

@@ -34,7 +34,8 @@ def bronze_stream(
     are passed over. Dates must therefore not be compacted before the stream has read them.
     """
     bronze.folder.make()
-    last_needed = remembered(bronze.spark, checkpoint, "compaction", max(["", *compactions(bronze)]))
+    latest = max(compactions(bronze), default="")
+    last_needed = remembered(bronze.spark, checkpoint, "compaction", latest)
     in_files = StructType([column for column in bronze.schema if column.name != DATE_COLUMN])
     location = literal_path(bronze.folder.location)
     rows = parquet_stream(bronze.spark, location, in_files, files_per_batch)

@@ -31,6 +31,8 @@ def start_ingest(
         with cached(batch.rows) as files:
             ingest_rows(lake, landing.raw_rows(files), batch.name, rules)
 
+    lake.bronze.folder.make()
+    lake.quarantine.folder.make()
     files = landing.stream_files(lake.spark, location, files_per_batch)
     return start(files, ingest, checkpoint, every)
 
