@@ -1,6 +1,7 @@
 """Strict number parsing and the arithmetic of the reports. Nothing here raises on bad input."""
 
 import json
+import string
 
 from pyspark.sql import Column
 from pyspark.sql import functions as F
@@ -16,19 +17,21 @@ def _whole_cell(pattern: str) -> str:
     return rf"\A\p{{IsWhite_Space}}*+{pattern}\p{{IsWhite_Space}}*+\z"
 
 
-def _cast_if_spelt(cell: Column, pattern: str, data_type: str) -> Column:
-    matches = F.regexp_extract_all(cell, F.lit(_whole_cell(pattern)), 1)
-    return F.get(matches, 0).try_cast(data_type)
+def _cast_if_spelt(cell: Column, pattern: str, plain_letters: str, data_type: str) -> Column:
+    """Most cells have only letters on which cast and pattern agree, and so skip the pattern."""
+    is_plain = F.ltrim(cell, F.lit(plain_letters)) == ""
+    matched = F.get(F.regexp_extract_all(cell, F.lit(_whole_cell(pattern)), 1), 0)
+    return F.when(is_plain, cell).otherwise(matched).try_cast(data_type)
 
 
 def parse_integer(cell: Column) -> Column:
     """The 64-bit integer that a cell spells, such as ``+12``, ``007`` or ``12.0``; else null."""
-    return _cast_if_spelt(cell, _INTEGER, "long")
+    return _cast_if_spelt(cell, _INTEGER, string.digits, "long")
 
 
 def parse_decimal(cell: Column) -> Column:
     """The double that a cell spells, else null. A huge exponent gives an infinity."""
-    return _cast_if_spelt(cell, _DECIMAL, "double")
+    return _cast_if_spelt(cell, _DECIMAL, string.digits + ".", "double")
 
 
 def has_fraction(cell: Column) -> Column:

@@ -11,9 +11,11 @@ from forecourt.functions.dates import (
     year_month,
     year_of,
 )
-from forecourt.operators.figures import latest_served
+from forecourt.operators.figures import BRAND_MONTH, latest_served
 from forecourt.operators.joins import attach
 from forecourt.schemas import SERVING_KEY
+from forecourt.sources.frames import stack
+from forecourt.sources.scratch import materialize
 
 
 def serving_drift(bronze: DataFrame, serving: DataFrame) -> DataFrame:
@@ -41,67 +43,68 @@ def serving_drift(bronze: DataFrame, serving: DataFrame) -> DataFrame:
     )
 
 
-def revision_history(bronze: DataFrame) -> DataFrame:
+def revision_history(bronze: DataFrame, max_loads_per_task: int = 1_000_000) -> DataFrame:
     """The versions of each brand-month, with the time span in which each was current.
 
-    One brand-month may be resent in nearly every load. Its changes are therefore found hour by
-    hour, and only one summary per hour is ordered across the whole history.
+    One brand-month may be resent in nearly every load. If it has more than ``max_loads_per_task``
+    load times, its changes are found hour by hour, and only a summary per hour is put in order.
     """
-    key = ["make", "year", "month"]
-    sent = (
-        bronze.groupBy(*key, F.col("ingested_at").alias("valid_from"))
-        .agg(F.max(F.struct("quantity", "pct")).alias("figure"))
-        .withColumn("hour", hour_start(F.col("valid_from")))
-    )
-    in_hour = Window.partitionBy(*key, "hour").orderBy("valid_from")
-    steps = (
-        sent.withColumn("repeats", F.col("figure").eqNullSafe(F.lag("figure").over(in_hour)))
-        .where(~F.col("repeats"))
-        .withColumns(
-            {"step": F.row_number().over(in_hour), "until": F.lead("valid_from").over(in_hour)}
+    sent = materialize(
+        bronze.groupBy(*BRAND_MONTH, F.col("ingested_at").alias("valid_from")).agg(
+            F.max(F.struct("quantity", "pct")).alias("figure")
         )
     )
+    loads = sent.groupBy(*BRAND_MONTH).count()
+    hot = materialize(loads.where(F.col("count") > max_loads_per_task).drop("count"))
+    if hot.isEmpty():
+        versions = _versions(sent, BRAND_MONTH)
+    else:
+        ordinary = _versions(attach(sent, hot, BRAND_MONTH, "left_anti"), BRAND_MONTH)
+        versions = stack([ordinary, _versions_by_hour(attach(sent, hot, BRAND_MONTH, "semi"))])
+    return versions.select(*BRAND_MONTH, "version_no", "figure.*", "valid_from", "valid_to")
+
+
+def _versions(sent: DataFrame, key: list[str]) -> DataFrame:
+    """The figures of each key that differ from the one before, numbered and with their ends."""
+    in_time = Window.partitionBy(*key).orderBy("valid_from")
     return (
-        steps.join(_hours_in_context(steps, key), [*key, "hour"], "left")
-        .where(F.col("step") > F.coalesce("carried_over", F.lit(0)))
+        sent.withColumn("repeats", F.col("figure").eqNullSafe(F.lag("figure").over(in_time)))
+        .where(~F.col("repeats"))
         .select(
-            *key,
-            (F.col("versions_before") + F.col("step") - F.col("carried_over")).alias("version_no"),
-            "figure.*",
-            "valid_from",
-            F.coalesce("until", "next_change").alias("valid_to"),
+            *sent.columns,
+            F.row_number().over(in_time).cast("long").alias("version_no"),
+            F.lead("valid_from").over(in_time).alias("valid_to"),
         )
     )
 
 
-def _hours_in_context(steps: DataFrame, key: list[str]) -> DataFrame:
-    """What each hour of a brand-month needs to know about the other hours.
+def _versions_by_hour(sent: DataFrame) -> DataFrame:
+    """Find versions within each hour, then number and end them in view of the other hours.
 
-    ``carried_over`` is 1 if its first step only repeats the figure that was already current.
+    An hour's first figure is ``carried`` over, and no version, if it was already the current one.
     """
-    whole_hour = (
-        Window.partitionBy(*key, "hour")
-        .orderBy("valid_from")
-        .rowsBetween(Window.unboundedPreceding, Window.unboundedFollowing)
+    key = [*BRAND_MONTH, "hour"]
+    steps = materialize(_versions(sent.withColumn("hour", hour_start(F.col("valid_from"))), key))
+    hours = steps.groupBy(*key).agg(
+        F.count("*").alias("steps"),
+        F.min(F.struct("valid_from", "valid_to", "figure")).alias("opening"),
+        F.max_by("figure", "valid_from").alias("closing"),
+    )
+    by_hour = Window.partitionBy(*BRAND_MONTH).orderBy("hour")
+    carried = F.col("opening.figure").eqNullSafe(F.lag("closing").over(by_hour))
+    first_change = F.when(carried, F.col("opening.valid_to")).otherwise(F.col("opening.valid_from"))
+    versions_so_far = F.sum(F.col("steps") - F.col("carried").cast("int")).over(by_hour)
+    context = hours.withColumns({"carried": carried, "first_change": first_change}).select(
+        *key,
+        "carried",
+        (versions_so_far - F.col("steps")).alias("shift"),
+        F.expr("lead(first_change) IGNORE NULLS").over(by_hour).alias("next_change"),
     )
-    hours = steps.withColumns(
-        {"steps": F.count("*").over(whole_hour), "closing": F.last("figure").over(whole_hour)}
-    ).where(F.col("step") == 1)
-
-    by_hour = Window.partitionBy(*key).orderBy("hour")
-    carried_over = F.col("figure").eqNullSafe(F.lag("closing").over(by_hour)).cast("int")
-    versions = F.col("steps") - F.col("carried_over")
-    first_change = F.when(F.col("carried_over") == 1, F.col("until")).otherwise(F.col("valid_from"))
     return (
-        hours.withColumn("carried_over", carried_over)
-        .withColumn("first_change", first_change)
-        .select(
-            *key,
-            "hour",
-            "carried_over",
-            (F.sum(versions).over(by_hour) - versions).alias("versions_before"),
-            F.expr("lead(first_change) IGNORE NULLS").over(by_hour).alias("next_change"),
-        )
+        attach(steps, context, key)
+        .where((F.col("version_no") > 1) | ~F.col("carried"))
+        .withColumn("version_no", F.col("version_no") + F.col("shift"))
+        .withColumn("valid_to", F.coalesce("valid_to", "next_change"))
     )
 
 
@@ -131,7 +134,8 @@ def quantity_outliers(bronze: DataFrame, factor: float = 5) -> DataFrame:
     """The rows whose quantity exceeds ``factor`` times the median of their brand and year.
 
     The exact median is read off a count of each distinct quantity, so a dominant brand's rows are
-    never sorted. Only the few outlying quantities are joined back to the rows.
+    never sorted. Only the outlying quantities are joined back. They are stored first, so that
+    Spark knows their size and leaves the rows unshuffled if they are few.
     """
     group = ["make", "year"]
     counted = bronze.groupBy(*group, "quantity").agg(F.count("*").alias("n"))
@@ -147,4 +151,4 @@ def quantity_outliers(bronze: DataFrame, factor: float = 5) -> DataFrame:
         *group, "quantity", ((lower.cast("double") + upper) / 2).alias("median_quantity")
     ).where((median > 0) & (quantity > median * factor))
     rows = bronze.select(*group, "month", "quantity", "ingested_at")
-    return attach(rows, outlying, [*group, "quantity"], "inner")
+    return attach(rows, materialize(outlying), [*group, "quantity"], "inner")

@@ -6,8 +6,10 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from forecourt.functions.dates import is_calendar_month, period_of, year_month
+from forecourt.operators.joins import attach
 from forecourt.schemas import SERVING_KEY
 
+BRAND_MONTH = ["make", "year", "month"]
 SERVING_PRECEDENCE = ("ingested_at", "quantity", "market_share_pct")
 
 
@@ -36,6 +38,19 @@ def latest_served(sales: DataFrame) -> DataFrame:
     return greatest_per_key(as_served(sales), SERVING_KEY, SERVING_PRECEDENCE)
 
 
+def latest_rows(sales: DataFrame) -> DataFrame:
+    """The latest whole row of each brand-month, chosen as for the serving table."""
+    precedence = ["ingested_at", "quantity", "pct"]
+    others = [name for name in sales.columns if name not in BRAND_MONTH + precedence]
+    return greatest_per_key(sales, BRAND_MONTH, precedence + others)
+
+
+def with_months_replaced(sales: DataFrame, replacements: DataFrame) -> DataFrame:
+    """Sales in which one replacement row takes the place of all rows of its brand-month."""
+    others = attach(sales, replacements.select(*BRAND_MONTH), BRAND_MONTH, "left_anti")
+    return others.unionByName(replacements)
+
+
 def monthly_figures(sales: DataFrame) -> DataFrame:
     """The latest ``quantity`` per ``make`` and ``period``, for plausible months only.
 

@@ -8,7 +8,6 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from forecourt.functions.numbers import growth_percent, percent, total, two_places
-from forecourt.operators.figures import greatest_per_key
 from forecourt.operators.joins import attach
 from forecourt.operators.ranking import with_ranks
 
@@ -155,12 +154,3 @@ def latest_figure_leaders(silver: DataFrame) -> DataFrame:
         F.sum("all_units").alias("silver_units"), F.sum("latest.quantity").alias("latest_units")
     )
     return with_ranks(yearly, "year", silver_ranking="silver_units", latest_ranking="latest_units")
-
-
-def restated(silver: DataFrame, restatements: DataFrame) -> DataFrame:
-    """Silver with all rows of each restated brand-month replaced by its latest restatement."""
-    key = ["make", "year", "month"]
-    precedence = ["ingested_at", "quantity", "pct"]
-    others = [name for name in silver.columns if name not in key + precedence]
-    winners = greatest_per_key(restatements, key, precedence + others)
-    return attach(silver, winners.select(*key), key, "left_anti").unionByName(winners)

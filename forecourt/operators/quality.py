@@ -13,6 +13,7 @@ from forecourt.operators.joins import attach
 from forecourt.operators.ranking import number_short_list
 from forecourt.operators.tallies import side_by_side
 from forecourt.schemas import FIELDS
+from forecourt.sources.scratch import materialize
 
 # The fields that have an error counter in the quality view, in the order of its columns.
 COUNTED_FIELDS = ("quantity", "make", "year", "month")
@@ -70,13 +71,15 @@ def error_type_totals(quarantine: DataFrame) -> DataFrame:
 def reason_breakdown(quarantine: DataFrame) -> DataFrame:
     """Rejects by field and exact message, and how many of them give no other reason.
 
-    Rejects share few distinct texts, so they are counted first and each text is cut up once.
+    Rejects share few distinct texts, so they are counted first and each text is cut up once. (From
+    an inner explode, Spark would infer a filter that cuts up every row before the count.)
     """
     texts = quarantine.groupBy("validation_errors", "ingestion_date").agg(F.count("*").alias("n"))
     pieces = F.array_remove(F.split("validation_errors", gate.REASON_SEPARATOR), "")
     return (
         texts.withColumn("reasons", F.array_distinct(F.transform(pieces, _field_and_message)))
-        .select("*", F.inline("reasons"))
+        .select("*", F.inline_outer("reasons"))
+        .where(F.col("field").isNotNull())
         .groupBy("field", "message")
         .agg(
             F.sum("n").alias("row_count"),
@@ -125,7 +128,7 @@ def repeated_loads(raw: DataFrame) -> DataFrame:
         F.conv(F.substring("digest", 1 + index * _PART_DIGITS, _PART_DIGITS), 16, 10).cast("long")
         for index in range(_DIGEST_PARTS)
     ]
-    loads = (
+    loads = materialize(
         raw.withColumn("digest", digest)
         .groupBy("load_id")
         .agg(

@@ -7,9 +7,10 @@ A recorded change is always completed, and a name is only ever recorded once.
 
 import re
 from collections.abc import Callable, Iterable
+from concurrent.futures import ThreadPoolExecutor
 from dataclasses import asdict, dataclass, field
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
@@ -21,6 +22,7 @@ _DATE_PREFIX = f"{DATE_COLUMN}="
 # A change puts its name and a dot in front of the names that Spark gives its files.
 _OWN_FILE = ".part-"
 _STAGED, _PENDING, _APPLIED, _RETIRED = "_staged", "_pending", "_applied", "_retired"
+_PARALLEL_MOVES = 8
 
 
 @dataclass
@@ -56,6 +58,13 @@ def change_of(file: str) -> str:
     return file.partition("/")[2].partition(_OWN_FILE)[0]
 
 
+def _file_name() -> Column:
+    """The name of a row's file. Spark gives it URL-encoded, which rarely makes a difference."""
+    name = F.col("_metadata.file_name")
+    decoded = F.url_decode(F.replace(name, F.lit("+"), F.lit("%2B")))
+    return F.when(name.contains("%"), decoded).otherwise(name)
+
+
 class DatedStore:
     """Rows by ingestion date, to which each named change is applied exactly once."""
 
@@ -96,8 +105,7 @@ class DatedStore:
         if not paths:
             return no_rows(self.spark, self.schema).withColumn("file", F.lit(""))
         reader = self.spark.read.schema(self.schema).option("basePath", self.folder.path())
-        name = F.url_decode(F.replace("_metadata.file_name", F.lit("+"), F.lit("%2B")))
-        file = F.concat(F.lit(_DATE_PREFIX), DATE_COLUMN, F.lit("/"), name)
+        file = F.concat(F.lit(_DATE_PREFIX), DATE_COLUMN, F.lit("/"), _file_name())
         return reader.parquet(*paths).select(*self.schema.names, file.alias("file"))
 
     def append(self, name: str, rows: DataFrame) -> None:
@@ -150,11 +158,11 @@ class DatedStore:
             self._carry_out(Change(**self.folder.read_json(f"{_PENDING}/{name}")))
 
     def _carry_out(self, change: Change) -> None:
-        for staged, final in change.added.items():
-            self.folder.move(staged, final)
-        for entry in change.retired:
-            if self.folder.exists(entry):
-                self.folder.move(entry, f"{_RETIRED}/{change.name}/{entry}")
+        present = filter(self.folder.exists, change.retired)
+        set_aside = {entry: f"{_RETIRED}/{change.name}/{entry}" for entry in present}
+        moves = change.added | set_aside
+        with ThreadPoolExecutor(_PARALLEL_MOVES) as pool:
+            list(pool.map(self.folder.move, moves.keys(), moves.values()))
         self.folder.move(f"{_PENDING}/{change.name}", f"{_APPLIED}/{change.name}")
 
 

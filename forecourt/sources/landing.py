@@ -16,6 +16,7 @@ from forecourt.functions.text import null_if_missing
 from forecourt.schemas import FIELDS
 from forecourt.sources import csv_blocks
 from forecourt.sources.folder import Folder
+from forecourt.sources.frames import stack
 from forecourt.sources.scratch import materialize
 
 # Files up to this size are cut up by one task. Larger and compressed ones are read line by line.
@@ -48,13 +49,18 @@ def stream_files(
 
 
 def _with_text_if_small(files: DataFrame, whole_file_bytes: int) -> DataFrame:
-    """``path``, ``modified`` and ``text``, which is null where a file is to be read by line."""
-    files = files.withColumnRenamed("modificationTime", "modified")
-    is_small = (F.col("length") <= whole_file_bytes) & ~F.col("path").rlike(_COMPRESSED)
-    text = F.col("content").cast("string").alias("text")
-    small = files.where(is_small).select("path", "modified", text)
-    large = files.where(~is_small).select("path", "modified")
-    return small.unionByName(large, allowMissingColumns=True)
+    """Each file's ``path`` and ``modified`` time, whether it ``is_small``, and if so its ``text``.
+
+    Conditions on ``_metadata`` are settled from the listing, without opening a file.
+    """
+    is_compressed = F.col("_metadata.file_name").rlike(_COMPRESSED)
+    is_small = (F.col("_metadata.file_size") <= whole_file_bytes) & ~is_compressed
+    identity = ["path", F.col("modificationTime").alias("modified")]
+    small = files.where(is_small).select(*identity, F.col("content").cast("string").alias("text"))
+    large = files.where(~is_small).select(*identity)
+    return stack(
+        [small.withColumn("is_small", F.lit(True)), large.withColumn("is_small", F.lit(False))]
+    )
 
 
 def raw_rows(files: DataFrame) -> DataFrame:
@@ -63,7 +69,7 @@ def raw_rows(files: DataFrame) -> DataFrame:
     Each row also has its ``load_id`` and ``ingested_at``, the ``absent_fields`` that its header
     lacks, and whether it has ``too_many_fields``.
     """
-    is_small = F.col("text").isNotNull()
+    is_small = F.col("is_small")
     text = csv_text.without_preamble(F.col("text"))
     records = (
         files.where(is_small)

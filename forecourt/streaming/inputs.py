@@ -1,4 +1,4 @@
-"""Folders of Parquet files as streams."""
+"""Folders of Parquet files as streams, and streams without their repeats."""
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -41,3 +41,14 @@ def bronze_stream(
     rows = parquet_stream(bronze.spark, location, in_files, files_per_batch)
     change = F.substring_index("_metadata.file_name", ".", 1)
     return rows.where(~change.startswith(COMPACTION_PREFIX) | (change <= last_needed))
+
+
+def first_sightings(rows: DataFrame) -> DataFrame:
+    """Each distinct row of a stream once, in the batch that first brings it.
+
+    ``dropDuplicates`` would send every copy of a hot row to one task. An aggregation combines the
+    copies before the shuffle. In a stream, the current time is that of the batch, even on a retry.
+    """
+    sightings = rows.withColumn("_batch", F.current_timestamp()).groupBy(*rows.columns)
+    is_new = (F.min("_batch") == F.max("_batch")).alias("_is_new")
+    return sightings.agg(is_new).where("_is_new").drop("_is_new")

@@ -12,7 +12,7 @@ from forecourt.sources.frames import stack
 from forecourt.sources.lake import Lake
 from forecourt.sources.scratch import cached
 from forecourt.sources.versioned_table import VersionedTable
-from forecourt.streaming.inputs import FILES_PER_BATCH, bronze_stream
+from forecourt.streaming.inputs import FILES_PER_BATCH, bronze_stream, first_sightings
 from forecourt.streaming.outputs import add_once, replace_keys
 from forecourt.streaming.runner import Batch, start
 
@@ -87,16 +87,17 @@ def start_monthly_trend(
 
     The state has one small entry per brand-month rather than one set of brands per month.
     """
+    table, key = live_table(lake, "monthly_trend"), ["year", "month"]
+
+    def update(batch: Batch) -> None:
+        gains = batch.rows.groupBy(*key).agg(
+            total("quantity").alias("total_market_units"), F.count("make").alias("active_brands")
+        )
+        add_once(table, batch, gains, key)
+
     rows = bronze_stream(lake.bronze, checkpoint, files_per_batch)
-    key = ["year", "month"]
-    first_reports = rows.select(*key, "make").dropDuplicates()
-    trend = (
-        stack([rows.select(*key, "quantity"), first_reports])
-        .groupBy(*key)
-        .agg(total("quantity").alias("total_market_units"), F.count("make").alias("active_brands"))
-    )
-    table = live_table(lake, "monthly_trend")
-    return start(trend, lambda b: replace_keys(table, b.rows, key), checkpoint, every, "update")
+    news = stack([rows.select(*key, "quantity"), first_sightings(rows.select(*key, "make"))])
+    return start(news, update, checkpoint, every)
 
 
 def start_gate_metrics(
@@ -105,7 +106,7 @@ def start_gate_metrics(
     """Keep the hourly counts of processed and rejected rows current from a stream of raw rows."""
     hours = quality.hourly_metrics(gate.judge(feed)).withColumn("day", day_key(F.col("hour_start")))
     table, key = live_table(lake, "gate_metrics"), ["hour_start"]
-    return start(hours, lambda b: replace_keys(table, b.rows, key), checkpoint, every, "update")
+    return start(hours, lambda batch: replace_keys(table, batch.rows, key), checkpoint, every)
 
 
 def start_lookup_traffic(
@@ -113,8 +114,8 @@ def start_lookup_traffic(
 ) -> StreamingQuery:
     """Keep the daily calls and misses per brand current from a stream of lookup requests.
 
-    Each request id counts once, against the serving table as it is when the request arrives. The
-    join is done per batch, where Spark can adapt it to the sizes and skew that it finds.
+    A call that is logged again counts once, against the serving table as it was when the call
+    first arrived. The join is done per batch, where Spark can adapt it to sizes and skew.
     """
     table = live_table(lake, "lookup_traffic")
 
@@ -124,4 +125,4 @@ def start_lookup_traffic(
             add_once(table, batch, traffic, ["request_date", "manufacturer"])
 
     calls = lookups.as_calls(requests).where(F.col("manufacturer").isNotNull())
-    return start(calls.dropDuplicates(["request_id"]), update, checkpoint, every)
+    return start(first_sightings(calls), update, checkpoint, every)

@@ -39,11 +39,7 @@ def remembered(spark: SparkSession, checkpoint: str, name: str, first_value: Any
 
 
 def start(
-    rows: DataFrame,
-    handle: Callable[[Batch], Any],
-    checkpoint: str,
-    every: str | None = None,
-    output_mode: str = "append",
+    rows: DataFrame, handle: Callable[[Batch], Any], checkpoint: str, every: str | None = None
 ) -> StreamingQuery:
     """Start a stream, or resume it from its checkpoint, which must be on shared storage.
 
@@ -54,7 +50,7 @@ def start(
     stream = remembered(spark, checkpoint, "stream", unique_name("stream"))
     writer = (
         rows.writeStream.foreachBatch(lambda part, number: handle(Batch(part, stream, number)))
-        .outputMode(output_mode)
+        .outputMode("update")
         .option("checkpointLocation", checkpoint)
     )
     writer = writer.trigger(processingTime=every) if every else writer.trigger(availableNow=True)
