@@ -1,15 +1,21 @@
 """Checks on accepted rows and on publish runs, against answers worked out by hand."""
 
+import pytest
+
 from forecourt import schemas
 from forecourt.operators import audits, quality, runs
+from forecourt.queries.health import FIGURE_REVISION_HISTORY_SQL
 from forecourt.sources.frames import stack
-from tests.support import at, feed, rows, sales, table
+from forecourt.sources.snapshot import Snapshot
+from tests import odd_snapshot
+from tests.support import assert_matches_sql, at, feed, rows, sales, table
 
 
-def test_versions_skip_unchanged_resends_within_and_across_hours(spark):
+@pytest.mark.parametrize("max_loads_per_task", [1, 100])
+def test_versions_skip_unchanged_resends_within_and_across_hours(spark, max_loads_per_task):
     sent = [(5, 0), (5, 0.5), (5, 1), (6, 1.2), (5, 1.4), (5, 30), (4, 50), (3, 50), (4, 50.1)]
     bronze = sales(spark, [(2020, 1, "A", quantity, None, hours) for quantity, hours in sent])
-    versions = audits.revision_history(bronze)
+    versions = audits.revision_history(bronze, max_loads_per_task)
     assert rows(versions, "version_no", "quantity", "valid_from", "valid_to") == [
         (1, 5, at(0), at(1.2)),
         (2, 6, at(1.2), at(1.4)),
@@ -18,6 +24,12 @@ def test_versions_skip_unchanged_resends_within_and_across_hours(spark):
     ]
 
 
+def test_hot_and_ordinary_brand_months_together_give_the_stated_history(spark, tmp_path):
+    folder = odd_snapshot.write_odd(tmp_path, seed=1)
+    versions = audits.revision_history(Snapshot(spark, folder).bronze(), max_loads_per_task=1)
+    assert_matches_sql(versions, FIGURE_REVISION_HISTORY_SQL, folder)
+
+
 def test_gaps_cross_year_ends_and_ignore_implausible_months(spark):
     months = [(2019, 10), (2019, 13), (2020, 2), (2020, 2), (2020, 3), (2020, 5), (9999, 1)]
     gaps = audits.missing_months(sales(spark, [(*month, "A", 0) for month in months]))
