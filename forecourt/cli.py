@@ -26,6 +26,7 @@ from forecourt.plans.publish import publish, restate
 from forecourt.plans.refresh import refresh_brand_years
 from forecourt.sources import landing
 from forecourt.sources.lake import DEFAULT_DATABASE, Lake
+from forecourt.sources.scratch import temporary_steps
 from forecourt.streaming import lake_feeds, live_results
 from forecourt.streaming.inputs import parquet_stream
 
@@ -272,4 +273,5 @@ def main(arguments: Sequence[str] | None = None) -> None:
     spark = SparkSession.builder.appName("forecourt").getOrCreate()
     locations = {table: getattr(options, table) for table in _TABLES}
     lake = Lake(spark, options.lake, options.database, **locations)
-    _deliver(options.handler(lake, options), options)
+    with temporary_steps():
+        _deliver(options.handler(lake, options), options)

@@ -51,6 +51,14 @@ def market_leaders(silver: DataFrame) -> DataFrame:
     return with_ranks(yearly_units_and_share(silver), "year", ranking="total_units")
 
 
+def market_leaders_by_name(silver: DataFrame, names: DataFrame) -> DataFrame:
+    """The market leaders with each make counted under its ``canonical_make``, if it has one."""
+    sums = [F.sum(name).alias(name) for name in ("quantity", "pct")]
+    yearly = silver.groupBy("year", "make").agg(*sums)
+    named = attach(yearly, names.select("make", "canonical_make"), ["make"])
+    return market_leaders(named.withColumn("make", F.coalesce("canonical_make", "make")))
+
+
 def yoy_growth(silver: DataFrame) -> DataFrame:
     """Each brand's yearly units against those of the year before."""
     return with_history(yearly_units(silver)).drop("entry_year")

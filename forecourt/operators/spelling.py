@@ -45,12 +45,6 @@ def clusters(sales: DataFrame) -> DataFrame:
     return named.select("make", "row_count", "canonical_make", "cluster_size")
 
 
-def with_canonical_makes(sales: DataFrame, names: DataFrame) -> DataFrame:
-    """Replace each make by its ``canonical_make`` in ``names``. Unlisted makes stay."""
-    renamed = attach(sales, names.select("make", "canonical_make"), ["make"])
-    return renamed.withColumn("make", F.coalesce("canonical_make", "make")).drop("canonical_make")
-
-
 def _folded(name: Column) -> Column:
     """NFC, lower case and no white space. Spark has no function for Unicode normalization."""
     without_space = dict.fromkeys(map(ord, WHITE_SPACE))

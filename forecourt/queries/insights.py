@@ -3,7 +3,7 @@
 from pyspark.sql import DataFrame, SparkSession
 
 from forecourt.models import forecast, imputation, segments, survival
-from forecourt.operators import sketches, spelling, trends
+from forecourt.operators import gold, sketches, spelling, trends
 from forecourt.operators.figures import monthly_figures
 from forecourt.queries.dashboards import REPORT_YEAR
 from forecourt.queries.definitions import FIGURES_SQL
@@ -116,6 +116,12 @@ def brand_spelling_clusters(spark: SparkSession, folder: str) -> DataFrame:
     return spelling.clusters(Snapshot(spark, folder).bronze())
 
 
+def canonical_market_leaders(spark: SparkSession, folder: str) -> DataFrame:
+    """The yearly ranking once the sales of misspelt names are credited to their brands."""
+    silver = Snapshot(spark, folder).bronze()
+    return gold.market_leaders_by_name(silver, spelling.clusters(silver))
+
+
 def approx_active_brands(spark: SparkSession, folder: str) -> DataFrame:
     """Roughly how many brands report each month, and how many have reported so far."""
     return sketches.active_brands(Snapshot(spark, folder).bronze())

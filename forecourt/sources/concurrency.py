@@ -1,0 +1,17 @@
+"""Independent Spark jobs side by side, so that one's tail does not leave the cluster idle."""
+
+from collections.abc import Callable
+from concurrent.futures import ThreadPoolExecutor
+
+from pyspark import inheritable_thread_target
+from pyspark.sql import SparkSession
+
+
+def together(spark: SparkSession, *steps: Callable) -> list:
+    """Run steps at once, in the caller's job group, and return their results.
+
+    A failure is raised only when all steps have ended, so none is left running.
+    """
+    with ThreadPoolExecutor() as pool:
+        started = [pool.submit(inheritable_thread_target(spark)(step)) for step in steps]
+    return [step.result() for step in started]

@@ -108,10 +108,9 @@ class DatedStore:
         file = F.concat(F.lit(_DATE_PREFIX), DATE_COLUMN, F.lit("/"), _file_name())
         return reader.parquet(*paths).select(*self.schema.names, file.alias("file"))
 
-    def append(self, name: str, rows: DataFrame) -> None:
-        """Add rows, unless a change of this name has been made before."""
-        if self.find(name) is None:
-            self.commit(self.stage(name, rows))
+    def append(self, name: str, rows: DataFrame) -> Change:
+        """Add rows, unless a change of this name has been made before, and return that change."""
+        return self.find(name) or self.commit(self.stage(name, rows))
 
     def stage(self, name: str, rows: DataFrame, rebalance: bool = True) -> Change:
         """Write rows where no reader looks. Without rows, no data file is written.
@@ -130,16 +129,21 @@ class DatedStore:
                 change.added[staged] = f"{folder}/{name}.{part}"
         return change
 
-    def commit(self, change: Change) -> None:
-        """Record a staged change, which is the point of no return, and carry it out."""
-        if self.find(change.name) is None:
+    def commit(self, change: Change) -> Change:
+        """Record a staged change, which is the point of no return, and carry it out.
+
+        If its name has been recorded meanwhile, that change stands and is returned instead.
+        """
+        recorded = self.find(change.name)
+        if recorded is None:
             self.folder.publish_json(f"{_PENDING}/{change.name}", asdict(change))
-            self._carry_out(change)
+            recorded = self.find(change.name)
         if staging := self._own_staging.pop(change.name, None):
             staging.remove(staging.location)
+        return recorded
 
     def find(self, name: str) -> Change | None:
-        """The change that was recorded under a name, if any."""
+        """The change that was recorded under a name, if any. It is completed first."""
         self._complete_pending()
         record = f"{_APPLIED}/{Change(name).name}"
         return Change(**self.folder.read_json(record)) if self.folder.exists(record) else None
@@ -155,7 +159,8 @@ class DatedStore:
 
     def _complete_pending(self) -> None:
         for name in self.folder.names(_PENDING):
-            self._carry_out(Change(**self.folder.read_json(f"{_PENDING}/{name}")))
+            if not self.folder.exists(f"{_APPLIED}/{name}"):
+                self._carry_out(Change(**self.folder.read_json(f"{_PENDING}/{name}")))
 
     def _carry_out(self, change: Change) -> None:
         present = filter(self.folder.exists, change.retired)
@@ -179,7 +184,5 @@ def commit_both(
     if leading is None:
         leading, following = stage()
         leading.note["followed_by"] = asdict(following)
-        first.commit(leading)
-    following = Change(**leading.note["followed_by"])
-    second.commit(following)
-    return leading, following
+        leading = first.commit(leading)
+    return leading, second.commit(Change(**leading.note["followed_by"]))

@@ -3,6 +3,7 @@
 import tempfile
 from collections.abc import Iterator
 from contextlib import contextmanager
+from contextvars import ContextVar
 
 from pyspark.sql import DataFrame, SparkSession
 
@@ -10,6 +11,8 @@ from forecourt.sources.folder import OwnFolder, literal_path
 
 CHECKPOINT_SETTING = "spark.checkpoint.dir"
 
+_temporary_steps: ContextVar[list[OwnFolder]] = ContextVar("temporary_steps")
+
 
 def shared_location(spark: SparkSession) -> str:
     """The folder that the cluster names for intermediate results.
@@ -38,9 +41,23 @@ def materialize(rows: DataFrame) -> DataFrame:
     optimizer a true size and columns to prune.
     """
     spark = rows.sparkSession
-    location = scratch_folder(spark, "step").location
-    rows.write.parquet(location)
-    return spark.read.schema(rows.schema).parquet(literal_path(location))
+    step = scratch_folder(spark, "step")
+    _temporary_steps.get([]).append(step)
+    rows.write.parquet(step.location)
+    return spark.read.schema(rows.schema).parquet(literal_path(step.location))
+
+
+@contextmanager
+def temporary_steps() -> Iterator[None]:
+    """Remove what a block has materialized when it ends. Its DataFrames are then unusable."""
+    steps: list[OwnFolder] = []
+    token = _temporary_steps.set(steps)
+    try:
+        yield
+    finally:
+        _temporary_steps.reset(token)
+        for step in steps:
+            step.remove(step.location)
 
 
 @contextmanager

@@ -13,6 +13,7 @@ from pyspark.sql.types import StructType
 from forecourt import schemas
 from forecourt.sources import landing
 from forecourt.sources.catalog import SILVER_TABLE
+from forecourt.sources.concurrency import together
 from forecourt.sources.lake import Lake
 from forecourt.sources.scratch import scratch_folder
 
@@ -76,14 +77,15 @@ class Sandbox(Lake):
         self.folder = scratch_folder(spark, "sandbox")
         super().__init__(spark, self.folder.location, self.folder.name)
         self.landing = self.location("landing")
-        if landed is not None:
-            landing.unpack(landed, self.landing)
-        if bronze is not None:
-            self.bronze.append("restore", bronze)
-        if quarantine is not None:
-            self.quarantine.append("restore", quarantine)
-        if silver is not None:
-            self.silver.replace(silver.withColumn("load_id", F.lit(None).cast(schemas.LONG)))
-            self.catalog.switch(SILVER_TABLE, self.silver)
-        if serving is not None:
-            self.serving.restore(serving)
+        restores = [
+            (landed, lambda: landing.unpack(landed, self.landing)),
+            (bronze, lambda: self.bronze.append("restore", bronze)),
+            (quarantine, lambda: self.quarantine.append("restore", quarantine)),
+            (silver, lambda: self._restore_silver(silver)),
+            (serving, lambda: self.serving.restore(serving)),
+        ]
+        together(spark, *[restore for rows, restore in restores if rows is not None])
+
+    def _restore_silver(self, rows: DataFrame) -> None:
+        self.silver.replace(rows.withColumn("load_id", F.lit(None).cast(schemas.LONG)))
+        self.catalog.switch(SILVER_TABLE, self.silver)

@@ -7,6 +7,7 @@ from pyspark.sql.streaming import StreamingQuery
 from forecourt.functions.dates import day_key
 from forecourt.functions.numbers import total
 from forecourt.operators import gate, gold, lookups, quality, reports
+from forecourt.plans.ingest import show_quarantine_change
 from forecourt.schemas import FIELDS, LEADERBOARD, LONG, TEXT, TIME, YEARLY_UNITS, columns
 from forecourt.sources.frames import stack
 from forecourt.sources.lake import Lake
@@ -62,7 +63,7 @@ def start_leaderboard(
 
     def update(batch: Batch) -> None:
         with cached(batch.rows) as judged:
-            lake.quarantine.append(batch.name, gate.rejected(judged))
+            show_quarantine_change(lake, lake.quarantine.append(batch.name, gate.rejected(judged)))
             add_once(totals, batch, gold.yearly_units(gate.accepted(judged)), ["year", "make"])
         _rank_changed_years(totals, board, places)
 

@@ -41,7 +41,7 @@ def read_with_standard_library(load_id, content):
 
 def test_each_file_is_bound_by_its_own_header(read, tmp_path):
     contents = [
-        "\ufeff\r\n \t\nPct,Note,Make,Quantity,Month,Year\r\n1.5,x, A ,3,2,2020\r\n\r\n  \n",
+        "\ufeff\r\n \t\nPct,Note,Make,Quantity,Month,Year\r\n1.5,x, A ,3,2,2020\r\n\r\n\u00a0\n",
         '"Year","Make","Make",month\n"NA","first",second,7',
         HEADER + HEADER + "1,2\n1,2,3,4,5,\n,,,,\n" + '""\n',
         HEADER + '1,2,"a,""b""\r\n\nc\\",4,"5"\n1,2,15" rims,4,5\n',

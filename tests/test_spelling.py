@@ -4,10 +4,11 @@ import random
 import unicodedata
 from collections import Counter
 
-from forecourt.operators import spelling
+from forecourt.operators import gold, spelling
 from forecourt.operators.components import connected_components
-from forecourt.queries.insights import brand_spelling_clusters
+from forecourt.queries.insights import brand_spelling_clusters, canonical_market_leaders
 from forecourt.sources.snapshot import Snapshot
+from tests import odd_snapshot
 from tests.support import in_any_order, rows, sales
 
 
@@ -55,10 +56,19 @@ def test_no_rows_give_no_clusters(spark):
     assert rows(spelling.clusters(sold(spark, []))) == []
 
 
-def test_sales_can_be_put_under_their_canonical_names(spark):
-    names = spelling.clusters(sold(spark, ["Alpha", "Alpha", "alpha", "Alphq"]))
-    renamed = spelling.with_canonical_makes(sold(spark, ["Alphq", "Beta"]), names)
-    assert rows(renamed, "make") == [("Alpha",), ("Beta",)]
+def test_a_brand_regains_the_lead_with_its_misspelt_sales(spark):
+    silver = sold(spark, ["Alpha", "Alpha", "alpha", "Alphq", "Beta", "Beta", "Beta"])
+    names = spelling.clusters(silver.where("make <> 'Beta'"))
+    leaders = gold.market_leaders_by_name(silver, names)
+    assert rows(leaders, "make", "total_units", "ranking") == [("Alpha", 4, 1), ("Beta", 3, 2)]
+
+
+def test_canonical_leaders_equal_the_leaders_of_renamed_rows(spark, tmp_path):
+    folder = odd_snapshot.write_odd(tmp_path)
+    silver = Snapshot(spark, folder).bronze()
+    clusters = clusters_from_all_pairs([make for (make,) in rows(silver, "make")])
+    renamed = silver.replace({make: name for make, _, name, _ in clusters}, subset="make")
+    assert rows(canonical_market_leaders(spark, folder)) == rows(gold.market_leaders(renamed))
 
 
 def test_a_long_chain_is_one_component(spark):

@@ -12,7 +12,7 @@ from forecourt.sources.dated_store import DatedStore
 from forecourt.sources.folder import Folder, OwnFolder
 from forecourt.sources.lease import AlreadyRunning, exclusive
 from forecourt.sources.versioned_table import ConcurrentWrite, VersionedTable
-from tests.support import data_files, rows, sales, stops_at, table
+from tests.support import data_files, local, rows, sales, stops_at, table
 
 THREE_DAYS = [(2020, 1, "A", day, None, 24 * day) for day in range(3)]
 
@@ -126,3 +126,10 @@ def test_a_cluster_must_name_its_shared_folder():
     assert scratch.shared_location(named) == "hdfs:///shared"
     with pytest.raises(RuntimeError, match="spark.checkpoint.dir"):
         scratch.shared_location(SimpleNamespace(conf={}, sparkContext=context))
+
+
+def test_only_the_steps_of_a_temporary_block_are_removed(spark):
+    kept = scratch.materialize(spark.range(3))
+    with scratch.temporary_steps():
+        files = scratch.materialize(kept).inputFiles()
+    assert kept.count() == 3 and files and not any(local(file).exists() for file in files)
