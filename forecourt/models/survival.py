@@ -1,5 +1,7 @@
 """Learn from earlier entrants which new brands will still be selling some years after entry."""
 
+import math
+
 from pyspark.ml.classification import LogisticRegression
 from pyspark.ml.functions import array_to_vector
 from pyspark.sql import Column, DataFrame, Window
@@ -9,6 +11,10 @@ from forecourt.functions.numbers import total
 from forecourt.sources.scratch import materialize
 
 SURVIVAL_YEARS = 4
+
+_TYPICAL_UNITS = 20
+_MAX_STRAY_MONTHS = 3
+_OCTOBER_BIT = 1 << 9
 # The order of distributed sums moves the last digits of the weights, so they are cut off.
 _WEIGHT_DIGITS = 6
 
@@ -41,23 +47,24 @@ def entrants(silver: DataFrame, survival_years: int = SURVIVAL_YEARS) -> DataFra
 
 
 def _features() -> Column:
-    """Size, growth and regularity. Size means more for a brand that reports month after month."""
+    """Separate features for brands that report regularly and for stray spellings of a name.
+
+    A regular brand lasts if it is big and still reports late in its second year. A stray spelling
+    comes back if it is frequent, or merely a big brand's name in the wrong letter case.
+    """
     rows = F.col("first_rows") + F.col("second_rows")
-    size = F.log1p((F.col("first_units") + F.col("second_units")) / rows)
-    first_size = F.log1p(F.col("first_units") / F.col("first_rows"))
+    size = F.log1p((F.col("first_units") + F.col("second_units")) / rows) - math.log(_TYPICAL_UNITS)
     months = F.bit_count("first_months") + F.bit_count("second_months")
-    is_regular = (months > 3).cast("double")
-    # A stray spelling tends to come back if it is only a slip of letter case.
+    is_regular = (months > _MAX_STRAY_MONTHS).cast("double")
+    fell_silent = (F.col("second_months") < _OCTOBER_BIT).cast("double")
     is_one_case = F.col("make").isin(F.upper("make"), F.lower("make")).cast("double")
     return F.array(
-        size,
         is_regular,
         is_regular * size,
-        is_regular * (size - first_size),
-        F.bit_count("second_months") / 12,
-        is_regular * F.bit_count(F.shiftright("second_months", 9)) / 3,
+        is_regular * fell_silent,
         (1 - is_regular) * F.log(rows),
-        (1 - is_regular) * is_one_case,
+        (1 - is_regular) * (is_one_case - 0.5),
+        (1 - is_regular) * is_one_case * size,
     )
 
 

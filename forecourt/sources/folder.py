@@ -5,6 +5,7 @@ import re
 import uuid
 from typing import Any
 
+from py4j.protocol import Py4JJavaError
 from pyspark.sql import SparkSession
 
 
@@ -60,8 +61,13 @@ class Folder:
         parent = destination.getParent()
         if not self._fs.exists(parent):
             self._fs.mkdirs(parent)
-        if not self._fs.rename(self._at(source), destination) and not self.exists(target):
-            raise OSError(f"cannot move {self.path(source)} to {self.path(target)}")
+        try:
+            if not self._fs.rename(self._at(source), destination):
+                raise OSError(f"cannot move {self.path(source)} to {self.path(target)}")
+        except (OSError, Py4JJavaError):
+            # Another process may just have made the same move.
+            if not self._fs.exists(destination):
+                raise
 
     def read_json(self, name: str) -> Any:
         """The content of a small JSON file."""
