@@ -8,6 +8,7 @@ from contextvars import ContextVar
 from pyspark.sql import DataFrame, SparkSession
 
 from forecourt.sources.folder import OwnFolder, literal_path
+from forecourt.sources.session import is_local
 
 CHECKPOINT_SETTING = "spark.checkpoint.dir"
 
@@ -22,8 +23,7 @@ def shared_location(spark: SparkSession) -> str:
     location = spark.conf.get(CHECKPOINT_SETTING, None) or spark.sparkContext.getCheckpointDir()
     if location:
         return location
-    master = spark.sparkContext.master
-    if master != "local" and not master.startswith("local["):
+    if not is_local(spark):
         raise RuntimeError(f"set {CHECKPOINT_SETTING} to a folder that all executors can reach")
     spark.sparkContext.setCheckpointDir(tempfile.mkdtemp(prefix="forecourt-"))
     return spark.sparkContext.getCheckpointDir()

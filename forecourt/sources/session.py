@@ -1,0 +1,40 @@
+"""Small helpers around the caller's Spark session."""
+
+from collections.abc import Callable, Iterator
+from concurrent.futures import ThreadPoolExecutor
+from contextlib import contextmanager
+
+from pyspark import inheritable_thread_target
+from pyspark.sql import SparkSession
+
+
+def is_local(spark: SparkSession) -> bool:
+    """Whether all tasks run in one process on this machine."""
+    return spark.sparkContext.master.partition("[")[0] == "local"
+
+
+@contextmanager
+def settings(spark: SparkSession, values: dict) -> Iterator[None]:
+    """Change some settings during a block, and then put them back as they were."""
+    before = {key: spark.conf.get(key, None) for key in values}
+    try:
+        for key, value in values.items():
+            spark.conf.set(key, value)
+        yield
+    finally:
+        for key, value in before.items():
+            if value is None:
+                spark.conf.unset(key)
+            else:
+                spark.conf.set(key, value)
+
+
+def together(spark: SparkSession, *steps: Callable) -> list:
+    """Run independent Spark jobs at once, in the caller's job group, and return their results.
+
+    One job's last tasks then do not leave the cluster idle. A failure is raised only when all
+    steps have ended, so none is left running.
+    """
+    with ThreadPoolExecutor() as pool:
+        started = [pool.submit(inheritable_thread_target(spark)(step)) for step in steps]
+    return [step.result() for step in started]

@@ -13,9 +13,9 @@ from pyspark.sql.types import StructType
 from forecourt import schemas
 from forecourt.sources import landing
 from forecourt.sources.catalog import SILVER_TABLE
-from forecourt.sources.concurrency import together
 from forecourt.sources.lake import Lake
 from forecourt.sources.scratch import scratch_folder
+from forecourt.sources.session import together
 
 
 @dataclass(frozen=True)

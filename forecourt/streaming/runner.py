@@ -11,8 +11,11 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.streaming import StreamingQuery
 
 from forecourt.sources.folder import Folder, unique_name
+from forecourt.sources.frames import no_rows
+from forecourt.sources.session import is_local, settings
 
-_STATE_STORE_SETTING = "spark.sql.streaming.stateStore.providerClass"
+_PARTITIONS = "spark.sql.shuffle.partitions"
+_STATE_STORE = "spark.sql.streaming.stateStore.providerClass"
 _ROCKSDB = "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider"
 
 
@@ -48,17 +51,23 @@ def start(
     """
     spark = rows.sparkSession
     stream = remembered(spark, checkpoint, "stream", unique_name("stream"))
-    writer = (
-        rows.writeStream.foreachBatch(lambda part, number: handle(Batch(part, stream, number)))
-        .outputMode("update")
-        .option("checkpointLocation", checkpoint)
-    )
+
+    def on_batch(part: DataFrame, number: int) -> None:
+        # A stateful stream's own session has no adaptive execution. The union hands the rows back
+        # to the caller's session, so that joins and writes adapt as they do in a batch job.
+        handle(Batch(no_rows(spark, part.schema).union(part), stream, number))
+
+    writer = rows.writeStream.foreachBatch(on_batch).outputMode("update")
     writer = writer.trigger(processingTime=every) if every else writer.trigger(availableNow=True)
-    if spark.conf.get(_STATE_STORE_SETTING, None):
-        return writer.start()
-    # A stream copies the session's settings when it starts, so the choice need not outlast that.
-    spark.conf.set(_STATE_STORE_SETTING, _ROCKSDB)
-    try:
-        return writer.start()
-    finally:
-        spark.conf.unset(_STATE_STORE_SETTING)
+    with settings(spark, _stream_settings(spark)):
+        return writer.start(checkpointLocation=checkpoint)
+
+
+def _stream_settings(spark: SparkSession) -> dict:
+    """A stream copies the session's settings when it starts, so these need not outlast that."""
+    chosen = {_STATE_STORE: spark.conf.get(_STATE_STORE, _ROCKSDB)}
+    if is_local(spark):
+        # Every partition commits a state store in every batch, and one machine cannot grow.
+        cores = spark.sparkContext.defaultParallelism
+        chosen[_PARTITIONS] = min(int(spark.conf.get(_PARTITIONS)), cores)
+    return chosen

@@ -118,21 +118,6 @@ def final_plan(frame: DataFrame) -> str:
     return plan.split("\n+- == Initial Plan ==")[0]
 
 
-@contextmanager
-def settings(spark, values: dict):
-    before = {key: spark.conf.get(key, None) for key in values}
-    for key, value in values.items():
-        spark.conf.set(key, value)
-    try:
-        yield
-    finally:
-        for key, value in before.items():
-            if value is None:
-                spark.conf.unset(key)
-            else:
-                spark.conf.set(key, value)
-
-
 class Stop(Exception):
     """A failure that a test causes on purpose."""
 

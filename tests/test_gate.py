@@ -6,7 +6,8 @@ from pyspark.sql import functions as F
 from forecourt.functions.text import MISSING_MARKERS, WHITE_SPACE
 from forecourt.operators import gate, quality
 from forecourt.schemas import FIELDS
-from tests.support import feed, final_plan, rows, settings
+from forecourt.sources.session import settings
+from tests.support import feed, final_plan, rows
 
 NOT_FINITE = "Input should be a finite number"
 FRACTION = "Input should be a valid integer, got a number with a fractional part"
