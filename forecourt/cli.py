@@ -24,9 +24,9 @@ from forecourt.plans.chain import run_chain
 from forecourt.plans.deploy import GOLD_VIEWS, deploy
 from forecourt.plans.publish import publish, restate
 from forecourt.plans.refresh import refresh_brand_years
+from forecourt.runtime.scratch import temporary_scratch
 from forecourt.sources import landing
 from forecourt.sources.lake import DEFAULT_DATABASE, Lake
-from forecourt.sources.scratch import temporary_steps
 from forecourt.streaming import lake_feeds, live_results
 from forecourt.streaming.inputs import parquet_stream
 
@@ -146,8 +146,9 @@ def _refresh(lake: Lake, options: Options) -> Any:
 
 @_command("compact", "--target-mb", "--before")
 def _compact(lake: Lake, options: Options) -> Any:
-    """Merge bronze's small files."""
-    return compaction.compact(lake.bronze, options.target_mb * _MEGABYTE, options.before)
+    """Merge bronze's small files, by default for all dates before today."""
+    before = options.before or f"{dt.date.today():%Y%m%d}"
+    return compaction.compact(lake.bronze, options.target_mb * _MEGABYTE, before)
 
 
 @_command("expire", "--as-of", "--days")
@@ -273,5 +274,5 @@ def main(arguments: Sequence[str] | None = None) -> None:
     spark = SparkSession.builder.appName("forecourt").getOrCreate()
     locations = {table: getattr(options, table) for table in _TABLES}
     lake = Lake(spark, options.lake, options.database, **locations)
-    with temporary_steps():
+    with temporary_scratch():
         _deliver(options.handler(lake, options), options)

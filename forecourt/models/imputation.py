@@ -9,7 +9,7 @@ from pyspark.sql import functions as F
 
 from forecourt.functions.dates import PERIOD_COUNT, month_of, year_of
 from forecourt.functions.numbers import array_constant
-from forecourt.sources.scratch import materialize
+from forecourt.runtime.scratch import materialize
 
 
 def missing_month_estimates(figures: DataFrame, passes: int = 10) -> DataFrame:

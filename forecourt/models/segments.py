@@ -9,7 +9,7 @@ from pyspark.sql import functions as F
 
 from forecourt.functions.dates import month_of
 from forecourt.functions.numbers import array_constant, array_sum
-from forecourt.sources.scratch import materialize
+from forecourt.runtime.scratch import materialize
 
 # Profiles that differ by less than this are the same profile with floating-point noise.
 _NOISE = 1e-12

@@ -8,7 +8,7 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from forecourt.functions.numbers import total
-from forecourt.sources.scratch import materialize
+from forecourt.runtime.scratch import materialize
 
 SURVIVAL_YEARS = 4
 

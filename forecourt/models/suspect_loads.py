@@ -13,7 +13,7 @@ from pyspark.sql import functions as F
 
 from forecourt.functions.dates import is_calendar_month
 from forecourt.operators.joins import attach
-from forecourt.sources.scratch import materialize
+from forecourt.runtime.scratch import materialize
 
 # A value is off if it is this many times above or below the usual one, judged by enough rows.
 _OFF_FACTOR, _MIN_WITNESSES = 4, 3
@@ -23,11 +23,13 @@ _OFF_FACTOR, _MIN_WITNESSES = 4, 3
 class LoadModel:
     """What normal loads look like.
 
-    ``levels`` has sums of log quantities and log market sizes per brand and year. ``norms`` has
-    one row per sign, with its ``usual_rate`` and its ``correlation`` between the rows of a load.
+    ``brands`` sums the log quantities of each brand and year, and ``markets`` the log market sizes
+    of each year. ``norms`` has one row per sign, with its ``usual_rate`` and its ``correlation``
+    between the rows of a load.
     """
 
-    levels: DataFrame
+    brands: DataFrame
+    markets: DataFrame
     norms: DataFrame
 
 
@@ -38,8 +40,13 @@ def fit(bronze: DataFrame) -> LoadModel:
         for name, value in _measures().items()
         for kind, aggregate in (("sum", F.sum), ("count", F.count))
     ]
-    levels = materialize(bronze.groupBy("make", "year").agg(*sums))
-    loads = _sign_counts(bronze, "ingested_at", levels, own_rows=1)
+    # A year is judged together with the one before, so that a new January has a history too.
+    years_served = F.explode(F.array("year", F.try_add("year", F.lit(1))))
+    yearly = bronze.groupBy("make", "year").agg(*sums).withColumn("year", years_served)
+    pooled = materialize(_summed(yearly, "make", "year"))
+    brands = pooled.drop("market_sum", "market_count")
+    markets = materialize(_summed(pooled.select("year", "market_sum", "market_count"), "year"))
+    loads = _sign_counts(bronze, "ingested_at", brands, markets, own_rows=1)
 
     hits, rows = F.sum("hits"), F.sum("rows")
     rate = (hits + 0.5) / (rows + 1)
@@ -48,7 +55,7 @@ def fit(bronze: DataFrame) -> LoadModel:
     excess = F.try_divide(pearson / (rate * (1 - rate)) - F.count("*"), rows - F.count("*"))
     correlation = F.least(F.greatest(excess, F.lit(0.0)), F.lit(1.0))
     norms = loads.groupBy("sign").agg(rate.alias("usual_rate"), correlation.alias("correlation"))
-    return LoadModel(levels, materialize(norms))
+    return LoadModel(brands, markets, materialize(norms))
 
 
 def score(model: LoadModel, accepted: DataFrame, false_alarm_rate: float = 0.001) -> DataFrame:
@@ -70,7 +77,7 @@ def score(model: LoadModel, accepted: DataFrame, false_alarm_rate: float = 0.001
     )
     threshold = math.log(len(_signs(0)) / false_alarm_rate)
     return (
-        _sign_counts(accepted, "load_id", model.levels, own_rows=0)
+        _sign_counts(accepted, "load_id", model.brands, model.markets, own_rows=0)
         .join(model.norms, "sign", "left")
         .groupBy("load_id", F.col("rows").alias("valid_rows"))
         .agg(F.max(F.when(rate > usual, finding)).alias("worst"))
@@ -80,6 +87,11 @@ def score(model: LoadModel, accepted: DataFrame, false_alarm_rate: float = 0.001
     )
 
 
+def _summed(rows: DataFrame, *key: str) -> DataFrame:
+    sums = [F.sum(name).alias(name) for name in rows.columns if name not in key]
+    return rows.groupBy(*key).agg(*sums)
+
+
 def _measures() -> dict[str, Column]:
     """A row's log quantity, and the log size of the market that its share implies."""
     return {"size": F.log1p("quantity"), "market": F.log("quantity") - F.log("pct")}
@@ -104,17 +116,11 @@ def _signs(own_rows: int) -> dict[str, Column]:
     }
 
 
-def _sign_counts(rows: DataFrame, load: str, levels: DataFrame, own_rows: int) -> DataFrame:
+def _sign_counts(
+    rows: DataFrame, load: str, brands: DataFrame, markets: DataFrame, own_rows: int
+) -> DataFrame:
     """Per load and sign, the load's ``rows`` and the ``hits`` among them."""
-    # A year is judged together with the one before, so that a new January has a history too.
-    pooled = levels.withColumn("year", F.explode(F.array("year", F.try_add("year", F.lit(1)))))
-
-    def sums(measure: str, *key: str) -> DataFrame:
-        names = [f"{measure}_sum", f"{measure}_count"]
-        return pooled.groupBy(*key).agg(*[F.sum(name).alias(name) for name in names])
-
-    compared = attach(rows, sums("size", "make", "year"), ["make", "year"])
-    compared = attach(compared, sums("market", "year"), ["year"])
+    compared = attach(attach(rows, brands, ["make", "year"]), markets, ["year"])
     signs = _signs(own_rows)
     return (
         compared.groupBy(load)

@@ -13,9 +13,9 @@ from forecourt.functions.dates import (
 )
 from forecourt.operators.figures import BRAND_MONTH, latest_served
 from forecourt.operators.joins import attach
+from forecourt.runtime.frames import stack
+from forecourt.runtime.scratch import materialize
 from forecourt.schemas import SERVING_KEY
-from forecourt.sources.frames import stack
-from forecourt.sources.scratch import materialize
 
 
 def serving_drift(bronze: DataFrame, serving: DataFrame) -> DataFrame:

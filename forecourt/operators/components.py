@@ -8,7 +8,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from forecourt.operators.joins import attach
-from forecourt.sources.scratch import materialize
+from forecourt.runtime.scratch import materialize
 
 
 def connected_components(links: DataFrame) -> DataFrame:

@@ -37,13 +37,35 @@ def with_history(yearly: DataFrame) -> DataFrame:
     """
     by_year = Window.partitionBy("make").orderBy("year")
     follows_on = F.lag("year").over(by_year) + 1 == F.col("year")
-    growth = growth_percent(F.col("total_units"), F.col("prev_year_units"))
     return yearly.withColumns(
         {
             "prev_year_units": F.when(follows_on, F.lag("total_units").over(by_year)),
             "entry_year": F.min("year").over(by_year),
         }
-    ).withColumn("yoy_growth_pct", two_places(growth))
+    ).withColumn("yoy_growth_pct", _growth())
+
+
+def history_as_of(silver: DataFrame, year: int) -> DataFrame:
+    """The rows that :func:`with_history` gives for one year, from a single aggregation."""
+
+    def units_in(wanted: int) -> Column:
+        return F.sum(F.when(F.col("year") == wanted, F.col("quantity")))
+
+    return (
+        silver.where(F.col("year") <= year)
+        .groupBy("make")
+        .agg(
+            units_in(year).alias("total_units"),
+            units_in(year - 1).alias("prev_year_units"),
+            F.min("year").alias("entry_year"),
+        )
+        .where(F.col("total_units").isNotNull())
+        .select(F.lit(year).cast("long").alias("year"), "*", _growth().alias("yoy_growth_pct"))
+    )
+
+
+def _growth() -> Column:
+    return two_places(growth_percent(F.col("total_units"), F.col("prev_year_units")))
 
 
 def market_leaders(silver: DataFrame) -> DataFrame:

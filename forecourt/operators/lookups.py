@@ -15,6 +15,7 @@ from forecourt.operators.ranking import number_long_list, number_short_list
 from forecourt.schemas import SERVING
 
 LIST_ROUTE = "GET /sales"
+_MAX_LISTED_BRANDS = 200
 _QUESTION = ["manufacturer", "prefix"]
 
 
@@ -39,9 +40,15 @@ def brand_history_by_prefix(serving: DataFrame, brand: str, prefixes: Sequence[s
 
 
 def of_brands(rows: DataFrame, brands: DataFrame | Sequence[str]) -> DataFrame:
-    """The rows whose ``manufacturer`` is in a list or table of brands."""
+    """The rows whose ``manufacturer`` is in a list or table of brands.
+
+    A short table is turned into a list, which reaches the scan as a filter. A long one is joined.
+    """
     if isinstance(brands, DataFrame):
-        return rows.join(brands, "manufacturer", "left_semi")
+        head = brands.select("manufacturer").take(_MAX_LISTED_BRANDS + 1)
+        if len(head) > _MAX_LISTED_BRANDS:
+            return attach(rows, brands.select("manufacturer"), ["manufacturer"], "left_semi")
+        brands = [name for (name,) in head]
     return rows.where(F.col("manufacturer").isin(list(brands)))
 
 

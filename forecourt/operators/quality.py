@@ -12,15 +12,12 @@ from forecourt.operators import gate
 from forecourt.operators.joins import attach
 from forecourt.operators.ranking import number_short_list
 from forecourt.operators.tallies import side_by_side
+from forecourt.runtime.scratch import materialize
 from forecourt.schemas import FIELDS
-from forecourt.sources.scratch import materialize
 
 # The fields that have an error counter in the quality view, in the order of its columns.
 COUNTED_FIELDS = ("quantity", "make", "year", "month")
 
-# A line's SHA-256 digest is cut into numbers of this many hex digits, which are summed per load.
-_DIGEST_PARTS, _PART_DIGITS = 3, 15
-
 
 def _failures(fields: Sequence[str] = COUNTED_FIELDS) -> dict[str, Column]:
     """Per error counter, whether a row's reasons mention its field."""
@@ -120,21 +117,17 @@ def feed_profile(raw: DataFrame) -> DataFrame:
 def repeated_loads(raw: DataFrame) -> DataFrame:
     """Loads that hold the same lines as an earlier load, in any order, each with that original.
 
-    A load's fingerprint is the sum of its lines' digests (180 bits of SHA-256). A sum ignores
-    order, counts repeats and is built up in parallel, so no load is ever gathered in one task.
+    A load's fingerprint is the sum of its lines' hashes, 128 bits in all. A sum ignores order,
+    counts repeats and is built up in parallel, so no load is ever gathered in one task.
     """
-    digest = F.sha2(F.to_json(F.array(*FIELDS)), 256)
-    parts = [
-        F.conv(F.substring("digest", 1 + index * _PART_DIGITS, _PART_DIGITS), 16, 10).cast("long")
-        for index in range(_DIGEST_PARTS)
-    ]
+    # Spark's hash passes over nulls, so it is also told which cells they are.
+    line = [*FIELDS, *[F.isnull(name) for name in FIELDS]]
+    sums = [F.sum(F.xxhash64(F.lit(salt), *line).cast("decimal(28,0)")) for salt in (1, 2)]
     loads = materialize(
-        raw.withColumn("digest", digest)
-        .groupBy("load_id")
-        .agg(
+        raw.groupBy("load_id").agg(
             F.min("ingested_at").alias("loaded_at"),
             F.count("*").alias("line_count"),
-            F.array(*[F.sum(part.cast("decimal(28,0)")) for part in parts]).alias("fingerprint"),
+            F.array(*sums).alias("fingerprint"),
         )
     )
     content = ["line_count", "fingerprint"]

@@ -6,7 +6,7 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from forecourt.operators.joins import attach
-from forecourt.sources.scratch import materialize
+from forecourt.runtime.scratch import materialize
 
 Order = Sequence[Column | str]
 

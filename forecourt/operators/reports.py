@@ -41,14 +41,20 @@ def leaderboard(yearly: DataFrame, places: int = 10) -> DataFrame:
 
 def growth_ranking(silver: DataFrame, year: int, limit: int | None = 20) -> DataFrame:
     """The fastest-growing brands of a year. Only that year and the one before are read."""
-    growth = gold.yoy_growth(silver.where(F.col("year").between(year - 1, year)))
-    order = [F.desc_nulls_last("yoy_growth_pct"), "make"]
-    return first_rows(growth.where(F.col("year") == year), order, limit)
+    growth = gold.history_as_of(silver.where(F.col("year") >= year - 1), year).drop("entry_year")
+    return first_rows(growth, [F.desc_nulls_last("yoy_growth_pct"), "make"], limit)
 
 
 def latest_months(silver: DataFrame, limit: int | None = 24) -> DataFrame:
-    """The monthly trend for the most recent months that have data, newest first."""
-    return first_rows(gold.monthly_trend(silver), [F.desc("year"), F.desc("month")], limit)
+    """The monthly trend for the most recent months that have data, newest first.
+
+    A light scan of the month numbers first finds the years in which brands have to be counted.
+    """
+    newest_first = [F.desc("year"), F.desc("month")]
+    if limit is not None:
+        months = silver.select("year", "month").distinct().orderBy(*newest_first).limit(limit)
+        silver = silver.where(F.col("year") >= months.agg(F.min("year")).first()[0])
+    return first_rows(gold.monthly_trend(silver), newest_first, limit)
 
 
 def concentration_history(silver: DataFrame, newest_first: bool = True) -> DataFrame:
@@ -62,8 +68,9 @@ def top_emerging(
     silver: DataFrame, year: int, limit: int | None = 8, since: int = gold.EMERGING_SINCE
 ) -> DataFrame:
     """A year's biggest brands among those that entered in ``since`` or later."""
-    entrants = gold.emerging_brands(silver.where(F.col("year") <= year), since)
-    return first_rows(entrants.where(F.col("year") == year), [F.desc("total_units"), "make"], limit)
+    entrants = gold.history_as_of(silver, year).where(F.col("entry_year") >= since)
+    listed = entrants.select("year", "make", "entry_year", "total_units", "yoy_growth_pct")
+    return first_rows(listed, [F.desc("total_units"), "make"], limit)
 
 
 def brand_trend(

@@ -9,8 +9,8 @@ from forecourt.operators.figures import as_served
 from forecourt.operators.joins import attach_next_event
 from forecourt.operators.quality import total_rejects
 from forecourt.operators.ranking import first_rows
+from forecourt.runtime.frames import stack
 from forecourt.schemas import SERVING_KEY
-from forecourt.sources.frames import stack
 
 SUCCEEDED = "SUCCEEDED"
 PROMISED_DELAY_SECONDS = 24 * 60 * 60

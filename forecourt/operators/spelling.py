@@ -15,7 +15,7 @@ from forecourt.functions.numbers import best_by
 from forecourt.functions.text import WHITE_SPACE
 from forecourt.operators.components import connected_components
 from forecourt.operators.joins import attach
-from forecourt.sources.scratch import materialize
+from forecourt.runtime.scratch import materialize
 
 
 def clusters(sales: DataFrame) -> DataFrame:

@@ -5,7 +5,7 @@ from pyspark.sql import functions as F
 
 from forecourt.functions.numbers import total
 from forecourt.operators.figures import as_served
-from forecourt.sources.frames import stack
+from forecourt.runtime.frames import stack
 
 
 def side_by_side(key: str, *sides: tuple[DataFrame, dict[str, Column]]) -> DataFrame:

@@ -13,8 +13,8 @@ from pyspark.sql import functions as F
 
 from forecourt.functions.numbers import total
 from forecourt.operators.gold import EMERGING_SINCE
+from forecourt.runtime.frames import stack
 from forecourt.sources.catalog import QUARANTINE_TABLE, SILVER_TABLE, Catalog
-from forecourt.sources.frames import stack
 from forecourt.sources.lake import Lake
 
 # Each gold view, with the column whose sum serves as its control total.

@@ -16,11 +16,11 @@ from forecourt.queries.definitions import (
     GATED_FILES_SQL,
     raw_rows_sql,
 )
+from forecourt.runtime.frames import stack
+from forecourt.runtime.scratch import materialize
 from forecourt.schemas import FIELDS
 from forecourt.sources import landing
 from forecourt.sources.catalog import QUARANTINE_TABLE
-from forecourt.sources.frames import stack
-from forecourt.sources.scratch import materialize
 from forecourt.sources.snapshot import Sandbox, Snapshot
 
 _AS_SENT_SQL = ", ".join(f"sent_{name} AS {name}" for name in FIELDS)

@@ -1,18 +1,18 @@
 """Intermediate results, kept on storage that outlives any executor."""
 
 import tempfile
-from collections.abc import Iterator
-from contextlib import contextmanager
+from collections.abc import Callable, Iterator
+from contextlib import ExitStack, contextmanager
 from contextvars import ContextVar
 
 from pyspark.sql import DataFrame, SparkSession
 
-from forecourt.sources.folder import OwnFolder, literal_path
-from forecourt.sources.session import is_local
+from forecourt.runtime.folder import OwnFolder, literal_path
+from forecourt.runtime.session import is_local
 
 CHECKPOINT_SETTING = "spark.checkpoint.dir"
 
-_temporary_steps: ContextVar[list[OwnFolder]] = ContextVar("temporary_steps")
+_cleanup: ContextVar[ExitStack] = ContextVar("scratch_cleanup")
 
 
 def shared_location(spark: SparkSession) -> str:
@@ -29,9 +29,28 @@ def shared_location(spark: SparkSession) -> str:
     return spark.sparkContext.getCheckpointDir()
 
 
+@contextmanager
+def temporary_scratch() -> Iterator[None]:
+    """Remove the scratch folders that a block makes when it ends. Its DataFrames end with them."""
+    with ExitStack() as cleanup:
+        token = _cleanup.set(cleanup)
+        try:
+            yield
+        finally:
+            _cleanup.reset(token)
+
+
+def when_scratch_ends(undo: Callable[[], object]) -> None:
+    """Call a function at the end of the enclosing :func:`temporary_scratch`, if there is one."""
+    if cleanup := _cleanup.get(None):
+        cleanup.callback(undo)
+
+
 def scratch_folder(spark: SparkSession, prefix: str) -> OwnFolder:
     """A new folder on shared storage."""
-    return OwnFolder(spark, shared_location(spark), prefix)
+    folder = OwnFolder(spark, shared_location(spark), prefix)
+    when_scratch_ends(lambda: folder.remove(folder.location))
+    return folder
 
 
 def materialize(rows: DataFrame) -> DataFrame:
@@ -41,23 +60,9 @@ def materialize(rows: DataFrame) -> DataFrame:
     optimizer a true size and columns to prune.
     """
     spark = rows.sparkSession
-    step = scratch_folder(spark, "step")
-    _temporary_steps.get([]).append(step)
-    rows.write.parquet(step.location)
-    return spark.read.schema(rows.schema).parquet(literal_path(step.location))
-
-
-@contextmanager
-def temporary_steps() -> Iterator[None]:
-    """Remove what a block has materialized when it ends. Its DataFrames are then unusable."""
-    steps: list[OwnFolder] = []
-    token = _temporary_steps.set(steps)
-    try:
-        yield
-    finally:
-        _temporary_steps.reset(token)
-        for step in steps:
-            step.remove(step.location)
+    location = scratch_folder(spark, "step").location
+    rows.write.parquet(location)
+    return spark.read.schema(rows.schema).parquet(literal_path(location))
 
 
 @contextmanager

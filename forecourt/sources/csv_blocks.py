@@ -10,8 +10,8 @@ from pyspark.sql import Column, DataFrame, SparkSession, Window, WindowSpec
 from pyspark.sql import functions as F
 
 from forecourt.functions.csv_text import ends_inside_quotes
-from forecourt.sources.folder import literal_path
-from forecourt.sources.scratch import materialize
+from forecourt.runtime.folder import literal_path
+from forecourt.runtime.scratch import materialize
 
 _BLOCK = ["path", "block"]
 # The two assumptions. Each names the column that says whether a row then ends inside quotes.

@@ -14,8 +14,8 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
-from forecourt.sources.folder import Folder, OwnFolder, literal_path
-from forecourt.sources.frames import no_rows
+from forecourt.runtime.folder import Folder, OwnFolder, literal_path
+from forecourt.runtime.frames import no_rows
 
 DATE_COLUMN = "ingestion_date"
 _DATE_PREFIX = f"{DATE_COLUMN}="

@@ -13,11 +13,11 @@ from pyspark.sql import functions as F
 
 from forecourt.functions import csv_text
 from forecourt.functions.text import null_if_missing
+from forecourt.runtime.folder import Folder
+from forecourt.runtime.frames import stack
+from forecourt.runtime.scratch import materialize
 from forecourt.schemas import FIELDS
 from forecourt.sources import csv_blocks
-from forecourt.sources.folder import Folder
-from forecourt.sources.frames import stack
-from forecourt.sources.scratch import materialize
 
 # Files up to this size are cut up by one task. Larger and compressed ones are read line by line.
 WHOLE_FILE_BYTES = 32 * 1024 * 1024

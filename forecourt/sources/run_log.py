@@ -6,8 +6,8 @@ from datetime import UTC, datetime
 
 from pyspark.sql import DataFrame, SparkSession
 
+from forecourt.runtime.folder import Folder, literal_path
 from forecourt.schemas import PUBLISH_RUNS
-from forecourt.sources.folder import Folder, literal_path
 
 
 def _now() -> str:

@@ -11,11 +11,11 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
 from forecourt import schemas
+from forecourt.runtime.scratch import scratch_folder, when_scratch_ends
+from forecourt.runtime.session import together
 from forecourt.sources import landing
 from forecourt.sources.catalog import SILVER_TABLE
 from forecourt.sources.lake import Lake
-from forecourt.sources.scratch import scratch_folder
-from forecourt.sources.session import together
 
 
 @dataclass(frozen=True)
@@ -62,7 +62,10 @@ class Snapshot:
 
 
 class Sandbox(Lake):
-    """A new lake with its own database that holds the given tables. The others start empty."""
+    """A new lake with its own database that holds the given tables. The others start empty.
+
+    Make it inside ``temporary_scratch()`` to have its files and its database removed afterwards.
+    """
 
     def __init__(
         self,
@@ -76,6 +79,7 @@ class Sandbox(Lake):
     ):
         self.folder = scratch_folder(spark, "sandbox")
         super().__init__(spark, self.folder.location, self.folder.name)
+        when_scratch_ends(lambda: spark.sql(f"DROP DATABASE IF EXISTS {self.folder.name} CASCADE"))
         self.landing = self.location("landing")
         restores = [
             (landed, lambda: landing.unpack(landed, self.landing)),

@@ -11,9 +11,9 @@ from dataclasses import asdict, dataclass, field
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.types import StructType
 
-from forecourt.sources.folder import Folder, literal_path, unique_name
-from forecourt.sources.frames import no_rows
-from forecourt.sources.scratch import cached
+from forecourt.runtime.folder import Folder, literal_path, unique_name
+from forecourt.runtime.frames import no_rows
+from forecourt.runtime.scratch import cached
 
 _VERSIONS = "_versions"
 

@@ -5,8 +5,8 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
 from forecourt.plans.compaction import COMPACTION_PREFIX, compactions
+from forecourt.runtime.folder import literal_path
 from forecourt.sources.dated_store import DATE_COLUMN, DatedStore
-from forecourt.sources.folder import literal_path
 from forecourt.streaming.runner import remembered
 
 FILES_PER_BATCH = 10_000

@@ -7,9 +7,9 @@ from pyspark.sql.streaming import StreamingQuery
 from forecourt.operators.figures import as_served
 from forecourt.operators.gate import Rule
 from forecourt.plans.ingest import ingest_rows
+from forecourt.runtime.scratch import cached, temporary_scratch
 from forecourt.sources import landing
 from forecourt.sources.lake import Lake
-from forecourt.sources.scratch import cached, temporary_steps
 from forecourt.streaming.inputs import FILES_PER_BATCH, bronze_stream
 from forecourt.streaming.runner import Batch, start
 
@@ -28,7 +28,7 @@ def start_ingest(
     """
 
     def ingest(batch: Batch) -> None:
-        with temporary_steps(), cached(batch.rows) as files:
+        with temporary_scratch(), cached(batch.rows) as files:
             ingest_rows(lake, landing.raw_rows(files), batch.name, rules)
 
     lake.bronze.folder.make()

@@ -8,10 +8,10 @@ from forecourt.functions.dates import day_key
 from forecourt.functions.numbers import total
 from forecourt.operators import gate, gold, lookups, quality, reports
 from forecourt.plans.ingest import show_quarantine_change
+from forecourt.runtime.frames import stack
+from forecourt.runtime.scratch import cached
 from forecourt.schemas import FIELDS, LEADERBOARD, LONG, TEXT, TIME, YEARLY_UNITS, columns
-from forecourt.sources.frames import stack
 from forecourt.sources.lake import Lake
-from forecourt.sources.scratch import cached
 from forecourt.sources.versioned_table import VersionedTable
 from forecourt.streaming.inputs import FILES_PER_BATCH, bronze_stream, first_sightings
 from forecourt.streaming.outputs import add_once, replace_keys

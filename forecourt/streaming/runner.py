@@ -10,9 +10,9 @@ from typing import Any
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.streaming import StreamingQuery
 
-from forecourt.sources.folder import Folder, unique_name
-from forecourt.sources.frames import no_rows
-from forecourt.sources.session import is_local, settings
+from forecourt.runtime.folder import Folder, unique_name
+from forecourt.runtime.frames import no_rows
+from forecourt.runtime.session import is_local, settings
 
 _PARTITIONS = "spark.sql.shuffle.partitions"
 _STATE_STORE = "spark.sql.streaming.stateStore.providerClass"

@@ -5,7 +5,7 @@ import pytest
 from forecourt import schemas
 from forecourt.operators import audits, quality, runs
 from forecourt.queries.health import FIGURE_REVISION_HISTORY_SQL
-from forecourt.sources.frames import stack
+from forecourt.runtime.frames import stack
 from forecourt.sources.snapshot import Snapshot
 from tests import odd_snapshot
 from tests.support import assert_matches_sql, at, feed, rows, sales, table

@@ -5,8 +5,8 @@ from pyspark.sql import functions as F
 
 from forecourt.functions.text import MISSING_MARKERS, WHITE_SPACE
 from forecourt.operators import gate, quality
+from forecourt.runtime.session import settings
 from forecourt.schemas import FIELDS
-from forecourt.sources.session import settings
 from tests.support import feed, final_plan, rows
 
 NOT_FINITE = "Input should be a finite number"

@@ -12,9 +12,9 @@ from pyspark.errors import AnalysisException
 
 from forecourt import schemas
 from forecourt.functions.text import MISSING_MARKERS
+from forecourt.runtime.session import settings
 from forecourt.schemas import FIELDS
 from forecourt.sources import landing
-from forecourt.sources.session import settings
 from tests.support import HEADER, at, final_plan, in_any_order, land, rows, table
 
 CELLS = ("load_id", *FIELDS, "too_many_fields")

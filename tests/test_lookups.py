@@ -53,6 +53,13 @@ def test_groups_without_rows_or_units_give_nulls(serving):
     assert rows(kpis.distribution(serving.where("quantity = 0"), ["Zero"])) == [("Zero", 0, None)]
 
 
+@pytest.mark.parametrize("unknown_brands", [0, 1000])
+def test_short_and_long_brand_tables_select_the_same_rows(spark, serving, unknown_brands):
+    names = [*map(str, range(unknown_brands)), "Nova", "Nova"]
+    brands = table(spark, schemas.BRAND_LIST, [(name,) for name in names])
+    assert rows(lookups.of_brands(serving, brands)) == rows(serving.where("manufacturer = 'Nova'"))
+
+
 def test_calls_are_routed_and_answered_once(spark, serving):
     brand_route = "GET /sales/{manufacturer}"
     calls = [

@@ -9,7 +9,7 @@ from forecourt.operators import figures, gold, lookups, ranking, reports
 from forecourt.operators.joins import attach
 from forecourt.plans.deploy import deploy
 from forecourt.queries import dashboards, health, insights, market, serving
-from forecourt.sources.session import settings
+from forecourt.runtime.session import settings
 from forecourt.sources.snapshot import Sandbox, Snapshot
 from tests import small_market
 from tests.support import data_files, final_plan, rows, sales

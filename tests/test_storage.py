@@ -7,9 +7,9 @@ import pytest
 
 from forecourt import schemas
 from forecourt.operators.figures import as_served
-from forecourt.sources import scratch
+from forecourt.runtime import scratch
+from forecourt.runtime.folder import Folder, OwnFolder
 from forecourt.sources.dated_store import DatedStore
-from forecourt.sources.folder import Folder, OwnFolder
 from forecourt.sources.lease import AlreadyRunning, exclusive
 from forecourt.sources.versioned_table import ConcurrentWrite, VersionedTable
 from tests.support import data_files, local, rows, sales, stops_at, table
@@ -130,6 +130,6 @@ def test_a_cluster_must_name_its_shared_folder():
 
 def test_only_the_steps_of_a_temporary_block_are_removed(spark):
     kept = scratch.materialize(spark.range(3))
-    with scratch.temporary_steps():
+    with scratch.temporary_scratch():
         files = scratch.materialize(kept).inputFiles()
     assert kept.count() == 3 and files and not any(local(file).exists() for file in files)
