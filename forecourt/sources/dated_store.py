@@ -165,9 +165,11 @@ class DatedStore:
     def _carry_out(self, change: Change) -> None:
         present = filter(self.folder.exists, change.retired)
         set_aside = {entry: f"{_RETIRED}/{change.name}/{entry}" for entry in present}
-        moves = change.added | set_aside
+        # New files come first. Whoever lists a folder midway then fails on a file that has gone,
+        # instead of silently missing rows.
         with ThreadPoolExecutor(_PARALLEL_MOVES) as pool:
-            list(pool.map(self.folder.move, moves.keys(), moves.values()))
+            for moves in (change.added, set_aside):
+                list(pool.map(self.folder.move, moves.keys(), moves.values()))
         self.folder.move(f"{_PENDING}/{change.name}", f"{_APPLIED}/{change.name}")
 
 

@@ -10,14 +10,14 @@ from forecourt.operators import gate, gold, lookups, quality, reports
 from forecourt.plans.ingest import show_quarantine_change
 from forecourt.runtime.frames import stack
 from forecourt.runtime.scratch import cached
-from forecourt.schemas import FIELDS, LEADERBOARD, LONG, TEXT, TIME, YEARLY_UNITS, columns
+from forecourt.schemas import LEADERBOARD, LONG, TEXT, TIME, YEARLY_UNITS, columns
 from forecourt.sources.lake import Lake
 from forecourt.sources.versioned_table import VersionedTable
 from forecourt.streaming.inputs import FILES_PER_BATCH, bronze_stream, first_sightings
 from forecourt.streaming.outputs import add_once, replace_keys
 from forecourt.streaming.runner import Batch, start
 
-_ERROR_COUNTERS = {f"{name}_errors": LONG for name in (*quality.COUNTED_FIELDS, *FIELDS)}
+_ERROR_COUNTERS = {f"{name}_errors": LONG for name in (*quality.COUNTED_FIELDS, "pct")}
 
 # Each live result, with its columns and the one that it is partitioned by.
 LIVE_RESULTS = {

@@ -17,9 +17,14 @@ def replace_keys(table: VersionedTable, updates: DataFrame, key: Sequence[str])
 
 
 def add_once(table: VersionedTable, batch: Batch, amounts: DataFrame, key: Sequence[str]) -> None:
-    """Add a batch's amounts to the stored sums. Its number is committed with the sums."""
+    """Add a batch's amounts to the stored sums. Its number is committed with the sums.
+
+    A stream with another checkpoint is refused, because it would add everything again.
+    """
     base = table.current()
-    if base.marks.get(batch.stream, -1) >= batch.number:
+    if base.marks.get("stream", batch.stream) != batch.stream:
+        raise ValueError(f"{table.folder.location} belongs to a stream with another checkpoint")
+    if base.marks.get("batch", -1) >= batch.number:
         # Stateful steps upstream commit their state only when all their rows are consumed.
         batch.rows.write.format("noop").mode("append").save()
         return
@@ -27,6 +32,6 @@ def add_once(table: VersionedTable, batch: Batch, amounts: DataFrame, key: Seque
     table.merge(
         amounts,
         lambda stored, new: stored.unionByName(new).groupBy(*key).agg(*sums),
-        {batch.stream: batch.number},
+        {"stream": batch.stream, "batch": batch.number},
         base,
     )

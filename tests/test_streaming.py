@@ -1,5 +1,6 @@
 """Streams across restarts, late rows and repeated batches. The bad rows are made up."""
 
+import gzip
 from unittest import mock
 
 import pytest
@@ -44,8 +45,9 @@ def test_each_landed_file_is_stored_once_on_both_sides(lake):
     with stops_at(lake.quarantine, "commit"):
         run()
     assert run() == ([(1,), (2,)],) * 2
-    land(lake.landing + "/late", 3, content, hours=-9999)
-    assert run() == run() == ([(1,), (2,), (3,)],) * 2
+    late = land(lake.landing + "/late", 3, content, hours=-9999)
+    late.with_name("20240301T120000000000_4.csv.gz").write_bytes(gzip.compress(content.encode()))
+    assert run() == run() == ([(1,), (2,), (3,), (4,)],) * 2
 
 
 def test_a_late_row_never_displaces_a_newer_served_one(spark, lake):
@@ -77,6 +79,14 @@ def test_the_monthly_trend_counts_a_brand_once_and_survives_compactions(spark, l
     assert rows(live_table(lake, "monthly_trend").read()) == [(2020, 1, 15, 2), (2020, 13, 0, 1)]
 
 
+def test_a_stream_that_lost_its_checkpoint_cannot_count_everything_again(spark, lake):
+    lake.bronze.append("one", sales(spark, [(2020, 1, "A", 1)]))
+    live_results.start_monthly_trend(lake, lake.location("progress")).awaitTermination()
+    with pytest.raises(StreamingQueryException, match="another checkpoint"):
+        live_results.start_monthly_trend(lake, lake.location("other")).awaitTermination()
+    assert rows(live_table(lake, "monthly_trend").read()) == [(2020, 1, 1, 1)]
+
+
 def test_brands_drop_off_the_leaderboard_and_return_with_their_totals(spark, lake):
     history = sales(spark, [(2020, 1, "A", 5), (2020, 1, "B", 4), (2019, 1, "A", 1)])
 
