@@ -18,7 +18,7 @@ from pyspark.sql.streaming import StreamingQuery
 from forecourt import schemas
 from forecourt.models import suspect_loads
 from forecourt.named_reports import REPORTS, Request
-from forecourt.operators import gate, lookups
+from forecourt.operators import gate, lookups, quality, sketches
 from forecourt.plans import compaction, ingest, quarantine
 from forecourt.plans.chain import run_chain
 from forecourt.plans.deploy import GOLD_VIEWS, deploy
@@ -49,6 +49,7 @@ def _parameter(text: str) -> tuple[str, Any]:
 _ARGUMENTS: dict[str, dict] = {
     "csv": dict(help="a CSV file, or a folder or glob of them"),
     "folder": dict(help="the folder in which files arrive"),
+    "calls": dict(help="Parquet files of logged lookup calls"),
     "statement": dict(help="SQL text, with :name markers for parameters"),
     "brand": dict(help="the brand's exact name"),
     "report": dict(choices=list(REPORTS), metavar="report", help="one of: %(choices)s"),
@@ -95,6 +96,10 @@ def _rules(options: Options) -> list[gate.Rule]:
     return [gate.Rule(*rule) for rule in options.rule]
 
 
+def _calls(lake: Lake, options: Options) -> DataFrame:
+    return lake.spark.read.schema(schemas.LOOKUP_REQUESTS).parquet(options.calls)
+
+
 @_command("ingest", "csv", "--run", "--rule")
 def _ingest(lake: Lake, options: Options) -> Any:
     """Gate CSV files into bronze and quarantine."""
@@ -114,6 +119,18 @@ def _screen(lake: Lake, options: Options) -> Any:
     return suspect_loads.score(suspect_loads.fit(lake.bronze.read()), gate.accepted(judged))
 
 
+@_command("profile", "csv", "--output")
+def _profile(lake: Lake, options: Options) -> Any:
+    """Describe the raw cells of CSV files, without storing them."""
+    return quality.feed_profile(landing.read_csv(lake.spark, options.csv))
+
+
+@_command("repeats", "csv", "--output")
+def _repeats(lake: Lake, options: Options) -> Any:
+    """Find the CSV files that repeat an earlier one, without storing them."""
+    return quality.repeated_loads(landing.read_csv(lake.spark, options.csv))
+
+
 @_command("publish", "--run")
 def _publish(lake: Lake, options: Options) -> Any:
     """Replace silver with bronze, and update the serving table."""
@@ -187,6 +204,18 @@ def _lookup(lake: Lake, options: Options) -> Any:
     return lookups.brand_history(lake.serving.read([options.brand]), options.brand, options.prefix)
 
 
+@_command("answer", "calls", "--output")
+def _answer(lake: Lake, options: Options) -> Any:
+    """Answer a whole log of lookup calls from the serving table."""
+    return lookups.responses(_calls(lake, options), lake.serving.read())
+
+
+@_command("hot-brands", "calls", "--output")
+def _hot_brands(lake: Lake, options: Options) -> Any:
+    """Find the brands that draw most of the calls in a log."""
+    return sketches.hot_brands(_calls(lake, options))
+
+
 @_command("report", "report", "--year", "--brand", "--output")
 def _report(lake: Lake, options: Options) -> Any:
     """Compute a named report."""

@@ -52,6 +52,10 @@ class Request:
     def figures(self) -> DataFrame:
         return monthly_figures(self.silver)
 
+    @property
+    def spellings(self) -> DataFrame:
+        return spelling.clusters(self.silver)
+
     @property
     def serving(self) -> DataFrame:
         return self.lake.serving.read(self.chosen_brands or None)
@@ -70,6 +74,8 @@ REPORTS: dict[str, Callable[[Request], DataFrame]] = {
     "entry-years": lambda r: gold.entry_years(r.silver),
     "entries-and-exits": lambda r: gold.entries_and_exits(r.silver),
     "latest-figure-leaders": lambda r: gold.latest_figure_leaders(r.silver),
+    "canonical-leaders": lambda r: gold.market_leaders_by_name(r.silver, r.spellings),
+    "brand-years": lambda r: r.lake.brand_years.read(),
     "top-leaders": lambda r: reports.top_leaders(r.silver, r.year),
     "growth-ranking": lambda r: reports.growth_ranking(r.silver, r.year),
     "top-emerging": lambda r: reports.top_emerging(r.silver, r.year),
@@ -93,7 +99,7 @@ REPORTS: dict[str, Callable[[Request], DataFrame]] = {
     "revisions": lambda r: audits.revision_history(r.bronze),
     "missing-months": lambda r: audits.missing_months(r.bronze),
     "outliers": lambda r: audits.quantity_outliers(r.bronze),
-    "spellings": lambda r: spelling.clusters(r.silver),
+    "spellings": lambda r: r.spellings,
     "active-brands": lambda r: sketches.active_brands(r.silver),
     "quantity-quantiles": lambda r: sketches.quantity_quantiles(r.silver),
     "seasonality": lambda r: trends.seasonality(r.figures),

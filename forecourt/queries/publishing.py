@@ -18,6 +18,7 @@ from forecourt.queries.definitions import (
     WINNERS_SQL,
 )
 from forecourt.queries.health import QUALITY_METRICS_SQL
+from forecourt.sources.catalog import SILVER_TABLE
 from forecourt.sources.snapshot import Sandbox, Snapshot
 
 SERVING_PROJECTION_SQL = f"WITH {WINNERS_SQL} SELECT * EXCLUDE (ingested_at) FROM keyed"
@@ -56,7 +57,8 @@ def dual_publish(spark: SparkSession, folder: str) -> DataFrame:
     snapshot = Snapshot(spark, folder)
     lake = Sandbox(spark, bronze=snapshot.bronze(), serving=snapshot.serving())
     publish(lake)
-    return tallies.publish_outcome("manufacturer", lake.silver.read(), lake.serving.read())
+    silver = lake.catalog.read(SILVER_TABLE)
+    return tallies.publish_outcome("manufacturer", silver, lake.serving.read())
 
 
 SILVER_RESTATEMENT_MERGE_SQL = f"""
@@ -79,8 +81,9 @@ def silver_restatement_merge(spark: SparkSession, folder: str) -> DataFrame:
     snapshot = Snapshot(spark, folder)
     lake = Sandbox(spark, silver=snapshot.bronze())
     restate(lake, snapshot.feed())
+    silver = lake.catalog.read(SILVER_TABLE)
     # Restored rows name no load, so a row that does is a restatement.
-    return lake.silver.read().groupBy("year", "make").agg(
+    return silver.groupBy("year", "make").agg(
         F.count("*").alias("row_count"),
         F.sum("quantity").alias("total_units"),
         F.count("load_id").alias("restated_months"),

@@ -4,6 +4,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
+from forecourt.functions.dates import day_key
 from forecourt.plans.compaction import COMPACTION_PREFIX, compactions
 from forecourt.runtime.folder import literal_path
 from forecourt.sources.dated_store import DATE_COLUMN, DatedStore
@@ -36,11 +37,12 @@ def bronze_stream(
     bronze.folder.make()
     latest = max(compactions(bronze), default="")
     last_needed = remembered(bronze.spark, checkpoint, "compaction", latest)
-    in_files = StructType([column for column in bronze.schema if column.name != DATE_COLUMN])
     location = literal_path(bronze.folder.location)
-    rows = parquet_stream(bronze.spark, location, in_files, files_per_batch)
+    rows = parquet_stream(bronze.spark, location, bronze.schema, files_per_batch)
     change = F.substring_index("_metadata.file_name", ".", 1)
-    return rows.where(~change.startswith(COMPACTION_PREFIX) | (change <= last_needed))
+    needed = rows.where(~change.startswith(COMPACTION_PREFIX) | (change <= last_needed))
+    # The folders are not read as partitions, since a stream may start before there are any.
+    return needed.withColumn(DATE_COLUMN, day_key(F.col("ingested_at")))
 
 
 def first_sightings(rows: DataFrame) -> DataFrame:

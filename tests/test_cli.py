@@ -5,12 +5,14 @@ import json
 import pytest
 from pyspark.errors import AnalysisException
 
+from forecourt import schemas
 from forecourt.cli import main
 from forecourt.named_reports import REPORTS, Request
 from forecourt.plans.publish import publish
+from forecourt.plans.refresh import refresh_brand_years
 from forecourt.sources.snapshot import Sandbox, Snapshot
 from tests import odd_snapshot
-from tests.support import HEADER, land
+from tests.support import HEADER, at, feed, land, table
 
 CONTENT = HEADER + "2020,1,Alpha,5,1.5\n2020,2,Alpha,6,\n2020,1,Beta,20,8\n2020,1,Nova,1,2%\n"
 
@@ -64,6 +66,37 @@ def test_streams_take_what_has_arrived_and_end(lake, run):
     assert sorted(month["total_market_units"] for month in months) == [6, 25]
 
 
+def test_waiting_files_are_examined_and_then_restated(lake, run, tmp_path):
+    land(lake.landing, 1, CONTENT)
+    assert run("run", lake.landing)[0]["published"]["silver_version"] == 1
+    waiting = str(tmp_path)
+    for load in (2, 3):
+        land(waiting, load, HEADER + "2020,1,Alpha,50,1.5\n", hours=load)
+    assert {field["row_count"] for field in run("profile", waiting)} == {2}
+    assert run("repeats", waiting) == [{"load_id": 3, "original_load_id": 2, "line_count": 1}]
+    assert [load["is_suspect"] for load in run("screen", waiting)] == [False, False]
+    assert run("restate", waiting)[0]["valid"] == 2
+    assert run("sql", "SELECT sum(quantity) AS units FROM silver") == [{"units": 76}]
+    assert run("refresh") == [{"files_read": 2, "version": 1}]
+
+
+def test_logs_and_feeds_in_parquet_are_read_as_batches_and_streams(spark, lake, run, tmp_path):
+    calls, raw = str(tmp_path / "calls"), str(tmp_path / "raw")
+    log = [(1, at(0), "GET /sales/{manufacturer}", {"manufacturer": "Alpha"}, None)]
+    table(spark, schemas.LOOKUP_REQUESTS, log).write.parquet(calls)
+    feed(spark, [("2020", "3", "Alpha", "10", "")]).write.parquet(raw)
+    run("ingest", str(land(lake.landing, 1, CONTENT)))
+    for stream, *folder in [["serving"], ["traffic", calls], ["leaders", raw], ["gate", raw]]:
+        run(f"stream-{stream}", *folder, "--checkpoint", str(tmp_path / stream))
+
+    assert run("answer", calls)[0]["total_units"] == 11
+    assert run("hot-brands", calls) == [{"manufacturer": "Alpha", "estimated_requests": 1}]
+    assert run("live", "lookup_traffic")[0]["miss_count"] == 0
+    assert run("live", "gate_metrics")[0]["processed"] == 1
+    ranks = {row["make"]: row["ranking"] for row in run("live", "leaderboard")}
+    assert ranks == {"Alpha": 1, "Beta": 2}
+
+
 def test_a_bad_statement_fails_visibly(run):
     with pytest.raises(AnalysisException):
         run("sql", "SELECT nothing FROM silver")
@@ -74,6 +107,7 @@ def test_every_named_report_runs_on_a_live_lake(spark, tmp_path):
     lake = Sandbox(spark, bronze=snapshot.bronze(), quarantine=snapshot.quarantine())
     lake.serving.restore(snapshot.serving())
     publish(lake)
+    refresh_brand_years(lake)
     for name, report in REPORTS.items():
         frame = report(Request(lake, 2023, ["Orvanta", "Zed"]))
         assert frame.collect(), name
