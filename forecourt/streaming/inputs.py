@@ -5,10 +5,10 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
 from forecourt.functions.dates import day_key
-from forecourt.plans.compaction import COMPACTION_PREFIX, compactions
-from forecourt.runtime.folder import literal_path
+from forecourt.plans.compaction import COMPACTION_PREFIX, follow
+from forecourt.runtime.folder import Folder, literal_path
 from forecourt.sources.dated_store import DATE_COLUMN, DatedStore
-from forecourt.streaming.runner import remembered
+from forecourt.streaming.runner import stream_name
 
 FILES_PER_BATCH = 10_000
 
@@ -31,12 +31,10 @@ def bronze_stream(
 ) -> DataFrame:
     """The rows of bronze as they arrive, for the stream with the given checkpoint.
 
-    Compactions after the stream's first start only repeat rows that it has seen, so their files
-    are passed over. Dates must therefore not be compacted before the stream has read them.
+    Compaction waits until the stream has read a file, and the stream passes over the merged files.
     """
-    bronze.folder.make()
-    latest = max(compactions(bronze), default="")
-    last_needed = remembered(bronze.spark, checkpoint, "compaction", latest)
+    progress = Folder(bronze.spark, checkpoint)
+    last_needed = follow(bronze, stream_name(progress), progress.location)
     location = literal_path(bronze.folder.location)
     rows = parquet_stream(bronze.spark, location, bronze.schema, files_per_batch)
     change = F.substring_index("_metadata.file_name", ".", 1)

@@ -14,6 +14,7 @@ from forecourt.runtime.folder import Folder, unique_name
 from forecourt.runtime.frames import no_rows
 from forecourt.runtime.session import is_local, settings
 
+_NAME_FILE = "stream.json"
 _PARTITIONS = "spark.sql.shuffle.partitions"
 _STATE_STORE = "spark.sql.streaming.stateStore.providerClass"
 _ROCKSDB = "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider"
@@ -33,12 +34,11 @@ class Batch:
         return f"{self.stream}-{self.number}"
 
 
-def remembered(spark: SparkSession, checkpoint: str, name: str, first_value: Any) -> Any:
-    """The value that a stream had for ``name`` when it was first started."""
-    folder = Folder(spark, checkpoint)
-    if not folder.exists(f"{name}.json"):
-        folder.publish_json(f"{name}.json", first_value)
-    return folder.read_json(f"{name}.json")
+def stream_name(checkpoint: Folder) -> str:
+    """A name that a stream gets at its first start and keeps as long as its checkpoint."""
+    if not checkpoint.exists(_NAME_FILE):
+        checkpoint.publish_json(_NAME_FILE, unique_name("stream"))
+    return checkpoint.read_json(_NAME_FILE)
 
 
 def start(
@@ -50,7 +50,7 @@ def start(
     ends. State goes to RocksDB, off the heap, unless the session has chosen a store.
     """
     spark = rows.sparkSession
-    stream = remembered(spark, checkpoint, "stream", unique_name("stream"))
+    stream = stream_name(Folder(spark, checkpoint))
 
     def on_batch(part: DataFrame, number: int) -> None:
         # A stateful stream's own session has no adaptive execution. The union hands the rows back

@@ -79,6 +79,23 @@ def test_the_monthly_trend_counts_a_brand_once_and_survives_compactions(spark, l
     assert rows(live_table(lake, "monthly_trend").read()) == [(2020, 1, 15, 2), (2020, 13, 0, 1)]
 
 
+def test_compaction_waits_for_a_stream_that_lags_behind(spark, lake):
+    def catch_up():
+        lake_feeds.start_serving_refresh(lake, lake.location("progress")).awaitTermination()
+
+    def files_after_compaction():
+        return compact(lake.bronze).files_after["20240301"]
+
+    catch_up()
+    for first_month, files_awaited in [(1, 2), (3, 3)]:
+        for month in (first_month, first_month + 1):
+            lake.bronze.append(f"month-{month}", sales(spark, [(2020, month, "A", 1)]))
+        assert files_after_compaction() == files_awaited
+        catch_up()
+        assert files_after_compaction() == 1
+    assert lake.serving.read().count() == 4
+
+
 def test_a_stream_that_lost_its_checkpoint_cannot_count_everything_again(spark, lake):
     lake.bronze.append("one", sales(spark, [(2020, 1, "A", 1)]))
     live_results.start_monthly_trend(lake, lake.location("progress")).awaitTermination()
