@@ -26,7 +26,7 @@ def read_records(spark: SparkSession, paths: Sequence[str]) -> DataFrame:
     # Another scan might cut the files into other blocks, so the lines are stored once.
     lines = materialize(_follow_blocks(_read_lines(spark, paths)))
     record = F.coalesce(_as_settled("record_from"), "inherited_record")
-    settled = lines.join(_settle_blocks(lines), _BLOCK).withColumns(
+    settled = lines.join(materialize(_settle_blocks(lines)), _BLOCK).withColumns(
         {"record": record, "place": F.struct("block", "line")}
     )
     is_whole = (F.col("record") == F.col("line")) & ~_as_settled("from")

@@ -1,7 +1,10 @@
 """The serving table: one row per brand and month, laid out for lookups by brand.
 
 Brands are hashed into bucket folders and sorted within the files. A lookup opens one bucket and
-lets Parquet's statistics skip the other brands, and a small update rewrites only its buckets.
+lets Parquet's statistics skip the other brands.
+
+Even a small batch touches most buckets. So that it need not rewrite them, bucket ``n`` has a small
+companion ``-1 - n`` for recent updates. Reads combine the two until the next full rewrite.
 """
 
 from collections.abc import Sequence
@@ -15,7 +18,6 @@ from forecourt.schemas import LONG, SERVING, SERVING_KEY, TIME, columns
 from forecourt.sources.versioned_table import Version, VersionedTable
 
 _STORED = StructType([*SERVING, *columns(ingested_at=TIME, bucket=LONG)])
-_KEY = ("bucket", *SERVING_KEY)
 
 # A full rewrite adds buckets as its input grows.
 _MIN_BUCKETS, _MAX_BUCKETS, _INPUT_FILES_PER_BUCKET = 8, 8192, 16
@@ -25,22 +27,27 @@ class ServingTable:
     """Keyed storage for the rows of ``figures.as_served``. A failed write changes nothing."""
 
     def __init__(self, spark: SparkSession, location: str):
+        self.spark = spark
         self.versions = VersionedTable(spark, location, _STORED, "bucket", SERVING_KEY)
 
     def read(self, brands: Sequence[str] | None = None) -> DataFrame:
         """All rows, or those of some brands. Only the buckets of these brands are listed."""
-        if brands is None:
-            return self.versions.read().select(*SERVING.names)
         version = self.versions.current()
-        wanted = F.array(*[_bucket(F.lit(brand), _bucket_count(version)) for brand in brands])
-        rows = self.versions.read(self.versions.spark.range(1).select(wanted).first()[0], version)
-        return rows.where(F.col("manufacturer").isin(list(brands))).select(*SERVING.names)
+        if brands is None:
+            rows = self.versions.read(version=version)
+        else:
+            buckets = [_bucket(F.lit(brand), _bucket_count(version)) for brand in brands]
+            wanted = self.spark.range(1).select(F.array(*buckets, *map(_companion, buckets)))
+            rows = self.versions.read(wanted.first()[0], version)
+            rows = rows.where(F.col("manufacturer").isin(list(brands)))
+        if version.marks.get("recent_batches"):
+            rows = _newest(rows)
+        return rows.select(*SERVING.names)
 
     def restore(self, rows: DataFrame) -> None:
         """Replace the table with rows whose keys are unique. Any later put supersedes them."""
         undated = rows.withColumn("ingested_at", F.lit(None).cast(TIME))
-        buckets = _buckets_for(rows)
-        self.versions.replace(_in_buckets(undated, buckets), {"buckets": buckets})
+        self._rewrite(undated, self.versions.current())
 
     def put(self, rows: DataFrame) -> None:
         """Let the latest of ``rows`` replace or add each key. Other keys stay.
@@ -50,34 +57,46 @@ class ServingTable:
         base = self.versions.current()
         stored = self.versions.read(version=base).drop("bucket").withColumn("is_new", F.lit(False))
         both = stored.unionByName(rows.withColumn("is_new", F.lit(True)))
-        winners = greatest_per_key(both, SERVING_KEY, ("is_new", *SERVING_PRECEDENCE))
-        buckets = max(_bucket_count(base), _buckets_for(rows))
-        self.versions.replace(_in_buckets(winners, buckets), {"buckets": buckets}, base)
+        self._rewrite(greatest_per_key(both, SERVING_KEY, ("is_new", *SERVING_PRECEDENCE)), base)
 
-    def put_if_newer(self, rows: DataFrame) -> None:
-        """Like :meth:`put`, but a stored row that is more recent stays.
+    def put_if_newer(self, rows: DataFrame, rewrite_every: int = 24) -> None:
+        """Like :meth:`put`, but for small batches, and a stored row that is more recent stays.
 
-        Batches may therefore come late, twice or in any order. Only their buckets are rewritten.
+        Batches may therefore come late, twice or in any order. Only one in ``rewrite_every``
+        rewrites the table; the others change nothing but the recent updates.
         """
-
-        def newest(stored: DataFrame, changes: DataFrame) -> DataFrame:
-            return greatest_per_key(stored.unionByName(changes), _KEY, SERVING_PRECEDENCE)
-
         base = self.versions.current()
-        self.versions.merge(_in_buckets(rows, _bucket_count(base)), newest, base=base)
+        batches = base.marks.get("recent_batches", 0) + 1
+        if batches >= rewrite_every:
+            stored = self.versions.read(version=base).drop("bucket")
+            self._rewrite(_newest(stored.unionByName(rows)), base)
+            return
+        companion = _companion(_bucket(F.col("manufacturer"), _bucket_count(base)))
+        self.versions.merge(
+            rows.withColumn("bucket", companion),
+            lambda recent, new: _newest(recent.unionByName(new), "bucket"),
+            {"recent_batches": batches},
+            base,
+        )
+
+    def _rewrite(self, rows: DataFrame, base: Version) -> None:
+        needed = min(_MAX_BUCKETS, len(rows.inputFiles()) // _INPUT_FILES_PER_BUCKET)
+        buckets = max(_bucket_count(base), needed)
+        bucketed = rows.withColumn("bucket", _bucket(F.col("manufacturer"), buckets))
+        self.versions.replace(bucketed, {"buckets": buckets, "recent_batches": 0}, base)
+
+
+def _newest(rows: DataFrame, *also_by: str) -> DataFrame:
+    return greatest_per_key(rows, (*SERVING_KEY, *also_by), SERVING_PRECEDENCE)
 
 
 def _bucket_count(version: Version) -> int:
     return version.marks.get("buckets", _MIN_BUCKETS)
 
 
-def _buckets_for(rows: DataFrame) -> int:
-    return max(_MIN_BUCKETS, min(_MAX_BUCKETS, len(rows.inputFiles()) // _INPUT_FILES_PER_BUCKET))
-
-
 def _bucket(manufacturer: Column, buckets: int) -> Column:
     return F.pmod(F.xxhash64(manufacturer), F.lit(buckets))
 
 
-def _in_buckets(rows: DataFrame, buckets: int) -> DataFrame:
-    return rows.withColumn("bucket", _bucket(F.col("manufacturer"), buckets))
+def _companion(bucket: Column) -> Column:
+    return -1 - bucket

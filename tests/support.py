@@ -9,6 +9,7 @@ from unittest import mock
 import duckdb
 import pyarrow as pa
 import pytest
+from pyspark.errors import StreamingQueryException
 from pyspark.sql import DataFrame
 from pyspark.sql.pandas.types import to_arrow_schema
 
@@ -130,8 +131,9 @@ def stops_at(target, method: str, after_calls: int = 0):
 
     def failing(*arguments, **keywords):
         if next(calls, None) is None:
-            raise Stop
+            raise Stop("stopped on purpose")
         return original(*arguments, **keywords)
 
-    with mock.patch.object(target, method, failing), pytest.raises(Exception, match="Stop|^$"):
-        yield
+    with mock.patch.object(target, method, failing):
+        with pytest.raises((Stop, StreamingQueryException), match="stopped on purpose"):
+            yield

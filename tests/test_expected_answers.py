@@ -1,5 +1,7 @@
 """Each snapshot query against the SQL that stands beside it."""
 
+import inspect
+
 import pytest
 
 from forecourt.queries import dashboards, health, insights, loading, market, publishing, serving
@@ -7,11 +9,10 @@ from tests import odd_snapshot
 from tests.support import assert_matches_sql
 
 CASES = [
-    pytest.param(query, getattr(module, f"{name.upper()}_SQL"), id=name)
+    pytest.param(getattr(module, query := name.removesuffix("_SQL").lower()), sql, id=query)
     for module in (loading, publishing, market, dashboards, serving, health, insights)
-    for name, query in vars(module).items()
-    if callable(query) and query.__module__ == module.__name__
-    if hasattr(module, f"{name.upper()}_SQL")
+    for name, sql in vars(module).items()
+    if name.endswith("_SQL") and f"\n{name} = " in inspect.getsource(module) and name[0] != "_"
 ]
 
 

@@ -1,5 +1,7 @@
 """The gate's verdict on single rows. The corrupted cells are made up for the tests."""
 
+from itertools import product
+
 import pytest
 from pyspark.sql import functions as F
 
@@ -62,6 +64,24 @@ def test_unusual_spellings_are_typed(spark):
     assert verdicts(spark, [line(pct=text) for text in shares], "pct") == [*shares.values()]
 
 
+def test_every_short_spelling_is_typed_as_python_types_it(spark):
+    def attempt(convert, text):
+        try:
+            return convert(text)
+        except ValueError:
+            return None
+
+    def whole(text):
+        digits, point, zeros = text.strip().partition(".")
+        is_whole = not point or (set(zeros) == {"0"} and not digits.endswith(" "))
+        return int(digits) if is_whole else None
+
+    texts = ["".join(letters) for n in range(1, 6) for letters in product("07.-e d", repeat=n)]
+    judged = gate.judge(feed(spark, [line(year=text, pct=text) for text in texts]))
+    typed = [row[1:] for row in rows(judged, "line_no", "year", "pct")]
+    assert typed == [(attempt(whole, text), attempt(float, text)) for text in texts]
+
+
 def test_markers_are_missing_only_when_spelt_exactly(spark):
     assert set(verdicts(spark, [line(make=marker) for marker in MISSING_MARKERS])) == {NO_MAKE}
     assert verdicts(spark, [line(make=" NA"), line(make="Null")], "make") == ["NA", "Null"]

@@ -80,17 +80,23 @@ def test_serving_puts_replace_keys_and_lookups_open_one_bucket(spark, lake):
     served = [(f"Brand {number}", "2020-01", 50, 5.0) for number in range(40)]
     lake.serving.restore(table(spark, schemas.SERVING, served))
 
-    def put(method, quantity, hours):
-        method(as_served(sales(spark, [(2020, 1, "Brand 7", quantity, None, hours)])))
+    def put(method, quantity, hours, **options):
+        method(as_served(sales(spark, [(2020, 1, "Brand 7", quantity, None, hours)])), **options)
+        assert lake.serving.read().count() == 40
         return rows(lake.serving.read(["Brand 7"]), "quantity", "market_share_pct")
 
+    def files_of_lookup():
+        return len(lake.serving.read(["Brand 7"]).inputFiles())
+
     before = set(lake.serving.read().inputFiles())
     assert put(lake.serving.put_if_newer, 1, hours=5) == [(1, None)]
-    assert len(before - set(lake.serving.read().inputFiles())) == 1
     assert put(lake.serving.put_if_newer, 2, hours=4) == [(1, None)]
+    assert before < set(lake.serving.read().inputFiles()) and files_of_lookup() == 2
+    assert put(lake.serving.put_if_newer, 2, hours=4, rewrite_every=3) == [(1, None)]
+    assert files_of_lookup() == 1
+    assert put(lake.serving.put_if_newer, 9, hours=6) == [(9, None)]
     assert put(lake.serving.put, 3, hours=3) == [(3, None)]
-    assert lake.serving.read().count() == 40
-    assert len(lake.serving.read(["Brand 7"]).inputFiles()) == 1
+    assert files_of_lookup() == 1
 
 
 def test_a_held_lease_turns_others_away_until_it_is_released(spark, tmp_path):
