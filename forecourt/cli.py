@@ -22,7 +22,7 @@ from forecourt.operators import gate, lookups, quality, sketches
 from forecourt.plans import compaction, ingest, quarantine
 from forecourt.plans.chain import run_chain
 from forecourt.plans.deploy import GOLD_VIEWS, deploy
-from forecourt.plans.publish import publish, restate
+from forecourt.plans.publish import publish, rebuild_silver, restate
 from forecourt.plans.refresh import refresh_brand_years
 from forecourt.runtime.scratch import temporary_scratch
 from forecourt.sources import landing
@@ -137,6 +137,12 @@ def _publish(lake: Lake, options: Options) -> Any:
     return publish(lake, options.run or "manual")
 
 
+@_command("rebuild-silver")
+def _rebuild_silver(lake: Lake, options: Options) -> Any:
+    """Replace silver only, for a lake whose serving table is kept by a stream."""
+    return {"silver_version": rebuild_silver(lake)}
+
+
 @_command("deploy")
 def _deploy(lake: Lake, options: Options) -> Any:
     """Put silver, the quarantine table and the gold views into the catalog."""

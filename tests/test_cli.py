@@ -89,6 +89,7 @@ def test_logs_and_feeds_in_parquet_are_read_as_batches_and_streams(spark, lake,
     for stream, *folder in [["serving"], ["traffic", calls], ["leaders", raw], ["gate", raw]]:
         run(f"stream-{stream}", *folder, "--checkpoint", str(tmp_path / stream))
 
+    assert run("rebuild-silver") == [{"silver_version": 1}]
     assert run("answer", calls)[0]["total_units"] == 11
     assert run("hot-brands", calls) == [{"manufacturer": "Alpha", "estimated_requests": 1}]
     assert run("live", "lookup_traffic")[0]["miss_count"] == 0

@@ -9,8 +9,8 @@ from pyspark.errors import StreamingQueryException
 from forecourt import schemas
 from forecourt.plans.compaction import compact
 from forecourt.sources.versioned_table import VersionedTable
-from forecourt.streaming import lake_feeds, live_results
-from forecourt.streaming.inputs import parquet_stream
+from forecourt.streaming import lake_feeds, live_results, runner
+from forecourt.streaming.inputs import first_sightings, parquet_stream
 from forecourt.streaming.live_results import live_table
 from tests.support import HEADER, Stop, at, feed, land, rows, sales, stops_at, table
 
@@ -33,6 +33,27 @@ def arrive(lake, frame):
     frame.coalesce(1).write.mode("append").parquet(lake.landing)
 
 
+def test_a_running_stream_passes_on_first_sightings_and_leaves_the_session_as_it_was(spark, lake):
+    batches, before = [], spark.conf.getAll
+
+    def handle(batch):
+        assert batch.rows.sparkSession is spark
+        batches.append(rows(batch.rows))
+
+    arrive(lake, spark.range(2).union(spark.range(2)))
+    ids = first_sightings(parquet_stream(spark, lake.landing, spark.range(0).schema))
+    query = runner.start(ids, handle, lake.location("progress"), every="100 milliseconds")
+    try:
+        query.processAllAvailable()
+        arrive(lake, spark.range(3))
+        query.processAllAvailable()
+    finally:
+        query.stop()
+    assert batches == [[(0,), (1,)], [(2,)]]
+    assert any("rocksdb" in progress.json for progress in query.recentProgress)
+    assert spark.conf.getAll == before
+
+
 def test_each_landed_file_is_stored_once_on_both_sides(lake):
     def run():
         progress = lake.location("progress")
