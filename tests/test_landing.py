@@ -69,7 +69,7 @@ def test_each_file_is_bound_by_its_own_header(read, tmp_path):
 
 def test_random_files_read_as_with_the_standard_library(read, tmp_path):
     rng = random.Random(1)
-    plain = ["", "7", "NA", " b ", 'x"y', "\\", "\u6c7d"]
+    plain = ["", "7", "NA", " b ", 'x"y', '"a"b""c', "\\", "\u6c7d"]
     pieces = ['""', ",", "\n", "\r\n", "a", ',""', "line\n" * 70]
 
     def field(with_breaks):
