@@ -39,9 +39,9 @@ def day_key(time: Column) -> Column:
     return F.replace(time.cast("date").cast("string"), F.lit("-"))
 
 
-def day_start(key: Column) -> Column:
-    """Midnight at the start of a ``YYYYMMDD`` day."""
-    return F.to_timestamp_ntz(key, F.lit("yyyyMMdd"))
+def load_time() -> Column:
+    """A stored row's ``ingested_at``, or the start of its date if its file has no such column."""
+    return F.coalesce("ingested_at", F.to_timestamp_ntz("ingestion_date", F.lit("yyyyMMdd")))
 
 
 def day_number(time: Column) -> Column:

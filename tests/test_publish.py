@@ -1,11 +1,14 @@
 """Publishing, restating and deploying."""
 
+import pyarrow as pa
+import pyarrow.parquet as pq
 import pytest
 from pyspark.errors import AnalysisException
 
 from forecourt import schemas
 from forecourt.operators import gold, quality
 from forecourt.plans.chain import run_chain
+from forecourt.plans.compaction import compact
 from forecourt.plans.deploy import DEPLOYED, GOLD_VIEWS, DeployFailed, deploy
 from forecourt.plans.publish import publish, rebuild_silver, restate
 from forecourt.sources.catalog import SILVER_TABLE
@@ -13,7 +16,7 @@ from forecourt.sources.lake import Lake
 from forecourt.sources.lease import AlreadyRunning, exclusive
 from forecourt.sources.snapshot import Sandbox, Snapshot
 from tests import odd_snapshot, small_market
-from tests.support import HEADER, feed, final_plan, land, rows, sales, stops_at, table
+from tests.support import HEADER, feed, final_plan, land, local, rows, sales, stops_at, table
 
 
 @pytest.fixture
@@ -32,6 +35,19 @@ def test_silver_keeps_resends_and_serving_keeps_foreign_keys(spark, lake):
         assert len(serving) == 14 and {served[1], ("Alpha", "2016-01", 20, 25.0)} < set(serving)
 
 
+def test_bronze_files_of_another_writer_are_compacted_and_published(spark):
+    lake = Sandbox(spark)
+    for date, quantity in [("20240101", 9), ("20240101", 8), ("20240102", 1)]:
+        folder = local(lake.location("bronze")) / f"ingestion_date={date}"
+        folder.mkdir(parents=True, exist_ok=True)
+        row = {"Year": 2020, "Month": 1, "Make": "A", "Quantity": quantity, "Pct": 1.0}
+        pq.write_table(pa.Table.from_pylist([row]), folder / f"sales +{quantity}%.parquet")
+    assert compact(lake.bronze).files_after == {"20240101": 1, "20240102": 1}
+    publish(lake)
+    assert rows(lake.silver.read(), "quantity") == [(1,), (8,), (9,)]
+    assert rows(lake.serving.read()) == [("A", "2020-01", 1, 1.0)]
+
+
 def test_a_rebuild_leaves_nothing_of_the_old_silver_but_spares_its_readers(spark):
     old, new = sales(spark, [(1999, 1, "Old", 1)]), sales(spark, [(2020, 1, "New", 1)])
     lake = Sandbox(spark, silver=old, bronze=new)
