@@ -4,11 +4,16 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from forecourt.llm import production
-from forecourt.llm.corpus import read_documents
+from forecourt.llm.corpus import read_documents, read_labels
+from forecourt.llm.jaccard_join import near_duplicate_classes
 from forecourt.llm.line_templates import drop_template_lines
 from forecourt.llm.mixing import mix_sources
+from forecourt.llm.packing import cut_pieces, pack_pieces
+from forecourt.llm.quality_ranker import classify_quality
 from forecourt.llm.quality_rules import apply_quality_rules
 from forecourt.llm.secret_scan import KNOWN_PATTERNS, scan_secrets
+from forecourt.llm.sentence_dedup import drop_repeated_sentences
+from forecourt.llm.suffix_dedup import drop_repeated_bytes
 
 
 def secret_report(spark: SparkSession, folder: str) -> DataFrame:
@@ -49,3 +54,46 @@ def texts_without_templates(spark: SparkSession, folder: str) -> DataFrame:
     """Every document's text without its lines of recurring templates."""
     cleaned = drop_template_lines(read_documents(spark, folder))
     return cleaned.select("doc_id", "text", "n_lines_removed")
+
+
+def repeated_bytes_report(spark: SparkSession, folder: str) -> DataFrame:
+    """Per document: how much of it lies in repeated 400-byte strings, and a digest of the rest."""
+    zero = F.lit(0).cast("long")
+    n_removed = F.aggregate("removed_spans", zero, lambda n, span: n + span["end"] - span["start"])
+    return drop_repeated_bytes(read_documents(spark, folder).select("doc_id", "text")).select(
+        "doc_id",
+        (F.length("kept_bytes") + n_removed).alias("n_bytes"),
+        n_removed.alias("n_removed"),
+        F.size("removed_spans").cast("long").alias("n_spans"),
+        F.sha2("kept_bytes", 256).alias("kept_sha256"),
+    )
+
+
+def texts_without_repeated_sentences(spark: SparkSession, folder: str) -> DataFrame:
+    """Every document's text without the runs of sentences that occurred before."""
+    return drop_repeated_sentences(read_documents(spark, folder).select("doc_id", "text"))
+
+
+def near_duplicates(spark: SparkSession, folder: str) -> DataFrame:
+    """Per document: its number of shingles, and the least id in its class of near duplicates."""
+    return near_duplicate_classes(read_documents(spark, folder))
+
+
+def quality_scores(spark: SparkSession, folder: str) -> DataFrame:
+    """Every document's quality score. A fifth of the ids is ``held_out`` from learning."""
+    remainder = F.crc32(F.col("doc_id").cast("string")) % 5
+    training = read_labels(spark, folder).where(remainder != 0)
+    scored = classify_quality(read_documents(spark, folder), training)
+    return scored.select("doc_id", remainder.eqNullSafe(0).alias("held_out"), "score", "predicted")
+
+
+def packed_pieces(spark: SparkSession, folder: str) -> DataFrame:
+    """Where each piece of each document lies in the training sequences."""
+    return sequence_layout(read_documents(spark, folder))
+
+
+def sequence_layout(docs: DataFrame) -> DataFrame:
+    """Pack documents with the production settings, keeping a checksum of each piece's ids."""
+    length = production.SEQUENCE_LENGTH
+    pieces = cut_pieces(docs, production.tokenizer_path(), length, production.END_OF_DOCUMENT)
+    return pack_pieces(pieces.withColumn("ids_crc32", F.crc32("ids")).drop("ids"), length)

@@ -2,6 +2,7 @@
 
 from collections.abc import Callable, Iterable, Iterator
 
+import numpy as np
 import pyarrow as pa
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
@@ -43,37 +44,74 @@ def with_derived(docs: DataFrame, value: Column, outputs: Outputs) -> DataFrame:
     return computed.withColumns(outputs(F.col(name))).drop(name)
 
 
-def with_facts(docs: DataFrame, key: Column, facts: DataFrame, outputs: Outputs) -> DataFrame:
+def with_facts(
+    docs: DataFrame,
+    key: Column,
+    facts: DataFrame,
+    outputs: Outputs,
+    through: Callable[[Column], Column] | None = None,
+) -> DataFrame:
     """Add the columns ``outputs(fact)``, from the one row of ``facts`` with a document's ``key``.
 
-    The fact is null where there is no such row. Spark broadcasts the facts if they are small.
+    The fact is null where there is no such row. If ``through`` is given, its result for the fact is
+    computed once and takes the fact's place. Spark broadcasts the facts if they are small.
     """
     name, key_name = spare_name(docs, "fact"), spare_name(docs, "key")
-    fact, packed = F.col(name), facts.select(F.struct("*").alias(name))
-    joined = docs.withColumn(key_name, key).join(packed, F.col(key_name) == fact["key"], "left")
+    fact, wrapped = F.col(name), facts.select(F.struct("*").alias(name))
+    joined = docs.withColumn(key_name, key).join(wrapped, F.col(key_name) == fact["key"], "left")
+    if through:
+        joined = joined.withColumn(name, through(fact))
     return joined.withColumns(outputs(fact)).drop(name, key_name)
 
 
 def arrow_function(function: Callable, returns: str) -> Callable[..., Column]:
-    """Make a column function of one that takes a document's values. Rows travel in Arrow batches."""
+    """Make a column function of one that takes a document's values. Rows travel in Arrow batches.
+
+    It is marked nondeterministic only so that the optimizer does not copy it into filters.
+    """
     spark_type = DataType.fromDDL(returns)
     arrow_type = to_arrow_type(spark_type)
 
     def apply(*columns: pa.Array) -> pa.Array:
-        parts = [pa.array(list(map(function, *part)), arrow_type) for part in _unpacked(columns)]
+        parts = [pa.array(list(map(function, *part)), arrow_type) for part in _as_lists(columns)]
         return pa.chunked_array(parts, arrow_type).combine_chunks()
 
-    return F.arrow_udf(apply, spark_type)
+    return F.arrow_udf(apply, spark_type).asNondeterministic()
 
 
 def records(batches: Iterable[pa.RecordBatch]) -> Iterator[tuple]:
     """The rows of Arrow batches as tuples."""
     for batch in batches:
-        for part in _unpacked(batch.columns):
+        for part in _as_lists(batch.columns):
             yield from zip(*part)
 
 
-def _unpacked(columns: Iterable[pa.Array]) -> Iterator[list[list]]:
+def in_chunks(items: Iterable, size_of: Callable[..., int], limit: int) -> Iterator[list]:
+    """Gather items into lists, each of which ends with the item that brings it to the limit."""
+    chunk, size = [], 0
+    for item in items:
+        chunk.append(item)
+        size += size_of(item)
+        if size >= limit:
+            yield chunk
+            chunk, size = [], 0
+    if size:
+        yield chunk
+
+
+def packed(values: np.ndarray, starts: np.ndarray) -> pa.Array:
+    """An array's slices from each start to the next, as binary values. They shuffle as one row."""
+    offsets = (np.append(starts, len(values)) * values.itemsize).astype(np.int32)
+    buffers = [None, pa.py_buffer(offsets), pa.py_buffer(values.tobytes())]
+    return pa.Array.from_buffers(pa.binary(), len(starts), buffers)
+
+
+def unpacked(column: pa.ChunkedArray, dtype: np.dtype) -> np.ndarray:
+    """The slices that :func:`packed` made, joined into one array."""
+    return np.frombuffer(b"".join(column.to_pylist()), dtype)
+
+
+def _as_lists(columns: Iterable[pa.Array]) -> Iterator[list[list]]:
     """Columns as Python lists, a few rows at a time, so that a batch is never held twice."""
     for start in range(0, min(map(len, columns)), _ROWS_AT_ONCE):
         yield [column.slice(start, _ROWS_AT_ONCE).to_pylist() for column in columns]
