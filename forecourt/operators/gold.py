@@ -8,7 +8,7 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from forecourt.functions.numbers import growth_percent, percent, total, two_places
-from forecourt.operators.joins import attach
+from forecourt.operators.joins import attach, attach_within
 from forecourt.operators.ranking import with_ranks
 
 # A brand is emerging if it first appears in this year or later.
@@ -81,9 +81,14 @@ def market_leaders_by_name(silver: DataFrame, names: DataFrame) -> DataFrame:
     return market_leaders(named.withColumn("make", F.coalesce("canonical_make", "make")))
 
 
-def yoy_growth(silver: DataFrame) -> DataFrame:
-    """Each brand's yearly units against those of the year before."""
-    return with_history(yearly_units(silver)).drop("entry_year")
+def yoy_growth(silver: DataFrame, year: int | None = None) -> DataFrame:
+    """Each brand's yearly units against those of the year before.
+
+    Given a ``year``, only its rows are returned, and only that year and the one before are read.
+    """
+    if year is None:
+        return with_history(yearly_units(silver)).drop("entry_year")
+    return history_as_of(silver.where(F.col("year") >= year - 1), year).drop("entry_year")
 
 
 def monthly_trend(silver: DataFrame) -> DataFrame:
@@ -99,7 +104,7 @@ def market_share(silver: DataFrame) -> DataFrame:
     yearly = yearly_units(silver)
     markets = yearly.groupBy("year").agg(F.sum("total_units").alias("market_units"))
     share = percent(F.col("total_units"), F.col("market_units")).alias("market_share_pct")
-    return attach(yearly, markets, ["year"]).select("year", "make", "total_units", share)
+    return attach_within(yearly, markets, "year").select("year", "make", "total_units", share)
 
 
 def brand_concentration(silver: DataFrame) -> DataFrame:

@@ -21,6 +21,15 @@ def attach(rows: DataFrame, facts: DataFrame, keys: Sequence[str], how: str = "l
     return rows.join(keyed_facts, key == F.col("_key"), how).drop("_key")
 
 
+def attach_within(rows: DataFrame, facts: DataFrame, partition: str, *keys: str) -> DataFrame:
+    """Like an inner :func:`attach` on a partition column, which is never null, and further keys.
+
+    The column is also compared on its own, so that a filter on it prunes the scans of both sides.
+    """
+    joined = attach(rows, facts.withColumn("_of", F.col(partition)), [partition, *keys], "inner")
+    return joined.where(F.col(partition) == F.col("_of")).drop("_of")
+
+
 def attach_next_event(rows: DataFrame, time: str, events: DataFrame, event_time: str) -> DataFrame:
     """Give each row the first event at or after its time, or nulls if there is none.
 

@@ -5,7 +5,7 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from forecourt.operators.joins import attach
+from forecourt.operators.joins import attach_within
 from forecourt.runtime.scratch import materialize
 
 Order = Sequence[Column | str]
@@ -31,7 +31,7 @@ def with_ranks(rows: DataFrame, within: str, **measures: str) -> DataFrame:
         ties = rows.groupBy(within, measure).agg(row_count_sharing_input(rows).alias("tied"))
         at_or_above = F.sum("tied").over(Window.partitionBy(within).orderBy(F.desc(measure)))
         ranks = ties.select(within, measure, (at_or_above - F.col("tied") + 1).alias(name))
-        ranked = attach(ranked, ranks, [within, measure])
+        ranked = attach_within(ranked, ranks, within, measure)
     return ranked
 
 

@@ -113,6 +113,8 @@ def test_reports_for_one_year_read_only_the_partitions_that_they_need(spark):
 
     assert years_read(reports.top_leaders(lake.silver.read(), 2016)) == 1
     assert years_read(reports.growth_ranking(lake.silver.read(), 2016)) == 2
+    for figure in (gold.market_leaders, gold.market_share, gold.latest_figure_leaders):
+        assert years_read(figure(lake.silver.read()).where("year = 2016")) == 1, figure
     for view, years in {"market_leaders": 1, "brand_concentration": 1, "yoy_growth": 2}.items():
         assert years_read(lake.catalog.read(f"gold_{view}").where("year = 2016")) == years, view
 
