@@ -16,14 +16,17 @@ from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
 from forecourt import schemas
+from forecourt.functions.dates import DEFAULT_YEARS
 from forecourt.models import suspect_loads
 from forecourt.named_reports import REPORTS, Request
 from forecourt.operators import gate, lookups, quality, sketches
 from forecourt.plans import compaction, ingest, quarantine
 from forecourt.plans.chain import run_chain
+from forecourt.plans.cycle import run_cycle
 from forecourt.plans.deploy import GOLD_VIEWS, deploy
-from forecourt.plans.publish import publish, rebuild_silver, restate
+from forecourt.plans.publish import import_bronze, publish, rebuild_silver, restate
 from forecourt.plans.refresh import refresh_brand_years
+from forecourt.plans.rollback import withdraw_loads
 from forecourt.runtime.scratch import temporary_scratch
 from forecourt.sources import landing
 from forecourt.sources.lake import DEFAULT_DATABASE, Lake
@@ -46,9 +49,17 @@ def _parameter(text: str) -> tuple[str, Any]:
         return name, value
 
 
+def _years(text: str) -> range:
+    first, last = map(int, text.split("-"))
+    return range(first, last + 1)
+
+
 _ARGUMENTS: dict[str, dict] = {
     "csv": dict(help="a CSV file, or a folder or glob of them"),
     "folder": dict(help="the folder in which files arrive"),
+    "inbox": dict(help="the folder to which senders deliver"),
+    "former": dict(help="the bronze folder of the former lake"),
+    "loads": dict(type=int, nargs="+", help="the load_id of each load"),
     "calls": dict(help="Parquet files of logged lookup calls"),
     "statement": dict(help="SQL text, with :name markers for parameters"),
     "brand": dict(help="the brand's exact name"),
@@ -70,7 +81,11 @@ _ARGUMENTS: dict[str, dict] = {
         help="a parameter; the value is read as JSON, or else taken as text",
     ),
     "--prefix": dict(help="keep the months that start with this text, such as a year"),
-    "--year": dict(type=int, default=dt.date.today().year, help="default: the current year"),
+    "--year": dict(type=int, help="default: all years, or the current one if a report needs one"),
+    "--years": dict(
+        type=_years, default=DEFAULT_YEARS, metavar="FIRST-LAST", help="the plausible years"
+    ),
+    "--at": dict(type=dt.datetime.fromisoformat, help="a date and time; default: now"),
     "--brand": dict(action="append", default=[], help="a brand to report on; may be repeated"),
     "--output": dict(help="write the rows to this new Parquet folder instead of printing them"),
     "--before": dict(metavar="YYYYMMDD", help="leave this and later ingestion dates alone"),
@@ -96,6 +111,11 @@ def _rules(options: Options) -> list[gate.Rule]:
     return [gate.Rule(*rule) for rule in options.rule]
 
 
+def _now(lake: Lake) -> dt.datetime:
+    """The present on the session's clock, by which the times of files are read too."""
+    return lake.spark.range(1).select(F.localtimestamp()).first()[0]
+
+
 def _calls(lake: Lake, options: Options) -> DataFrame:
     return lake.spark.read.schema(schemas.LOOKUP_REQUESTS).parquet(options.calls)
 
@@ -112,11 +132,12 @@ def _bootstrap(lake: Lake, options: Options) -> Any:
     return ingest.bootstrap(lake, options.csv, _rules(options))
 
 
-@_command("screen", "csv", "--rule", "--output")
+@_command("screen", "csv", "--rule", "--years", "--output")
 def _screen(lake: Lake, options: Options) -> Any:
     """Score CSV files against the loads in bronze, without storing them."""
     judged = gate.judge(landing.read_csv(lake.spark, options.csv), _rules(options))
-    return suspect_loads.score(suspect_loads.fit(lake.bronze.read()), gate.accepted(judged))
+    model = suspect_loads.fit(lake.bronze.read(), options.years)
+    return suspect_loads.score(model, gate.accepted(judged))
 
 
 @_command("profile", "csv", "--output")
@@ -155,15 +176,41 @@ def _run(lake: Lake, options: Options) -> Any:
     return run_chain(lake, options.csv, options.run, _rules(options))
 
 
-@_command("restate", "csv", "--run")
+@_command("cycle", "folder", "--at", "--rule")
+def _cycle(lake: Lake, options: Options) -> Any:
+    """Ingest the newly landed files, compact, publish, refresh and expire."""
+    return run_cycle(lake, options.folder, options.at or _now(lake), _rules(options))
+
+
+@_command("land", "inbox", "folder", "--at")
+def _land(lake: Lake, options: Options) -> Any:
+    """Move delivered files into the landing folder, each under a name of its own."""
+    time = options.at or _now(lake)
+    return {"landed": landing.take_deliveries(lake.spark, options.inbox, options.folder, time)}
+
+
+@_command("import-bronze", "former")
+def _import_bronze(lake: Lake, options: Options) -> Any:
+    """Take over the bronze files of a former lake, and publish."""
+    return import_bronze(lake, options.former)
+
+
+@_command("withdraw", "loads")
+def _withdraw(lake: Lake, options: Options) -> Any:
+    """Take wrong loads out of bronze, silver and serving."""
+    loads = lake.spark.range(1).select(F.explode(F.lit(options.loads)).alias("load_id"))
+    return withdraw_loads(lake, loads)
+
+
+@_command("restate", "csv")
 def _restate(lake: Lake, options: Options) -> Any:
-    """Ingest restated figures, and merge them into silver."""
-    return restate(lake, landing.read_csv(lake.spark, options.csv), options.run)
+    """Merge restated figures into silver, until the next publish."""
+    return restate(lake, landing.read_csv(lake.spark, options.csv))
 
 
 @_command("refresh", "--before")
 def _refresh(lake: Lake, options: Options) -> Any:
-    """Add new bronze rows to the stored brand-year figures."""
+    """Bring the stored brand-year figures in line with the bronze dates that have changed."""
     return refresh_brand_years(lake, options.before)
 
 
@@ -176,8 +223,8 @@ def _compact(lake: Lake, options: Options) -> Any:
 
 @_command("expire", "--as-of", "--days")
 def _expire(lake: Lake, options: Options) -> Any:
-    """Take old dates out of the quarantine."""
-    return {"expired": quarantine.expire(lake, options.as_of, options.days)}
+    """Take old dates out of the quarantine. Their files are not deleted; the report says where."""
+    return quarantine.expire(lake, options.as_of, options.days)
 
 
 @_command("replay", "--rule")
@@ -190,7 +237,7 @@ def _replay(lake: Lake, options: Options) -> Any:
 def _unused(lake: Lake, options: Options) -> Any:
     """List the folders of old versions and superseded files, which no reader needs."""
     live = [live_results.live_table(lake, name) for name in live_results.LIVE_RESULTS]
-    tables = [lake.silver, lake.serving.versions, lake.brand_years, *live]
+    tables = [lake.silver, lake.serving.versions, lake.brand_years, lake.daily_units, *live]
     folders = [folder for table in tables for folder in table.unused_locations()]
     retired = lake.bronze.retired_locations() + lake.quarantine.retired_locations()
     return {"unused": retired + folders}
@@ -210,6 +257,13 @@ def _lookup(lake: Lake, options: Options) -> Any:
     return lookups.brand_history(lake.serving.read([options.brand]), options.brand, options.prefix)
 
 
+@_command("respond", "brand", "--prefix", "--output")
+def _respond(lake: Lake, options: Options) -> Any:
+    """Give the lookup service's whole response for one brand: its items, or why there are none."""
+    asked = lake.spark.range(1).select(F.lit(options.brand).alias("manufacturer"))
+    return lookups.full_responses(lake.serving.read([options.brand]), asked, [options.prefix or ""])
+
+
 @_command("answer", "calls", "--output")
 def _answer(lake: Lake, options: Options) -> Any:
     """Answer a whole log of lookup calls from the serving table."""
@@ -222,10 +276,10 @@ def _hot_brands(lake: Lake, options: Options) -> Any:
     return sketches.hot_brands(_calls(lake, options))
 
 
-@_command("report", "report", "--year", "--brand", "--output")
+@_command("report", "report", "--year", "--years", "--brand", "--output")
 def _report(lake: Lake, options: Options) -> Any:
     """Compute a named report."""
-    return REPORTS[options.report](Request(lake, options.year, options.brand))
+    return REPORTS[options.report](Request(lake, options.year, options.brand, options.years))
 
 
 @_command("live", "result", "--output")

@@ -3,10 +3,9 @@
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
-# The years that reports offer and that time series treat as plausible.
-FIRST_YEAR = 2007
-LAST_YEAR = 2027
-PERIOD_COUNT = (LAST_YEAR - FIRST_YEAR + 1) * 12
+# The years that reports offer and that time series treat as plausible, unless a caller says others.
+DEFAULT_YEARS = range(2007, 2028)
+_PERIOD_ZERO_YEAR = 2000
 
 
 def year_month(year: Column, month: Column) -> Column:
@@ -14,24 +13,29 @@ def year_month(year: Column, month: Column) -> Column:
     return F.concat(year.cast("string"), F.lit("-"), F.lpad(month.cast("string"), 2, "0"))
 
 
-def is_calendar_month(year: Column, month: Column) -> Column:
+def is_among(year: Column, years: range) -> Column:
+    """Whether a year is one of some consecutive years."""
+    return year.between(years[0], years[-1])
+
+
+def is_calendar_month(year: Column, month: Column, years: range) -> Column:
     """Whether a year and month are plausible. The gate itself lets any integers pass."""
-    return year.between(FIRST_YEAR, LAST_YEAR) & month.between(1, 12)
+    return is_among(year, years) & month.between(1, 12)
 
 
 def period_of(year: Column, month: Column) -> Column:
-    """Number the calendar months consecutively, from 0 to ``PERIOD_COUNT - 1``."""
-    return ((year - FIRST_YEAR) * 12 + month - 1).cast("int")
+    """Number the calendar months consecutively."""
+    return ((year - _PERIOD_ZERO_YEAR) * 12 + month - 1).cast("int")
 
 
 def year_of(period: Column) -> Column:
     """The year of a month numbered by :func:`period_of`."""
-    return F.floor(period / 12) + FIRST_YEAR
+    return F.floor(period / 12) + _PERIOD_ZERO_YEAR
 
 
 def month_of(period: Column) -> Column:
     """The month, 1 to 12, of a month numbered by :func:`period_of`."""
-    return (period % 12 + 1).cast("long")
+    return (F.pmod(period, F.lit(12)) + 1).cast("long")
 
 
 def day_key(time: Column) -> Column:
@@ -39,11 +43,6 @@ def day_key(time: Column) -> Column:
     return F.replace(time.cast("date").cast("string"), F.lit("-"))
 
 
-def load_time() -> Column:
-    """A stored row's ``ingested_at``, or the start of its date if its file has no such column."""
-    return F.coalesce("ingested_at", F.to_timestamp_ntz("ingestion_date", F.lit("yyyyMMdd")))
-
-
 def day_number(time: Column) -> Column:
     """The day of a timestamp, counted from 1970-01-01."""
     return F.unix_date(time.cast("date"))

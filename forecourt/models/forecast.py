@@ -9,7 +9,7 @@ from dataclasses import dataclass
 from pyspark.sql import Column, DataFrame, Window, WindowSpec
 from pyspark.sql import functions as F
 
-from forecourt.functions.dates import FIRST_YEAR, month_of, year_of
+from forecourt.functions.dates import month_of, period_of, year_of
 
 _MONTHS = range(1, 13)
 
@@ -43,7 +43,7 @@ def forecast_year(figures: DataFrame, year: int, smoothing: Smoothing = Smoothin
         figures.where(year_of(period) <= year)
         .repartition("make")
         .withColumns({"year": year_of(period), "month": month_of(period)})
-        .withColumn("time", period - (year - FIRST_YEAR) * 12)
+        .withColumn("time", period - period_of(F.lit(year), F.lit(1)))
         .withColumn("log_units", F.when(time < 0, F.log1p(quantity)))
     )
     tamed = _with_deviations(series, smoothing)

@@ -1,13 +1,13 @@
 """Estimate unreported months as the brand's size times the market's level in that month.
 
 The two factors are fitted in turn (iterative proportional fitting). There is one market level per
-calendar month, a short list of fixed length, so each pass is a scan without a join.
+calendar month, a short list, so each pass is a scan without a join.
 """
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from forecourt.functions.dates import PERIOD_COUNT, month_of, year_of
+from forecourt.functions.dates import month_of, year_of
 from forecourt.functions.numbers import array_constant
 from forecourt.runtime.scratch import materialize
 
@@ -35,7 +35,7 @@ def missing_month_estimates(figures: DataFrame, passes: int = 10) -> DataFrame:
 
     period = F.col("period")
     skipped = F.array_except(F.sequence(F.array_min("periods"), F.array_max("periods")), "periods")
-    estimate = F.col("size") * _by_period(levels)[period]
+    estimate = F.col("size") * _level(levels, period)
     return (
         sized.select("make", "size", F.explode(skipped).alias("period"))
         .select(
@@ -49,11 +49,11 @@ def missing_month_estimates(figures: DataFrame, passes: int = 10) -> DataFrame:
 
 
 def _brand_size(levels: dict[int, float]) -> Column:
-    by_period = _by_period(levels)
-    exposure = F.aggregate("periods", F.lit(0.0), lambda so_far, period: so_far + by_period[period])
+    exposure = F.aggregate("periods", F.lit(0.0), lambda total, at: total + _level(levels, at))
     return F.coalesce(F.try_divide("units", exposure), F.lit(0.0))
 
 
-def _by_period(levels: dict[int, float]) -> Column:
-    """The levels as one array constant, with null for months that nobody reported."""
-    return array_constant([levels.get(period) for period in range(PERIOD_COUNT)], "array<double>")
+def _level(levels: dict[int, float], period: Column) -> Column:
+    """A month's level, from one array constant. It is null if nobody reported the month."""
+    periods = range(min(levels, default=0), max(levels, default=0) + 1)
+    return F.get(array_constant(list(map(levels.get, periods)), "array<double>"), period - periods[0])

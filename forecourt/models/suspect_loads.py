@@ -11,7 +11,7 @@ from dataclasses import dataclass
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from forecourt.functions.dates import is_calendar_month
+from forecourt.functions.dates import DEFAULT_YEARS, is_calendar_month
 from forecourt.operators.joins import attach
 from forecourt.runtime.scratch import materialize
 
@@ -25,15 +25,16 @@ class LoadModel:
 
     ``brands`` sums the log quantities of each brand and year, and ``markets`` the log market sizes
     of each year. ``norms`` has one row per sign, with its ``usual_rate`` and its ``correlation``
-    between the rows of a load.
+    between the rows of a load. Months outside the ``years`` are implausible.
     """
 
     brands: DataFrame
     markets: DataFrame
     norms: DataFrame
+    years: range
 
 
-def fit(bronze: DataFrame) -> LoadModel:
+def fit(bronze: DataFrame, years: range = DEFAULT_YEARS) -> LoadModel:
     """Learn from bronze, where the rows with one ``ingested_at`` count as one load."""
     sums = [
         aggregate(value).alias(f"{name}_{kind}")
@@ -46,7 +47,7 @@ def fit(bronze: DataFrame) -> LoadModel:
     pooled = materialize(_summed(yearly, "make", "year"))
     brands = pooled.drop("market_sum", "market_count")
     markets = materialize(_summed(pooled.select("year", "market_sum", "market_count"), "year"))
-    loads = _sign_counts(bronze, "ingested_at", brands, markets, own_rows=1)
+    loads = _sign_counts(bronze, "ingested_at", brands, markets, years, own_rows=1)
 
     hits, rows = F.sum("hits"), F.sum("rows")
     rate = (hits + 0.5) / (rows + 1)
@@ -55,7 +56,7 @@ def fit(bronze: DataFrame) -> LoadModel:
     excess = F.try_divide(pearson / (rate * (1 - rate)) - F.count("*"), rows - F.count("*"))
     correlation = F.least(F.greatest(excess, F.lit(0.0)), F.lit(1.0))
     norms = loads.groupBy("sign").agg(rate.alias("usual_rate"), correlation.alias("correlation"))
-    return LoadModel(brands, markets, materialize(norms))
+    return LoadModel(brands, markets, materialize(norms), years)
 
 
 def score(model: LoadModel, accepted: DataFrame, false_alarm_rate: float = 0.001) -> DataFrame:
@@ -75,9 +76,9 @@ def score(model: LoadModel, accepted: DataFrame, false_alarm_rate: float = 0.001
         (rate * 100).alias("sign_pct"),
         (usual * 100).alias("usual_pct"),
     )
-    threshold = math.log(len(_signs(0)) / false_alarm_rate)
+    threshold = math.log(len(_signs(model.years, 0)) / false_alarm_rate)
     return (
-        _sign_counts(accepted, "load_id", model.brands, model.markets, own_rows=0)
+        _sign_counts(accepted, "load_id", model.brands, model.markets, model.years, own_rows=0)
         .join(model.norms, "sign", "left")
         .groupBy("load_id", F.col("rows").alias("valid_rows"))
         .agg(F.max(F.when(rate > usual, finding)).alias("worst"))
@@ -97,7 +98,7 @@ def _measures() -> dict[str, Column]:
     return {"size": F.log1p("quantity"), "market": F.log("quantity") - F.log("pct")}
 
 
-def _signs(own_rows: int) -> dict[str, Column]:
+def _signs(years: range, own_rows: int) -> dict[str, Column]:
     """The warning signs. ``own_rows`` is 1 if a row is part of the sums that it is held against."""
 
     def is_off(measure: str) -> Column:
@@ -109,7 +110,7 @@ def _signs(own_rows: int) -> dict[str, Column]:
         "unknown_brand": F.coalesce("size_count", F.lit(0)) <= own_rows,
         "quantity_off_level": is_off("size"),
         "share_off_market": is_off("market"),
-        "implausible_month": ~is_calendar_month(F.col("year"), F.col("month")),
+        "implausible_month": ~is_calendar_month(F.col("year"), F.col("month"), years),
         "implausible_share": ~F.col("pct").between(0, 100),
         "missing_share": F.col("pct").isNull(),
         "zero_quantity": F.col("quantity") == 0,
@@ -117,11 +118,11 @@ def _signs(own_rows: int) -> dict[str, Column]:
 
 
 def _sign_counts(
-    rows: DataFrame, load: str, brands: DataFrame, markets: DataFrame, own_rows: int
+    rows: DataFrame, load: str, brands: DataFrame, markets: DataFrame, years: range, own_rows: int
 ) -> DataFrame:
     """Per load and sign, the load's ``rows`` and the ``hits`` among them."""
     compared = attach(attach(rows, brands, ["make", "year"]), markets, ["year"])
-    signs = _signs(own_rows)
+    signs = _signs(years, own_rows)
     return (
         compared.groupBy(load)
         .agg(F.count("*").alias("rows"), *[F.count_if(s).alias(name) for name, s in signs.items()])

@@ -4,7 +4,9 @@ from collections.abc import Callable, Sequence
 from dataclasses import dataclass
 
 from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
 
+from forecourt.functions.dates import DEFAULT_YEARS
 from forecourt.models import forecast, imputation, segments, survival
 from forecourt.operators import (
     audits,
@@ -20,15 +22,28 @@ from forecourt.operators import (
 )
 from forecourt.operators.figures import monthly_figures
 from forecourt.sources.lake import Lake
+from forecourt.sources.run_log import utc_now
 
 
 @dataclass(frozen=True)
 class Request:
-    """A lake, with the year and the brands for those reports that need them."""
+    """A lake, with the year and the brands for those reports that need them.
+
+    Time series cover the plausible ``years``.
+    """
 
     lake: Lake
-    year: int
+    chosen_year: int | None = None
     chosen_brands: Sequence[str] = ()
+    years: range = DEFAULT_YEARS
+
+    def of_year(self, rows: DataFrame) -> DataFrame:
+        """All the rows of the chosen year, or of all years if none was chosen."""
+        return rows if self.chosen_year is None else rows.where(F.col("year") == self.chosen_year)
+
+    @property
+    def year(self) -> int:
+        return utc_now().year if self.chosen_year is None else self.chosen_year
 
     @property
     def brands(self) -> Sequence[str]:
@@ -50,7 +65,7 @@ class Request:
 
     @property
     def figures(self) -> DataFrame:
-        return monthly_figures(self.silver)
+        return monthly_figures(self.silver, self.years)
 
     @property
     def spellings(self) -> DataFrame:
@@ -66,30 +81,31 @@ class Request:
 
 
 REPORTS: dict[str, Callable[[Request], DataFrame]] = {
-    "market-leaders": lambda r: gold.market_leaders(r.silver),
-    "yoy-growth": lambda r: gold.yoy_growth(r.silver),
-    "monthly-trend": lambda r: gold.monthly_trend(r.silver),
-    "market-share": lambda r: gold.market_share(r.silver),
-    "emerging-brands": lambda r: gold.emerging_brands(r.silver),
+    "market-leaders": lambda r: r.of_year(gold.market_leaders(r.silver)),
+    "yoy-growth": lambda r: gold.yoy_growth(r.silver, r.chosen_year),
+    "monthly-trend": lambda r: r.of_year(gold.monthly_trend(r.silver)),
+    "market-share": lambda r: r.of_year(gold.market_share(r.silver)),
+    "emerging-brands": lambda r: r.of_year(gold.emerging_brands(r.silver)),
     "entry-years": lambda r: gold.entry_years(r.silver),
-    "entries-and-exits": lambda r: gold.entries_and_exits(r.silver),
-    "latest-figure-leaders": lambda r: gold.latest_figure_leaders(r.silver),
-    "canonical-leaders": lambda r: gold.market_leaders_by_name(r.silver, r.spellings),
-    "brand-years": lambda r: r.lake.brand_years.read(),
+    "entries-and-exits": lambda r: r.of_year(gold.entries_and_exits(r.silver)),
+    "latest-figure-leaders": lambda r: r.of_year(gold.latest_figure_leaders(r.silver)),
+    "canonical-leaders": lambda r: r.of_year(gold.market_leaders_by_name(r.silver, r.spellings)),
+    "brand-years": lambda r: r.of_year(r.lake.brand_years.read()),
+    "year-lists": lambda r: reports.year_lists(r.silver, r.year),
     "top-leaders": lambda r: reports.top_leaders(r.silver, r.year),
     "growth-ranking": lambda r: reports.growth_ranking(r.silver, r.year),
     "top-emerging": lambda r: reports.top_emerging(r.silver, r.year),
     "latest-months": lambda r: reports.latest_months(r.silver),
     "concentration": lambda r: reports.concentration_history(r.silver),
-    "analytics-panels": lambda r: reports.analytics_panels(r.silver),
+    "analytics-panels": lambda r: r.of_year(reports.analytics_panels(r.silver, r.years)),
     "brand-trend": lambda r: reports.brand_trend(r.silver, r.brands),
     "brands": lambda r: lookups.manufacturer_list(r.serving),
     "brand-documents": lambda r: lookups.brand_documents(r.serving),
-    "brand-kpis": lambda r: kpis.per_brand_and_period(r.serving),
+    "brand-kpis": lambda r: kpis.per_brand_and_period(r.serving, r.years),
     "overview": lambda r: kpis.overview(r.serving, r.brands),
     "distribution": lambda r: kpis.distribution(r.serving, r.brands),
     "health": lambda r: runs.health_summary(r.quarantine, r.publish_runs),
-    "recent-runs": lambda r: runs.recent_runs(r.publish_runs),
+    "recent-runs": lambda r: runs.recent_runs(r.publish_runs, utc_now()),
     "publish-history": lambda r: runs.publish_history(r.bronze, r.publish_runs),
     "publish-freshness": lambda r: runs.publish_freshness(r.bronze, r.publish_runs),
     "quality-history": lambda r: quality.history(r.quarantine, r.bronze),
@@ -97,7 +113,7 @@ REPORTS: dict[str, Callable[[Request], DataFrame]] = {
     "error-reasons": lambda r: quality.reason_breakdown(r.quarantine),
     "serving-drift": lambda r: audits.serving_drift(r.bronze, r.lake.serving.read()),
     "revisions": lambda r: audits.revision_history(r.bronze),
-    "missing-months": lambda r: audits.missing_months(r.bronze),
+    "missing-months": lambda r: audits.missing_months(r.bronze, r.years),
     "outliers": lambda r: audits.quantity_outliers(r.bronze),
     "spellings": lambda r: r.spellings,
     "active-brands": lambda r: sketches.active_brands(r.silver),

@@ -4,6 +4,7 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from forecourt.functions.dates import (
+    DEFAULT_YEARS,
     hour_start,
     is_calendar_month,
     month_of,
@@ -108,11 +109,11 @@ def _versions_by_hour(sent: DataFrame) -> DataFrame:
     )
 
 
-def missing_months(bronze: DataFrame) -> DataFrame:
+def missing_months(bronze: DataFrame, years: range = DEFAULT_YEARS) -> DataFrame:
     """The runs of unreported calendar months between two reported months of a brand."""
     year, month = F.col("year"), F.col("month")
     reported = (
-        bronze.where(is_calendar_month(year, month))
+        bronze.where(is_calendar_month(year, month, years))
         .select("make", period_of(year, month).alias("period"))
         .distinct()
     )

@@ -5,7 +5,7 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from forecourt.functions.dates import is_calendar_month, period_of, year_month
+from forecourt.functions.dates import DEFAULT_YEARS, is_calendar_month, period_of, year_month
 from forecourt.operators.joins import attach
 from forecourt.schemas import SERVING_KEY
 
@@ -51,12 +51,13 @@ def with_months_replaced(sales: DataFrame, replacements: DataFrame) -> DataFrame
     return others.unionByName(replacements)
 
 
-def monthly_figures(sales: DataFrame) -> DataFrame:
-    """The latest ``quantity`` per ``make`` and ``period``, for plausible months only.
+def monthly_figures(sales: DataFrame, years: range = DEFAULT_YEARS) -> DataFrame:
+    """The latest ``quantity`` per ``make`` and ``period``, for the calendar months of some years.
 
-    A brand has at most ``PERIOD_COUNT`` figures, which bounds every per-brand window and array.
+    A brand has at most twelve figures a year, which bounds every per-brand window and array.
     """
     year, month = F.col("year"), F.col("month")
-    dated = sales.where(is_calendar_month(year, month)).withColumn("period", period_of(year, month))
+    plausible = sales.where(is_calendar_month(year, month, years))
+    dated = plausible.withColumn("period", period_of(year, month))
     latest = greatest_per_key(dated, ["make", "period"], ["ingested_at", "quantity"])
     return latest.drop("ingested_at")

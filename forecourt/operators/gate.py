@@ -9,10 +9,10 @@ from dataclasses import dataclass
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from forecourt.functions.dates import FIRST_YEAR, LAST_YEAR, day_key
+from forecourt.functions.dates import DEFAULT_YEARS, day_key
 from forecourt.functions.numbers import has_fraction, is_finite, parse_decimal, parse_integer
 from forecourt.functions.text import null_if_missing, strip
-from forecourt.schemas import FIELDS
+from forecourt.schemas import FIELDS, WHOLE_RECORD
 
 # The reasons for rejection. Stored rejects and the reports on them rely on these exact words.
 TOO_MANY_FIELDS = "Row: Too many fields"
@@ -52,7 +52,7 @@ class Rule:
 
 
 PLAUSIBLE_RANGES = (
-    Rule("Year", f"year BETWEEN {FIRST_YEAR} AND {LAST_YEAR}", "Out of range"),
+    Rule("Year", f"year BETWEEN {DEFAULT_YEARS[0]} AND {DEFAULT_YEARS[-1]}", "Out of range"),
     Rule("Month", "month BETWEEN 1 AND 12", "Out of range"),
     Rule("Pct", "pct BETWEEN 0 AND 100", "Out of range"),
 )
@@ -64,7 +64,7 @@ def judge(raw: DataFrame, rules: Sequence[Rule] = ()) -> DataFrame:
     In the result the fields are typed, and the struct ``sent`` keeps their text.
     ``validation_errors`` is empty for a valid row, and ``passes_regular_checks`` says whether the
     row would be valid without ``rules``. Rows from CSV files are also judged by their
-    ``too_many_fields`` and ``absent_fields``.
+    ``too_many_fields`` and ``absent_fields``, and only rejects keep their ``header`` and ``fields``.
     """
     from_csv = "absent_fields" in raw.columns
     cells = F.struct(*[null_if_missing(F.col(name)).alias(name) for name in FIELDS])
@@ -96,7 +96,12 @@ def judge(raw: DataFrame, rules: Sequence[Rule] = ()) -> DataFrame:
         errors = F.when(F.col("too_many_fields"), TOO_MANY_FIELDS).otherwise(errors)
         passes &= ~F.col("too_many_fields")
     judged = typed.withColumns({"validation_errors": errors, "passes_regular_checks": passes})
-    return judged.drop("absent_fields", "too_many_fields")
+    dead_letter = {name: F.when(~is_valid(), F.col(name)) for name in _whole_record(raw)}
+    return judged.withColumns(dead_letter).drop("absent_fields", "too_many_fields")
+
+
+def _whole_record(rows: DataFrame) -> list[str]:
+    return [name for name in WHOLE_RECORD.names if name in rows.columns]
 
 
 def _regular_messages() -> dict[str, Column]:
@@ -136,7 +141,8 @@ def accepted(judged: DataFrame) -> DataFrame:
 
 def rejected(judged: DataFrame) -> DataFrame:
     """The other rows, as sent and with their reasons, as quarantine stores them."""
-    return judged.where(~is_valid()).select("sent.*", "validation_errors", *_provenance(judged))
+    rejects = judged.where(~is_valid())
+    return rejects.select("sent.*", "validation_errors", *_provenance(judged), *_whole_record(judged))
 
 
 def _provenance(judged: DataFrame) -> list[Column | str]:

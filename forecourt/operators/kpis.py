@@ -5,7 +5,7 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from forecourt.functions.dates import FIRST_YEAR, LAST_YEAR
+from forecourt.functions.dates import DEFAULT_YEARS
 from forecourt.functions.numbers import best_by, percent, total
 from forecourt.operators.lookups import of_brands
 
@@ -36,10 +36,10 @@ def distribution(serving: DataFrame, brands: DataFrame | Sequence[str]) -> DataF
     return per_brand.withColumn("slice_pct", percent(F.col("total_units"), group_units))
 
 
-def per_brand_and_period(serving: DataFrame) -> DataFrame:
-    """Every brand's units, mean share and best month, for ``all`` and each selectable year."""
+def per_brand_and_period(serving: DataFrame, years: range = DEFAULT_YEARS) -> DataFrame:
+    """Every brand's units, mean share and best month, for ``all`` and each of the ``years``."""
     year = F.substring("year_month", 1, 4)
-    selectable = year.isin([str(number) for number in range(FIRST_YEAR, LAST_YEAR + 1)])
+    selectable = year.isin([str(number) for number in years])
     periods = F.when(selectable, F.array(F.lit("all"), year)).otherwise(F.lit(["all"]))
     return (
         serving.withColumn("period", F.explode(periods))

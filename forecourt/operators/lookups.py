@@ -9,13 +9,12 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from forecourt.functions.dates import day_key
-from forecourt.functions.numbers import total
 from forecourt.operators.joins import attach
 from forecourt.operators.ranking import number_long_list, number_short_list
 from forecourt.schemas import SERVING
 
 LIST_ROUTE = "GET /sales"
-_MAX_LISTED_BRANDS = 200
+NOT_FOUND = "No sales data found for manufacturer: "
 _QUESTION = ["manufacturer", "prefix"]
 
 
@@ -40,15 +39,9 @@ def brand_history_by_prefix(serving: DataFrame, brand: str, prefixes: Sequence[s
 
 
 def of_brands(rows: DataFrame, brands: DataFrame | Sequence[str]) -> DataFrame:
-    """The rows whose ``manufacturer`` is in a list or table of brands.
-
-    A short table is turned into a list, which reaches the scan as a filter. A long one is joined.
-    """
+    """The rows whose ``manufacturer`` is in a list or table of brands. Null is no brand."""
     if isinstance(brands, DataFrame):
-        head = brands.select("manufacturer").take(_MAX_LISTED_BRANDS + 1)
-        if len(head) > _MAX_LISTED_BRANDS:
-            return attach(rows, brands.select("manufacturer"), ["manufacturer"], "left_semi")
-        brands = [name for (name,) in head]
+        return rows.join(brands.select("manufacturer"), "manufacturer", "left_semi")
     return rows.where(F.col("manufacturer").isin(list(brands)))
 
 
@@ -71,6 +64,26 @@ def brand_documents(serving: DataFrame) -> DataFrame:
     )
 
 
+def full_responses(serving: DataFrame, brands: DataFrame, prefixes: Sequence[str]) -> DataFrame:
+    """The service's whole answer to each brand with each prefix: the ordered items, or an error."""
+    history = F.sort_array(F.collect_list(F.struct(*SERVING.names))).alias("history")
+    histories = of_brands(serving, brands).groupBy("manufacturer").agg(history)
+    sales = F.filter("history", lambda item: item["year_month"].startswith(F.col("prefix")))
+    is_found = F.size("sales") > 0
+    return (
+        brands.join(histories, "manufacturer", "left")
+        .withColumn("prefix", F.explode(F.lit(list(prefixes))))
+        .withColumn("sales", F.coalesce(sales, F.array()))
+        .select(
+            *_QUESTION,
+            F.when(is_found, 200).otherwise(404).cast("long").alias("status_code"),
+            F.size("sales").cast("long").alias("item_count"),
+            "sales",
+            F.when(~is_found, F.concat(F.lit(NOT_FOUND), "manufacturer")).alias("error"),
+        )
+    )
+
+
 def as_calls(requests: DataFrame) -> DataFrame:
     """Flatten logged requests. A call that lists the brands gets a null ``manufacturer``."""
     name = F.col("path_parameters.manufacturer")
@@ -121,17 +134,23 @@ def responses(requests: DataFrame, serving: DataFrame) -> DataFrame:
     )
 
 
-def daily_traffic(calls: DataFrame, serving: DataFrame) -> DataFrame:
+def served_months(serving: DataFrame) -> DataFrame:
+    """Each brand's ``months``: all that is needed to tell whether a call finds anything."""
+    return serving.groupBy("manufacturer").agg(F.collect_list("year_month").alias("months"))
+
+
+def daily_traffic(calls: DataFrame, months: DataFrame) -> DataFrame:
     """Per day and brand, the number of calls and of those that find nothing.
 
-    ``calls`` are distinct brand lookups in the form of :func:`as_calls`.
+    ``calls`` are distinct brand lookups from :func:`as_calls`, ``months`` from :func:`served_months`.
     """
     demand = calls.groupBy("request_date", *_QUESTION).agg(F.count("*").alias("calls"))
+    is_found = F.exists("months", lambda month: month.startswith(F.col("prefix")))
     return (
-        attach(demand, _answers(calls, serving), _QUESTION)
+        attach(demand, months, ["manufacturer"])
         .groupBy("request_date", "manufacturer")
         .agg(
             F.sum("calls").alias("request_count"),
-            total(F.when(F.col("item_count").isNull(), F.col("calls"))).alias("miss_count"),
+            F.sum(F.when(is_found, 0).otherwise(F.col("calls"))).alias("miss_count"),
         )
     )

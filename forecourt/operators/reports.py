@@ -4,15 +4,18 @@ A ``limit`` of ``None`` gives the whole list.
 """
 
 from collections.abc import Sequence
+from functools import partial
 
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from forecourt.functions.dates import FIRST_YEAR, LAST_YEAR
+from forecourt.functions.dates import DEFAULT_YEARS
 from forecourt.operators import gold
 from forecourt.operators.figures import as_served
 from forecourt.operators.lookups import of_brands
 from forecourt.operators.ranking import first_rows, number_short_list
+from forecourt.runtime.frames import stack
+from forecourt.runtime.session import together
 
 # The length of each list on the analytics page.
 PANEL_SIZES = {"leaders": 10, "growth": 10, "emerging": 8}
@@ -41,7 +44,7 @@ def leaderboard(yearly: DataFrame, places: int = 10) -> DataFrame:
 
 def growth_ranking(silver: DataFrame, year: int, limit: int | None = 20) -> DataFrame:
     """The fastest-growing brands of a year. Only that year and the one before are read."""
-    growth = gold.history_as_of(silver.where(F.col("year") >= year - 1), year).drop("entry_year")
+    growth = gold.yoy_growth(silver, year)
     return first_rows(growth, [F.desc_nulls_last("yoy_growth_pct"), "make"], limit)
 
 
@@ -53,7 +56,7 @@ def latest_months(silver: DataFrame, limit: int | None = 24) -> DataFrame:
     newest_first = [F.desc("year"), F.desc("month")]
     if limit is not None:
         months = silver.select("year", "month").distinct().orderBy(*newest_first).limit(limit)
-        silver = silver.where(F.col("year") >= months.agg(F.min("year")).first()[0])
+        silver = silver.where(F.col("year") >= months.agg(F.min("year")).scalar())
     return first_rows(gold.monthly_trend(silver), newest_first, limit)
 
 
@@ -73,6 +76,13 @@ def top_emerging(
     return first_rows(listed, [F.desc("total_units"), "make"], limit)
 
 
+def year_lists(silver: DataFrame, year: int) -> DataFrame:
+    """A year's complete ``leaders``, ``growth`` and ``emerging`` lists, named by ``list_name``."""
+    lists = {"leaders": top_leaders, "growth": growth_ranking, "emerging": top_emerging}
+    numbered = together(silver.sparkSession, *[partial(of, silver, year, None) for of in lists.values()])
+    return stack(rows.select(F.lit(name).alias("list_name"), "*") for name, rows in zip(lists, numbered))
+
+
 def brand_trend(
     silver: DataFrame, brands: DataFrame | Sequence[str], limit: int | None = 300
 ) -> DataFrame:
@@ -81,12 +91,14 @@ def brand_trend(
     return first_rows(of_brands(as_served(silver), brands).select(*order), order, limit)
 
 
-def analytics_panels(silver: DataFrame, since: int = gold.EMERGING_SINCE) -> DataFrame:
-    """The leader, growth and entrant lists of every selectable year, from one scan of silver."""
+def analytics_panels(
+    silver: DataFrame, years: range = DEFAULT_YEARS, since: int = gold.EMERGING_SINCE
+) -> DataFrame:
+    """The leader, growth and entrant lists of each of the ``years``, from one scan of silver."""
     panel, row_no = F.col("panel"), F.col("row_no")
     candidates = (
-        gold.with_history(gold.yearly_units(silver.where(F.col("year") <= LAST_YEAR)))
-        .where(F.col("year") >= FIRST_YEAR)
+        gold.with_history(gold.yearly_units(silver.where(F.col("year") <= years[-1])))
+        .where(F.col("year") >= years[0])
         .withColumn("panel", F.explode(F.lit(list(PANEL_SIZES))))
         .where((panel != "emerging") | (F.col("entry_year") >= since))
     )

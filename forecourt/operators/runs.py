@@ -1,5 +1,7 @@
 """Reports on the log of publish runs, which gains a row or two a day."""
 
+import datetime as dt
+
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
@@ -16,15 +18,30 @@ SUCCEEDED = "SUCCEEDED"
 PROMISED_DELAY_SECONDS = 24 * 60 * 60
 
 
-def recent_runs(runs: DataFrame, limit: int = 5) -> DataFrame:
-    """The latest runs of any status, newest first, with the ``seconds`` that each took."""
-    timed = runs.withColumn("seconds", seconds_between(F.col("started_at"), F.col("stopped_at")))
-    return first_rows(timed, [F.desc("started_at"), F.desc("run_id")], limit)
+def recent_runs(runs: DataFrame, now: dt.datetime, limit: int = 5) -> DataFrame:
+    """The latest runs of any status, newest first, with their times to the minute.
+
+    A run that has not stopped is shown as lasting until ``now``.
+    """
+    stopped_at = F.coalesce("stopped_at", F.lit(now.isoformat()).cast("timestamp_ntz"))
+    return _latest(runs, limit).select(
+        "row_no",
+        "run_id",
+        "run_name",
+        "status",
+        F.substring_index(F.col("started_at").cast("string"), ":", 2).alias("started"),
+        F.substring_index(stopped_at.cast("string"), ":", 2).alias("stopped"),
+    )
+
+
+def _latest(runs: DataFrame, limit: int) -> DataFrame:
+    return first_rows(runs, [F.desc("started_at"), F.desc("run_id")], limit)
 
 
 def health_summary(quarantine: DataFrame, runs: DataFrame) -> DataFrame:
     """One row: the number of rejects, and the state of the latest run or nulls."""
-    latest = recent_runs(runs, 1).select(F.struct("status", "started_at", "seconds")).scalar()
+    seconds = seconds_between(F.col("started_at"), F.col("stopped_at")).alias("seconds")
+    latest = _latest(runs, 1).select(F.struct("status", "started_at", seconds)).scalar()
     return (
         total_rejects(quarantine)
         .withColumn("latest", latest)

@@ -43,19 +43,18 @@ class Folder:
 
     def names(self, name: str = "") -> list[str]:
         """The sorted entries of a folder, without those that Spark treats as hidden."""
-        return sorted(self._visible(name))
-
-    def sizes(self, name: str = "") -> dict[str, int]:
-        """The size in bytes of each visible entry of a folder."""
-        return {entry: status.getLen() for entry, status in sorted(self._visible(name).items())}
+        if not self.exists(name):
+            return []
+        entries = [status.getPath().getName() for status in self._fs.listStatus(self._at(name))]
+        return sorted(entry for entry in entries if entry[0] not in "._")
 
     def modified(self, name: str) -> int:
         """When a file last changed, in milliseconds on the file system's clock."""
         return self._fs.getFileStatus(self._at(name)).getModificationTime()
 
-    def move(self, source: str, target: str) -> None:
-        """Rename an entry. Repeating a move that has happened does nothing."""
-        destination = self._at(target)
+    def move(self, source: str, target: str, into: "Folder | None" = None) -> None:
+        """Rename an entry, here or ``into`` another folder. If the target exists, do nothing."""
+        destination = (into or self)._at(target)
         if self._fs.exists(destination):
             return
         parent = destination.getParent()
@@ -63,7 +62,7 @@ class Folder:
             self._fs.mkdirs(parent)
         try:
             if not self._fs.rename(self._at(source), destination):
-                raise OSError(f"cannot move {self.path(source)} to {self.path(target)}")
+                raise OSError(f"cannot move {self.path(source)} to {destination.toString()}")
         except (OSError, Py4JJavaError):
             # Another process may just have made the same move.
             if not self._fs.exists(destination):
@@ -98,13 +97,6 @@ class Folder:
     def _at(self, name: str):
         return self._path_class(self.path(name))
 
-    def _visible(self, name: str) -> dict:
-        folder = self._at(name)
-        if not self._fs.exists(folder):
-            return {}
-        listing = {status.getPath().getName(): status for status in self._fs.listStatus(folder)}
-        return {entry: status for entry, status in listing.items() if entry[0] not in "._"}
-
 
 class OwnFolder(Folder):
     """A new, uniquely named folder. Since this run made all that is in it, it may delete there."""

@@ -2,7 +2,8 @@
 
 from collections.abc import Callable, Iterator
 from concurrent.futures import ThreadPoolExecutor
-from contextlib import contextmanager
+from contextlib import AbstractContextManager, contextmanager
+from contextvars import copy_context
 
 from pyspark import inheritable_thread_target
 from pyspark.sql import SparkSession
@@ -29,6 +30,12 @@ def settings(spark: SparkSession, values: dict) -> Iterator[None]:
                 spark.conf.set(key, value)
 
 
+def listing_by_cores(spark: SparkSession) -> AbstractContextManager[None]:
+    """While readers are made in this block, list many paths with a task per core, not per path."""
+    cores = spark.sparkContext.defaultParallelism
+    return settings(spark, {"spark.sql.sources.parallelPartitionDiscovery.parallelism": cores})
+
+
 def together(spark: SparkSession, *steps: Callable) -> list:
     """Run independent Spark jobs at once, in the caller's job group, and return their results.
 
@@ -36,5 +43,6 @@ def together(spark: SparkSession, *steps: Callable) -> list:
     steps have ended, so none is left running.
     """
     with ThreadPoolExecutor() as pool:
-        started = [pool.submit(inheritable_thread_target(spark)(step)) for step in steps]
+        inheriting = [inheritable_thread_target(spark)(step) for step in steps]
+        started = [pool.submit(copy_context().run, step) for step in inheriting]
     return [step.result() for step in started]

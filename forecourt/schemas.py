@@ -1,6 +1,7 @@
 """The schema of every dataset. Nothing is inferred, so a partition column keeps its type."""
 
 from pyspark.sql.types import (
+    ArrayType,
     DataType,
     DoubleType,
     LongType,
@@ -26,17 +27,25 @@ _TYPED = {"year": LONG, "month": LONG, "make": TEXT, "quantity": LONG, "pct": DO
 
 LANDED_FILES = columns(file_id=LONG, file_name=TEXT, feed=TEXT, landed_at=TIME, content=TEXT)
 FEED = columns(load_id=LONG, line_no=LONG, ingested_at=TIME, **_AS_SENT)
+AUDITED_LOADS = columns(
+    load_id=LONG, ingested_at=TIME, lines=ArrayType(columns(**_AS_SENT)), verdict=TEXT
+)
+CLAIMED_FILES = columns(path=TEXT, load_id=LONG, cycle=LONG)
 
 SALES = columns(**_TYPED, ingested_at=TIME, ingestion_date=TEXT)
 REJECTS = columns(**_AS_SENT, validation_errors=TEXT, ingestion_date=TEXT)
 
 # Stored rows also say where they came from. In files that lack these columns, they read as null.
 BRONZE = StructType([*SALES, *columns(load_id=LONG, line_no=LONG)])
-QUARANTINE = StructType([*REJECTS, *columns(ingested_at=TIME, load_id=LONG, line_no=LONG)])
+WHOLE_RECORD = columns(header=ArrayType(TEXT), fields=ArrayType(TEXT))
+QUARANTINE = StructType(
+    [*REJECTS, *columns(ingested_at=TIME, load_id=LONG, line_no=LONG), *WHOLE_RECORD]
+)
 SILVER = StructType([*SALES, *columns(load_id=LONG)])
 
 SERVING = columns(manufacturer=TEXT, year_month=TEXT, quantity=LONG, market_share_pct=DOUBLE)
 SERVING_KEY = ("manufacturer", "year_month")
+SERVED_MONTHS = columns(manufacturer=TEXT, months=ArrayType(TEXT), serving_version=LONG)
 
 LOOKUP_REQUESTS = columns(
     request_id=LONG,
@@ -48,6 +57,7 @@ LOOKUP_REQUESTS = columns(
 PUBLISH_RUNS = columns(run_id=LONG, run_name=TEXT, status=TEXT, started_at=TIME, stopped_at=TIME)
 BRAND_LIST = columns(manufacturer=TEXT)
 
+DAILY_UNITS = columns(year=LONG, make=TEXT, quantity=LONG, ingestion_date=TEXT)
 YEARLY_UNITS = columns(year=LONG, make=TEXT, total_units=LONG)
 LEADERBOARD = StructType([*YEARLY_UNITS, *columns(ranking=LONG)])
 BRAND_YEARS = StructType([*LEADERBOARD, *columns(prev_year_units=LONG, entry_year=LONG)])

@@ -3,12 +3,16 @@
 Any engine can read the folders. A plain Spark append would double its rows when a stopped job is
 repeated, so a change is written aside first, then recorded under its name, then moved into place.
 A recorded change is always completed, and a name is only ever recorded once.
+
+A change that replaces files swaps their whole date folder. An outside reader may thus miss that
+date for a moment, or after a stop until the store is next opened, but never sees a row twice.
 """
 
 import re
 from collections.abc import Callable, Iterable
 from concurrent.futures import ThreadPoolExecutor
 from dataclasses import asdict, dataclass, field
+from functools import partial
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -16,11 +20,12 @@ from pyspark.sql.types import StructType
 
 from forecourt.runtime.folder import Folder, OwnFolder, literal_path
 from forecourt.runtime.frames import no_rows
+from forecourt.runtime.session import listing_by_cores
 
 DATE_COLUMN = "ingestion_date"
 _DATE_PREFIX = f"{DATE_COLUMN}="
-# A change puts its name and a dot in front of the names that Spark gives its files.
-_OWN_FILE = ".part-"
+_TIME_IN_NAME = r"_(\d{8}_\d{6})\.parquet$"
+_TAG_IN_NAME = r"\.tag(-?\d+)\.parquet$"
 _STAGED, _PENDING, _APPLIED, _RETIRED = "_staged", "_pending", "_applied", "_retired"
 _PARALLEL_MOVES = 8
 
@@ -53,18 +58,36 @@ def date_of(file: str) -> str:
     return file.partition("/")[0].removeprefix(_DATE_PREFIX)
 
 
-def change_of(file: str) -> str:
-    """The name of the change that added a file. A file of another writer stands for itself."""
-    return file.partition("/")[2].partition(_OWN_FILE)[0]
+def tagged(file: str, tag: int) -> str:
+    """A name under which a new file has a given tag in :meth:`DatedStore.listing`."""
+    return f"{file.removesuffix('.parquet')}.tag{tag}.parquet"
 
 
-def _file_name() -> Column:
-    """The name of a row's file. Spark gives it URL-encoded, which rarely makes a difference."""
-    name = F.col("_metadata.file_name")
+def own_file() -> Column:
+    """A row's file, relative to its store. Spark gives it URL-encoded, which rarely matters."""
+    name = F.substring_index("_metadata.file_path", "/", -2)
     decoded = F.url_decode(F.replace(name, F.lit("+"), F.lit("%2B")))
     return F.when(name.contains("%"), decoded).otherwise(name)
 
 
+def own_date() -> Column:
+    """The date in the name of a row's folder, for scans that do not discover partitions."""
+    folder = F.substring_index(F.substring_index("_metadata.file_path", "/", -2), "/", 1)
+    return F.substring_index(folder, "=", -1)
+
+
+def load_time() -> Column:
+    """A stored row's ``ingested_at``, which the files of other writers may lack.
+
+    It is then the time at the end of a name such as ``sales_20240301_120000.parquet``, or else the
+    start of the row's date.
+    """
+    stamp = F.regexp_extract("_metadata.file_name", _TIME_IN_NAME, 1)
+    spelt_out = F.regexp_replace(stamp, "(....)(..)(..)_(..)(..)(..)", "$1-$2-$3 $4:$5:$6")
+    midnight = F.to_timestamp_ntz(DATE_COLUMN, F.lit("yyyyMMdd"))
+    return F.coalesce("ingested_at", spelt_out.try_cast("timestamp_ntz"), midnight)
+
+
 class DatedStore:
     """Rows by ingestion date, to which each named change is applied exactly once."""
 
@@ -80,19 +103,23 @@ class DatedStore:
         names = self.folder.names()
         return [name.removeprefix(_DATE_PREFIX) for name in names if name.startswith(_DATE_PREFIX)]
 
-    def files(self, before: str | None = None) -> dict[str, int]:
-        """The data files and their sizes, optionally only for dates that sort before a given one.
+    def listing(self, before: str | None = None) -> DataFrame:
+        """Each data ``file`` with its date, ``size`` and ``tag``, optionally only before a date.
 
-        Names are relative to the store. A change that is just being moved in is left out whole.
+        Spark lists the folders in parallel and opens no file. A tag is a hash of the file's name
+        and size. A merged file inherits the XOR of the tags that it replaces, so the XOR over a
+        date changes only when the date's rows do.
         """
-        applied = set(self.change_names())
         folders = [date_folder(date) for date in self.dates() if before is None or date < before]
-        return {
-            f"{folder}/{name}": size
-            for folder in folders
-            for name, size in self.folder.sizes(folder).items()
-            if _OWN_FILE not in name or name.partition(_OWN_FILE)[0] in applied
-        }
+        with listing_by_cores(self.spark):
+            files = self.spark.read.format("binaryFile").load(self._paths(folders))
+        inherited = F.regexp_extract("path", _TAG_IN_NAME, 1).try_cast("long")
+        return files.select(
+            own_date().alias(DATE_COLUMN),
+            own_file().alias("file"),
+            F.col("length").alias("size"),
+            F.coalesce(inherited, F.xxhash64(own_file(), "length")).alias("tag"),
+        )
 
     def read(self) -> DataFrame:
         """All rows, as of this call. A location that does not exist is an error."""
@@ -101,12 +128,13 @@ class DatedStore:
     def scan(self, entries: Iterable[str] = ("",)) -> DataFrame:
         """The rows of some files or date folders, each with the ``file`` that holds it."""
         self._complete_pending()
-        paths = [literal_path(self.folder.path(entry)) for entry in entries]
-        if not paths:
+        if not (paths := self._paths(entries)):
             return no_rows(self.spark, self.schema).withColumn("file", F.lit(""))
         reader = self.spark.read.schema(self.schema).option("basePath", self.folder.path())
-        file = F.concat(F.lit(_DATE_PREFIX), DATE_COLUMN, F.lit("/"), _file_name())
-        return reader.parquet(*paths).select(*self.schema.names, file.alias("file"))
+        with listing_by_cores(self.spark):
+            rows = reader.parquet(*paths)
+        known = rows.withColumns({"ingested_at": load_time(), "file": own_file()})
+        return known.select(*self.schema.names, "file")
 
     def append(self, name: str, rows: DataFrame) -> Change:
         """Add rows, unless a change of this name has been made before, and return that change."""
@@ -153,9 +181,16 @@ class DatedStore:
         self._complete_pending()
         return self.folder.names(_APPLIED)
 
+    def retired_location(self, name: str) -> str:
+        """The folder that keeps the files which a change has superseded."""
+        return self.folder.path(f"{_RETIRED}/{name}")
+
     def retired_locations(self) -> list[str]:
         """The folders in which superseded files are kept. No reader needs them."""
-        return [self.folder.path(f"{_RETIRED}/{name}") for name in self.folder.names(_RETIRED)]
+        return [self.retired_location(name) for name in self.folder.names(_RETIRED)]
+
+    def _paths(self, entries: Iterable[str]) -> list[str]:
+        return [literal_path(self.folder.path(entry)) for entry in entries]
 
     def _complete_pending(self) -> None:
         for name in self.folder.names(_PENDING):
@@ -163,15 +198,33 @@ class DatedStore:
                 self._carry_out(Change(**self.folder.read_json(f"{_PENDING}/{name}")))
 
     def _carry_out(self, change: Change) -> None:
-        present = filter(self.folder.exists, change.retired)
-        set_aside = {entry: f"{_RETIRED}/{change.name}/{entry}" for entry in present}
-        # New files come first. Whoever lists a folder midway then fails on a file that has gone,
-        # instead of silently missing rows.
+        rewritten = set(map(date_of, change.retired))
+        appended = {old: new for old, new in change.added.items() if date_of(new) not in rewritten}
         with ThreadPoolExecutor(_PARALLEL_MOVES) as pool:
-            for moves in (change.added, set_aside):
-                list(pool.map(self.folder.move, moves.keys(), moves.values()))
+            list(pool.map(self.folder.move, appended.keys(), appended.values()))
+            list(pool.map(partial(self._swap, change, set(change.retired)), rewritten))
         self.folder.move(f"{_PENDING}/{change.name}", f"{_APPLIED}/{change.name}")
 
+    def _swap(self, change: Change, retired: set[str], date: str) -> None:
+        """Set a date's folder aside, and put one with its new and its remaining files in place."""
+        move, live = self.folder.move, date_folder(date)
+        old, new = (f"{area}/{change.name}/{live}" for area in (_RETIRED, _STAGED))
+        if not self.folder.exists(old):
+            for staged, file in change.added.items():
+                if date_of(file) == date:
+                    move(staged, f"{_STAGED}/{change.name}/{file}")
+            move(live, old)
+        if live in retired:
+            return
+        for name in self.folder.names(old):
+            if f"{live}/{name}" not in retired:
+                move(f"{old}/{name}", f"{new}/{name}")
+        if self.folder.exists(new):
+            move(new, live)
+        # A load may have made the date's folder anew in between.
+        for name in self.folder.names(new):
+            move(f"{new}/{name}", f"{live}/{name}")
+
 
 def commit_both(
     name: str, first: DatedStore, second: DatedStore, stage: Callable[[], tuple[Change, Change]]

@@ -66,6 +66,18 @@ class Lake:
         """Stored gold figures per brand and year, for lakes too large to aggregate on each read."""
         return VersionedTable(self.spark, self.location("brand_years"), schemas.BRAND_YEARS, "year")
 
+    @cached_property
+    def daily_units(self) -> VersionedTable:
+        """What each ingestion date adds to the units of each brand and year."""
+        location = self.location("daily_units")
+        return VersionedTable(self.spark, location, schemas.DAILY_UNITS, "ingestion_date")
+
+    @cached_property
+    def claimed_files(self) -> VersionedTable:
+        """Which cycle has taken each landed file."""
+        location = self.location("claimed_files")
+        return VersionedTable(self.spark, location, schemas.CLAIMED_FILES, "cycle")
+
     @cached_property
     def publish_runs(self) -> RunLog:
         """The runs of the publish job."""

@@ -2,9 +2,15 @@
 
 Each file is one load. A file named ``<yyyyMMddTHHmmssSSSSSS>_<load id>.csv`` states its time and
 id. Any other file is loaded as of its modification time, under an id derived from its path.
+
+Files are scanned as lines, so that many tasks share a large one. A task that starts inside a file
+cannot know whether it is inside quotes, so a file with line breaks in quotes is read by one task.
 """
 
+import datetime as dt
+import uuid
 from collections.abc import Iterator
+from urllib.parse import unquote
 
 import pyarrow as pa
 import pyarrow.fs
@@ -13,120 +19,153 @@ from pyspark.sql import functions as F
 
 from forecourt.functions import csv_text
 from forecourt.functions.text import null_if_missing
-from forecourt.runtime.folder import Folder
-from forecourt.runtime.frames import stack
+from forecourt.runtime.folder import Folder, literal_path
 from forecourt.runtime.scratch import materialize
+from forecourt.runtime.session import listing_by_cores
 from forecourt.schemas import FIELDS
-from forecourt.sources import csv_blocks
 
-# Files up to this size are cut up by one task. Larger and compressed ones are read line by line.
-WHOLE_FILE_BYTES = 32 * 1024 * 1024
-_COMPRESSED = r"\.(gz|bz2|deflate|lz4|snappy|zst)$"
-_BINARY_FILES = "path string, modificationTime timestamp, length long, content binary"
+_NAME = "{:%Y%m%dT%H%M%S%f}_{}.{}"
 _STAMPED_NAME = r"^.*/(\d{4})(\d\d)(\d\d)T(\d\d)(\d\d)(\d\d)(\d{6})_(-?\d+)\.[^/]*$"
 
 
-def read_csv(
-    spark: SparkSession, location: str, whole_file_bytes: int = WHOLE_FILE_BYTES
-) -> DataFrame:
+def read_csv(spark: SparkSession, location: str) -> DataFrame:
     """The raw rows of a file, folder or glob. A location that does not exist is an error."""
-    files = spark.read.format("binaryFile").option("recursiveFileLookup", True).load(location)
-    return raw_rows(_with_text_if_small(files, whole_file_bytes))
-
-
-def stream_files(
-    spark: SparkSession,
-    location: str,
-    files_per_batch: int,
-    whole_file_bytes: int = WHOLE_FILE_BYTES,
-) -> DataFrame:
-    """Newly landed files as a stream. :func:`raw_rows` turns each of its batches into rows."""
-    reader = spark.readStream.format("binaryFile").schema(_BINARY_FILES)
-    files = reader.load(
-        location, recursiveFileLookup=True, maxFilesPerTrigger=files_per_batch, maxFileAge="36500d"
-    )
-    return _with_text_if_small(files, whole_file_bytes)
+    return raw_rows(_with_origin(spark.read.text(location, lineSep="\n", recursiveFileLookup=True)))
+
+
+def list_files(spark: SparkSession, location: str) -> DataFrame:
+    """The ``path``, ``load_id`` and ``ingested_at`` of each file that is not empty."""
+    files = spark.read.format("binaryFile").load(location, recursiveFileLookup=True)
+    return files.select(*_identity()).select("path", *_id_and_time())
+
 
+def read_listed(files: DataFrame) -> DataFrame:
+    """The raw rows of some of the files that :func:`list_files` gave."""
+    return raw_rows(_read_texts(files, lineSep="\n"))
 
-def _with_text_if_small(files: DataFrame, whole_file_bytes: int) -> DataFrame:
-    """Each file's ``path`` and ``modified`` time, whether it ``is_small``, and if so its ``text``.
 
-    Conditions on ``_metadata`` are settled from the listing, without opening a file.
+def stream_lines(spark: SparkSession, location: str, bytes_per_batch: int) -> DataFrame:
+    """The lines of newly landed files. :func:`raw_rows` turns each batch of them into rows."""
+    reader = spark.readStream.options(maxBytesPerTrigger=bytes_per_batch, maxFileAge="36500d")
+    return _with_origin(reader.text(location, lineSep="\n", recursiveFileLookup=True))
+
+
+def raw_rows(lines: DataFrame) -> DataFrame:
+    """One row per CSV record, with the five fields as text and null where they are missing.
+
+    Each row also has its ``load_id`` and ``ingested_at``, all its ``fields`` and its file's
+    ``header``, the ``absent_fields`` that the header lacks, and whether it has ``too_many_fields``.
     """
-    is_compressed = F.col("_metadata.file_name").rlike(_COMPRESSED)
-    is_small = (F.col("_metadata.file_size") <= whole_file_bytes) & ~is_compressed
-    identity = ["path", F.col("modificationTime").alias("modified")]
-    small = files.where(is_small).select(*identity, F.col("content").cast("string").alias("text"))
-    large = files.where(~is_small).select(*identity)
-    return stack(
-        [small.withColumn("is_small", F.lit(True)), large.withColumn("is_small", F.lit(False))]
+    files = materialize(_survey(lines))
+    is_linewise, header_line = F.col("is_linewise"), F.col("header_line")
+    heads = (
+        files.where(is_linewise)
+        .withColumn("header", csv_text.values(header_line))
+        .select("path", "header_line", "repeats", _load().alias("load"))
     )
+    bound = lines.join(heads, "path").where(F.col("text") != header_line).select("load", "text")
+    records = bound.union(heads.select("load", F.explode(F.array_repeat(header_line, "repeats"))))
+    if not (others := files.where(~is_linewise)).isEmpty():
+        records = records.union(_records_of_whole_files(others))
+    return _bind(records.where(~csv_text.is_blank(F.col("text"))))
 
 
-def raw_rows(files: DataFrame) -> DataFrame:
-    """One row per CSV record, with the five fields as text and null where they are missing.
+def _identity() -> list[Column]:
+    path, modified = F.col("_metadata.file_path"), F.col("_metadata.file_modification_time")
+    return [path.alias("path"), modified.alias("modified")]
+
+
+def _with_origin(texts: DataFrame) -> DataFrame:
+    in_first_block = (F.col("_metadata.file_block_start") == 0).alias("in_first_block")
+    return texts.select(*_identity(), in_first_block, F.col("value").alias("text"))
+
+
+def _read_texts(files: DataFrame, **options) -> DataFrame:
+    """Read the files of a table. Spark keeps the listing of any scan in one place, as done here."""
+    paths = [literal_path(unquote(path)) for (path,) in files.select("path").collect()]
+    with listing_by_cores(files.sparkSession):
+        return _with_origin(files.sparkSession.read.text(paths, **options))
+
+
+def _survey(lines: DataFrame) -> DataFrame:
+    """Per file: its ``header_line``, how often that ``repeats``, and whether it ``is_linewise``.
 
-    Each row also has its ``load_id`` and ``ingested_at``, the ``absent_fields`` that its header
-    lacks, and whether it has ``too_many_fields``.
+    It is if every line is a record, and the first is like a header: it names the year or has no
+    digits. Only such lines are counted by their text, so no data is shuffled.
     """
-    is_small = F.col("is_small")
+    text = F.col("text")
+    like_header = F.when(text.contains(FIELDS["year"]) | ~text.rlike("[0-9]"), text)
+    first = F.min_by(F.struct("line", "count"), "place")
+    return (
+        lines.where(~csv_text.is_blank(text))
+        .withColumn("place", F.when(F.col("in_first_block"), F.monotonically_increasing_id()))
+        .groupBy("path", "modified", like_header.alias("line"))
+        .agg(
+            F.min("place").alias("place"),
+            F.count("*").alias("count"),
+            F.bool_or(csv_text.ends_inside_quotes(text)).alias("runs_on"),
+        )
+        .groupBy("path", "modified")
+        .agg(
+            first["line"].alias("header_line"),
+            (first["count"] - 1).cast("int").alias("repeats"),
+            (first["line"].isNotNull() & ~F.bool_or("runs_on")).alias("is_linewise"),
+        )
+    )
+
+
+def _records_of_whole_files(files: DataFrame) -> DataFrame:
     text = csv_text.without_preamble(F.col("text"))
-    records = (
-        files.where(is_small)
-        .withColumn("header", _header_names(csv_text.first_record(text)))
+    return (
+        _read_texts(files, wholetext=True)
+        .withColumn("header", csv_text.values(csv_text.first_record(text)))
         .select(_load().alias("load"), "text")
         .select("load", F.posexplode(csv_text.records(text)).alias("position", "text"))
         .where(F.col("position") > 0)
         .drop("position")
     )
-    if large := [row.path for row in files.where(~is_small).select("path").collect()]:
-        records = records.union(_below_header(csv_blocks.read_records(files.sparkSession, large)))
-    return _bind(records.where(~csv_text.is_blank(F.col("text"))))
 
 
-def _below_header(records: DataFrame) -> DataFrame:
-    """The records of large files after each file's first, which gives them their ``load``."""
-    heads = (
-        records.where(~csv_text.is_blank(F.col("text")))
-        .groupBy("path", "modified")
-        .agg(F.min(F.struct("place", "text")).alias("first"))
-        .withColumn("header", _header_names(F.col("first.text")))
-        .select("path", F.col("first.place").alias("header_place"), _load().alias("load"))
-    )
-    bound = records.join(materialize(heads), "path")
-    return bound.where(F.col("place") > F.col("header_place")).select("load", "text")
-
-
-def _header_names(record: Column) -> Column:
-    return F.transform(csv_text.fields(record), csv_text.unquoted)
+def _id_and_time() -> list[Column]:
+    """A file's ``load_id`` and ``ingested_at``, from its ``path`` and ``modified`` time."""
+    stamp = F.regexp_replace("path", _STAMPED_NAME, "$1-$2-$3 $4:$5:$6.$7")
+    stated_id = F.regexp_extract("path", _STAMPED_NAME, 8).try_cast("long")
+    time = F.coalesce(stamp.try_cast("timestamp_ntz"), F.to_timestamp_ntz("modified"))
+    load_id = F.coalesce(stated_id, F.xxhash64("path", "modified"))
+    return [load_id.alias("load_id"), time.alias("ingested_at")]
 
 
 def _load() -> Column:
     """What all records of a file share, from its ``path``, ``modified`` and ``header``."""
-    stamp = F.regexp_replace("path", _STAMPED_NAME, "$1-$2-$3 $4:$5:$6.$7")
-    stated_id = F.regexp_extract("path", _STAMPED_NAME, 8)
     places = {name: F.array_position("header", label) - 1 for name, label in FIELDS.items()}
     absent = F.array_compact(F.array(*[F.when(place < 0, name) for name, place in places.items()]))
     return F.struct(
-        F.coalesce(stated_id.try_cast("long"), F.xxhash64("path", "modified")).alias("id"),
-        F.coalesce(stamp.try_cast("timestamp_ntz"), F.to_timestamp_ntz("modified")).alias("time"),
+        *_id_and_time(),
+        "header",
         F.struct(*[place.cast("int").alias(name) for name, place in places.items()]).alias("place"),
-        F.size("header").alias("width"),
-        absent.alias("absent"),
+        absent.alias("absent_fields"),
     )
 
 
 def _bind(records: DataFrame) -> DataFrame:
     """Pick the five fields out of each record by the places that its file's header gives."""
-    cut = records.select("load", csv_text.fields(F.col("text")).alias("fields"))
-    cells = cut.select(
-        F.col("load.id").alias("load_id"),
-        F.col("load.time").alias("ingested_at"),
-        *[csv_text.unquoted(F.get("fields", f"load.place.{name}")).alias(name) for name in FIELDS],
-        (F.size("fields") > F.col("load.width")).alias("too_many_fields"),
-        F.col("load.absent").alias("absent_fields"),
-    )
-    return cells.withColumns({name: null_if_missing(F.col(name)) for name in FIELDS})
+    cut = records.select("load.*", csv_text.values(F.col("text")).alias("fields"))
+    cells = {name: null_if_missing(F.get("fields", f"place.{name}")) for name in FIELDS}
+    overlong = F.size("fields") > F.size("header")
+    return cut.withColumns({**cells, "too_many_fields": overlong}).drop("place")
+
+
+def take_deliveries(spark: SparkSession, inbox: str, location: str, time: dt.datetime) -> int:
+    """Move the files of a senders' inbox into the landing folder, and return their number.
+
+    Each gets a new name with the time and a load id, so that a sender may use a name again. Both
+    folders must be on one file system, and files that are still being sent must have hidden names.
+    """
+    delivered, landed = Folder(spark, inbox), Folder(spark, location)
+    names = delivered.names()
+    for name in names:
+        delivered.move(name, _NAME.format(time, uuid.uuid4().int % 2**62, name), into=landed)
+    return len(names)
 
 
 def unpack(archive: DataFrame, location: str) -> int:
@@ -144,7 +183,7 @@ def unpack(archive: DataFrame, location: str) -> int:
         file_system, root = pyarrow.fs.FileSystem.from_uri(target)
         for batch in batches:
             for file_id, landed_at, content in zip(*batch.columns):
-                name = f"{landed_at.as_py():%Y%m%dT%H%M%S%f}_{file_id.as_py()}.csv"
+                name = _NAME.format(landed_at.as_py(), file_id.as_py(), "csv")
                 with file_system.open_output_stream(f"{root}/_{name}") as file:
                     file.write(content.as_buffer())
                 file_system.move(f"{root}/_{name}", f"{root}/{name}")

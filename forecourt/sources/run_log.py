@@ -10,8 +10,13 @@ from forecourt.runtime.folder import Folder, literal_path
 from forecourt.schemas import PUBLISH_RUNS
 
 
+def utc_now() -> datetime:
+    """The present time on the log's clock."""
+    return datetime.now(UTC).replace(tzinfo=None)
+
+
 def _now() -> str:
-    return datetime.now(UTC).replace(tzinfo=None).isoformat(timespec="milliseconds")
+    return utc_now().isoformat(timespec="milliseconds")
 
 
 class RunLog:

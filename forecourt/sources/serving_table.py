@@ -1,102 +1,73 @@
-"""The serving table: one row per brand and month, laid out for lookups by brand.
+"""The serving table: one row per brand and month, partitioned by year and sorted by brand.
 
-Brands are hashed into bucket folders and sorted within the files. A lookup opens one bucket and
-lets Parquet's statistics skip the other brands.
-
-Even a small batch touches most buckets. So that it need not rewrite them, bucket ``n`` has a small
-companion ``-1 - n`` for recent updates. Reads combine the two until the next full rewrite.
+Updates mostly concern recent months, and so rewrite one partition. A lookup lets Parquet's
+statistics skip the other brands.
 """
 
 from collections.abc import Sequence
 
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
 from forecourt.operators.figures import SERVING_PRECEDENCE, greatest_per_key
+from forecourt.operators.joins import attach
 from forecourt.schemas import LONG, SERVING, SERVING_KEY, TIME, columns
-from forecourt.sources.versioned_table import Version, VersionedTable
-
-_STORED = StructType([*SERVING, *columns(ingested_at=TIME, bucket=LONG)])
+from forecourt.sources.versioned_table import VersionedTable
 
-# A full rewrite adds buckets as its input grows.
-_MIN_BUCKETS, _MAX_BUCKETS, _INPUT_FILES_PER_BUCKET = 8, 8192, 16
+_STORED = StructType([*SERVING, *columns(ingested_at=TIME, year=LONG)])
 
 
 class ServingTable:
     """Keyed storage for the rows of ``figures.as_served``. A failed write changes nothing."""
 
     def __init__(self, spark: SparkSession, location: str):
-        self.spark = spark
-        self.versions = VersionedTable(spark, location, _STORED, "bucket", SERVING_KEY)
+        self.versions = VersionedTable(spark, location, _STORED, "year", SERVING_KEY)
 
     def read(self, brands: Sequence[str] | None = None) -> DataFrame:
-        """All rows, or those of some brands. Only the buckets of these brands are listed."""
-        version = self.versions.current()
-        if brands is None:
-            rows = self.versions.read(version=version)
-        else:
-            buckets = [_bucket(F.lit(brand), _bucket_count(version)) for brand in brands]
-            wanted = self.spark.range(1).select(F.array(*buckets, *map(_companion, buckets)))
-            rows = self.versions.read(wanted.first()[0], version)
-            rows = rows.where(F.col("manufacturer").isin(list(brands)))
-        if version.marks.get("recent_batches"):
-            rows = _newest(rows)
-        return rows.select(*SERVING.names)
+        """All rows, or those of some brands."""
+        rows = self.versions.read().select(*SERVING.names)
+        return rows if brands is None else rows.where(F.col("manufacturer").isin(list(brands)))
 
     def restore(self, rows: DataFrame) -> None:
         """Replace the table with rows whose keys are unique. Any later put supersedes them."""
-        undated = rows.withColumn("ingested_at", F.lit(None).cast(TIME))
-        self._rewrite(undated, self.versions.current())
+        self.versions.replace(_with_year(rows.withColumn("ingested_at", F.lit(None).cast(TIME))))
 
     def put(self, rows: DataFrame) -> None:
         """Let the latest of ``rows`` replace or add each key. Other keys stay.
 
-        This is for large inputs: it reads them once and rewrites every bucket.
+        This is for large inputs: it reads them once and rewrites every year.
         """
         base = self.versions.current()
-        stored = self.versions.read(version=base).drop("bucket").withColumn("is_new", F.lit(False))
+        stored = self.versions.read(version=base).drop("year").withColumn("is_new", F.lit(False))
         both = stored.unionByName(rows.withColumn("is_new", F.lit(True)))
-        self._rewrite(greatest_per_key(both, SERVING_KEY, ("is_new", *SERVING_PRECEDENCE)), base)
+        winners = greatest_per_key(both, SERVING_KEY, ("is_new", *SERVING_PRECEDENCE))
+        self.versions.replace(_with_year(winners), base=base)
 
-    def put_if_newer(self, rows: DataFrame, rewrite_every: int = 24) -> None:
-        """Like :meth:`put`, but for small batches, and a stored row that is more recent stays.
+    def put_if_newer(self, rows: DataFrame) -> None:
+        """Like :meth:`put`, but only the rows' years are rewritten, and a more recent row stays.
 
-        Batches may therefore come late, twice or in any order. Only one in ``rewrite_every``
-        rewrites the table; the others change nothing but the recent updates.
+        Batches may therefore come late, twice or in any order.
         """
-        base = self.versions.current()
-        batches = base.marks.get("recent_batches", 0) + 1
-        if batches >= rewrite_every:
-            stored = self.versions.read(version=base).drop("bucket")
-            self._rewrite(_newest(stored.unionByName(rows)), base)
-            return
-        companion = _companion(_bucket(F.col("manufacturer"), _bucket_count(base)))
-        self.versions.merge(
-            rows.withColumn("bucket", companion),
-            lambda recent, new: _newest(recent.unionByName(new), "bucket"),
-            {"recent_batches": batches},
-            base,
-        )
-
-    def _rewrite(self, rows: DataFrame, base: Version) -> None:
-        needed = min(_MAX_BUCKETS, len(rows.inputFiles()) // _INPUT_FILES_PER_BUCKET)
-        buckets = max(_bucket_count(base), needed)
-        bucketed = rows.withColumn("bucket", _bucket(F.col("manufacturer"), buckets))
-        self.versions.replace(bucketed, {"buckets": buckets, "recent_batches": 0}, base)
-
+        self.versions.merge(_with_year(rows), lambda stored, new: _newest(stored.unionByName(new)))
 
-def _newest(rows: DataFrame, *also_by: str) -> DataFrame:
-    return greatest_per_key(rows, (*SERVING_KEY, *also_by), SERVING_PRECEDENCE)
+    def withdraw(self, wrong: DataFrame, remaining: DataFrame) -> None:
+        """Where a ``wrong`` row is served, serve the latest ``remaining`` one, or drop the key."""
+        whole_row = [*SERVING_KEY, *SERVING_PRECEDENCE]
 
+        def corrected(stored: DataFrame, withdrawn: DataFrame) -> DataFrame:
+            keys = attach(stored, withdrawn, whole_row, "left_semi").select(*SERVING_KEY)
+            fallbacks = _newest(attach(remaining, keys, SERVING_KEY, "left_semi"))
+            return attach(stored, withdrawn, whole_row, "left_anti").unionByName(fallbacks)
 
-def _bucket_count(version: Version) -> int:
-    return version.marks.get("buckets", _MIN_BUCKETS)
+        self.versions.merge(_with_year(wrong.distinct()), corrected)
 
 
-def _bucket(manufacturer: Column, buckets: int) -> Column:
-    return F.pmod(F.xxhash64(manufacturer), F.lit(buckets))
+def _newest(rows: DataFrame) -> DataFrame:
+    return _with_year(greatest_per_key(rows, SERVING_KEY, SERVING_PRECEDENCE))
 
 
-def _companion(bucket: Column) -> Column:
-    return -1 - bucket
+def _with_year(rows: DataFrame) -> DataFrame:
+    """Add the number that a month key starts with, or 0 if there is none."""
+    year = F.regexp_extract("year_month", r"^-?\d+", 0).try_cast("long")
+    return rows.withColumn("year", F.coalesce(year, F.lit(0)))

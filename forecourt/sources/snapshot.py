@@ -33,6 +33,16 @@ class Snapshot:
         """Loads that wait for the gate and are already cut into text cells."""
         return self._read("feed_rows", schemas.FEED)
 
+    def audited_loads(self) -> DataFrame:
+        """Further waiting loads, one per row, most with an auditor's ``verdict``."""
+        return self._read("audited_loads", schemas.AUDITED_LOADS)
+
+    def audited_feed(self) -> DataFrame:
+        """The lines of the audited loads, in the form of :meth:`feed`."""
+        lines = self.audited_loads().select("*", F.posexplode("lines").alias("place", "line"))
+        line_no = (F.col("place") + 1).cast("long").alias("line_no")
+        return lines.select("load_id", line_no, "ingested_at", "line.*")
+
     def bronze(self) -> DataFrame:
         """The accepted rows. Once published, they are also the rows of silver."""
         return self._read("bronze_rows", schemas.SALES)

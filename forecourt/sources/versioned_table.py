@@ -14,6 +14,7 @@ from pyspark.sql.types import StructType
 from forecourt.runtime.folder import Folder, literal_path, unique_name
 from forecourt.runtime.frames import no_rows
 from forecourt.runtime.scratch import cached
+from forecourt.runtime.session import listing_by_cores
 
 _VERSIONS = "_versions"
 
@@ -61,7 +62,8 @@ class VersionedTable:
             return no_rows(self.spark, self.schema)
         paths = [literal_path(self.folder.path(folders[value])) for value in sorted(wanted)]
         reader = self.spark.read.schema(self.schema).option("basePath", self.folder.path())
-        return reader.parquet(*paths).select(*self.schema.names)
+        with listing_by_cores(self.spark):
+            return reader.parquet(*paths).select(*self.schema.names)
 
     def replace(
         self,

@@ -4,10 +4,9 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
-from forecourt.functions.dates import day_key
-from forecourt.plans.compaction import COMPACTION_PREFIX, follow
 from forecourt.runtime.folder import Folder, literal_path
-from forecourt.sources.dated_store import DATE_COLUMN, DatedStore
+from forecourt.sources.dated_store import DATE_COLUMN, DatedStore, load_time, own_date, own_file
+from forecourt.sources.stream_readers import Reader, follow
 from forecourt.streaming.runner import stream_name
 
 FILES_PER_BATCH = 10_000
@@ -28,19 +27,21 @@ def parquet_stream(
 
 def bronze_stream(
     bronze: DatedStore, checkpoint: str, files_per_batch: int = FILES_PER_BATCH
-) -> DataFrame:
-    """The rows of bronze as they arrive, for the stream with the given checkpoint.
+) -> tuple[DataFrame, Reader]:
+    """The rows of bronze as they arrive, each with its ``file``, for the stream of a checkpoint.
 
-    Compaction waits until the stream has read a file, and the stream passes over the merged files.
+    Compaction leaves a file alone until the stream has confirmed it through the returned reader.
     """
     progress = Folder(bronze.spark, checkpoint)
-    last_needed = follow(bronze, stream_name(progress), progress.location)
+    reader = follow(bronze, stream_name(progress), progress.location)
     location = literal_path(bronze.folder.location)
-    rows = parquet_stream(bronze.spark, location, bronze.schema, files_per_batch)
-    change = F.substring_index("_metadata.file_name", ".", 1)
-    needed = rows.where(~change.startswith(COMPACTION_PREFIX) | (change <= last_needed))
     # The folders are not read as partitions, since a stream may start before there are any.
-    return needed.withColumn(DATE_COLUMN, day_key(F.col("ingested_at")))
+    rows = (
+        parquet_stream(bronze.spark, location, bronze.schema, files_per_batch)
+        .withColumns({DATE_COLUMN: own_date(), "file": own_file()})
+        .withColumn("ingested_at", load_time())
+    )
+    return reader.needs(rows), reader
 
 
 def first_sightings(rows: DataFrame) -> DataFrame:

@@ -13,6 +13,8 @@ from forecourt.sources.lake import Lake
 from forecourt.streaming.inputs import FILES_PER_BATCH, bronze_stream
 from forecourt.streaming.runner import Batch, start
 
+BYTES_PER_BATCH = 8 * 1024**3
+
 
 def start_ingest(
     lake: Lake,
@@ -20,26 +22,33 @@ def start_ingest(
     checkpoint: str,
     every: str | None = None,
     rules: Sequence[Rule] = (),
-    files_per_batch: int = FILES_PER_BATCH,
+    bytes_per_batch: int = BYTES_PER_BATCH,
 ) -> StreamingQuery:
     """Gate each CSV file that lands at a location, exactly once, into bronze and quarantine.
 
-    A file is known by its path, so a sender that reuses a name needs a new folder for each load.
+    A file is known by its path. Senders that reuse names should deliver to an inbox, from which
+    ``landing.take_deliveries`` lands each file under a name of its own.
     """
 
     def ingest(batch: Batch) -> None:
-        with temporary_scratch(), cached(batch.rows) as files:
-            ingest_rows(lake, landing.raw_rows(files), batch.name, rules)
+        with temporary_scratch():
+            ingest_rows(lake, landing.raw_rows(batch.rows), batch.name, rules)
 
     lake.bronze.folder.make()
     lake.quarantine.folder.make()
-    files = landing.stream_files(lake.spark, location, files_per_batch)
-    return start(files, ingest, checkpoint, every)
+    lines = landing.stream_lines(lake.spark, location, bytes_per_batch)
+    return start(lines, ingest, checkpoint, every)
 
 
 def start_serving_refresh(
     lake: Lake, checkpoint: str, every: str | None = None, files_per_batch: int = FILES_PER_BATCH
 ) -> StreamingQuery:
     """Fold new bronze rows into the serving table. A late row never displaces a newer one."""
-    rows = as_served(bronze_stream(lake.bronze, checkpoint, files_per_batch))
-    return start(rows, lambda batch: lake.serving.put_if_newer(batch.rows), checkpoint, every)
+    rows, reader = bronze_stream(lake.bronze, checkpoint, files_per_batch)
+
+    def refresh(batch: Batch) -> None:
+        with cached(batch.rows) as sales:
+            lake.serving.put_if_newer(as_served(sales))
+            reader.confirm(sales, batch.number)
+
+    return start(rows, refresh, checkpoint, every)

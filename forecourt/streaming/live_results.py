@@ -10,7 +10,7 @@ from forecourt.operators import gate, gold, lookups, quality, reports
 from forecourt.plans.ingest import show_quarantine_change
 from forecourt.runtime.frames import stack
 from forecourt.runtime.scratch import cached
-from forecourt.schemas import LEADERBOARD, LONG, TEXT, TIME, YEARLY_UNITS, columns
+from forecourt.schemas import LEADERBOARD, LONG, SERVED_MONTHS, TEXT, TIME, YEARLY_UNITS, columns
 from forecourt.sources.lake import Lake
 from forecourt.sources.versioned_table import VersionedTable
 from forecourt.streaming.inputs import FILES_PER_BATCH, bronze_stream, first_sightings
@@ -35,6 +35,7 @@ LIVE_RESULTS = {
         columns(request_date=TEXT, manufacturer=TEXT, request_count=LONG, miss_count=LONG),
         "request_date",
     ),
+    "served_months": (SERVED_MONTHS, "serving_version"),
 }
 
 
@@ -89,15 +90,19 @@ def start_monthly_trend(
     The state has one small entry per brand-month rather than one set of brands per month.
     """
     table, key = live_table(lake, "monthly_trend"), ["year", "month"]
+    rows, reader = bronze_stream(lake.bronze, checkpoint, files_per_batch)
 
     def update(batch: Batch) -> None:
-        gains = batch.rows.groupBy(*key).agg(
-            total("quantity").alias("total_market_units"), F.count("make").alias("active_brands")
-        )
-        add_once(table, batch, gains, key)
-
-    rows = bronze_stream(lake.bronze, checkpoint, files_per_batch)
-    news = stack([rows.select(*key, "quantity"), first_sightings(rows.select(*key, "make"))])
+        with cached(batch.rows) as arrived:
+            gains = arrived.groupBy(*key).agg(
+                total("quantity").alias("total_market_units"),
+                F.count("make").alias("active_brands"),
+            )
+            add_once(table, batch, gains, key)
+            reader.confirm(arrived, batch.number)
+
+    brands = first_sightings(rows.select(*key, "make"))
+    news = stack([rows.select(*key, "quantity", "file"), brands])
     return start(news, update, checkpoint, every)
 
 
@@ -116,14 +121,23 @@ def start_lookup_traffic(
     """Keep the daily calls and misses per brand current from a stream of lookup requests.
 
     A call that is logged again counts once, against the serving table as it was when the call
-    first arrived. The join is done per batch, where Spark can adapt it to sizes and skew.
+    first arrived. The serving table itself is read only when it has changed.
     """
     table = live_table(lake, "lookup_traffic")
 
     def update(batch: Batch) -> None:
         with cached(batch.rows) as new_calls:
-            traffic = lookups.daily_traffic(new_calls, lake.serving.read())
+            traffic = lookups.daily_traffic(new_calls, _served_months(lake))
             add_once(table, batch, traffic, ["request_date", "manufacturer"])
 
     calls = lookups.as_calls(requests).where(F.col("manufacturer").isNotNull())
     return start(first_sightings(calls), update, checkpoint, every)
+
+
+def _served_months(lake: Lake) -> DataFrame:
+    """The months of each brand, which are stored once for each version of the serving table."""
+    months, served = live_table(lake, "served_months"), lake.serving.versions.current()
+    if str(served.number) not in months.current().partitions:
+        rows = lookups.served_months(lake.serving.versions.read(version=served))
+        months.replace(rows.withColumn("serving_version", F.lit(served.number)))
+    return months.read().drop("serving_version")

@@ -12,10 +12,9 @@ from pyspark.sql.streaming import StreamingQuery
 
 from forecourt.runtime.folder import Folder, unique_name
 from forecourt.runtime.frames import no_rows
-from forecourt.runtime.session import is_local, settings
+from forecourt.runtime.session import settings
 
 _NAME_FILE = "stream.json"
-_PARTITIONS = "spark.sql.shuffle.partitions"
 _STATE_STORE = "spark.sql.streaming.stateStore.providerClass"
 _ROCKSDB = "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider"
 
@@ -59,15 +58,6 @@ def start(
 
     writer = rows.writeStream.foreachBatch(on_batch).outputMode("update")
     writer = writer.trigger(processingTime=every) if every else writer.trigger(availableNow=True)
-    with settings(spark, _stream_settings(spark)):
+    # A stream copies the session's settings when it starts, so this one need not outlast that.
+    with settings(spark, {_STATE_STORE: spark.conf.get(_STATE_STORE, _ROCKSDB)}):
         return writer.start(checkpointLocation=checkpoint)
-
-
-def _stream_settings(spark: SparkSession) -> dict:
-    """A stream copies the session's settings when it starts, so these need not outlast that."""
-    chosen = {_STATE_STORE: spark.conf.get(_STATE_STORE, _ROCKSDB)}
-    if is_local(spark):
-        # Every partition commits a state store in every batch, and one machine cannot grow.
-        cores = spark.sparkContext.defaultParallelism
-        chosen[_PARTITIONS] = min(int(spark.conf.get(_PARTITIONS)), cores)
-    return chosen

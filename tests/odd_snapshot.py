@@ -67,6 +67,7 @@ def write_odd(folder: Path, seed: int = 0) -> str:
         "lookup_requests": _lookup_requests(rng),
         "publish_runs": _publish_runs(rng),
         "featured_brands": [("Orvanta",), ("Zed",), ("Caf\u00e9",), ("Unheard Of",)],
+        "audited_loads": _audited_loads(rng),
     }
     return _write(folder, tables)
 
@@ -111,6 +112,15 @@ def _feed_rows(rng) -> list:
     ]
 
 
+def _audited_loads(rng) -> list:
+    def lines():
+        return [rng.choice([tuple(_cells(rng))] * 9 + [None]) for _ in range(rng.randrange(9))]
+
+    verdicts = ["wrong", "wrong", "sound", "Wrong", None]
+    loads = [(n, rng.choice(TIMES), lines(), rng.choice(verdicts)) for n in range(60)]
+    return loads + [(100 + n, time, sent, "sound") for n, time, sent, _ in loads[:10]]
+
+
 def _landed_files(rng) -> list:
     contents = ["", "\ufeff", "\n\r\n", "Year,Month,Make,Quantity,Pct"]
     for _ in range(30):

@@ -8,6 +8,7 @@ from unittest import mock
 
 import duckdb
 import pyarrow as pa
+import pyarrow.parquet as pq
 import pytest
 from pyspark.errors import StreamingQueryException
 from pyspark.sql import DataFrame
@@ -27,6 +28,7 @@ SNAPSHOT_TABLES = {
     "lookup_requests": schemas.LOOKUP_REQUESTS,
     "publish_runs": schemas.PUBLISH_RUNS,
     "featured_brands": schemas.BRAND_LIST,
+    "audited_loads": schemas.AUDITED_LOADS,
 }
 
 
@@ -70,6 +72,14 @@ def land(folder, load_id: int, content: str, hours=0) -> Path:
     return path
 
 
+def write_foreign(location: str, date: str, name: str, quantity: int) -> None:
+    """Put a file of one sale into a bronze folder, as a writer that stores no load times would."""
+    folder = local(location) / f"ingestion_date={date}"
+    folder.mkdir(parents=True, exist_ok=True)
+    row = {"Year": 2020, "Month": 1, "Make": "A", "Quantity": quantity, "Pct": 1.0}
+    pq.write_table(pa.Table.from_pylist([row]), folder / f"{name}.parquet")
+
+
 def data_files(store) -> dict[str, int]:
     """The files that any Parquet reader would find in a store, with their modification times."""
     root = local(store.folder.location)
@@ -109,7 +119,8 @@ def assert_matches_sql(result: DataFrame, sql: str, folder: str) -> None:
             database.read_parquet(f"{folder}/{name}.parquet").create_view(name)
         expected = database.sql(sql)
         assert result.columns == expected.columns
-        assert_same_rows(result.collect(), expected.fetchall())
+        actual = [row.asDict(recursive=True).values() for row in result.collect()]
+        assert_same_rows(actual, expected.fetchall())
 
 
 def final_plan(frame: DataFrame) -> str:

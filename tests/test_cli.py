@@ -12,7 +12,7 @@ from forecourt.plans.publish import publish
 from forecourt.plans.refresh import refresh_brand_years
 from forecourt.sources.snapshot import Sandbox, Snapshot
 from tests import odd_snapshot
-from tests.support import HEADER, at, feed, land, table
+from tests.support import HEADER, at, feed, land, local, table
 
 CONTENT = HEADER + "2020,1,Alpha,5,1.5\n2020,2,Alpha,6,\n2020,1,Beta,20,8\n2020,1,Nova,1,2%\n"
 
@@ -54,10 +54,28 @@ def test_a_lake_is_loaded_queried_and_maintained(spark, lake, run, tmp_path):
     assert run("report", "top-leaders", "--year", "2020", "--output", str(tmp_path / "top")) == []
     assert spark.read.parquet(str(tmp_path / "top")).count() == 3
 
-    assert run("expire", "--as-of", "2024-03-03", "--days", "1") == [{"expired": ["20240301"]}]
+    for report in ("market-leaders", "yoy-growth"):
+        assert [len(run("report", report, "--year", year)) for year in ("2020", "2021")] == [3, 0]
+    assert [run("respond", name)[0]["status_code"] for name in ("Alpha", "Nobody")] == [200, 404]
+
+    run("ingest", str(land(tmp_path, 2, HEADER + "x,1,Alpha,5,1.5\n")))
+    (expiry,) = run("expire", "--as-of", "2024-03-03", "--days", "1")
+    assert expiry["expired"] == ["20240301"]
+    assert len(list(local(expiry["undeleted_files_in"]).rglob("*.parquet"))) == 1
     assert len(run("unused")[0]["unused"]) == 3
 
 
+def test_deliveries_of_one_name_are_all_stored_and_can_be_withdrawn(lake, run, tmp_path):
+    for _ in range(2):
+        (tmp_path / "sales.csv").write_text(HEADER + "2031,1,Alpha,5,1.5\n2031,3,Alpha,5,1.5\n")
+        assert run("land", str(tmp_path), lake.landing) == [{"landed": 1}]
+        run("stream-ingest", lake.landing, "--checkpoint", lake.location("ingested"))
+    first, _ = {row.load_id for row in lake.bronze.read().collect()}
+    assert run("report", "missing-months") == []
+    assert run("report", "missing-months", "--years", "1990-2040")[0]["gap_start"] == "2031-02"
+    assert run("withdraw", str(first))[0]["withdrawn"] == lake.bronze.read().count() == 2
+
+
 def test_streams_take_what_has_arrived_and_end(lake, run):
     land(lake.landing, 1, CONTENT)
     run("stream-ingest", lake.landing, "--checkpoint", lake.location("ingested"))
@@ -77,7 +95,7 @@ def test_waiting_files_are_examined_and_then_restated(lake, run, tmp_path):
     assert [load["is_suspect"] for load in run("screen", waiting)] == [False, False]
     assert run("restate", waiting)[0]["valid"] == 2
     assert run("sql", "SELECT sum(quantity) AS units FROM silver") == [{"units": 76}]
-    assert run("refresh") == [{"files_read": 2, "version": 1}]
+    assert run("refresh") == [{"dates_read": ["20240301"], "version": 1}]
 
 
 def test_logs_and_feeds_in_parquet_are_read_as_batches_and_streams(spark, lake, run, tmp_path):

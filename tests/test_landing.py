@@ -6,9 +6,11 @@ import gzip
 import io
 import os
 import random
+import re
 
 import pytest
 from pyspark.errors import AnalysisException
+from pyspark.sql import functions as F
 
 from forecourt import schemas
 from forecourt.functions.text import MISSING_MARKERS
@@ -18,17 +20,21 @@ from forecourt.sources import landing
 from tests.support import HEADER, at, final_plan, in_any_order, land, rows, table
 
 CELLS = ("load_id", *FIELDS, "too_many_fields")
+SMALL_BLOCKS = {"spark.sql.files.maxPartitionBytes": 150, "spark.sql.files.openCostInBytes": 0}
 
 
-@pytest.fixture(params=["whole files", "small blocks"])
+@pytest.fixture(params=["whole files", "small blocks", "compressed"])
 def read(request, spark):
-    """Read a folder either file by file, or as if each file were large and had many blocks."""
-    if request.param == "whole files":
-        yield lambda folder: landing.read_csv(spark, str(folder))
-        return
-    tiny = {"spark.sql.files.maxPartitionBytes": 150, "spark.sql.files.openCostInBytes": 0}
-    with settings(spark, tiny):
-        yield lambda folder: landing.read_csv(spark, str(folder), whole_file_bytes=0)
+    """Read a folder file by file, or as if each file were large and had many blocks, or gzipped."""
+
+    def read_folder(folder):
+        for path in list(folder.glob("*.csv")) if request.param == "compressed" else []:
+            path.write_bytes(gzip.compress(path.read_bytes()))
+            path.rename(f"{path}.gz")
+        return landing.read_csv(spark, str(folder))
+
+    with settings(spark, SMALL_BLOCKS if request.param == "small blocks" else {}):
+        yield read_folder
 
 
 def read_with_standard_library(load_id, content):
@@ -117,10 +123,24 @@ def test_long_fields_and_wide_records_are_read_whole(spark, tmp_path):
     assert rows(raw, "make", "too_many_fields") == [(remark, False), ("x", True)]
 
 
-def test_small_files_are_read_without_a_shuffle(spark, tmp_path):
-    land(tmp_path, 1, HEADER + "1,2,A,4,5\n")
-    plan = final_plan(landing.read_csv(spark, str(tmp_path)))
-    assert "Exchange" not in plan and "Python" not in plan
+def test_broken_quotes_give_the_same_rows_however_a_file_is_stored(read, tmp_path):
+    land(tmp_path, 1, HEADER + "1,2,before,4,5\n" * 20 + '2020,1,"Two\nLines",4,"5')
+    assert rows(read(tmp_path), "make", "pct") == [("Two\nLines", '"5'), *[("before", "5")] * 20]
+
+
+def test_a_first_line_of_data_is_taken_for_the_header_once(read, tmp_path):
+    land(tmp_path, 1, "2020,1,A,4,5\n" * 30)
+    record = ["2020", "1", "A", "4", "5"]
+    assert rows(read(tmp_path), "header", "fields", "make") == [(record, record, None)] * 29
+
+
+def test_a_large_file_is_read_by_many_tasks_without_moving_its_lines(spark, tmp_path):
+    file = land(tmp_path, 1, HEADER + '1,2,"A, Inc.",4,5\n' * 200)
+    with settings(spark, SMALL_BLOCKS):
+        raw = landing.read_csv(spark, str(tmp_path))
+        assert not re.search("Exchange hash|Sort|Python", final_plan(raw))
+        assert raw.select(F.spark_partition_id()).distinct().count() > 20
+    assert raw.count() == 200 and file.as_uri() in raw.inputFiles()
 
 
 def test_an_archive_unpacks_to_its_files(spark, tmp_path):

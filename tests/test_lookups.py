@@ -55,7 +55,8 @@ def test_groups_without_rows_or_units_give_nulls(serving):
 
 @pytest.mark.parametrize("unknown_brands", [0, 1000])
 def test_short_and_long_brand_tables_select_the_same_rows(spark, serving, unknown_brands):
-    names = [*map(str, range(unknown_brands)), "Nova", "Nova"]
+    names = [*map(str, range(unknown_brands)), "Nova", "Nova", None]
+    serving = serving.union(table(spark, schemas.SERVING, [(None, "2020-01", 1, None)]))
     brands = table(spark, schemas.BRAND_LIST, [(name,) for name in names])
     assert rows(lookups.of_brands(serving, brands)) == rows(serving.where("manufacturer = 'Nova'"))
 

@@ -1,7 +1,7 @@
 """Publishing, restating and deploying."""
 
-import pyarrow as pa
-import pyarrow.parquet as pq
+import datetime as dt
+
 import pytest
 from pyspark.errors import AnalysisException
 
@@ -10,13 +10,24 @@ from forecourt.operators import gold, quality
 from forecourt.plans.chain import run_chain
 from forecourt.plans.compaction import compact
 from forecourt.plans.deploy import DEPLOYED, GOLD_VIEWS, DeployFailed, deploy
-from forecourt.plans.publish import publish, rebuild_silver, restate
+from forecourt.plans.publish import import_bronze, publish, rebuild_silver, restate
 from forecourt.sources.catalog import SILVER_TABLE
 from forecourt.sources.lake import Lake
 from forecourt.sources.lease import AlreadyRunning, exclusive
 from forecourt.sources.snapshot import Sandbox, Snapshot
 from tests import odd_snapshot, small_market
-from tests.support import HEADER, feed, final_plan, land, local, rows, sales, stops_at, table
+from tests.support import (
+    HEADER,
+    data_files,
+    feed,
+    final_plan,
+    land,
+    rows,
+    sales,
+    stops_at,
+    table,
+    write_foreign,
+)
 
 
 @pytest.fixture
@@ -38,10 +49,7 @@ def test_silver_keeps_resends_and_serving_keeps_foreign_keys(spark, lake):
 def test_bronze_files_of_another_writer_are_compacted_and_published(spark):
     lake = Sandbox(spark)
     for date, quantity in [("20240101", 9), ("20240101", 8), ("20240102", 1)]:
-        folder = local(lake.location("bronze")) / f"ingestion_date={date}"
-        folder.mkdir(parents=True, exist_ok=True)
-        row = {"Year": 2020, "Month": 1, "Make": "A", "Quantity": quantity, "Pct": 1.0}
-        pq.write_table(pa.Table.from_pylist([row]), folder / f"sales +{quantity}%.parquet")
+        write_foreign(lake.location("bronze"), date, f"sales +{quantity}%", quantity)
     assert compact(lake.bronze).files_after == {"20240101": 1, "20240102": 1}
     publish(lake)
     assert rows(lake.silver.read(), "quantity") == [(1,), (8,), (9,)]
@@ -94,7 +102,7 @@ def test_a_restatement_replaces_all_copies_and_spares_other_years(spark, lake):
     before = lake.silver.current().partitions
     lines = [("2016", "1", " Alpha", quantity, "") for quantity in ("3", "7", "bad")]
     for _ in range(2):
-        restate(lake, feed(spark, [*lines, ("2030", "1", "New", "1", "")], hours=-99), "fix")
+        restate(lake, feed(spark, [*lines, ("2030", "1", "New", "1", "")], hours=-99))
         changed = lake.catalog.read(SILVER_TABLE).where("year IN (2016, 2030)")
         assert rows(changed, "make", "quantity") == [("Alpha", 7), ("New", 1), ("Nova", 40)]
     after = lake.silver.current().partitions
@@ -102,6 +110,30 @@ def test_a_restatement_replaces_all_copies_and_spares_other_years(spark, lake):
     assert rows(lake.quarantine.read(), "quantity") == [("bad",)]
 
 
+def test_a_restatement_stays_out_of_bronze_and_so_never_counts_twice(spark):
+    lake = Sandbox(spark, bronze=sales(spark, [(2020, 1, "A", 100)]))
+    files = data_files(lake.bronze)
+    publish(lake)
+    restate(lake, feed(spark, [("2020", "1", "A", "90", "")]))
+    assert rows(lake.silver.read(), "quantity") == [(90,)] and data_files(lake.bronze) == files
+    publish(lake)
+    assert rows(lake.silver.read(), "quantity") == [(100,)]
+
+
+def test_a_former_bronze_is_imported_once_with_the_times_in_its_names(spark, tmp_path):
+    def former_files():
+        return {path: path.stat().st_mtime_ns for path in tmp_path.rglob("*")}
+
+    for name, quantity in [("a_20240310_023000", 1), ("b_20240310_010000", 9), ("c_20240310_990000", 5)]:
+        write_foreign(str(tmp_path), "20240310", name, quantity)
+    lake, before = Sandbox(spark), former_files()
+    for _ in range(2):
+        import_bronze(lake, str(tmp_path))
+    times = [dt.datetime(2024, 3, 10, *time) for time in [(2, 30), (0,), (1,)]]
+    assert rows(lake.silver.read(), "quantity", "ingested_at") == list(zip([1, 5, 9], times))
+    assert rows(lake.serving.read(), "quantity") == [(1,)] and former_files() == before
+
+
 def test_the_views_give_the_same_answers_as_the_functions(spark, tmp_path):
     snapshot = Snapshot(spark, odd_snapshot.write_odd(tmp_path))
     silver, quarantine = snapshot.bronze(), snapshot.quarantine()

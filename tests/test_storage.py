@@ -12,7 +12,7 @@ from forecourt.runtime.folder import Folder, OwnFolder
 from forecourt.sources.dated_store import DatedStore
 from forecourt.sources.lease import AlreadyRunning, exclusive
 from forecourt.sources.versioned_table import ConcurrentWrite, VersionedTable
-from tests.support import data_files, local, rows, sales, stops_at, table
+from tests.support import data_files, final_plan, local, rows, sales, stops_at, table
 
 THREE_DAYS = [(2020, 1, "A", day, None, 24 * day) for day in range(3)]
 
@@ -76,27 +76,23 @@ def test_a_write_from_an_outdated_version_is_refused(spark, years):
     assert rows(years.read(), "make") == [("Winner",)]
 
 
-def test_serving_puts_replace_keys_and_lookups_open_one_bucket(spark, lake):
-    served = [(f"Brand {number}", "2020-01", 50, 5.0) for number in range(40)]
+def test_serving_puts_replace_keys_and_a_batch_rewrites_only_its_year(spark, lake):
+    served = [(f"Brand {number}", f"{2019 + number % 2}-01", 50, 5.0) for number in range(40)]
     lake.serving.restore(table(spark, schemas.SERVING, served))
 
-    def put(method, quantity, hours, **options):
-        method(as_served(sales(spark, [(2020, 1, "Brand 7", quantity, None, hours)])), **options)
+    def put(method, quantity, hours):
+        method(as_served(sales(spark, [(2020, 1, "Brand 7", quantity, None, hours)])))
         assert lake.serving.read().count() == 40
         return rows(lake.serving.read(["Brand 7"]), "quantity", "market_share_pct")
 
-    def files_of_lookup():
-        return len(lake.serving.read(["Brand 7"]).inputFiles())
-
-    before = set(lake.serving.read().inputFiles())
+    before = lake.serving.versions.current().partitions
     assert put(lake.serving.put_if_newer, 1, hours=5) == [(1, None)]
     assert put(lake.serving.put_if_newer, 2, hours=4) == [(1, None)]
-    assert before < set(lake.serving.read().inputFiles()) and files_of_lookup() == 2
-    assert put(lake.serving.put_if_newer, 2, hours=4, rewrite_every=3) == [(1, None)]
-    assert files_of_lookup() == 1
+    after = lake.serving.versions.current().partitions
+    assert [year for year in after if after[year] != before[year]] == ["2020"]
+    assert "Exchange" not in final_plan(lake.serving.read())
     assert put(lake.serving.put_if_newer, 9, hours=6) == [(9, None)]
     assert put(lake.serving.put, 3, hours=3) == [(3, None)]
-    assert files_of_lookup() == 1
 
 
 def test_a_held_lease_turns_others_away_until_it_is_released(spark, tmp_path):

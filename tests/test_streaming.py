@@ -7,12 +7,14 @@ import pytest
 from pyspark.errors import StreamingQueryException
 
 from forecourt import schemas
+from forecourt.operators.audits import serving_drift
 from forecourt.plans.compaction import compact
+from forecourt.plans.publish import publish
 from forecourt.sources.versioned_table import VersionedTable
 from forecourt.streaming import lake_feeds, live_results, runner
 from forecourt.streaming.inputs import first_sightings, parquet_stream
 from forecourt.streaming.live_results import live_table
-from tests.support import HEADER, Stop, at, feed, land, rows, sales, stops_at, table
+from tests.support import HEADER, Stop, at, feed, land, rows, sales, stops_at, table, write_foreign
 
 
 def run_with_a_repeated_batch(start):
@@ -57,7 +59,7 @@ def test_a_running_stream_passes_on_first_sightings_and_leaves_the_session_as_it
 def test_each_landed_file_is_stored_once_on_both_sides(lake):
     def run():
         progress = lake.location("progress")
-        lake_feeds.start_ingest(lake, lake.landing, progress, files_per_batch=1).awaitTermination()
+        lake_feeds.start_ingest(lake, lake.landing, progress, bytes_per_batch=1).awaitTermination()
         return rows(lake.bronze.read(), "load_id"), rows(lake.quarantine.read(), "load_id")
 
     content = HEADER + "2020,1,Alpha,5,1.5\n2020,1,,5,1.5\n"
@@ -95,7 +97,9 @@ def test_the_monthly_trend_counts_a_brand_once_and_survives_compactions(spark, l
     start().awaitTermination()
     lake.bronze.append("three", sales(spark, [(2020, 1, "A", 4), (2020, 1, "a", 8)]))
     run_with_a_repeated_batch(start)
-    compact(lake.bronze)
+    lake.bronze.append("four", sales(spark, [(2020, 1, "A", 0)]))
+    start().awaitTermination()
+    assert compact(lake.bronze).files_after == {"20240301": 2}
     start().awaitTermination()
     assert rows(live_table(lake, "monthly_trend").read()) == [(2020, 1, 15, 2), (2020, 13, 0, 1)]
 
@@ -107,14 +111,33 @@ def test_compaction_waits_for_a_stream_that_lags_behind(spark, lake):
     def files_after_compaction():
         return compact(lake.bronze).files_after["20240301"]
 
-    catch_up()
-    for first_month, files_awaited in [(1, 2), (3, 3)]:
-        for month in (first_month, first_month + 1):
+    def load(*months):
+        for month in months:
             lake.bronze.append(f"month-{month}", sales(spark, [(2020, month, "A", 1)]))
-        assert files_after_compaction() == files_awaited
-        catch_up()
-        assert files_after_compaction() == 1
-    assert lake.serving.read().count() == 4
+
+    catch_up()
+    load(1, 2, 3)
+    assert files_after_compaction() == 3
+    catch_up()
+    # Until another batch follows, Spark might still ask for these files again.
+    assert files_after_compaction() == 3
+    load(4)
+    catch_up()
+    load(5, 6)
+    assert files_after_compaction() == 4
+    catch_up()
+    assert files_after_compaction() == 3
+    assert lake.serving.read().count() == lake.bronze.read().count() == 6
+
+
+def test_stream_publish_and_drift_agree_on_files_without_load_times(lake):
+    write_foreign(lake.location("bronze"), "20240101", "older", 9)
+    write_foreign(lake.location("bronze"), "20240102", "newer", 1)
+    lake_feeds.start_serving_refresh(lake, lake.location("progress")).awaitTermination()
+    streamed = rows(lake.serving.read())
+    publish(lake)
+    assert streamed == rows(lake.serving.read()) == [("A", "2020-01", 1, 1.0)]
+    assert serving_drift(lake.bronze.read(), lake.serving.read()).isEmpty()
 
 
 def test_a_stream_that_lost_its_checkpoint_cannot_count_everything_again(spark, lake):
@@ -176,3 +199,9 @@ def test_a_lookup_call_counts_once_however_often_it_is_logged(spark, lake):
     start().awaitTermination()
     traffic = live_table(lake, "lookup_traffic").read()
     assert rows(traffic) == [("20240301", "A", 3, 1), ("20240301", "a", 1, 1)]
+    assert live_table(lake, "served_months").current().number == 1
+    lake.serving.restore(table(spark, schemas.SERVING, [("a", "2020-01", 1, None)]))
+    arrive(lake, calls((6, "A", None), (7, "a", None)))
+    start().awaitTermination()
+    traffic = live_table(lake, "lookup_traffic").read()
+    assert rows(traffic) == [("20240301", "A", 4, 2), ("20240301", "a", 2, 1)]
