@@ -5,7 +5,7 @@ from pyspark.sql import DataFrame, SparkSession
 from forecourt.operators import reports
 from forecourt.queries import market
 from forecourt.queries.definitions import BRAND_YEARS_SQL, WINNERS_SQL
-from forecourt.sources.snapshot import Snapshot
+from forecourt.sources.snapshot import Sandbox, Snapshot
 
 REPORT_YEAR = 2023
 
@@ -60,6 +60,23 @@ def top_emerging(spark: SparkSession, folder: str, year: int = REPORT_YEAR) -> D
     return reports.top_emerging(Snapshot(spark, folder).bronze(), year)
 
 
+YEAR_LISTS_SQL = "\nUNION ALL BY NAME\n".join(
+    f"""SELECT '{name}' AS list_name, row_number() OVER (ORDER BY {order}, make) AS row_no, *
+        FROM ({query}) WHERE year = {REPORT_YEAR}"""
+    for name, order, query in [
+        ("leaders", "ranking", market.MARKET_LEADERS_SQL),
+        ("growth", "yoy_growth_pct DESC NULLS LAST", market.YOY_GROWTH_SQL),
+        ("emerging", "total_units DESC", market.EMERGING_BRANDS_SQL),
+    ]
+)
+
+
+def year_lists(spark: SparkSession, folder: str, year: int = REPORT_YEAR) -> DataFrame:
+    """A year's complete lists of leaders, growth and entrants, from silver stored by year."""
+    lake = Sandbox(spark, silver=Snapshot(spark, folder).bronze())
+    return reports.year_lists(lake.silver.read(), year)
+
+
 BRAND_TREND_SQL = f"""
 WITH {WINNERS_SQL}
 SELECT row_number() OVER (ORDER BY year_month, manufacturer, quantity) AS row_no,

@@ -39,7 +39,7 @@ bound AS (
     WINDOW in_file AS (PARTITION BY file_id ORDER BY line_no)
     QUALIFY row_number() OVER in_file > 1),
 raw AS (
-    SELECT file_id AS load_id, line_no, feed, landed_at AS ingested_at, header,
+    SELECT file_id AS load_id, line_no, feed, landed_at AS ingested_at, header, cells,
            len(cells) > len(header) AS too_many_fields,
            {_each_field("cells[list_position(header, '@label')] AS @name")}
     FROM bound)"""

@@ -1,5 +1,7 @@
 """The state of the pipeline: rejects, repeated loads, revisions, drift and publish runs."""
 
+import datetime as dt
+
 from pyspark.sql import DataFrame, SparkSession
 
 from forecourt.models import suspect_loads
@@ -196,6 +198,20 @@ def health_summary(spark: SparkSession, folder: str) -> DataFrame:
     return runs.health_summary(snapshot.quarantine(), snapshot.publish_runs())
 
 
+RECENT_RUNS_SQL = """
+SELECT row_number() OVER (ORDER BY started_at DESC, run_id DESC) AS row_no, run_id, run_name, status,
+       strftime(started_at, '%Y-%m-%d %H:%M') AS started,
+       strftime(coalesce(stopped_at, TIMESTAMP '2024-03-01'), '%Y-%m-%d %H:%M') AS stopped
+FROM publish_runs QUALIFY row_no <= 5"""
+
+
+def recent_runs(
+    spark: SparkSession, folder: str, now: dt.datetime = dt.datetime(2024, 3, 1)
+) -> DataFrame:
+    """The last five publish runs, for the health page."""
+    return runs.recent_runs(Snapshot(spark, folder).publish_runs(), now)
+
+
 PUBLISH_HISTORY_SQL = f"""
 WITH {WINNERS_SQL},
 spans AS (

@@ -200,6 +200,21 @@ def quarantine_append(spark: SparkSession, folder: str) -> DataFrame:
     return lake.quarantine.read().select(*schemas.REJECTS.names)
 
 
+COMPLETE_DEAD_LETTERS_SQL = f"""
+WITH {GATED_FILES_SQL}
+SELECT load_id AS file_id, header, cells AS fields, errors AS validation_errors, ingestion_date
+FROM rejects"""
+
+
+def complete_dead_letters(spark: SparkSession, folder: str) -> DataFrame:
+    """Ingest all landed files, and give each reject's whole record from the quarantine table."""
+    lake = Sandbox(spark, landed=Snapshot(spark, folder).landed_files())
+    lake.catalog.declare(QUARANTINE_TABLE, lake.quarantine)
+    ingest.ingest_csv(lake, lake.landing)
+    rejects = lake.catalog.read(QUARANTINE_TABLE).withColumnRenamed("load_id", "file_id")
+    return rejects.select("file_id", "header", "fields", "validation_errors", "ingestion_date")
+
+
 QUARANTINE_RETENTION_SQL = """
 SELECT ingestion_date, count(*) AS rows_before,
        count(*) FILTER (ingestion_date >= '20240131') AS rows_after

@@ -1,23 +1,33 @@
 """What publishing makes of a snapshot. Each job runs in a sandbox and is read back from there."""
 
+import datetime as dt
+from collections.abc import Sequence
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from forecourt import schemas
-from forecourt.operators import tallies
+from forecourt.operators import lookups, tallies
 from forecourt.operators.figures import as_served
 from forecourt.plans.chain import run_chain
+from forecourt.plans.cycle import run_cycle, store_totals
 from forecourt.plans.deploy import control_totals, deploy
+from forecourt.plans.ingest import ingest_rows
 from forecourt.plans.publish import publish, restate
+from forecourt.plans.rollback import withdraw_loads
 from forecourt.queries import market
 from forecourt.queries.dashboards import REPORT_YEAR
 from forecourt.queries.definitions import (
     BRAND_YEARS_SQL,
+    GATE_SQL,
     GATED_FEED_SQL,
     GATED_FILES_SQL,
     WINNERS_SQL,
+    raw_rows_sql,
 )
 from forecourt.queries.health import QUALITY_METRICS_SQL
+from forecourt.runtime.frames import stack
+from forecourt.runtime.scratch import materialize
 from forecourt.sources.catalog import SILVER_TABLE
 from forecourt.sources.snapshot import Sandbox, Snapshot
 
@@ -61,6 +71,119 @@ def dual_publish(spark: SparkSession, folder: str) -> DataFrame:
     return tallies.publish_outcome("manufacturer", silver, lake.serving.read())
 
 
+PUBLISHED_LOOKUP_SQL = f"""
+WITH calls AS (SELECT manufacturer, unnest(['', '2024']) AS prefix FROM featured_brands)
+SELECT calls.*, if(count(year_month) > 0, 200, 404)::BIGINT AS status_code,
+       count(year_month) AS item_count,
+       coalesce(list(item ORDER BY year_month) FILTER (year_month IS NOT NULL), []) AS sales,
+       CASE WHEN count(year_month) = 0
+            THEN 'No sales data found for manufacturer: ' || calls.manufacturer END AS error
+FROM calls LEFT JOIN ({SERVING_UPSERT_SQL}) item
+    ON item.manufacturer = calls.manufacturer AND starts_with(year_month, prefix)
+GROUP BY calls.manufacturer, prefix"""
+
+
+def published_lookup(
+    spark: SparkSession, folder: str, prefixes: Sequence[str] = ("", "2024")
+) -> DataFrame:
+    """Put bronze into the serving table, and answer calls for the featured brands from there."""
+    served = serving_upsert(spark, folder)
+    return lookups.full_responses(served, Snapshot(spark, folder).featured_brands(), prefixes)
+
+
+LOAD_ROLLBACK_SQL = f"""
+WITH {raw_rows_sql("SELECT ingested_at, verdict, unnest(lines, max_depth := 2) FROM audited_loads")},
+{GATE_SQL},
+keyed AS (
+    SELECT make AS manufacturer, year || '-' || lpad(month::VARCHAR, 2, '0') AS year_month,
+           {{'at': ingested_at, 'quantity': quantity, 'known': pct IS NOT NULL, 'pct': pct}} AS sent,
+           verdict IS NOT DISTINCT FROM 'wrong' AS is_wrong
+    FROM (SELECT * FROM bronze_rows UNION ALL BY NAME SELECT * FROM valid))
+SELECT manufacturer, year_month, count(*) FILTER (is_wrong) AS withdrawn_count,
+       max(sent).quantity AS quantity_before, count(*) FILTER (NOT is_wrong) AS silver_count,
+       (max(sent) FILTER (NOT is_wrong)).quantity AS quantity_after,
+       (max(sent) FILTER (NOT is_wrong)).pct AS share_after
+FROM keyed GROUP BY manufacturer, year_month HAVING withdrawn_count > 0"""
+
+
+def load_rollback(spark: SparkSession, folder: str) -> DataFrame:
+    """Publish the audited loads, withdraw the wrong ones, and show their keys before and after."""
+    snapshot, key = Snapshot(spark, folder), list(schemas.SERVING_KEY)
+    lake = Sandbox(spark, bronze=snapshot.bronze())
+    ingest_rows(lake, snapshot.audited_feed())
+    publish(lake)
+    wrong = snapshot.audited_loads().where(F.col("verdict") == "wrong").select("load_id")
+    # Tables keep their old versions, so these two go on showing the state before.
+    withdrawn = as_served(lake.silver.read().join(wrong, "load_id", "left_semi"))
+    before = lake.serving.read().select(*key, F.col("quantity").alias("quantity_before"))
+    withdraw_loads(lake, wrong)
+    after = lake.serving.read().toDF(*key, "quantity_after", "share_after")
+    remaining = as_served(lake.catalog.read(SILVER_TABLE))
+    sides = [withdrawn.withColumn("is_gone", F.lit(True)), remaining.withColumn("is_gone", F.lit(False))]
+    return (
+        stack([*sides, before, after])
+        .groupBy(*key)
+        .agg(
+            F.count_if("is_gone").alias("withdrawn_count"),
+            F.max("quantity_before").alias("quantity_before"),
+            F.count_if(~F.col("is_gone")).alias("silver_count"),
+            F.max("quantity_after").alias("quantity_after"),
+            F.max("share_after").alias("share_after"),
+        )
+        .where(F.col("withdrawn_count") > 0)
+    )
+
+
+CYCLE_TIMES = tuple(dt.datetime(2024, 3, day, 19) for day in (1, 6, 11))
+
+LAKE_CYCLE_SQL = f"""
+WITH {GATED_FILES_SQL},
+cycles AS (SELECT unnest({list(map(str, CYCLE_TIMES))})::TIMESTAMP AS time),
+bronze AS (
+    SELECT time, year, month, make, quantity, ingested_at FROM cycles, bronze_rows
+    UNION ALL SELECT time, year, month, make, quantity, ingested_at
+    FROM cycles JOIN valid ON ingested_at <= time),
+refused AS (
+    SELECT time, ingestion_date FROM cycles, quarantine_rows
+    UNION ALL SELECT time, ingestion_date FROM cycles JOIN rejects ON ingested_at <= time),
+offered AS (
+    SELECT time, make, year || '-' || lpad(month::VARCHAR, 2, '0') AS month, quantity, ingested_at
+    FROM bronze
+    UNION ALL SELECT time, manufacturer, year_month, quantity, '-infinity' FROM cycles, serving_rows),
+stored AS (
+    SELECT time, unnest(['bronze', 'silver']) AS store, quantity AS units FROM bronze
+    UNION ALL SELECT time, 'gold', sum(quantity) FROM bronze GROUP BY time, year, make
+    UNION ALL SELECT time, 'serving', max((ingested_at, quantity))[2]
+    FROM offered GROUP BY time, make, month
+    UNION ALL SELECT time, 'quarantine', 0
+    FROM refused WHERE ingestion_date >= strftime(time - INTERVAL 30 DAY, '%Y%m%d')
+    UNION ALL SELECT time, unnest(['bronze', 'silver', 'gold', 'serving', 'quarantine']), NULL
+    FROM cycles)
+SELECT strftime(time, '%Y%m%d') AS cycle_date, store, count(units) AS row_count,
+       CASE WHEN store <> 'quarantine' THEN coalesce(sum(units), 0)::BIGINT END AS total_units
+FROM stored GROUP BY time, store"""
+
+
+def lake_cycle(
+    spark: SparkSession, folder: str, times: Sequence[dt.datetime] = CYCLE_TIMES
+) -> DataFrame:
+    """Run the lake's routine at several times, and tally every store at the end of each."""
+    snapshot = Snapshot(spark, folder)
+    lake = Sandbox(
+        spark,
+        landed=snapshot.landed_files(),
+        bronze=snapshot.bronze(),
+        quarantine=snapshot.quarantine(),
+        serving=snapshot.serving(),
+    )
+
+    def after_cycle(time: dt.datetime) -> DataFrame:
+        run_cycle(lake, lake.landing, time, delete=lake.folder.remove)
+        return materialize(store_totals(lake).select(F.lit(f"{time:%Y%m%d}").alias("cycle_date"), "*"))
+
+    return stack(map(after_cycle, times))
+
+
 SILVER_RESTATEMENT_MERGE_SQL = f"""
 WITH {GATED_FEED_SQL},
 restated AS (
