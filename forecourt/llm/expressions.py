@@ -43,21 +43,21 @@ def indices(count: Column) -> Column:
     return F.when(count > 0, F.sequence(F.lit(0), count - 1)).otherwise(F.array())
 
 
-def running_totals(numbers: Column) -> Column:
-    """The sums of an array's first 0, 1, 2 ... numbers.
+def running(numbers: Column, combine: Callable[[Column, Column], Column]) -> Column:
+    """An array's first 0, 1, 2 ... numbers combined, starting from 0, such as their sums.
 
-    Appending copies an array, so sums are gathered in blocks to spare a long one most copies.
+    Appending copies an array, so results are gathered in blocks to spare a long one most copies.
     """
     block_size = 256
 
-    def append_sum(sums: Column, number: Column) -> Column:
-        return F.array_append(sums, F.element_at(sums, -1) + number)
+    def append_next(results: Column, number: Column) -> Column:
+        return F.array_append(results, combine(F.element_at(results, -1), number))
 
     def scan(values: Column) -> Column:
-        def append_block(sums: Column, block: Column) -> Column:
+        def append_block(results: Column, block: Column) -> Column:
             part = F.slice(values, block * block_size + 1, block_size)
-            continued = F.aggregate(part, F.slice(sums, -1, 1), append_sum)
-            return F.concat(sums, F.slice(continued, 2, block_size))
+            continued = F.aggregate(part, F.array(F.element_at(results, -1)), append_next)
+            return F.concat(results, F.slice(continued, 2, block_size))
 
         blocks = indices(F.ceil(F.size(values) / block_size).cast("int"))
         return F.aggregate(blocks, F.array(F.lit(0)).cast("array<int>"), append_block)
