@@ -13,7 +13,7 @@ from pyspark.sql import functions as F
 
 from forecourt.llm.arrays import run_starts
 from forecourt.llm.expressions import text_bytes
-from forecourt.llm.steps import arrow_function, store
+from forecourt.llm.steps import arrow_function, store, thinned
 
 # Groups of characters whose shares of a text are features.
 _CHARACTER_GROUPS = (
@@ -34,7 +34,7 @@ _NEWTON_STEPS, _PENALTY = 30, 1e-4
 
 
 def text_features(text: bytes) -> np.ndarray:
-    """Measures of a whole text's characters, word lengths, repetition and lines, in any language."""
+    """Measures of a whole text's characters, word lengths, repetition and lines."""
     words = text.split()
     if not words:
         return np.zeros(_FEATURE_COUNT)
@@ -89,7 +89,7 @@ def classify_quality(
     max_examples: int = 20_000,
     pair_count: int = 50_000,
 ) -> DataFrame:
-    """Per row: ``doc_id``, a ``score`` from 0 to 1, and whether it is ``predicted`` good (1) or not.
+    """Per row: ``doc_id``, a ``score`` from 0 to 1, and the ``predicted`` quality, 1 or 0.
 
     ``labels`` has ``doc_id`` and ``quality``, 1 or 0. The model is fitted to ``pair_count`` pairs
     of a good and a bad document, drawn from a sample of at most ``max_examples`` labelled rows. The
@@ -125,7 +125,7 @@ def _examples(described: DataFrame, labels: DataFrame, limit: int) -> tuple[np.n
     """The features of a repeatable sample of the labelled rows, and which of them are good."""
     is_good = (F.avg("quality") >= 0.5).alias("is_good")
     verdicts = labels.where(F.col("quality").isin(0, 1)).groupBy("doc_id").agg(is_good)
-    labelled = described.join(verdicts, "doc_id")
+    labelled = thinned(described.join(verdicts, "doc_id"), F.col("doc_id"), limit)
     sample = labelled.orderBy(F.xxhash64("doc_id"), "features").limit(limit).toArrow()
     features = np.array(sample["features"].to_pylist(), float).reshape(-1, _FEATURE_COUNT)
     return features, np.array(sample["is_good"].to_pylist(), bool)
@@ -142,7 +142,7 @@ def _best_threshold(quantiles: list[float], strengths: np.ndarray, is_good: np.n
     """Of the points between and beyond the quantiles, a middle one that misjudges the fewest."""
     edges = np.array([quantiles[0] - 2, *quantiles, quantiles[-1] + 2])
     points = (edges[:-1] + edges[1:]) / 2
-    good_below, bad_below = (np.sort(strengths[of]).searchsorted(points) for of in (is_good, ~is_good))
-    excess_errors = good_below - bad_below
+    good, bad = np.sort(strengths[is_good]), np.sort(strengths[~is_good])
+    excess_errors = good.searchsorted(points) - bad.searchsorted(points)
     best = points[excess_errors == excess_errors.min()]
     return float(best[np.abs(best - (best[0] + best[-1]) / 2).argmin()])

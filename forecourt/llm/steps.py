@@ -24,6 +24,17 @@ def store(rows: DataFrame) -> DataFrame:
         return materialize(rows)
 
 
+def spread_work(rows: DataFrame, *keys: str) -> DataFrame:
+    """Shuffle rows that are small but cause much work, whose partitions Spark would else merge."""
+    return rows.repartition(int(rows.sparkSession.conf.get("spark.sql.shuffle.partitions")), *keys)
+
+
+def thinned(rows: DataFrame, by: Column, size: int) -> DataFrame:
+    """A sample of about ``size`` rows, chosen by a hash, so that partitioning does not matter."""
+    count = rows.count()
+    return rows.where(F.pmod(F.xxhash64(by), F.lit(max(count, 1))) < size)
+
+
 def spare_name(rows: DataFrame, name: str) -> str:
     """A name for a working column that none of the caller's columns has."""
     taken = {column.lower() for column in rows.columns}
