@@ -96,7 +96,7 @@ class _Stock:
                 return
 
     def _fillings(self, room: int) -> Iterator[Bin]:
-        """The sets of sizes that fit a room, by falling sum. A perfect single size beats them all."""
+        """The sets of sizes that fit a room, by falling sum. One perfect size beats them all."""
         if self._counts[room]:
             yield (room,)
             return
@@ -121,7 +121,10 @@ class _Stock:
     def _adding_up_to(
         self, total: int, sizes: list[int], reachable: list[int], usable: int
     ) -> Iterator[Bin]:
-        """The sets of the first ``usable`` sizes with a sum. ``reachable[n]`` has the first n's sums."""
+        """The sets of the first ``usable`` sizes that have a sum, found without any dead end.
+
+        ``reachable[n]`` holds the sums that the first ``n`` sizes can make.
+        """
         if total == 0:
             yield ()
         for index in reversed(range(bisect_right(sizes, total, hi=usable))):
@@ -134,7 +137,7 @@ class _Stock:
                         yield (size,) * times + smaller
 
     def _is_dominated(self, filling: Bin, slack: int) -> bool:
-        """Whether a size that is left out could replace some of a filling, or join it, at no loss."""
+        """Whether a size left out could join a filling, or replace part of it at no loss."""
         left_out = self.present
         for size, times in Counter(filling).items():
             left_out ^= (times == self._counts[size]) << size

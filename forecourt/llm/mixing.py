@@ -89,14 +89,14 @@ def mix_sources(
     last_epoch = sizes.join(budgets.where(F.col("rest") > 0), "path").withColumn(
         "order", draw_order(F.col("document"), F.col("epochs"))
     )
-    plan = store(budgets.join(_cutoffs(last_epoch), "path", "left").withColumnRenamed("path", "key"))
+    plan = store(budgets.join(_cutoffs(last_epoch), "path", "left"))
 
     def draws(leaf: Column) -> dict[str, Column]:
         in_prefix = draw_order(identity, leaf["epochs"]) <= leaf["cutoff"]
         times = leaf["epochs"] + F.when(in_prefix, 1).otherwise(0)
         return {"epoch": F.explode(indices(F.when(F.col("n_tokens") > 0, times)))}
 
-    drawn = with_facts(sized, path, plan, draws)
+    drawn = with_facts(sized, path, plan.withColumnRenamed("path", "key"), draws)
     return drawn.withColumn("draw_order", draw_order(identity, F.col("epoch")))
 
 

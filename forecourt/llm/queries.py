@@ -17,7 +17,7 @@ from forecourt.llm.suffix_dedup import drop_repeated_bytes
 
 
 def secret_report(spark: SparkSession, folder: str) -> DataFrame:
-    """Per document: how often each known pattern matched, a digest of these spans, and all spans."""
+    """Per document: the matches of each known pattern, a digest of their spans, and all spans."""
 
     def of_kinds(*kinds: str) -> Column:
         return F.filter("secrets", lambda span: span["kind"].isin(*kinds))

@@ -24,8 +24,8 @@ def count_shared_keys(
 ) -> DataFrame:
     """Per ``owner``, an upper bound on its ``shared`` keys. Owners without any are left out.
 
-    ``rows`` holds a 64-bit owner and a value, from which ``keys_of`` derives arrays of random 64-bit
-    keys. A task holds one slot at a time, so ``slot_count`` should grow with the number of keys.
+    ``rows`` holds a 64-bit owner and a value, from which ``keys_of`` derives arrays of random
+    64-bit keys. A task holds one slot at a time, so ``slot_count`` should grow with their number.
     Within a slot, keys are told apart by 32 bits, which rarely counts one too many.
     """
     postings = rows.mapInArrow(partial(_postings, keys_of, slot_count), _POSTINGS)

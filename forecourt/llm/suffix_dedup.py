@@ -48,8 +48,8 @@ def drop_repeated_bytes(docs: DataFrame, length: int = 400, part_size: int = 512
     that are sorted together, does not change the result.
 
     All rows are returned, and ids play no part, so a repeated row is a repeat like any other. Texts
-    shorter than ``length`` stay as they are; a null text stays null and keeps no bytes. Texts of any
-    length are searched whole. An empty table stays empty.
+    shorter than ``length`` stay as they are; a null text stays null and keeps no bytes. Texts of
+    any length are searched whole. An empty table stays empty.
     """
     if length < 2:
         raise ValueError("repeats must be at least 2 bytes long")
@@ -75,7 +75,8 @@ def drop_repeated_bytes(docs: DataFrame, length: int = 400, part_size: int = 512
         .applyInArrow(lambda slot: _repeated_strings(slot, length), from_arrow_schema(_SPANS))
     )
     spans = findings.where(F.col("slot").isNull()).select(*_SPANS.names).union(across_parts)
-    removals = store(spans.groupBy("key").agg(F.collect_set(F.array("start", "end")).alias("spans")))
+    of_text = F.collect_set(F.array("start", "end")).alias("spans")
+    removals = store(spans.groupBy("key").agg(of_text))
     return with_facts(docs, _text_key(text_bytes()), removals, _cleaned, through=_cut_if_affected)
 
 
@@ -137,7 +138,7 @@ def _anchor_counts(texts: DataFrame, anchors: _Anchors, part_size: int) -> DataF
         texts.select(F.xxhash64("text").alias("owner"), hashes("text").alias("anchors"))
         .select("owner", F.size("anchors").alias("owned"), F.explode("anchors").alias("anchor"))
         .groupBy("anchor")
-        .agg(F.count("*").alias("count"), F.min("owner").alias("owner"), F.min("owned").alias("owned"))
+        .agg(F.count("*").alias("count"), *[F.min(name).alias(name) for name in ("owner", "owned")])
         .where((F.col("count") == 1) | (F.col("count") > part_size))
     )
 
@@ -194,9 +195,10 @@ def _findings(segments: dict, length: int, slot_count: int) -> Iterator[pa.Recor
     repeats[suffixes] = np.repeat(is_copied, counts)
     repeats[ordered[twins]] = repeats[ordered[twins + 1]] = True
     firsts, stops = np.flatnonzero(np.diff(repeats, prepend=False)).reshape(-1, 2).T
+    sizes = (stops - firsts + length - 1).tolist()
     spans = [
         (key, *span)
-        for (of, first), size in zip(_locate(firsts, offsets), (stops - firsts + length - 1).tolist())
+        for (of, first), size in zip(_locate(firsts, offsets), sizes)
         for key, starts, _ in owners[of]
         for span in _merged((start + first, start + first + size) for start in starts)
     ]
@@ -229,7 +231,8 @@ def _by_slot(strings: np.ndarray, slot_count: int) -> pa.RecordBatch:
 
 def _as_findings(**columns) -> pa.RecordBatch:
     absent = [None] * min(map(len, columns.values()))
-    return pa.record_batch([columns.get(name, absent) for name in _FINDINGS.names], schema=_FINDINGS)
+    values = [columns.get(name, absent) for name in _FINDINGS.names]
+    return pa.record_batch(values, schema=_FINDINGS)
 
 
 def _repeated_strings(slot: pa.Table, length: int) -> pa.Table:

@@ -23,7 +23,7 @@ class Polynomial:
         self.scales = np.full(size, pow(base, -1, 2**64), np.uint64).cumprod() * np.uint64(base)
 
     def prefix_sums(self, text: np.ndarray) -> np.ndarray:
-        """Sums such that ``(sums[end] - sums[start]) * scales[start]`` hashes ``text[start:end]``."""
+        """Sums such that ``(sums[b] - sums[a]) * scales[a]`` is the hash of ``text[a:b]``."""
         sums = np.zeros(len(text) + 1, np.uint64)
         (text * self._powers[: len(text)]).cumsum(out=sums[1:])
         return sums
@@ -117,7 +117,7 @@ def _merge(
     end: np.ndarray,
     order: _HashedOrder | _ExactOrder,
 ) -> np.ndarray:
-    """Merge each sorted run of ``width`` suffixes at ``left`` with the run from there to ``end``."""
+    """Merge each sorted run of ``width`` suffixes at ``left`` with the next, up to ``end``."""
     merged = suffixes.copy()
     right = middle = left + width
     while len(left):

@@ -32,7 +32,8 @@ def prose(seed, word_count: int, sentence: int = 9, line: int = 27) -> str:
     parts = []
     for number in range(1, word_count + 1):
         word = "".join(pick.choices(_SYLLABLES, k=pick.randint(1, 4)))
-        parts.append(word + (".\n" if number % line == 0 else ". " if number % sentence == 0 else " "))
+        ending = ".\n" if number % line == 0 else ". " if number % sentence == 0 else " "
+        parts.append(word + ending)
     return "".join(parts).rstrip()
 
 

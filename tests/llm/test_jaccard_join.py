@@ -35,7 +35,7 @@ def numbered(prefix, start, stop):
 
 
 @settings(max_examples=300, deadline=None)
-@given(st.integers(1, 2200), st.floats(0, 1), st.sampled_from([30, 75, 90, 100]), st.integers(0, 99))
+@given(st.integers(1, 2200), st.floats(0, 1), st.sampled_from([30, 75, 90, 100]), st.integers(0))
 def test_sets_at_the_limit_share_a_block_within_both_reaches(shared, split, percent, seed):
     differing = shared * 100 // percent - shared
     hashes = np.random.default_rng(seed).integers(2**64, size=shared + differing, dtype=np.uint64)
@@ -43,7 +43,7 @@ def test_sets_at_the_limit_share_a_block_within_both_reaches(shared, split, perc
     sets = np.sort(hashes[: shared + own]), np.sort(hashes[own:])
     first, second = (Similarity(percent).sketches(shingles, 2) for shingles in sets)
     assert any(
-        (common := len(np.intersect1d(a, b))) and len(a) - common <= reach_a and len(b) - common <= reach_b
+        len(np.intersect1d(a, b)) >= max(1, len(a) - reach_a, len(b) - reach_b)
         for reach_a, a in first
         for reach_b, b in second
     )
@@ -52,7 +52,8 @@ def test_sets_at_the_limit_share_a_block_within_both_reaches(shared, split, perc
 
 
 def test_sets_crowded_into_one_block_still_meet():
-    first, second = (Similarity().sketches(np.array(s, np.uint64), 2) for s in ([1, 2, 4], [1, 2, 4, 8]))
+    hashes = np.array([1, 2, 4, 8], np.uint64)
+    first, second = (Similarity().sketches(shingles, 2) for shingles in (hashes, hashes[:3]))
     assert len(np.intersect1d(first[0][1], second[0][1])) == 1
 
 

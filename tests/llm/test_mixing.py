@@ -12,7 +12,7 @@ LEVELS = (Level("lang", {"en": 3, "de": 1, "xx": 0}), Level("source", {"small":
 
 def draws(docs, recipe, **options):
     mixed = mix_sources(docs, recipe, **options)
-    return mixed.select("doc_id", "epoch", "draw_order", "n_tokens", "lang", "source", "path").collect()
+    return mixed.select("doc_id", "epoch", "draw_order", "n_tokens", "source", "path").collect()
 
 
 @pytest.mark.parametrize(
@@ -51,7 +51,7 @@ def test_each_leaf_draws_the_shortest_prefix_of_its_epochs(spark):
 
 def test_odd_rows_are_drawn_if_they_have_tokens(spark):
     drawn = draws(documents(spark, odd_rows()), Recipe(LEVELS))
-    assert Counter(row.doc_id for row in drawn) == Counter([903, 904, 905, 906, 906, 907, 907, None])
+    assert Counter(row.doc_id for row in drawn) == Counter([*range(903, 908), 906, 907, None])
     assert {row.path for row in drawn} == {"extra"}
 
 

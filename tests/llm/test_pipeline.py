@@ -7,12 +7,13 @@ import corpus_pipeline
 from forecourt.llm.steps import store
 from tests.llm.support import documents, documents_table, odd_rows, prose
 
-NOTICE = "Copied with the kind permission of {} and partners"
+NOTICE = "Copied with the kind permission of {} and " + prose("partners", 15)
 ROWS = [
     *[(n, f"{prose(n, 80)}\n{NOTICE.format('x' * n)}", "en", f"src{n % 9}") for n in range(1, 31)],
     (40, prose(1, 80)),
     (41, prose(2, 75)),
     (42, "buy now " * 40),
+    (43, NOTICE.format("Ada")),
     *odd_rows(),
 ]
 
@@ -32,8 +33,8 @@ def ids(rows):
 def test_each_stage_acts_on_what_the_one_before_kept(results):
     rejected = ids(results["input"]) - ids(results["quality_rules"])
     assert rejected == Counter([42, 900, 901, 902, 903, None])
-    assert ids(results["line_dedup"]) == ids(results["quality_rules"])
-    assert sum("permission" in row.text for row in results["quality_rules"]) == 30
+    assert ids(results["quality_rules"]) - ids(results["line_dedup"]) == Counter([43])
+    assert sum("permission" in row.text for row in results["quality_rules"]) == 31
     assert not any("permission" in row.text for row in results["line_dedup"])
     assert ids(results["line_dedup"]) - ids(results["near_dedup"]) == Counter([40, 41, 906])
     drawn = ids(results["source_mixing"])

@@ -59,5 +59,5 @@ def test_held_out_documents_are_judged_well(spark, data_dir):
     scored = queries.quality_scores(spark, f"{data_dir}/sf0.1").collect()
     assert all(row.held_out == (zlib.crc32(b"%d" % row.doc_id) % 5 == 0) for row in scored)
     for label in (0, 1):
-        verdicts = [row.predicted for row in scored if row.held_out and quality.get(row.doc_id) == label]
+        verdicts = [r.predicted for r in scored if r.held_out and quality.get(r.doc_id) == label]
         assert verdicts.count(label) > 0.95 * len(verdicts) > 50

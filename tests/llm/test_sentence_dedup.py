@@ -51,7 +51,7 @@ def test_only_the_first_occurrence_of_a_run_stays(spark):
     ]
     result = drop_repeated_sentences(documents(spark, [case[:2] for case in cases])).collect()
     expected = Counter((n, text if left is None else left, left is None) for n, text, left in cases)
-    assert Counter((row.doc_id, row.text, row.n_sentences_removed == 0) for row in result) == expected
+    assert Counter((r.doc_id, r.text, r.n_sentences_removed == 0) for r in result) == expected
     assert {row.spans for row in result} == {"extra"}
 
 

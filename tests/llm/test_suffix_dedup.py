@@ -18,7 +18,7 @@ from tests.llm.support import by_id, documents, odd_rows, prose
 def by_counting(texts, length):
     """Each text's removed spans and remaining bytes, from a count of all its strings."""
     encoded = [(text or "").encode() for text in texts]
-    counts = Counter(data[at : at + length] for data in encoded for at in range(len(data) - length + 1))
+    counts = Counter(d[at : at + length] for d in encoded for at in range(len(d) - length + 1))
     results = []
     for data in encoded:
         marks = bytearray(len(data))
@@ -33,9 +33,8 @@ def by_counting(texts, length):
 def assert_exact(spark, rows, length, **options):
     result = drop_repeated_bytes(documents(spark, rows), length, **options).collect()
     expected = by_counting([row[1] for row in rows], length)
-    assert Counter((r.doc_id, tuple(map(tuple, r.removed_spans)), bytes(r.kept_bytes)) for r in result) == (
-        Counter((row[0], tuple(spans), kept) for row, (spans, kept) in zip(rows, expected))
-    )
+    found = [(r.doc_id, *map(tuple, r.removed_spans), bytes(r.kept_bytes)) for r in result]
+    assert Counter(found) == Counter((row[0], *of, kept) for row, (of, kept) in zip(rows, expected))
     return result
 
 
@@ -44,7 +43,8 @@ def assert_exact(spark, rows, length, **options):
 def test_suffixes_are_sorted_exactly_even_if_hashes_collide(text, depth, base):
     # With base 1, any two strings of the same bytes collide.
     suffixes = np.arange(len(text) - depth + 1)
-    ordered, twins = sort_suffixes(np.frombuffer(text.encode(), "u1"), suffixes, suffixes % 3, depth, base)
+    data = np.frombuffer(text.encode(), np.uint8)
+    ordered, twins = sort_suffixes(data, suffixes, suffixes % 3, depth, base)
     keys = [(start % 3, text[start : start + depth]) for start in ordered]
     assert sorted(ordered) == list(suffixes) and keys == sorted(keys)
     assert list(twins) == [at for at in range(len(keys) - 1) if keys[at] == keys[at + 1]]
@@ -90,9 +90,9 @@ def test_an_empty_table_stays_empty(spark):
 
 def test_the_report_matches_a_count_of_all_strings(spark, data_dir):
     texts = by_id(read_documents(spark, f"{data_dir}/sf0.001"), "text")
-    expected = [
-        (n, len(text.encode()), sum(b - a for a, b in spans), len(spans), hashlib.sha256(kept).hexdigest())
-        for (n, text), (spans, kept) in zip(texts.items(), by_counting(texts.values(), 400))
-    ]
+    expected = []
+    for (doc_id, text), (spans, kept) in zip(texts.items(), by_counting(texts.values(), 400)):
+        size, digest = len(text.encode()), hashlib.sha256(kept).hexdigest()
+        expected.append((doc_id, size, size - len(kept), len(spans), digest))
     report = queries.repeated_bytes_report(spark, f"{data_dir}/sf0.001")
     assert sorted(map(tuple, report.collect())) == sorted(expected)
