@@ -1,20 +1,25 @@
 """From raw documents to packed training sequences, in five stages.
 
 Each stage takes ``(spark, docs, sf_dir)`` and works on all that the one before it kept. All but the
-last return the columns that they were given, with ``n_chars`` following the text.
+last return the columns that they were given, with ``n_chars`` following the text. Ids may be
+null or repeated, and texts of any length are processed whole.
 """
 
+import argparse
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from forecourt.llm import production
 from forecourt.llm.corpus import read_documents
+from forecourt.llm.expressions import WORD
 from forecourt.llm.jaccard_join import drop_near_duplicates
 from forecourt.llm.line_templates import drop_template_lines
 from forecourt.llm.mixing import mix_sources
 from forecourt.llm.quality_rules import apply_quality_rules
 from forecourt.llm.queries import sequence_layout
 from forecourt.llm.steps import store
+from forecourt.runtime.scratch import temporary_scratch
 
 
 def filter_by_rules(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
@@ -23,8 +28,12 @@ def filter_by_rules(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFr
 
 
 def dedup_lines(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Drop the lines of recurring templates. Every row stays, even with a null or emptied text."""
-    return _unwrapped(drop_template_lines(_wrapped(docs)))
+    """Drop the lines of recurring templates, and the documents that consisted of nothing else.
+
+    Texts that were null or empty before have no such lines, and stay.
+    """
+    cleaned = drop_template_lines(_wrapped(docs))
+    return _unwrapped(cleaned.where((F.col("n_lines_removed") == 0) | F.col("text").rlike(WORD)))
 
 
 def dedup_documents(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
@@ -33,7 +42,7 @@ def dedup_documents(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFr
 
 
 def mix(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Draw the production mixture: a row per epoch of a document, and none for one without words."""
+    """Draw the production mixture: a row per draw of a document, and none if it has no words."""
     by_domain = _wrapped(docs).withColumn("domain", production.domain())
     return _unwrapped(mix_sources(by_domain, production.MIXTURE))
 
@@ -63,6 +72,17 @@ def run(spark: SparkSession, sf_dir: str) -> DataFrame:
     return docs
 
 
+def main() -> None:
+    """Run the pipeline. The Spark session takes its settings from ``spark-submit``."""
+    parser = argparse.ArgumentParser(description=__doc__)
+    parser.add_argument("corpus", help="the folder that holds documents.parquet")
+    parser.add_argument("output", help="a new folder for the packed pieces")
+    options = parser.parse_args()
+    spark = SparkSession.builder.appName("corpus pipeline").getOrCreate()
+    with temporary_scratch():
+        run(spark, options.corpus).write.parquet(options.output)
+
+
 def _wrapped(docs: DataFrame) -> DataFrame:
     """The columns that operators read, and the rest of the ``row`` where they cannot replace it."""
     row = F.struct("*").withField("text", F.lit(""))
@@ -73,3 +93,7 @@ def _unwrapped(cleaned: DataFrame) -> DataFrame:
     row = F.col("row").withField("text", F.col("text"))
     docs = cleaned.select(row.alias("row")).select("row.*")
     return docs.withColumn("n_chars", F.length("text").cast("long"))
+
+
+if __name__ == "__main__":
+    main()
