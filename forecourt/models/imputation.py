@@ -56,4 +56,5 @@ def _brand_size(levels: dict[int, float]) -> Column:
 def _level(levels: dict[int, float], period: Column) -> Column:
     """A month's level, from one array constant. It is null if nobody reported the month."""
     periods = range(min(levels, default=0), max(levels, default=0) + 1)
-    return F.get(array_constant(list(map(levels.get, periods)), "array<double>"), period - periods[0])
+    by_period = array_constant(list(map(levels.get, periods)), "array<double>")
+    return F.get(by_period, period - periods[0])

@@ -64,7 +64,7 @@ def judge(raw: DataFrame, rules: Sequence[Rule] = ()) -> DataFrame:
     In the result the fields are typed, and the struct ``sent`` keeps their text.
     ``validation_errors`` is empty for a valid row, and ``passes_regular_checks`` says whether the
     row would be valid without ``rules``. Rows from CSV files are also judged by their
-    ``too_many_fields`` and ``absent_fields``, and only rejects keep their ``header`` and ``fields``.
+    ``too_many_fields`` and ``absent_fields``, and only rejects keep ``header`` and ``fields``.
     """
     from_csv = "absent_fields" in raw.columns
     cells = F.struct(*[null_if_missing(F.col(name)).alias(name) for name in FIELDS])
@@ -141,8 +141,8 @@ def accepted(judged: DataFrame) -> DataFrame:
 
 def rejected(judged: DataFrame) -> DataFrame:
     """The other rows, as sent and with their reasons, as quarantine stores them."""
-    rejects = judged.where(~is_valid())
-    return rejects.select("sent.*", "validation_errors", *_provenance(judged), *_whole_record(judged))
+    context = [*_provenance(judged), *_whole_record(judged)]
+    return judged.where(~is_valid()).select("sent.*", "validation_errors", *context)
 
 
 def _provenance(judged: DataFrame) -> list[Column | str]:

@@ -142,7 +142,7 @@ def served_months(serving: DataFrame) -> DataFrame:
 def daily_traffic(calls: DataFrame, months: DataFrame) -> DataFrame:
     """Per day and brand, the number of calls and of those that find nothing.
 
-    ``calls`` are distinct brand lookups from :func:`as_calls`, ``months`` from :func:`served_months`.
+    ``calls`` are distinct lookups from :func:`as_calls`, ``months`` from :func:`served_months`.
     """
     demand = calls.groupBy("request_date", *_QUESTION).agg(F.count("*").alias("calls"))
     is_found = F.exists("months", lambda month: month.startswith(F.col("prefix")))

@@ -79,8 +79,11 @@ def top_emerging(
 def year_lists(silver: DataFrame, year: int) -> DataFrame:
     """A year's complete ``leaders``, ``growth`` and ``emerging`` lists, named by ``list_name``."""
     lists = {"leaders": top_leaders, "growth": growth_ranking, "emerging": top_emerging}
-    numbered = together(silver.sparkSession, *[partial(of, silver, year, None) for of in lists.values()])
-    return stack(rows.select(F.lit(name).alias("list_name"), "*") for name, rows in zip(lists, numbered))
+
+    def whole(name: str) -> DataFrame:
+        return lists[name](silver, year, limit=None).select(F.lit(name).alias("list_name"), "*")
+
+    return stack(together(silver.sparkSession, *[partial(whole, name) for name in lists]))
 
 
 def brand_trend(

@@ -199,8 +199,8 @@ def health_summary(spark: SparkSession, folder: str) -> DataFrame:
 
 
 RECENT_RUNS_SQL = """
-SELECT row_number() OVER (ORDER BY started_at DESC, run_id DESC) AS row_no, run_id, run_name, status,
-       strftime(started_at, '%Y-%m-%d %H:%M') AS started,
+SELECT row_number() OVER (ORDER BY started_at DESC, run_id DESC) AS row_no,
+       run_id, run_name, status, strftime(started_at, '%Y-%m-%d %H:%M') AS started,
        strftime(coalesce(stopped_at, TIMESTAMP '2024-03-01'), '%Y-%m-%d %H:%M') AS stopped
 FROM publish_runs QUALIFY row_no <= 5"""
 

@@ -91,12 +91,13 @@ def published_lookup(
     return lookups.full_responses(served, Snapshot(spark, folder).featured_brands(), prefixes)
 
 
+_AUDITED_LINES_SQL = "SELECT ingested_at, verdict, unnest(lines, max_depth := 2) FROM audited_loads"
 LOAD_ROLLBACK_SQL = f"""
-WITH {raw_rows_sql("SELECT ingested_at, verdict, unnest(lines, max_depth := 2) FROM audited_loads")},
-{GATE_SQL},
+WITH {raw_rows_sql(_AUDITED_LINES_SQL)}, {GATE_SQL},
 keyed AS (
     SELECT make AS manufacturer, year || '-' || lpad(month::VARCHAR, 2, '0') AS year_month,
-           {{'at': ingested_at, 'quantity': quantity, 'known': pct IS NOT NULL, 'pct': pct}} AS sent,
+           {{'at': ingested_at, 'quantity': quantity, 'known': pct IS NOT NULL, 'pct': pct}}
+               AS sent,
            verdict IS NOT DISTINCT FROM 'wrong' AS is_wrong
     FROM (SELECT * FROM bronze_rows UNION ALL BY NAME SELECT * FROM valid))
 SELECT manufacturer, year_month, count(*) FILTER (is_wrong) AS withdrawn_count,
@@ -118,10 +119,9 @@ def load_rollback(spark: SparkSession, folder: str) -> DataFrame:
     before = lake.serving.read().select(*key, F.col("quantity").alias("quantity_before"))
     withdraw_loads(lake, wrong)
     after = lake.serving.read().toDF(*key, "quantity_after", "share_after")
-    remaining = as_served(lake.catalog.read(SILVER_TABLE))
-    sides = [withdrawn.withColumn("is_gone", F.lit(True)), remaining.withColumn("is_gone", F.lit(False))]
+    remaining = as_served(lake.catalog.read(SILVER_TABLE)).withColumn("is_gone", F.lit(False))
     return (
-        stack([*sides, before, after])
+        stack([withdrawn.withColumn("is_gone", F.lit(True)), remaining, before, after])
         .groupBy(*key)
         .agg(
             F.count_if("is_gone").alias("withdrawn_count"),
@@ -149,7 +149,8 @@ refused AS (
 offered AS (
     SELECT time, make, year || '-' || lpad(month::VARCHAR, 2, '0') AS month, quantity, ingested_at
     FROM bronze
-    UNION ALL SELECT time, manufacturer, year_month, quantity, '-infinity' FROM cycles, serving_rows),
+    UNION ALL SELECT time, manufacturer, year_month, quantity, '-infinity'
+    FROM cycles, serving_rows),
 stored AS (
     SELECT time, unnest(['bronze', 'silver']) AS store, quantity AS units FROM bronze
     UNION ALL SELECT time, 'gold', sum(quantity) FROM bronze GROUP BY time, year, make
@@ -179,7 +180,8 @@ def lake_cycle(
 
     def after_cycle(time: dt.datetime) -> DataFrame:
         run_cycle(lake, lake.landing, time, delete=lake.folder.remove)
-        return materialize(store_totals(lake).select(F.lit(f"{time:%Y%m%d}").alias("cycle_date"), "*"))
+        cycle_date = F.lit(f"{time:%Y%m%d}").alias("cycle_date")
+        return materialize(store_totals(lake).select(cycle_date, "*"))
 
     return stack(map(after_cycle, times))
 

@@ -124,8 +124,8 @@ def test_a_former_bronze_is_imported_once_with_the_times_in_its_names(spark, tmp
     def former_files():
         return {path: path.stat().st_mtime_ns for path in tmp_path.rglob("*")}
 
-    for name, quantity in [("a_20240310_023000", 1), ("b_20240310_010000", 9), ("c_20240310_990000", 5)]:
-        write_foreign(str(tmp_path), "20240310", name, quantity)
+    for time, quantity in [("023000", 1), ("010000", 9), ("990000", 5)]:
+        write_foreign(str(tmp_path), "20240310", f"sales_20240310_{time}", quantity)
     lake, before = Sandbox(spark), former_files()
     for _ in range(2):
         import_bronze(lake, str(tmp_path))
