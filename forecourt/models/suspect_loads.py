@@ -6,6 +6,7 @@ this explains, so one odd row in a small load is tolerated but a shifted column
 """
 
 import math
+from collections.abc import Sequence
 from dataclasses import dataclass
 
 from pyspark.sql import Column, DataFrame
@@ -59,11 +60,17 @@ def fit(bronze: DataFrame, years: range = DEFAULT_YEARS) -> LoadModel:
     return LoadModel(brands, markets, materialize(norms), years)
 
 
-def score(model: LoadModel, accepted: DataFrame, false_alarm_rate: float = 0.001) -> DataFrame:
+def score(
+    model: LoadModel,
+    accepted: DataFrame,
+    false_alarm_rate: float = 0.001,
+    excused: Sequence[str] = (),
+) -> DataFrame:
     """One row per ``load_id``: its ``suspicion``, the ``sign`` behind it and ``is_suspect``.
 
     Suspicion is minus the logarithm of Chernoff's bound on the chance that a normal load of this
     size shows the sign so often. A load without an unusually frequent sign has 0 and no sign.
+    The ``excused`` signs are not held against a load.
     """
     rate, usual = F.col("hits") / F.col("rows"), F.col("usual_rate")
     surprise_per_row = rate * F.log(rate / usual) + F.coalesce(
@@ -81,7 +88,7 @@ def score(model: LoadModel, accepted: DataFrame, false_alarm_rate: float = 0.001
         _sign_counts(accepted, "load_id", model.brands, model.markets, model.years, own_rows=0)
         .join(model.norms, "sign", "left")
         .groupBy("load_id", F.col("rows").alias("valid_rows"))
-        .agg(F.max(F.when(rate > usual, finding)).alias("worst"))
+        .agg(F.max(F.when((rate > usual) & ~F.col("sign").isin(*excused), finding)).alias("worst"))
         .select("load_id", "valid_rows", "worst.*")
         .fillna({"suspicion": 0.0})
         .withColumn("is_suspect", F.col("suspicion") > threshold)

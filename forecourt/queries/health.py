@@ -122,6 +122,18 @@ def suspect_load_detection(spark: SparkSession, folder: str) -> DataFrame:
     return suspect_loads.score(model, gate.accepted(gate.judge(snapshot.feed())))
 
 
+def audited_load_screening(spark: SparkSession, folder: str) -> DataFrame:
+    """Each audited load's suspicion beside its verdict, which the model never sees.
+
+    Auditors accept loads without shares, so these are not held against a load.
+    """
+    snapshot = Snapshot(spark, folder)
+    model = suspect_loads.fit(snapshot.bronze())
+    accepted = gate.accepted(gate.judge(snapshot.audited_feed()))
+    scores = suspect_loads.score(model, accepted, excused=["missing_share"])
+    return scores.join(snapshot.audited_loads().select("load_id", "verdict"), "load_id")
+
+
 SERVING_DRIFT_SQL = f"""
 WITH {WINNERS_SQL}
 SELECT manufacturer, year_month,

@@ -9,6 +9,7 @@ from pyspark.sql import functions as F
 from forecourt.models import forecast, imputation, segments, survival, suspect_loads
 from forecourt.operators import gate
 from forecourt.operators.figures import monthly_figures
+from forecourt.queries.health import audited_load_screening
 from forecourt.sources.snapshot import Snapshot
 from tests.support import assert_same_rows, rows, sales
 
@@ -136,6 +137,12 @@ def test_spoilt_loads_are_flagged_for_the_right_sign_and_others_are_not(snapshot
             assert np.mean([verdict.is_suspect for verdict in verdicts]) <= 0.01
 
 
+def test_suspect_loads_are_mostly_those_that_auditors_call_wrong(snapshot):
+    loads = audited_load_screening(snapshot.spark, snapshot.location).toPandas()
+    flagged = loads.groupby("verdict").is_suspect.mean()
+    assert flagged["wrong"] >= 0.7 and flagged["sound"] <= 0.02
+
+
 def test_without_a_history_no_load_is_suspect(spark):
     load = sales(spark, [(1, 99, "A", 0, -5.0)]).withColumn("load_id", F.lit(1))
     scores = suspect_loads.score(suspect_loads.fit(sales(spark, [])), load)
