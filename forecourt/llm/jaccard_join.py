@@ -3,10 +3,10 @@
 1. Sets that share too few sketch blocks with all the corpus together can have no partner.
 2. The others collapse into one node per distinct set. Each offers its ``reach + 1`` rarest blocks,
    which two linked nodes are sure to have one of in common (see ``parity_sketch``).
-3. Each block's most typical node is verified against the block's other nodes. This ties a group of
-   near copies together with a number of comparisons in proportion to its size.
-4. Nodes of one block that are still in different components are compared by Hamming distance, tile
-   by tile, and verified if they are close. No link that could change a component is skipped.
+3. Each block's most typical node leads it, and is verified against the nodes that follow it in any
+   block. This ties a group of near copies together with comparisons in proportion to its size.
+4. A leader's followers that are still in different components are compared by Hamming distance,
+   tile by tile, and verified if they are close. No link that could change a component is skipped.
 """
 
 from collections.abc import Iterable, Iterator
@@ -20,14 +20,14 @@ from forecourt.llm.arrays import shingle_set
 from forecourt.llm.expressions import document_key, indices, text_bytes
 from forecourt.llm.parity_sketch import FOLDED_WORDS, Similarity, folded
 from forecourt.llm.shared_keys import count_shared_keys
-from forecourt.llm.steps import arrow_function, in_chunks, spare_name, store
+from forecourt.llm.steps import arrow_function, in_chunks, spare_name, spread_work, store
 from forecourt.operators.components import connected_components
 from forecourt.operators.joins import attach
 
 # Coarse sketches screen all documents cheaply. Fine ones keep shared passages from making pairs.
 _COARSE, _FINE = 2, 16
 _TEXT_BYTES_PER_SLOT = 1 << 22
-_TILE_NODES = 1024
+_TILE_NODES = 512
 _LINKS_PER_TASK = 1 << 20
 
 
@@ -107,20 +107,20 @@ def _link(nodes: DataFrame, similarity: Similarity) -> DataFrame:
     followers = store(
         attach(offers, leaders, ["block"], "inner")
         .where(F.col("node") != F.col("leader"))
-        .select("block", "node", "leader")
+        .select("node", "leader")
+        .distinct()
     )
-    stars = followers.select("node", F.col("leader").alias("other"))
-    roots = _components(_verified(stars, nodes, similarity))
+    roots = _components(_verified(followers.toDF("node", "other"), nodes, similarity))
 
-    contested = store(_in_contested_blocks(_with_component(followers.drop("leader"), roots), nodes))
-    if contested.isEmpty():
+    divided = store(_in_divided_groups(_with_component(followers, roots), nodes))
+    if divided.isEmpty():
         return roots
-    bridges = _verified(_close_pairs(contested, similarity), nodes, similarity)
+    bridges = _verified(_close_pairs(divided, similarity), nodes, similarity)
     return _components(bridges.union(roots))
 
 
 def _rarest_blocks(nodes: DataFrame, similarity: Similarity) -> DataFrame:
-    """The shared ones among each sketch's ``reach + 1`` rarest blocks, and how many are ``unique``."""
+    """Of each sketch's ``reach + 1`` rarest blocks: the shared ones, and the ``unique`` count."""
     sketches = arrow_function(
         lambda shingles: similarity.sketches(np.frombuffer(shingles, np.uint64), _FINE),
         "array<struct<reach: int, blocks: array<long>>>",
@@ -143,15 +143,16 @@ def _rarest_blocks(nodes: DataFrame, similarity: Similarity) -> DataFrame:
     )
 
 
-def _in_contested_blocks(members: DataFrame, nodes: DataFrame) -> DataFrame:
-    """The members of blocks with several components, each with its ``size`` and folded ``sketch``.
+def _in_divided_groups(followers: DataFrame, nodes: DataFrame) -> DataFrame:
+    """The followers of leaders that have them in several components, with ``size`` and ``sketch``.
 
-    Each also learns its block's largest component, ``main``, and how many nodes are in and outside.
+    Each also learns its group's largest component, ``main``, and the numbers of all ``members`` and
+    of the ``outsiders`` to that component.
     """
-    blocks = (
-        members.groupBy("block", "component")
+    groups = (
+        followers.groupBy("leader", "component")
         .count()
-        .groupBy("block")
+        .groupBy("leader")
         .agg(
             F.max(F.struct("count", "component"))["component"].alias("main"),
             F.sum("count").alias("members"),
@@ -164,39 +165,38 @@ def _in_contested_blocks(members: DataFrame, nodes: DataFrame) -> DataFrame:
         (F.length("shingles") / 8).cast("long").alias("size"),
         arrow_function(folded, "array<long>")("shingles").alias("sketch"),
     )
-    return attach(members, blocks, ["block"], "inner").join(sketches, "node")
+    return attach(followers, groups, ["leader"], "inner").join(sketches, "node")
 
 
-def _close_pairs(contested: DataFrame, similarity: Similarity) -> DataFrame:
-    """The pairs across the components of a block that their sizes and sketches do not rule out.
+def _close_pairs(divided: DataFrame, similarity: Similarity) -> DataFrame:
+    """The pairs across the components of a group that their sizes and sketches do not rule out.
 
-    Each has a node outside the block's main component. Those outsiders and all members are laid out
+    Each has a node outside the group's main component. Those outsiders and all members are laid out
     as a grid, so that a tile has a bounded number of both.
     """
+    # As columns that cannot be null, a sketch's words are compared in one short, compiled loop.
+    words = {f"word{at}": F.coalesce(F.get("sketch", at), F.lit(0)) for at in range(FOLDED_WORDS)}
+    tile = ["leader", "outsiders", "members"]
 
     def tiled(rows: DataFrame, along: str, across: str) -> DataFrame:
         own, other = (F.ceil(F.col(side) / _TILE_NODES).cast("int") for side in (along, across))
-        placed = rows.withColumn(along, F.pmod(F.hash("node"), own))
-        return placed.withColumn(across, F.explode(indices(other)))
+        placed = rows.withColumns({along: F.pmod(F.xxhash64("node"), own), **words})
+        return placed.withColumn(across, F.explode(indices(other))).transform(spread_work, *tile)
 
     def both(name: str) -> tuple[Column, Column]:
         return F.col(f"a.{name}"), F.col(f"b.{name}")
 
-    outsiders = tiled(contested.where(F.col("component") != F.col("main")), "outsiders", "members")
-    members = tiled(contested, "members", "outsiders")
-    sizes, (first, second), (own, other) = both("size"), both("sketch"), both("component")
-    distance = sum(
-        F.bit_count(F.get(first, word).bitwiseXOR(F.get(second, word)))
-        for word in range(FOLDED_WORDS)
-    )
-    percent = similarity.percent
+    outsiders = tiled(divided.where(F.col("component") != F.col("main")), "outsiders", "members")
+    sizes, (own, other), percent = both("size"), both("component"), similarity.percent
+    distance = sum(F.bit_count(first.bitwiseXOR(second)) for first, second in map(both, words))
     return (
         outsiders.alias("a")
-        .join(members.alias("b"), ["block", "outsiders", "members"])
+        .join(tiled(divided, "members", "outsiders").alias("b"), tile)
         .where((other == F.col("b.main")) | (own < other))
         .where(100 * F.least(*sizes) >= percent * F.greatest(*sizes))
         .where((100 + percent) * distance <= (100 - percent) * sum(sizes))
         .select("a.node", F.col("b.node").alias("other"))
+        .distinct()
     )
 
 
@@ -204,7 +204,7 @@ def _verified(pairs: DataFrame, nodes: DataFrame, similarity: Similarity) -> Dat
     """The pairs of ``node`` and ``other`` whose sets really link."""
     others = nodes.select(F.col("node").alias("other"), F.col("shingles").alias("others"))
     links = arrow_function(similarity.links, "boolean")
-    with_sets = pairs.distinct().join(nodes.select("node", "shingles"), "node").join(others, "other")
+    with_sets = pairs.join(nodes.select("node", "shingles"), "node").join(others, "other")
     return with_sets.where(links("shingles", "others")).select("node", "other")
 
 
