@@ -9,15 +9,7 @@ from dataclasses import dataclass
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from forecourt.llm.expressions import (
-    WORD,
-    document_key,
-    indices,
-    let,
-    whole_text,
-    without_lines,
-    words,
-)
+from forecourt.llm.expressions import WORD, document_key, let, whole_text, without_lines, words
 from forecourt.llm.steps import store, with_derived, with_facts
 from forecourt.operators.joins import attach
 
@@ -159,6 +151,21 @@ def _words_in_repeats(text_words: Column, width: int) -> Column:
         by_sorting = let(let(F.sort_array(placed), repeated_starts), covered)
         return F.when(_repeat_count(windows) > 0, by_sorting).otherwise(0)
 
-    starts = indices(F.size(text_words) - width + 1)
-    windows = F.transform(starts, lambda s: F.array_join(F.slice(text_words, s + 1, width), " "))
-    return let(windows, count)
+    return let(_window_hashes(text_words, width), count)
+
+
+def _window_hashes(text_words: Column, width: int) -> Column:
+    """A hash of each run of ``width`` words, made from those of two runs of half the width.
+
+    A slice copies its whole array, so taking one per window would be quadratic.
+    """
+    if width == 1:
+        return text_words
+    shift = width // 2
+
+    def pair_up(halves: Column) -> Column:
+        count = F.greatest(F.size(halves) - shift, F.lit(0))
+        first, second = F.slice(halves, 1, count), F.slice(halves, shift + 1, count)
+        return F.zip_with(first, second, lambda a, b: F.xxhash64(a, b))
+
+    return let(_window_hashes(text_words, width - shift), pair_up)
