@@ -14,11 +14,11 @@ from pyspark.sql import functions as F
 from pyspark.sql.pandas.types import from_arrow_schema
 
 from forecourt.llm.bin_completion import complete_bins
-from forecourt.llm.expressions import whole_text
-from forecourt.llm.steps import in_chunks, records, spare_name, store, with_facts
+from forecourt.llm.expressions import text_bytes
+from forecourt.llm.steps import in_chunks, records, spare_name, spread_work, store, with_facts
 from forecourt.llm.token_ids import ID_TYPE, Encoder
 
-_TOKENS_AT_ONCE = 1 << 20
+_BYTES_AT_ONCE, _TOKENS_AT_ONCE = 1 << 25, 1 << 20
 _LONG = pa.int64()
 _PIECES = pa.schema(
     {"doc_id": _LONG, "piece": pa.int32(), "start": _LONG, "length": _LONG, "ids": pa.binary()}
@@ -37,7 +37,7 @@ def cut_pieces(docs: DataFrame, tokenizer_path: str, capacity: int, end_id: int)
     just the end id. Other columns are ignored, and an empty table gives no rows.
     """
     definition = docs.sparkSession.sparkContext.broadcast(Path(tokenizer_path).read_text("utf-8"))
-    texts = docs.select(F.col("doc_id").cast("long"), whole_text().alias("text"))
+    texts = docs.select(F.col("doc_id").cast("long"), text_bytes().alias("text"))
     return texts.mapInArrow(partial(_cut, definition, capacity, end_id), from_arrow_schema(_PIECES))
 
 
@@ -61,12 +61,8 @@ def pack_pieces(
         return _place(group, capacity, max_steps)
 
     dealt = short.withColumn("group", F.pmod(F.xxhash64("key"), F.lit(groups)))
-    # Few bytes mean much work here, so the partitions are not left to be merged by size.
-    places = (
-        dealt.repartition(min(groups, _task_count(pieces)), "group")
-        .groupBy("group")
-        .applyInArrow(place, from_arrow_schema(_PLACES))
-    )
+    grouped = spread_work(dealt, "group").groupBy("group")
+    places = grouped.applyInArrow(place, from_arrow_schema(_PLACES))
     return with_facts(
         numbered,
         number,
@@ -85,21 +81,19 @@ def join_sequences(packed: DataFrame) -> DataFrame:
     return packed.groupBy("sequence_id").agg(ids.alias("ids"), pieces["offset"].alias("offsets"))
 
 
-def _task_count(rows: DataFrame) -> int:
-    return int(rows.sparkSession.conf.get("spark.sql.shuffle.partitions"))
-
-
 def _cut(
     definition: Broadcast, capacity: int, end_id: int, batches: Iterable[pa.RecordBatch]
 ) -> Iterator[pa.RecordBatch]:
     def pieces() -> Iterator[tuple]:
-        encoder, width, end_mark = None, ID_TYPE.itemsize, np.array(end_id, ID_TYPE).tobytes()
-        for doc_id, text in records(batches):
+        encoder = None
+        for rows in in_chunks(records(batches), lambda row: 100 + len(row[1]), _BYTES_AT_ONCE):
             encoder = encoder or Encoder(definition.value)
-            ids = encoder.encode(text) + end_mark
-            cuts = [0, *reversed(range(len(ids) // width, 0, -capacity))]
-            for piece, (start, end) in enumerate(pairwise(cuts)):
-                yield doc_id, piece, start, end - start, ids[start * width : end * width]
+            doc_ids, texts = zip(*rows)
+            for doc_id, text_ids in zip(doc_ids, encoder.encode(texts)):
+                ids = np.append(text_ids, end_id).astype(ID_TYPE)
+                cuts = [0, *reversed(range(len(ids), 0, -capacity))]
+                for piece, (start, end) in enumerate(pairwise(cuts)):
+                    yield doc_id, piece, start, end - start, ids[start:end].tobytes()
 
     for chunk in in_chunks(pieces(), lambda piece: piece[3], _TOKENS_AT_ONCE):
         yield pa.record_batch(list(zip(*chunk)), schema=_PIECES)

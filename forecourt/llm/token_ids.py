@@ -2,61 +2,79 @@
 
 import json
 import re
+from collections.abc import Iterator
+from itertools import pairwise
 
 import numpy as np
-from tokenizers import Tokenizer
+import pyarrow as pa
+from tokenizers import Tokenizer, pre_tokenizers
 
-from forecourt.llm.steps import in_chunks
+from forecourt.llm.steps import packed
 
 ID_TYPE = np.dtype("<u4")
 
-_SPACE_BEFORE_WORD = re.compile(r" (?=\w)")
-_CHARS_AT_ONCE = 1 << 12
-_MEMORY_BYTES, _BYTES_PER_ENTRY = 128 << 20, 160
+_WORDS_AT_ONCE = 32
+# The bytes that no white space in UTF-8, and no special token, starts with.
+_STARTS_WORD = np.array([byte > 0x20 and byte not in b"<\xc2\xe1\xe2\xe3" for byte in range(256)])
 
 
 class Encoder:
     """Encodes texts without adding special tokens, given the JSON of a tokenizer.
 
     Byte-level BPE never merges across a space that comes before a word. Its texts are therefore cut
-    there, and the ids of the parts are remembered, within a bound on memory. Any other tokenizer
-    sees each text whole.
+    there, and only the distinct parts are encoded. Any other tokenizer sees each text whole.
     """
 
     def __init__(self, definition: str):
         self._tokenizer = Tokenizer.from_str(definition)
         self._tokenizer.no_truncation()
         self._tokenizer.no_padding()
-        self._known: dict[str, bytes] = {}
-        self._memory = 0
         settings = json.loads(definition)
         self._token_bytes = _token_bytes(settings) if _ends_tokens_at_spaces(settings) else None
 
-    def encode(self, text: str) -> bytes:
-        """A text's ids, as little-endian unsigned 32-bit integers."""
-        if self._token_bytes is None:
-            return self._ids(text).tobytes()
-        if self._memory > _MEMORY_BYTES:
-            self._known, self._memory = {}, 0
-        first, *words = _SPACE_BEFORE_WORD.split(text)
-        for new in in_chunks(set(words).difference(self._known), len, _CHARS_AT_ONCE):
-            self._learn(new)
-        return self._ids(first).tobytes() + b"".join(map(self._known.__getitem__, words))
-
-    def _learn(self, words: list[str]) -> None:
-        """Encode words as one text, each after a space, and cut the ids by counting bytes."""
-        ids = self._ids(" " + " ".join(words))
-        word_ends = np.cumsum([1 + len(word.encode()) for word in words])
-        counts = self._token_bytes[ids].cumsum().searchsorted(word_ends) + 1
-        ends, data = (counts * ID_TYPE.itemsize).tolist(), ids.tobytes()
-        self._known.update(zip(words, [data[start:end] for start, end in zip([0, *ends], ends)]))
-        self._memory += _BYTES_PER_ENTRY * len(words) + int(word_ends[-1]) + len(data)
-
-    def _ids(self, text: str) -> np.ndarray:
-        (encoding,) = self._tokenizer.encode_batch_fast([text], add_special_tokens=False)
+    def encode(self, texts: list[bytes]) -> Iterator[np.ndarray]:
+        """The ids of each UTF-8 text. The more texts come at once, the more words they share."""
+        if self._token_bytes is None or not any(texts):
+            yield from map(self._ids, texts)
+            return
+        words, firsts = _numbered_words(texts)
+        ids_of_words = self._ids_of_words(words.dictionary.to_pylist())
+        for first, end in pairwise(firsts):
+            yield ids_of_words.take(words.indices[first:end]).values.to_numpy()
+
+    def _ids_of_words(self, words: list[bytes]) -> pa.ListArray:
+        """Encode words in runs, where spaces keep them apart, and cut the ids by counting bytes."""
+        data, edges, is_cut = _joined(words)
+        starts_run = ~is_cut[edges]
+        starts_run[::_WORDS_AT_ONCE] = True
+        runs = [self._ids(data[start:end].tobytes()) for start, end in pairwise(edges[starts_run])]
+        ids = np.concatenate(runs)
+        bytes_so_far = self._token_bytes[ids].cumsum()
+        return pa.ListArray.from_arrays(bytes_so_far.searchsorted(edges, "right"), ids)
+
+    def _ids(self, text: bytes) -> np.ndarray:
+        (encoding,) = self._tokenizer.encode_batch_fast([text.decode()], add_special_tokens=False)
         return np.array(encoding.ids, ID_TYPE)
 
 
+def _joined(texts: list[bytes]) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+    """The texts' bytes in a row, the edges between them, and a mask of the spaces before words."""
+    data, edges = np.frombuffer(b"".join(texts), np.uint8), np.cumsum([0, *map(len, texts)])
+    is_cut = np.zeros(len(data) + 1, bool)
+    np.equal(data[:-1], ord(" "), out=is_cut[:-2])
+    is_cut[:-2] &= _STARTS_WORD[data[1:]]
+    is_cut[edges - 1] = False
+    return data, edges, is_cut
+
+
+def _numbered_words(texts: list[bytes]) -> tuple[pa.DictionaryArray, list[int]]:
+    """All words of the texts, each with the space before it, and where each text's words begin."""
+    data, edges, is_cut = _joined(texts)
+    is_cut[edges] = True
+    starts = np.flatnonzero(is_cut[:-1])
+    return packed(data, starts).dictionary_encode(), starts.searchsorted(edges).tolist()
+
+
 def _ends_tokens_at_spaces(settings: dict) -> bool:
     splitter = settings["pre_tokenizer"] or {}
     return (
@@ -64,6 +82,7 @@ def _ends_tokens_at_spaces(settings: dict) -> bool:
         and splitter.get("type") == "ByteLevel"
         and splitter.get("use_regex", True)
         and not splitter["add_prefix_space"]
+        and all(byte in settings["model"]["vocab"] for byte in pre_tokenizers.ByteLevel.alphabet())
         and not any(map(settings["model"].get, ("continuing_subword_prefix", "end_of_word_suffix")))
         and all(
             re.fullmatch(r"<\S*>", token["content"]) and not (token["lstrip"] or token["rstrip"])

@@ -17,7 +17,7 @@ from forecourt.llm.token_ids import Encoder
 from tests.llm.support import by_id, documents, odd_rows, prose
 
 AWKWARD = [" ", "  ", "\n", "\t", " ", " ", "\x1c", "'s", "'", "the", "é", "😀", "_", "12"]
-AWKWARD += ["<|endoftext|>", "<", ".", "́", "字", "\0"]
+AWKWARD += ["<|endoftext|>", "<", ".", " the", " é", "́", "字", "\0"]
 
 
 @pytest.fixture(scope="module")
@@ -31,7 +31,8 @@ def encoder(tokenizer):
 
 
 def id_bytes(tokenizer, text, *more):
-    return np.array([*tokenizer.encode(text or "", add_special_tokens=False).ids, *more], "<u4").tobytes()
+    ids = tokenizer.encode(text or "", add_special_tokens=False).ids
+    return np.array([*ids, *more], "<u4").tobytes()
 
 
 def fewest_bins(sizes, capacity):
@@ -39,7 +40,10 @@ def fewest_bins(sizes, capacity):
     def fewest(placed, loads):
         if placed == len(sizes):
             return len(loads)
-        choices = [(*loads[:at], load + sizes[placed], *loads[at + 1 :]) for at, load in enumerate((*loads, 0))]
+        choices = [
+            (*loads[:at], load + sizes[placed], *loads[at + 1 :])
+            for at, load in enumerate((*loads, 0))
+        ]
         return min(fewest(placed + 1, tuple(sorted(c))) for c in choices if max(c) <= capacity)
 
     return fewest(0, ())
@@ -72,15 +76,17 @@ def test_the_search_beats_best_fit_and_falls_back_on_it():
 
 
 @settings(max_examples=500, deadline=None)
-@given(st.lists(st.sampled_from(AWKWARD) | st.text(max_size=3), max_size=14).map("".join))
-def test_encoding_by_words_gives_the_tokenizers_ids(tokenizer, encoder, text):
-    assert encoder.encode(text) == id_bytes(tokenizer, text)
+@given(st.lists(st.lists(st.sampled_from(AWKWARD) | st.text(max_size=3)).map("".join), max_size=4))
+def test_encoding_by_words_gives_the_tokenizers_ids(tokenizer, encoder, texts):
+    encoded = encoder.encode([text.encode() for text in texts])
+    assert [ids.tobytes() for ids in encoded] == [id_bytes(tokenizer, text) for text in texts]
 
 
 def test_a_tokenizer_that_may_merge_across_spaces_sees_whole_texts(tokenizer):
     other = Tokenizer.from_str(tokenizer.to_str())
     other.normalizer = normalizers.Replace("a b", "c")
-    assert Encoder(other.to_str()).encode("a b a d") == id_bytes(other, "a b a d")
+    (ids,) = Encoder(other.to_str()).encode([b"a b a d"])
+    assert ids.tobytes() == id_bytes(other, "a b a d")
 
 
 def test_sequences_hold_every_token_of_odd_rows_once(spark, tokenizer):
@@ -98,7 +104,8 @@ def test_sequences_hold_every_token_of_odd_rows_once(spark, tokenizer):
             expected[doc_id, piece, start, end - start, ids[4 * start : 4 * end], piece] += 1
     assert Counter((*row[:4], bytes(row.ids), row["_number"]) for row in found) == expected
     assert {row.sequence_id: bytes(row.ids) for row in join_sequences(packed).collect()} == {
-        number: b"".join(piece.ids for piece in of) for number, of in sequences_of(found, 64).items()
+        number: b"".join(piece.ids for piece in members)
+        for number, members in sequences_of(found, 64).items()
     }
 
 
@@ -111,7 +118,8 @@ def test_the_query_packs_all_ids_nearly_without_waste(spark, data_dir, tokenizer
     ids = {doc_id: id_bytes(tokenizer, text, 0) for doc_id, text in texts.items()}
     pieces = queries.packed_pieces(spark, f"{data_dir}/sf0.001").collect()
     for piece in pieces:
-        assert piece.ids_crc32 == zlib.crc32(ids[piece.doc_id][4 * piece.start :][: 4 * piece.length])
+        from_start = ids[piece.doc_id][4 * piece.start :]
+        assert piece.ids_crc32 == zlib.crc32(from_start[: 4 * piece.length])
     total = sum(piece.length for piece in pieces)
     assert total == sum(map(len, ids.values())) // 4
     assert len(sequences_of(pieces, 2048)) <= total / 2048 + 2
