@@ -1,7 +1,7 @@
 """Tell each owner how many of its keys occur elsewhere too, for hundreds of keys per document.
 
 Most keys are unique, and a row for each would cost far more than the documents themselves. So tasks
-shuffle their keys as packed arrays, one per slot of the key space.
+shuffle their keys as packed arrays, one per slot of the key space, and their counts likewise.
 """
 
 from collections.abc import Callable, Iterable, Iterator
@@ -16,7 +16,9 @@ from forecourt.llm.arrays import repeated, run_starts, slots
 from forecourt.llm.steps import in_chunks, packed, records, unpacked
 
 _KEYS_AT_ONCE = 1 << 20
+_SLOTS_PER_OWNER_GROUP = 4
 _POSTINGS = "slot long, tags binary, owners binary, settled binary"
+_TALLIES = "group long, owners binary, counts binary"
 
 
 def count_shared_keys(
@@ -29,8 +31,9 @@ def count_shared_keys(
     Within a slot, keys are told apart by 32 bits, which rarely counts one too many.
     """
     postings = rows.mapInArrow(partial(_postings, keys_of, slot_count), _POSTINGS)
-    tallies = postings.groupBy("slot").applyInArrow(_tally, "owner long, shared long")
-    return tallies.groupBy("owner").agg(F.sum("shared").alias("shared"))
+    group_count = 1 + slot_count // _SLOTS_PER_OWNER_GROUP
+    tallies = postings.groupBy("slot").applyInArrow(lambda of: _tally(of, group_count), _TALLIES)
+    return tallies.groupBy("group").applyInArrow(_totals, "owner long, shared long")
 
 
 def _postings(
@@ -65,7 +68,19 @@ def _by_slot(gathered: list[tuple[int, np.ndarray]], slot_count: int) -> pa.Reco
     )
 
 
-def _tally(slot: pa.Table) -> pa.Table:
-    sharing = unpacked(slot["owners"], np.int64)[repeated(unpacked(slot["tags"], np.uint32))]
-    owners = np.concatenate([sharing, unpacked(slot["settled"], np.int64)])
-    return pa.table(list(np.unique(owners, return_counts=True)), ["owner", "shared"])
+def _tally(slot: pa.Table, group_count: int) -> pa.Table:
+    """Each owner's number of shared keys in a slot, packed by groups of owners."""
+    sharing = unpacked(slot["owners"], np.uint64)[repeated(unpacked(slot["tags"], np.uint32))]
+    settled = unpacked(slot["settled"], np.uint64)
+    owners, counts = np.unique(np.concatenate([sharing, settled]), return_counts=True)
+    group = slots(owners, group_count).astype(np.int64)
+    starts = run_starts(group)
+    return pa.table(
+        {"group": group[starts], "owners": packed(owners, starts), "counts": packed(counts, starts)}
+    )
+
+
+def _totals(group: pa.Table) -> pa.Table:
+    owners, of_entry = np.unique(unpacked(group["owners"], np.int64), return_inverse=True)
+    shared = np.bincount(of_entry, unpacked(group["counts"], np.int64)).astype(np.int64)
+    return pa.table({"owner": owners, "shared": shared})
