@@ -41,7 +41,7 @@ def list_files(spark: SparkSession, location: str) -> DataFrame:
 
 def read_listed(files: DataFrame) -> DataFrame:
     """The raw rows of some of the files that :func:`list_files` gave."""
-    return raw_rows(_read_texts(files, lineSep="\n"))
+    return raw_rows(_read_texts(files.sparkSession, _paths(files), lineSep="\n"))
 
 
 def stream_lines(spark: SparkSession, location: str, bytes_per_batch: int) -> DataFrame:
@@ -65,8 +65,8 @@ def raw_rows(lines: DataFrame) -> DataFrame:
     )
     bound = lines.join(heads, "path").where(F.col("text") != header_line).select("load", "text")
     records = bound.union(heads.select("load", F.explode(F.array_repeat(header_line, "repeats"))))
-    if not (others := files.where(~is_linewise)).isEmpty():
-        records = records.union(_records_of_whole_files(others))
+    if others := _paths(files.where(~is_linewise)):
+        records = records.union(_records_of_whole_files(lines.sparkSession, others))
     return _bind(records.where(~csv_text.is_blank(F.col("text"))))
 
 
@@ -80,11 +80,14 @@ def _with_origin(texts: DataFrame) -> DataFrame:
     return texts.select(*_identity(), in_first_block, F.col("value").alias("text"))
 
 
-def _read_texts(files: DataFrame, **options) -> DataFrame:
-    """Read the files of a table. Spark keeps the listing of any scan in one place, as done here."""
-    paths = [literal_path(unquote(path)) for (path,) in files.select("path").collect()]
-    with listing_by_cores(files.sparkSession):
-        return _with_origin(files.sparkSession.read.text(paths, **options))
+def _paths(files: DataFrame) -> list[str]:
+    """The paths in a table of files. Spark holds such a list in one place for any scan."""
+    return [literal_path(unquote(path)) for (path,) in files.select("path").collect()]
+
+
+def _read_texts(spark: SparkSession, paths: list[str], **options) -> DataFrame:
+    with listing_by_cores(spark):
+        return _with_origin(spark.read.text(paths, **options))
 
 
 def _survey(lines: DataFrame) -> DataFrame:
@@ -114,10 +117,10 @@ def _survey(lines: DataFrame) -> DataFrame:
     )
 
 
-def _records_of_whole_files(files: DataFrame) -> DataFrame:
+def _records_of_whole_files(spark: SparkSession, paths: list[str]) -> DataFrame:
     text = csv_text.without_preamble(F.col("text"))
     return (
-        _read_texts(files, wholetext=True)
+        _read_texts(spark, paths, wholetext=True)
         .withColumn("header", csv_text.values(csv_text.first_record(text)))
         .select(_load().alias("load"), "text")
         .select("load", F.posexplode(csv_text.records(text)).alias("position", "text"))
