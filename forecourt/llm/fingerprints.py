@@ -72,6 +72,7 @@ def fingerprint_documents(docs: DataFrame, minhash: MinHash = MinHash()) -> Data
     """Add each document's ``fingerprint``, without a shuffle.
 
     It depends on the whole text and nothing else, so equal texts and repeated rows get equal ones,
-    whatever their ids. A null text counts as empty. An empty table stays empty.
+    whatever their ids. A null text counts as empty. An empty table stays empty. A column named
+    ``fingerprint`` is replaced, and all others stay.
     """
     return docs.withColumn("fingerprint", minhash.fingerprint(F.col("text")))

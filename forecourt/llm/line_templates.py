@@ -46,7 +46,7 @@ def drop_template_lines(docs: DataFrame, tree: TemplateTree = TemplateTree()) ->
     All rows are returned, even if no line is left. Equal texts count as one document, so copies
     and repeated rows do not erase each other, and all get the same result. Ids may be null. Null
     and empty texts and blank lines stay as they are. Texts and lines of any length are parsed
-    whole. An empty table stays empty.
+    whole. An empty table stays empty. Other columns stay, unless named like the added one.
     """
     lines = store(_with_templates(_lines_of_busy_leaves(docs, tree), tree))
     documents = F.col("documents")

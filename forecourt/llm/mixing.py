@@ -64,7 +64,8 @@ def mix_sources(
     Documents without tokens, such as null and empty texts, are never drawn; long ones are drawn
     whole. Null is a node name like any other, and ids may be null. Rows with the same id and text
     all count and tie in the order, so they are drawn together. An empty table gives no rows. The
-    result does not depend on how the input is partitioned.
+    result does not depend on how the input is partitioned. Columns named like the added ones are
+    replaced, and all others stay.
     """
     size = F.size(words(whole_text())) if tokens is None else F.greatest(tokens, F.lit(0))
     sized = with_derived(docs, size.cast("long"), lambda value: {"n_tokens": value})

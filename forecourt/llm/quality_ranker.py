@@ -99,7 +99,8 @@ def classify_quality(
     A score depends on the whole text and on no other column, so equal texts and repeated rows tie.
     A null text counts as empty. Rows with a null id are scored but have no label. Null labels are
     ignored, and several for one id count as their majority, or as good on a tie. Without examples
-    of both kinds, all documents get the same score. An empty table gives no rows.
+    of both kinds, all documents get the same score. An empty table gives no rows. Other columns
+    of either table are ignored.
     """
     features = arrow_function(text_features, "array<double>")(text_bytes())
     described = store(docs.select("doc_id", features.alias("features")))

@@ -49,7 +49,8 @@ def apply_quality_rules(
     Equal texts count as one document of their host, so copies and repeated rows do not turn each
     other into boilerplate, and all get the same verdict. Null hosts form one host, and ids may be
     null. Null and empty texts stay as they are, have no words and fail. Texts of any length are
-    judged whole. An empty table stays empty.
+    judged whole. An empty table stays empty. Columns named like the added ones are replaced, and
+    all others stay.
     """
     key = document_key(F.col(host))
     removals = _boilerplate_by_document(docs, key, F.col(host), limits)

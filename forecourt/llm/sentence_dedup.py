@@ -66,6 +66,7 @@ def drop_repeated_sentences(docs: DataFrame, rule: SpanRule = SpanRule()) -> Dat
 
     All rows are returned, with ``n_sentences_removed``. Null and empty texts, and those too short
     for a run, stay as they are. Texts of any length are read whole. An empty table stays empty.
+    Other columns stay, unless named like the added one.
     """
     hashed = arrow_function(rule.spans, _SPANS)(whole_text())
     stored = store(docs.select(document_key().alias("key"), hashed.alias("spans")))

@@ -49,7 +49,8 @@ def drop_repeated_bytes(docs: DataFrame, length: int = 400, part_size: int = 512
 
     All rows are returned, and ids play no part, so a repeated row is a repeat like any other. Texts
     shorter than ``length`` stay as they are; a null text stays null and keeps no bytes. Texts of
-    any length are searched whole. An empty table stays empty.
+    any length are searched whole. An empty table stays empty. Other columns stay, unless named like
+    the added ones.
     """
     if length < 2:
         raise ValueError("repeats must be at least 2 bytes long")
