@@ -1,8 +1,8 @@
 """From raw documents to packed training sequences, in five stages.
 
 Each stage takes ``(spark, docs, sf_dir)`` and works on all that the one before it kept. All but the
-last return the columns that they were given, with ``n_chars`` following the text. Ids may be
-null or repeated, and texts of any length are processed whole.
+last return the columns that they were given, whatever their names, with ``n_chars`` following the
+text. Any column may hold nulls, rows may repeat, and texts of any length are processed whole.
 """
 
 import argparse
