@@ -4,4 +4,4 @@ CSV loads pass a quality gate into bronze or quarantine. Bronze is published as
 analysis, and as a keyed serving table, for lookups. Gold views answer market questions.
 """
 
-__version__ = "0.1.0"
+__version__ = "0.2.0"

@@ -209,7 +209,7 @@ class DatedStore:
         """Set a date's folder aside, and put one with its new and its remaining files in place."""
         move, live = self.folder.move, date_folder(date)
         old, new = (f"{area}/{change.name}/{live}" for area in (_RETIRED, _STAGED))
-        if not self.folder.exists(old):
+        if self.folder.exists(live) and not self.folder.exists(old):
             for staged, file in change.added.items():
                 if date_of(file) == date:
                     move(staged, f"{_STAGED}/{change.name}/{file}")

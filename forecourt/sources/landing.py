@@ -56,7 +56,7 @@ def raw_rows(lines: DataFrame) -> DataFrame:
     Each row also has its ``load_id`` and ``ingested_at``, all its ``fields`` and its file's
     ``header``, the ``absent_fields`` that the header lacks, and whether it has ``too_many_fields``.
     """
-    files = materialize(_survey(lines))
+    files = materialize(_describe_files(lines))
     is_linewise, header_line = F.col("is_linewise"), F.col("header_line")
     heads = (
         files.where(is_linewise)
@@ -90,7 +90,7 @@ def _read_texts(spark: SparkSession, paths: list[str], **options) -> DataFrame:
         return _with_origin(spark.read.text(paths, **options))
 
 
-def _survey(lines: DataFrame) -> DataFrame:
+def _describe_files(lines: DataFrame) -> DataFrame:
     """Per file: its ``header_line``, how often that ``repeats``, and whether it ``is_linewise``.
 
     It is if every line is a record, and the first is like a header: it names the year or has no
