@@ -12,7 +12,6 @@ from pyspark.sql import functions as F
 
 from forecourt.llm.expressions import document_key, indices, whole_text, words
 from forecourt.llm.steps import store, with_derived, with_facts
-from forecourt.operators.joins import attach
 
 # An epoch's order is cut into 2 ** 12 ranges, of which only one has to be sorted.
 _RANGE_BITS = 12

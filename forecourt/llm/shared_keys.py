@@ -10,7 +10,6 @@ from functools import partial
 import numpy as np
 import pyarrow as pa
 from pyspark.sql import DataFrame
-from pyspark.sql import functions as F
 
 from forecourt.llm.arrays import repeated, run_starts, slots
 from forecourt.llm.steps import in_chunks, packed, records, unpacked

@@ -13,10 +13,12 @@ The bucket of a very common anchor is sorted in parts. Each part then reports it
 by 128-bit digest, so that those which repeat only across parts are found as well.
 """
 
+from collections import defaultdict
 from collections.abc import Iterable, Iterator
 from functools import partial
 from itertools import groupby
-from operator import itemgetter
+from operator import attrgetter
+from typing import NamedTuple
 
 import numpy as np
 import pyarrow as pa
@@ -27,7 +29,15 @@ from pyspark.sql.pandas.types import from_arrow_schema
 
 from forecourt.llm.arrays import repeated, run_starts, slots
 from forecourt.llm.expressions import text_bytes
-from forecourt.llm.steps import arrow_function, packed, records, store, unpacked, with_facts
+from forecourt.llm.steps import (
+    arrow_function,
+    in_chunks,
+    packed,
+    records,
+    store,
+    unpacked,
+    with_facts,
+)
 from forecourt.llm.suffix_sort import Polynomial, sort_suffixes
 
 _SUFFIXES_AT_ONCE = 1 << 14
@@ -61,11 +71,12 @@ def drop_repeated_bytes(docs: DataFrame, length: int = 400, part_size: int = 512
     common = store(counts.where(F.col("count") > part_size).select("anchor", parts))
     slot_count = 1 + (common.agg(F.sum("parts")).first()[0] or 0)
 
-    part = F.pmod(F.xxhash64("key", "starts"), F.col("parts")).alias("part")
+    part = F.pmod(F.xxhash64("key", "starts"), F.col("parts"))
     findings = store(
         _segments_to_sort(texts, counts, anchors)
         .join(common, "anchor", "left")
-        .select("anchor", part, "lead", "segment", "key", "starts", "copies")
+        .withColumn("part", part)
+        .select(*_Segment._fields)
         .repartition("anchor", "part")
         .sortWithinPartitions("anchor", "part")
         .mapInArrow(partial(_sort_buckets, length, slot_count), from_arrow_schema(_FINDINGS))
@@ -168,59 +179,83 @@ def _segments_to_sort(texts: DataFrame, counts: DataFrame, anchors: _Anchors) ->
 def _sort_buckets(
     length: int, slot_count: int, batches: Iterable[pa.RecordBatch]
 ) -> Iterator[pa.RecordBatch]:
-    """Gather whole parts of anchors until they fill a sort. Equal segments are sorted once."""
-    segments, size = {}, 0
-    for number, (_, rows) in enumerate(groupby(records(batches), itemgetter(0, 1))):
-        for _, part, lead, segment, *owner in rows:
-            segments.setdefault((number, part is not None, lead, segment), []).append(owner)
-            size += len(segment)
-        if size >= _SORTED_BYTES_AT_ONCE:
-            yield from _findings(segments, length, slot_count)
-            segments, size = {}, 0
-    if segments:
-        yield from _findings(segments, length, slot_count)
-
-
-def _findings(segments: dict, length: int, slot_count: int) -> Iterator[pa.RecordBatch]:
-    """The repeated spans of some segments, and the distinct strings of those in split buckets."""
-    groups, is_split, leads, contents = zip(*segments)
-    owners, text = list(segments.values()), b"".join(contents)
-    offsets = np.cumsum([0, *map(len, contents)])
-    counts = np.diff(offsets) - length + 1
-    suffixes = np.arange(counts.sum()) + np.repeat(np.arange(len(counts)) * (length - 1), counts)
-    buckets = np.repeat(np.multiply(groups, length) + leads + offsets[:-1], counts) - suffixes
-    ordered, twins = sort_suffixes(np.frombuffer(text, np.uint8), suffixes, buckets, length)
-
-    is_copied = [sum(len(starts) * copies for _, starts, copies in of) > 1 for of in owners]
-    repeats = np.zeros(len(text), bool)
-    repeats[suffixes] = np.repeat(is_copied, counts)
-    repeats[ordered[twins]] = repeats[ordered[twins + 1]] = True
-    firsts, stops = np.flatnonzero(np.diff(repeats, prepend=False)).reshape(-1, 2).T
-    sizes = (stops - firsts + length - 1).tolist()
-    spans = [
-        (key, *span)
-        for (of, first), size in zip(_locate(firsts, offsets), sizes)
-        for key, starts, _ in owners[of]
-        for span in _merged((start + first, start + first + size) for start in starts)
-    ]
-    if spans:
-        yield _as_findings(**dict(zip(_SPANS.names, zip(*spans))))
-
-    if any(is_split):
-        places = suffixes[np.repeat(is_split, counts)]
-        places = places[~np.isin(places, ordered[twins + 1], kind="table")]
-        of = offsets.searchsorted(places, "right") - 1
+    """Sort whole parts of anchors, many at a time, and report repeated spans and split strings."""
+    segments = map(_Segment._make, records(batches))
+    parts = (list(part) for _, part in groupby(segments, attrgetter("anchor", "part")))
+    for chunk in in_chunks(parts, len, 1 + _SORTED_BYTES_AT_ONCE // length):
+        array = _SuffixArray(chunk, length)
+        if spans := list(array.repeated_spans()):
+            yield _as_findings(**dict(zip(_SPANS.names, zip(*spans))))
+        if len(strings := array.strings_of_split_buckets()):
+            yield _by_slot(strings, slot_count)
+
+
+class _Segment(NamedTuple):
+    """Text whose suffixes share an ``anchor``, ``lead`` bytes in, and where that text stands."""
+
+    anchor: int
+    part: int | None
+    lead: int
+    segment: bytes
+    key: bytes
+    starts: list[int]
+    copies: int
+
+
+class _SuffixArray:
+    """The sorted suffixes of some parts' segments. Equal segments of a part are sorted once."""
+
+    def __init__(self, parts: list[list[_Segment]], length: int):
+        equal = defaultdict(list)
+        for number, part in enumerate(parts):
+            for row in part:
+                equal[number, row.lead, row.segment].append(row)
+        numbers, leads, contents = zip(*equal)
+        self._length, self._rows, self._text = length, list(equal.values()), b"".join(contents)
+        self._offsets = np.cumsum([0, *map(len, contents)])
+        # No suffix starts in the last length - 1 bytes of a segment.
+        skipped = self._per_suffix(np.arange(len(contents)) * (length - 1))
+        self._suffixes = np.arange(len(skipped)) + skipped
+        to_anchor = self._per_suffix(self._offsets[:-1] + leads) - self._suffixes
+        buckets = self._per_suffix(numbers) * length + to_anchor
+        data = np.frombuffer(self._text, np.uint8)
+        ordered, twins = sort_suffixes(data, self._suffixes, buckets, length)
+        self._equal_to_next, self._equal_to_previous = ordered[twins], ordered[twins + 1]
+
+    def repeated_spans(self) -> Iterator[tuple[bytes, int, int]]:
+        """The key, start and end of each stretch of text whose suffixes all have a twin."""
+        times = [sum(len(row.starts) * row.copies for row in rows) for rows in self._rows]
+        repeats = np.zeros(len(self._text), bool)
+        repeats[self._suffixes] = self._per_suffix(times) > 1
+        repeats[self._equal_to_next] = repeats[self._equal_to_previous] = True
+        firsts, stops = np.flatnonzero(np.diff(repeats, prepend=False)).reshape(-1, 2).T
+        numbers, starts = self._locate(firsts)
+        ends = starts + (stops - firsts) + self._length - 1
+        for number, start, end in zip(numbers.tolist(), starts.tolist(), ends.tolist()):
+            for row in self._rows[number]:
+                for span in _merged((at + start, at + end) for at in row.starts):
+                    yield row.key, *span
+
+    def strings_of_split_buckets(self) -> np.ndarray:
+        """The digest and one place of each distinct string whose bucket has other parts too."""
+        rows = [first for first, *_ in self._rows]
+        places = self._suffixes[self._per_suffix([row.part is not None for row in rows])]
+        places = places[~np.isin(places, self._equal_to_previous, kind="table")]
+        numbers, starts = self._locate(places)
+        contents = (self._text[place : place + self._length] for place in places.tolist())
         strings = np.empty(len(places), _STRING)
-        strings["digest"] = [xxhash.xxh3_128_digest(text[p : p + length]) for p in places.tolist()]
-        strings["key"] = np.array([first[0] for first, *_ in owners], "V16")[of]
-        strings["start"] = ([first[1][0] for first, *_ in owners] - offsets[:-1])[of] + places
-        yield _by_slot(strings, slot_count)
-
-
-def _locate(places: np.ndarray, offsets: np.ndarray) -> Iterator[tuple[int, int]]:
-    """For places in the joined segments: the segment's number, and the place in that segment."""
-    numbers = offsets.searchsorted(places, "right") - 1
-    return zip(numbers.tolist(), (places - offsets[numbers]).tolist())
+        strings["digest"] = list(map(xxhash.xxh3_128_digest, contents))
+        strings["key"] = np.array([row.key for row in rows], "V16")[numbers]
+        strings["start"] = np.array([row.starts[0] for row in rows])[numbers] + starts
+        return strings
+
+    def _per_suffix(self, of_segments: Iterable) -> np.ndarray:
+        return np.repeat(of_segments, np.diff(self._offsets) - self._length + 1)
+
+    def _locate(self, places: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+        """For places in the joined text: their segments' numbers, and the places in those."""
+        numbers = self._offsets.searchsorted(places, "right") - 1
+        return numbers, places - self._offsets[numbers]
 
 
 def _by_slot(strings: np.ndarray, slot_count: int) -> pa.RecordBatch:
