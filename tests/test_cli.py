@@ -12,7 +12,7 @@ from forecourt.plans.publish import publish
 from forecourt.plans.refresh import refresh_brand_years
 from forecourt.sources.snapshot import Sandbox, Snapshot
 from tests import odd_snapshot
-from tests.support import HEADER, at, feed, land, local, table
+from tests.support import HEADER, at, feed, land, local, table, write_foreign
 
 CONTENT = HEADER + "2020,1,Alpha,5,1.5\n2020,2,Alpha,6,\n2020,1,Beta,20,8\n2020,1,Nova,1,2%\n"
 
@@ -76,6 +76,15 @@ def test_deliveries_of_one_name_are_all_stored_and_can_be_withdrawn(lake, run, t
     assert run("withdraw", str(first))[0]["withdrawn"] == lake.bronze.read().count() == 2
 
 
+def test_a_former_lake_is_taken_over_and_then_cycled(lake, run, tmp_path):
+    write_foreign(str(tmp_path), "20240101", "sales_20240101_080000", 9)
+    assert run("import-bronze", str(tmp_path))[0]["serving_version"] == 1
+    land(lake.landing, 1, CONTENT)
+    (cycle,) = run("cycle", lake.landing)
+    assert cycle["ingested"][0]["valid"] == 3
+    assert cycle["refreshed"]["dates_read"] == ["20240101", "20240301"]
+
+
 def test_streams_take_what_has_arrived_and_end(lake, run):
     land(lake.landing, 1, CONTENT)
     run("stream-ingest", lake.landing, "--checkpoint", lake.location("ingested"))
