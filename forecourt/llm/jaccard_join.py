@@ -52,10 +52,11 @@ def drop_near_duplicates(docs: DataFrame, similarity: Similarity = Similarity())
     with the same id and text are one document, and stay once even if they have no words.
     """
     classes = _with_first_of_class(docs, similarity)
-    name = spare_name(docs, "key")
-    later = store(classes.where(F.col("key") != F.col("first")).select(F.col("key").alias(name)))
-    distinct = docs.withColumn(name, document_key()).dropDuplicates([name])
-    return distinct.join(later, name, "left_anti").drop(name)
+    later = store(classes.where(F.col("key") != F.col("first")).select("key.*"))
+    # A struct key would be cast for the join, and the texts then be shuffled a second time.
+    key = {spare_name(docs, part): document_key()[part] for part in later.columns}
+    distinct = docs.withColumns(key).dropDuplicates(list(key))
+    return distinct.join(later.toDF(*key), list(key), "left_anti").drop(*key)
 
 
 def _with_first_of_class(docs: DataFrame, similarity: Similarity) -> DataFrame:

@@ -10,7 +10,9 @@ from forecourt.llm import jaccard_join, queries
 from forecourt.llm.corpus import read_documents
 from forecourt.llm.jaccard_join import drop_near_duplicates, near_duplicate_classes
 from forecourt.llm.parity_sketch import Similarity, folded
+from forecourt.runtime.session import settings as session_settings
 from tests.llm.support import documents, odd_rows, prose, shingles_of
+from tests.support import final_plan
 
 
 def by_all_pairs(rows):
@@ -100,7 +102,9 @@ def test_one_document_of_each_class_stays_with_all_its_columns(spark):
     kept = drop_near_duplicates(docs)
     assert kept.columns == docs.columns
     expected = Counter([3, *range(900, 908), 907, None, None])
-    assert Counter(row.doc_id for row in kept.collect()) == expected
+    with session_settings(spark, {"spark.sql.autoBroadcastJoinThreshold": -1}):
+        assert Counter(row.doc_id for row in kept.collect()) == expected
+        assert final_plan(kept).count("Exchange hashpartitioning") == 2
 
 
 def test_an_empty_table_gives_no_rows(spark):
