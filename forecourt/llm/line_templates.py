@@ -13,7 +13,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from forecourt.llm.expressions import WORD, document_key, let, whole_text, without_lines, words
-from forecourt.llm.steps import store, with_facts
+from forecourt.llm.steps import never_broadcast, store, with_facts
 from forecourt.operators.joins import attach
 
 # Tokens that are fields wherever they stand: those with digits, mail addresses and links.
@@ -67,7 +67,7 @@ def drop_template_lines(docs: DataFrame, tree: TemplateTree = TemplateTree()) ->
             "n_lines_removed": F.coalesce(F.array_size(removal["numbers"]), F.lit(0)).cast("long"),
         }
 
-    return with_facts(docs, document_key(), removals, cleaned)
+    return with_facts(docs, document_key(), never_broadcast(removals), cleaned)
 
 
 def _lines_of_busy_leaves(docs: DataFrame, tree: TemplateTree) -> DataFrame:

@@ -10,7 +10,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from forecourt.llm.expressions import WORD, document_key, let, whole_text, without_lines, words
-from forecourt.llm.steps import store, with_derived, with_facts
+from forecourt.llm.steps import never_broadcast, store, with_derived, with_facts
 from forecourt.operators.joins import attach
 
 _SYMBOL = "[#*$%&|<>]"
@@ -53,7 +53,7 @@ def apply_quality_rules(
     all others stay.
     """
     key = document_key(F.col(host))
-    removals = _boilerplate_by_document(docs, key, F.col(host), limits)
+    removals = never_broadcast(_boilerplate_by_document(docs, key, F.col(host), limits))
 
     def verdict(removal: Column) -> dict[str, Column]:
         n_words, removed = F.col("n_words"), F.coalesce(removal["words"], F.lit(0))

@@ -55,6 +55,14 @@ def with_derived(docs: DataFrame, value: Column, outputs: Outputs) -> DataFrame:
     return computed.withColumns(outputs(F.col(name))).drop(name)
 
 
+def never_broadcast(facts: DataFrame) -> DataFrame:
+    """Mark facts that grow with the corpus, so that they are joined alike at every size.
+
+    Spark would judge them by their files, which are many times smaller than they are in memory.
+    """
+    return facts.hint("merge")
+
+
 def with_facts(
     docs: DataFrame,
     key: Column,
