@@ -1,12 +1,14 @@
-"""Score the quality of documents with a Bradley-Terry model, learnt from labelled examples.
+"""Score the quality of documents with a Bradley-Terry model, learnt from preferences or labels.
 
 A document's strength is a weighted sum of features of its text. The chance that one document is
 preferred to another is the logistic function of the difference in their strengths.
 """
 
 import string
+from collections.abc import Iterable
 
 import numpy as np
+import pyarrow as pa
 import xxhash
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
@@ -102,34 +104,84 @@ def classify_quality(
     of both kinds, all documents get the same score. An empty table gives no rows. Other columns
     of either table are ignored.
     """
-    features = arrow_function(text_features, "array<double>")(text_bytes())
-    described = store(docs.select("doc_id", features.alias("features")))
+    described = _described(docs)
     examples, is_good = _examples(described, labels, max_examples)
     weights = fit_weights(*_preference_pairs(examples[is_good], examples[~is_good], pair_count))
-
-    strength = sum(F.col("features")[at] * weight for at, weight in enumerate(weights.tolist()))
-    levels = np.linspace(0, 1, _QUANTILES + 1) if reject_share is None else [reject_share]
-    quantiles = described.select(strength.alias("strength")).approxQuantile(
-        "strength", list(map(float, levels)), 0.1 / _QUANTILES
-    )
+    strengths = _strengths(described, weights)
     if reject_share is None:
-        threshold = _best_threshold(quantiles or [0.0], examples @ weights, is_good)
+        quantiles = _quantiles(strengths, np.linspace(0, 1, _QUANTILES + 1))
+        threshold = _best_threshold(quantiles, examples @ weights, is_good)
     else:
-        (threshold,) = quantiles or [0.0]
+        (threshold,) = _quantiles(strengths, [reject_share])
+    return _verdicts(strengths, threshold, passing_score)
+
+
+def rank_by_preferences(
+    docs: DataFrame,
+    preferences: DataFrame,
+    reject_share: float,
+    passing_score: float = 0.3,
+    max_pairs: int = 50_000,
+) -> DataFrame:
+    """Like :func:`classify_quality`, but learnt from judgements that one document beats another.
+
+    ``preferences`` has the ids ``preferred`` and ``rejected``. The model is fitted to a repeatable
+    sample of at most ``max_pairs`` of them. A repeated judgement counts once, and opposite ones
+    pull towards a tie. Those with a null or unknown id, or one id twice, are ignored, and without
+    any others all documents get the same score. An id with several texts stands for one of them.
+    """
+    described = _described(docs)
+    weights = fit_weights(*_judged_pairs(described, preferences, max_pairs))
+    strengths = _strengths(described, weights)
+    (threshold,) = _quantiles(strengths, [reject_share])
+    return _verdicts(strengths, threshold, passing_score)
+
 
-    score = passing_score / (passing_score + (1 - passing_score) * F.exp(threshold - strength))
-    scored = described.select("doc_id", score.alias("score"))
+def _described(docs: DataFrame) -> DataFrame:
+    features = arrow_function(text_features, "array<double>")(text_bytes())
+    return store(docs.select("doc_id", features.alias("features")))
+
+
+def _strengths(described: DataFrame, weights: np.ndarray) -> DataFrame:
+    strength = sum(F.col("features")[at] * weight for at, weight in enumerate(weights.tolist()))
+    return described.select("doc_id", strength.alias("strength"))
+
+
+def _quantiles(strengths: DataFrame, levels: Iterable[float]) -> list[float]:
+    return strengths.approxQuantile("strength", list(map(float, levels)), 0.1 / _QUANTILES) or [0.0]
+
+
+def _verdicts(strengths: DataFrame, threshold: float, passing_score: float) -> DataFrame:
+    odds_against = F.exp(threshold - F.col("strength"))
+    score = passing_score / (passing_score + (1 - passing_score) * odds_against)
+    scored = strengths.select("doc_id", score.alias("score"))
     return scored.withColumn("predicted", (F.col("score") >= passing_score).cast("int"))
 
 
+def _judged_pairs(described: DataFrame, preferences: DataFrame, limit: int) -> list[np.ndarray]:
+    """The features of both sides of a repeatable sample of the distinct judgements."""
+    sides = ["preferred", "rejected"]
+    pairs = preferences.select(*sides).where(F.col("preferred") != F.col("rejected")).distinct()
+    sample = store(thinned(pairs, F.struct(*sides), limit).orderBy(F.xxhash64(*sides)).limit(limit))
+    named = sample.select(F.explode(F.array(*sides)).alias("doc_id"))
+    judged = store(described.join(named, "doc_id", "semi").groupBy("doc_id").agg(F.min("features")))
+    for side in sides:
+        sample = sample.join(judged.toDF(side, f"of_{side}"), side)
+    table = sample.toArrow().sort_by([(side, "ascending") for side in sides])
+    return [_matrix(table[f"of_{side}"]) for side in sides]
+
+
+def _matrix(features: pa.ChunkedArray) -> np.ndarray:
+    return np.array(features.to_pylist(), float).reshape(-1, _FEATURE_COUNT)
+
+
 def _examples(described: DataFrame, labels: DataFrame, limit: int) -> tuple[np.ndarray, np.ndarray]:
     """The features of a repeatable sample of the labelled rows, and which of them are good."""
     is_good = (F.avg("quality") >= 0.5).alias("is_good")
     verdicts = labels.where(F.col("quality").isin(0, 1)).groupBy("doc_id").agg(is_good)
     labelled = thinned(described.join(verdicts, "doc_id"), F.col("doc_id"), limit)
     sample = labelled.orderBy(F.xxhash64("doc_id"), "features").limit(limit).toArrow()
-    features = np.array(sample["features"].to_pylist(), float).reshape(-1, _FEATURE_COUNT)
-    return features, np.array(sample["is_good"].to_pylist(), bool)
+    return _matrix(sample["features"]), np.array(sample["is_good"].to_pylist(), bool)
 
 
 def _preference_pairs(good: np.ndarray, bad: np.ndarray, count: int) -> list[np.ndarray]:

@@ -5,7 +5,7 @@ import pytest
 
 from forecourt.llm import queries
 from forecourt.llm.corpus import read_labels
-from forecourt.llm.quality_ranker import classify_quality, fit_weights
+from forecourt.llm.quality_ranker import classify_quality, fit_weights, rank_by_preferences
 from tests.llm.support import by_id, documents, odd_rows, prose
 
 
@@ -13,6 +13,10 @@ def labels(spark, rows):
     return spark.createDataFrame(rows, "doc_id long, quality int")
 
 
+def preferences(spark, rows):
+    return spark.createDataFrame(rows, "preferred long, rejected long")
+
+
 @pytest.fixture(scope="module")
 def docs(spark):
     # Every fourth text is spoilt on purpose.
@@ -52,6 +56,23 @@ def test_without_pairs_all_documents_tie(spark, docs, known, predicted):
 
 def test_an_empty_table_gives_no_rows(spark):
     assert classify_quality(documents(spark, []), labels(spark, [(1, 1)])).collect() == []
+    assert rank_by_preferences(documents(spark, []), preferences(spark, [(1, 2)]), 0.5).isEmpty()
+
+
+def test_a_sample_of_judged_pairs_ranks_unseen_documents(spark, docs):
+    pairs = [(good, bad) for good in range(60) if good % 4 for bad in range(0, 60, 4)]
+    judged = preferences(spark, [*pairs, *[(1, 0)] * 500, (907, 4), (906, 900), (None, 1), (2, 2)])
+    scored = rank_by_preferences(docs, judged, reject_share=0.5, max_pairs=200).collect()
+    score = {row.doc_id: row.score for row in scored}
+    spoilt, sound = range(60, 100, 4), [n for n in range(60, 100) if n % 4]
+    assert len(scored) == 100 + len(odd_rows())
+    assert max(score[n] for n in spoilt) < min(score[n] for n in sound)
+    assert sum(row.predicted for row in scored) == pytest.approx(len(scored) / 2, abs=2)
+
+
+def test_without_usable_judgements_all_documents_tie(spark, docs):
+    judged = preferences(spark, [(1, 1), (None, 2), (3, None), (5000, 4)])
+    assert {row[1:] for row in rank_by_preferences(docs, judged, 0.5).collect()} == {(0.3, 1)}
 
 
 def test_held_out_documents_are_judged_well(spark, data_dir):
