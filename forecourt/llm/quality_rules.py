@@ -22,16 +22,18 @@ class Limits:
 
     A document fails outright with fewer than ``min_words``, or if more than ``max_repeat_percent``
     of them lie in windows of ``repeat_window`` words that it repeats. A line is boilerplate if more
-    than ``max_line_documents`` of a host's documents have it, and also more than ``max_line_share``
-    of them. A document is depleted if removing boilerplate leaves it fewer than ``min_words_left``,
-    or less than ``min_share_left`` of its words.
+    than ``max_line_documents`` of a host's documents have it, whatever the host's size. A document
+    is depleted if removing boilerplate leaves it fewer than ``min_words_left``, or less than
+    ``min_share_left`` of its words.
+
+    A caller may set ``max_line_share`` to spare the lines that at most this share of a host has.
     """
 
     min_words: int = 20
     repeat_window: int = 8
     max_repeat_percent: int = 30
     max_line_documents: int = 4
-    max_line_share: float = 0.01
+    max_line_share: float | None = None
     min_words_left: int = 10
     min_share_left: float = 0.25
 
@@ -78,15 +80,16 @@ def _boilerplate_by_document(
     hashed = store(docs.select(key.alias("key"), F.xxhash64(host).alias("host"), _hashed_lines()))
     lines = hashed.select("key", "host", F.inline("lines")).where(F.col("words") > 0)
     documents = F.count_distinct("key.content")
-    hosts = hashed.groupBy("host").agg(documents.alias("of_host"))
-    boilerplate = store(
+    common = (
         lines.groupBy("host", "line")
         .agg(documents.alias("documents"))
         .where(F.col("documents") > limits.max_line_documents)
-        .transform(attach, hosts, ["host"], "inner")
-        .where(F.col("documents") > limits.max_line_share * F.col("of_host"))
-        .select("host", "line")
     )
+    if limits.max_line_share is not None:
+        hosts = hashed.groupBy("host").agg(documents.alias("of_host"))
+        spared = limits.max_line_share * F.col("of_host")
+        common = attach(common, hosts, ["host"], "inner").where(F.col("documents") > spared)
+    boilerplate = store(common.select("host", "line"))
     return store(
         lines.join(boilerplate, ["host", "line"])
         .select("key", "number", "words")

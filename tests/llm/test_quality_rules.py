@@ -29,12 +29,11 @@ def by_counting(docs):
     rows = [(row.doc_id, row.text or "", row.source) for row in docs.collect()]
     holders = defaultdict(set)
     for _, text, host in rows:
-        for line in [None, *filter(None, map(plain, text.split("\n")))]:
+        for line in filter(None, map(plain, text.split("\n"))):
             holders[host, line].add(text)
     expected = Counter()
     for doc_id, text, host in rows:
-        limit = max(4, 0.01 * len(holders[host, None]))
-        lines = [line for line in text.split("\n") if len(holders[host, plain(line)]) <= limit]
+        lines = [line for line in text.split("\n") if len(holders[host, plain(line)]) <= 4]
         (n_words, *_, repeats), left = measures(text), len(words_of("\n".join(lines)))
         failed = n_words < 20 or 100 * repeats > 30 * n_words
         kept = not failed and (left == n_words or left >= max(10, n_words / 4))
@@ -88,6 +87,18 @@ def test_a_large_host_tolerates_a_line_in_a_small_share_of_it(docs):
     assert lenient.where("n_lines_removed > 0").isEmpty()
 
 
+def test_boilerplate_goes_however_large_its_host_is(spark):
+    rows = [
+        *[(n, f"{FOOTER}\n{prose(n, 3)}") for n in range(20)],
+        *[(n, f"{prose(n, 20)}\nfive documents say this") for n in range(20, 25)],
+        *[(n, f"{prose(n, 20)}\nfour documents say this") for n in range(25, 29)],
+        *[(n, prose(n, 20)) for n in range(29, 4000)],
+    ]
+    judged = apply_quality_rules(documents(spark, rows)).collect()
+    assert {row.doc_id for row in judged if row.n_lines_removed} == set(range(25))
+    assert {row.doc_id for row in judged if not row.kept} == set(range(20))
+
+
 def test_an_empty_table_stays_empty(spark):
     assert apply_quality_rules(documents(spark, [])).collect() == []
 
