@@ -18,6 +18,8 @@ from forecourt.operators.joins import attach
 
 # Tokens that are fields wherever they stand: those with digits, mail addresses and links.
 _FIELD = r"[0-9@]|://"
+# A token, whose group leaves out the punctuation after a word.
+_BARE_WORD = r"(\S*[^\s.,;:!?]|\S+)\S*"
 
 
 @dataclass(frozen=True)
@@ -30,14 +32,17 @@ class TemplateTree:
     ``min_similarity`` of its tokens other than fields. Otherwise only its fields are wildcards.
 
     A template recurs if ``min_documents`` have it. Lines shorter than the path through the tree,
-    such as "Yes.", recur by chance, so they must also be in ``short_line_share`` of all documents.
+    such as "Yes.", recur by chance, so they need further documents: ``chance_factor`` times as many
+    as their wording's frequency in longer lines predicts. A caller may set ``short_line_share`` to
+    also spare those that less than this share of the distinct texts have.
     """
 
     leading_tokens: int = 3
     constant_share: float = 0.25
     min_similarity: float = 0.6
     min_documents: int = 5
-    short_line_share: float = 0.01
+    short_line_share: float | None = None
+    chance_factor: float = 3.0
 
 
 def drop_template_lines(docs: DataFrame, tree: TemplateTree = TemplateTree()) -> DataFrame:
@@ -49,16 +54,7 @@ def drop_template_lines(docs: DataFrame, tree: TemplateTree = TemplateTree()) ->
     whole. An empty table stays empty. Other columns stay, unless named like the added one.
     """
     lines = store(_with_templates(_lines_of_busy_leaves(docs, tree), tree))
-    documents = F.col("documents")
-    corpus_size = docs.agg(F.count("*")).scalar()
-    recurring = store(
-        lines.groupBy("template", "is_short")
-        .agg(F.count_distinct("key.content").alias("documents"))
-        .where(documents >= tree.min_documents)
-        .where(~F.col("is_short") | (documents >= tree.short_line_share * corpus_size))
-        .select("template")
-    )
-    dropped = lines.join(recurring, "template")
+    dropped = lines.join(_recurring(docs, lines, tree), "template")
     removals = store(dropped.groupBy("key").agg(F.collect_set("number").alias("numbers")))
 
     def cleaned(removal: Column) -> dict[str, Column]:
@@ -70,6 +66,67 @@ def drop_template_lines(docs: DataFrame, tree: TemplateTree = TemplateTree()) ->
     return with_facts(docs, document_key(), never_broadcast(removals), cleaned)
 
 
+def _recurring(docs: DataFrame, lines: DataFrame, tree: TemplateTree) -> DataFrame:
+    """Each ``template`` that enough documents have and that chance does not explain."""
+    documents, is_short = F.col("documents"), F.col("width") < tree.leading_tokens
+    texts = docs.select(whole_text().alias("text")).distinct()
+    counts = store(
+        lines.groupBy("template", "width")
+        .agg(F.count_distinct("key.content").alias("documents"))
+        .where(documents >= tree.min_documents)
+    )
+    if tree.short_line_share is not None:
+        counts = counts.where(~is_short | (documents >= tree.short_line_share * texts.count()))
+    short = counts.where(is_short).select("template")
+    if short.isEmpty():
+        return counts.select("template")
+    wordings = store(lines.join(short, "template").select("template", "wording").distinct())
+    by_chance = (
+        wordings.join(_expected_lines(texts, wordings, tree), "wording")
+        .groupBy("template")
+        .agg(F.sum("expected").alias("expected"))
+    )
+    further = F.floor(tree.chance_factor * F.coalesce("expected", F.lit(0)))
+    judged = counts.join(by_chance, "template", "left")
+    return store(judged.where(documents >= tree.min_documents + further).select("template"))
+
+
+def _expected_lines(texts: DataFrame, wordings: DataFrame, tree: TemplateTree) -> DataFrame:
+    """Per ``wording``: the short lines ``expected`` to have it if all were cut from longer ones."""
+    lines = texts.select(F.explode(F.array_distinct(F.split("text", "\n"))).alias("line"))
+    length, width, start = F.size("words"), F.col("width"), F.col("start")
+    is_short = length < tree.leading_tokens
+    widths = F.array(*map(F.lit, range(1, tree.leading_tokens)))
+    runs = (
+        lines.select(F.explode(F.array(_bare_words(F.col("line")))).alias("words"))
+        .withColumn("width", F.explode(widths))
+        .where(~is_short | (width == length))
+        .withColumn("start", F.explode(F.sequence(F.lit(0), length - width)))
+        .select("width", is_short.alias("alone"), _wording(start, tree).alias("run"))
+    )
+    # The runs that nobody asked for are counted together, under the null wording.
+    asked = store(wordings.select("wording").distinct())
+    counts = store(
+        runs.join(asked, F.col("run") == F.col("wording"), "left")
+        .groupBy("width", "wording")
+        .agg(F.count_if("alone").alias("alone"), F.count_if(~F.col("alone")).alias("within"))
+    )
+    rates = counts.groupBy("width").agg(F.try_divide(F.sum("alone"), F.sum("within")).alias("rate"))
+    expected = F.col("within") * F.col("rate")
+    return counts.join(F.broadcast(rates), "width").select("wording", expected.alias("expected"))
+
+
+def _bare_words(line: Column) -> Column:
+    """A line's tokens as they would stand inside a sentence."""
+    return F.regexp_extract_all(F.lower(line), F.lit(_BARE_WORD), 1)
+
+
+def _wording(start: Column, tree: TemplateTree) -> Column:
+    """A hash of ``width`` of the ``words``, from a start. The width is that of a short line."""
+    width, steps = F.col("width"), range(tree.leading_tokens - 1)
+    return F.xxhash64(width, *[F.when(n < width, F.get("words", start + n)) for n in steps])
+
+
 def _lines_of_busy_leaves(docs: DataFrame, tree: TemplateTree) -> DataFrame:
     """The lines, as ``cells``, of the leaves that have enough lines for a template to recur."""
 
@@ -87,11 +144,13 @@ def _lines_of_busy_leaves(docs: DataFrame, tree: TemplateTree) -> DataFrame:
     )
     sizes = routed.groupBy("leaf").count()
     busy = store(sizes.where(F.col("count") >= tree.min_documents).select("leaf"))
-    is_short = F.size(tokens) < tree.leading_tokens
+    is_short = F.col("width") < tree.leading_tokens
     return store(
-        routed.join(busy, "leaf").select(
-            "key", "number", "leaf", is_short.alias("is_short"), let(tokens, _cells).alias("cells")
-        )
+        routed.join(busy, "leaf")
+        .withColumns({"width": F.size(tokens), "cells": let(tokens, _cells)})
+        .withColumn("words", F.when(is_short, _bare_words(F.col("line"))))
+        .withColumn("wording", F.when(is_short, _wording(F.lit(0), tree)))
+        .select("key", "number", "leaf", "width", "wording", "cells")
     )
 
 
@@ -127,4 +186,4 @@ def _with_templates(lines: DataFrame, tree: TemplateTree) -> DataFrame:
 
     template = F.xxhash64("leaf", let(F.array_intersect("cells", "constants"), generalised))
     known = attach(lines, constants, ["leaf"], "inner")
-    return known.select("key", "number", "is_short", template.alias("template"))
+    return known.select("key", "number", "width", "wording", template.alias("template"))
