@@ -8,6 +8,7 @@ any size is spread over the cluster.
 """
 
 from dataclasses import dataclass
+from functools import reduce
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
@@ -29,7 +30,9 @@ class TemplateTree:
     A line's token count and first ``leading_tokens`` choose its leaf. A token is a constant if at
     least ``constant_share`` of the leaf's lines, and ``min_documents``, have it in that position.
     A line's template is its constants, provided that they go beyond the leading tokens and make up
-    ``min_similarity`` of its tokens other than fields. Otherwise only its fields are wildcards.
+    ``min_similarity`` of its tokens other than fields. The other lines are routed on further tokens
+    and counted again, so a template needs no share of its leaf. In a line for which none is found,
+    only the fields are wildcards.
 
     A template recurs if ``min_documents`` have it. Lines shorter than the path through the tree,
     such as "Yes.", recur by chance, so they need further documents: ``chance_factor`` times as many
@@ -162,28 +165,108 @@ def _cells(tokens: Column) -> Column:
 
 
 def _with_templates(lines: DataFrame, tree: TemplateTree) -> DataFrame:
-    """Replace each line's cells by the hash of its ``template``."""
+    """Replace each line's cells by the hash of its ``template``, in a row for each that it has."""
     forms = lines.groupBy("leaf", "cells").agg(F.count_distinct("key.content").alias("lines"))
-    # Every line also votes for the null cell, whose support is thus the size of its leaf.
-    votes = forms.select("leaf", "lines", F.explode(F.array_append("cells", None)).alias("cell"))
-    support = store(
-        votes.groupBy("leaf", "cell")
-        .agg(F.sum("lines").alias("lines"))
-        .where(F.col("lines") >= tree.min_documents)
-    )
-    sizes = support.where(F.col("cell").isNull()).select("leaf", F.col("lines").alias("of_leaf"))
+    forms = store(forms.withColumns({"form": _name(F.col("cells")), "group": F.col("leaf")}))
+    support = _support(forms, tree)
+    sizes = support.where(F.col("cell").isNull()).select("group", F.col("support").alias("of_leaf"))
     # At most 1 / constant_share cells per position are left to collect.
     constants = (
-        support.join(sizes, "leaf")
-        .where(F.col("lines") >= tree.constant_share * F.col("of_leaf"))
-        .groupBy("leaf")
+        support.join(sizes, "group")
+        .where(F.col("support") >= tree.constant_share * F.col("of_leaf"))
+        .groupBy("group")
         .agg(F.collect_list("cell").alias("constants"))
     )
+    shared = F.array_intersect("cells", "constants")
+    template = F.when(F.size(shared) >= _needed(tree), _name(shared))
+    known = attach(forms, constants, ["group"], "inner")
+    known = store(known.withColumn("template", template).drop("constants"))
+    templates = known.select("form", F.coalesce("template", "form").alias("template"))
+    left = known.where(F.col("template").isNull()).withColumn("needed", _needed(tree))
+    left = _with_cores(left, support)
+    if not left.isEmpty():
+        templates = store(templates.union(_rarer_templates(left, support, tree)).distinct())
+    named = lines.select("key", "number", "width", "wording", _name(F.col("cells")).alias("form"))
+    return named.join(never_broadcast(templates), "form").drop("form")
+
+
+def _rarer_templates(forms: DataFrame, in_leaves: DataFrame, tree: TemplateTree) -> DataFrame:
+    """Pairs of ``form`` and ``template`` for the forms that their leaf's constants do not cover.
+
+    Each form moves on to the subgroup of its pivot and is counted again there, until its whole
+    group has its core or too few lines are like it. Groups only shrink, so this ends.
+    """
+    passes = [forms]
+    while not (moving := passes[-1].where(~F.col("settled"))).isEmpty():
+        split = moving.withColumn("group", F.xxhash64("group", "pivot"))
+        passes.append(_with_cores(split, _support(split, tree)))
+    cores = reduce(DataFrame.union, passes).withColumn("core", F.sort_array("core"))
+    template = _name(F.col("core")).alias("template")
+    cores = store(cores.select("form", "leaf", "lines", "core", template).distinct())
+    found = store(
+        cores.groupBy("leaf", "template", "core")
+        .agg(F.sum("lines").alias("lines"))
+        .where(F.col("lines") >= tree.min_documents)
+        .drop("lines")
+    )
+    placed = store(cores.join(found.select("template"), "template").select("form", "template"))
+    return placed.union(_followers(forms.join(placed, "form", "left_anti"), found, in_leaves))
+
+
+def _followers(forms: DataFrame, templates: DataFrame, in_leaves: DataFrame) -> DataFrame:
+    """Pairs of ``form`` and ``template`` for forms that a varying word has led to another group.
+
+    Such a form has all of a template's core, so it is looked up by the core's rarest cell.
+    """
+    cells = templates.withColumn("group", F.col("leaf")).withColumn("cell", F.explode("core"))
+    rarest = F.min_by("cell", F.struct("support", "cell")).alias("cell")
+    anchors = cells.join(in_leaves, ["group", "cell"]).groupBy("template").agg(rarest)
+    has_core = F.size(F.array_except("core", "cells")) == 0
+    return (
+        forms.select("form", "leaf", F.explode("cells").alias("cell"))
+        .join(store(templates.join(anchors, "template")), ["leaf", "cell"])
+        .join(forms.select("form", "cells", "needed"), "form")
+        .where(has_core & (F.size("core") >= F.col("needed")))
+        .select("form", "template")
+    )
+
+
+def _with_cores(forms: DataFrame, support: DataFrame) -> DataFrame:
+    """The forms with enough supported ``cells`` for a template, and the commonest as its ``core``.
+
+    The ``pivot`` is the core's rarest cell. A form is ``settled`` if its whole group has the core.
+    """
+    vote = F.when(F.col("cell").isNotNull(), F.struct("support", "cell"))
+    ranked = (
+        attach(_votes(forms), support, ["group", "cell"], "inner")
+        .groupBy("form", "leaf", "group", "lines", "needed")
+        .agg(F.sort_array(F.collect_list(vote)).alias("votes"), F.max("support").alias("of_group"))
+        .where(F.size("votes") >= F.col("needed"))
+        .withColumn("least", F.element_at("votes", -F.col("needed"))["support"])
+    )
+    core = F.filter("votes", lambda entry: entry["support"] >= F.col("least"))["cell"]
+    settled = F.col("least") == F.col("of_group")
+    added = {"cells": F.col("votes.cell"), "core": core, "pivot": core[0], "settled": settled}
+    return store(ranked.withColumns(added).drop("votes", "least", "of_group"))
+
+
+def _support(forms: DataFrame, tree: TemplateTree) -> DataFrame:
+    """Per ``group`` and ``cell``: how many lines have it, if enough do for a template to recur."""
+    counts = _votes(forms).groupBy("group", "cell").agg(F.sum("lines").alias("support"))
+    return store(counts.where(F.col("support") >= tree.min_documents))
+
+
+def _votes(forms: DataFrame) -> DataFrame:
+    """A row per ``cell``. All forms also vote for null, whose support is thus the group's size."""
+    return forms.withColumn("cell", F.explode(F.array_append("cells", None))).drop("cells")
+
+
+def _needed(tree: TemplateTree) -> Column:
+    """How many of a line's ``cells`` a template with varying words must keep."""
+    similar = F.ceil(tree.min_similarity * F.size("cells")).cast("int")
+    return F.greatest(similar, F.lit(tree.leading_tokens + 1))
 
-    def generalised(shared: Column) -> Column:
-        needed = F.greatest(tree.min_similarity * F.size("cells"), F.lit(tree.leading_tokens + 1))
-        return F.when(F.size(shared) >= needed, shared).otherwise(F.col("cells"))
 
-    template = F.xxhash64("leaf", let(F.array_intersect("cells", "constants"), generalised))
-    known = attach(lines, constants, ["leaf"], "inner")
-    return known.select("key", "number", "width", "wording", template.alias("template"))
+def _name(cells: Column) -> Column:
+    """A hash of a set of cells in their ``leaf``."""
+    return F.xxhash64("leaf", F.sort_array(cells))
