@@ -2,6 +2,7 @@
 
 import datetime as dt
 import math
+from collections import Counter
 from contextlib import contextmanager
 from pathlib import Path
 from unittest import mock
@@ -130,6 +131,29 @@ def final_plan(frame: DataFrame) -> str:
     return plan.split("\n+- == Initial Plan ==")[0]
 
 
+@contextmanager
+def work_done(spark):
+    """After a block: its ``tasks``, and the bytes ``shuffled``, ``read`` and ``fetched``."""
+    context, work = spark.sparkContext._jsc.sc(), Counter()
+
+    def next_stage() -> int:
+        spark.range(1, numPartitions=1).collect()
+        context.listenerBus().waitUntilEmpty()
+        return context.statusStore().jobsList(None).head().stageIds().head()
+
+    first = next_stage()
+    yield work
+    for number in range(first + 1, next_stage()):
+        if spark.sparkContext.statusTracker().getStageInfo(number):
+            stage = context.statusStore().lastStageAttempt(number)
+            work.update(
+                tasks=stage.numCompleteTasks(),
+                shuffled=stage.shuffleWriteBytes(),
+                read=stage.inputBytes(),
+                fetched=stage.resultSize(),
+            )
+
+
 class Stop(Exception):
     """A failure that a test causes on purpose."""
 

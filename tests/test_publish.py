@@ -26,6 +26,7 @@ from tests.support import (
     sales,
     stops_at,
     table,
+    work_done,
     write_foreign,
 )
 
@@ -182,3 +183,14 @@ def test_the_chain_stops_at_a_failed_stage_and_can_be_run_again(spark, tmp_path)
     run_chain(lake, file, "hour-1")
     assert rows(lake.catalog.read("gold_market_leaders")) == [(2020, "Alpha", 5, 1.5, 1)]
     assert rows(lake.catalog.read("gold_quality_metrics")) == [("20240301", 1, 0, 1, 0, 0)]
+
+
+def test_silver_is_rebuilt_in_brand_order_without_a_shuffle(spark, lake):
+    with work_done(spark) as work:
+        rebuild_silver(lake)
+    assert work["tasks"] > 0 and work["shuffled"] == 0
+    silver = lake.silver.read()
+    assert rows(silver, *schemas.SALES.names) == rows(sales(spark, small_market.ROWS))
+    for file in silver.inputFiles():
+        makes = [row.make for row in spark.read.parquet(file).collect()]
+        assert makes == sorted(makes)
