@@ -7,6 +7,8 @@ from pyspark.sql import functions as F
 
 from forecourt.functions.dates import day_number
 
+SIEVE_WORDS = 2**20
+
 
 def attach(rows: DataFrame, facts: DataFrame, keys: Sequence[str], how: str = "left") -> DataFrame:
     """Join rows to facts that have one row per key. Null keys match each other.
@@ -21,6 +23,24 @@ def attach(rows: DataFrame, facts: DataFrame, keys: Sequence[str], how: str = "l
     return rows.join(keyed_facts, key == F.col("_key"), how).drop("_key")
 
 
+def sift(
+    rows: DataFrame, wanted: DataFrame, keys: Sequence[str], words: int = SIEVE_WORDS
+) -> tuple[DataFrame, DataFrame]:
+    """Part rows, without moving them, into those that may have a wanted key and those that cannot.
+
+    Each wanted key sets one bit among ``words`` 64-bit words, so the broadcast is bounded however
+    many keys there are. Other keys may share a bit, so an exact step on the first part must follow.
+    The keys must have the same types on both sides. Null keys match each other.
+    """
+    word = F.pmod(F.shiftright(F.xxhash64(*keys), 6), F.lit(words))
+    place = F.pmod(F.xxhash64(*keys), F.lit(64)).cast("int")
+    bit = F.call_function("shiftleft", F.lit(1).cast("long"), place)
+    sieve = wanted.groupBy(word.alias("_word")).agg(F.bit_or(bit).alias("_bits"))
+    probed = rows.join(F.broadcast(sieve), word == F.col("_word"), "left")
+    passes = F.coalesce("_bits", F.lit(0)).bitwiseAND(bit) != 0
+    return probed.where(passes).select(*rows.columns), probed.where(~passes).select(*rows.columns)
+
+
 def attach_within(rows: DataFrame, facts: DataFrame, partition: str, *keys: str) -> DataFrame:
     """Like an inner :func:`attach` on a partition column, which is never null, and further keys.
 

@@ -44,7 +44,7 @@ def withdraw_loads(lake: Lake, loads: DataFrame) -> RollbackReport:
                 raise RuntimeError(f"let the stream of {reader.checkpoint} catch up first")
 
         lake.serving.withdraw(as_served(wrong), as_served(without_them(stored)))
-        lake.silver.merge(wrong.select("year"), lambda years, _: without_them(years))
+        lake.silver.merge(wrong.select("year"), lambda rows, _: without_them(rows), rebalance=False)
         lake.catalog.switch(SILVER_TABLE, lake.silver)
         change = bronze.stage(next_rewrite(bronze), without_them(bronze.scan(per_file)))
         change.retired = list(per_file)

@@ -11,7 +11,9 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
 from forecourt.operators.figures import SERVING_PRECEDENCE, greatest_per_key
-from forecourt.operators.joins import attach
+from forecourt.operators.joins import attach, sift
+from forecourt.runtime.frames import stack
+from forecourt.runtime.scratch import materialize, temporary_scratch
 from forecourt.schemas import LONG, SERVING, SERVING_KEY, TIME, columns
 from forecourt.sources.versioned_table import VersionedTable
 
@@ -56,11 +58,16 @@ class ServingTable:
         whole_row = [*SERVING_KEY, *SERVING_PRECEDENCE]
 
         def corrected(stored: DataFrame, withdrawn: DataFrame) -> DataFrame:
-            keys = attach(stored, withdrawn, whole_row, "left_semi").select(*SERVING_KEY)
-            fallbacks = _newest(attach(remaining, keys, SERVING_KEY, "left_semi"))
-            return attach(stored, withdrawn, whole_row, "left_anti").unionByName(fallbacks)
-
-        self.versions.merge(_with_year(wrong.distinct()), corrected)
+            suspects, others = sift(stored, withdrawn, SERVING_KEY)
+            suspects, withdrawn = materialize(suspects), withdrawn.hint("merge")
+            served = attach(suspects, withdrawn, whole_row, "left_semi")
+            keys = materialize(served.select(*SERVING_KEY))
+            candidates, _ = sift(remaining, keys, SERVING_KEY)
+            fallbacks = attach(_newest(candidates), keys.hint("merge"), SERVING_KEY, "left_semi")
+            return stack([others, attach(suspects, withdrawn, whole_row, "left_anti"), fallbacks])
+
+        with temporary_scratch():
+            self.versions.merge(_with_year(wrong.distinct()), corrected)
 
 
 def _newest(rows: DataFrame) -> DataFrame:

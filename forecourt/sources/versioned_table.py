@@ -106,6 +106,7 @@ class VersionedTable:
         combine: Callable[[DataFrame, DataFrame], DataFrame],
         marks: dict | None = None,
         base: Version | None = None,
+        rebalance: bool = True,
     ) -> Version:
         """Rewrite the partitions that ``changes`` fall into as ``combine(stored, changes)``.
 
@@ -114,7 +115,8 @@ class VersionedTable:
         base = base or self.current()
         with cached(changes):
             touched = [value for (value,) in changes.select(self.partition_by).distinct().collect()]
-            return self.replace(combine(self.read(touched, base), changes), marks, base, touched)
+            rows = combine(self.read(touched, base), changes)
+            return self.replace(rows, marks, base, touched, rebalance)
 
     def unused_locations(self, keep_versions: int = 2) -> list[str]:
         """The partition folders that only versions before the last ``keep_versions`` use."""

@@ -3,13 +3,14 @@
 import pytest
 
 from forecourt import schemas
+from forecourt.operators.joins import SIEVE_WORDS, sift
 from forecourt.plans.cycle import run_cycle, store_totals
 from forecourt.plans.ingest import ingest_rows
 from forecourt.plans.publish import publish
 from forecourt.plans.refresh import refresh_brand_years
 from forecourt.plans.rollback import RollbackReport, withdraw_loads
 from forecourt.streaming import lake_feeds
-from tests.support import HEADER, at, data_files, feed, land, rows, stops_at, table
+from tests.support import HEADER, at, data_files, feed, land, rows, stops_at, table, work_done
 
 
 def loads(spark, *ids):
@@ -65,3 +66,32 @@ def test_a_load_is_not_withdrawn_under_a_stream_that_has_yet_to_read_it(spark, l
     ingest_rows(lake, feed(spark, [("2020", "1", "A", "5", "")]))
     with pytest.raises(RuntimeError, match="catch up"):
         withdraw_loads(lake, loads(spark, 1))
+
+
+def test_a_withdrawal_does_not_shuffle_the_history_of_other_keys(spark, lake):
+    history = spark.range(60_000).selectExpr(
+        "2020L AS year",
+        "1L AS month",
+        "string(id % 50) AS make",
+        "id AS quantity",
+        "sin(id) AS pct",
+        "TIMESTAMP_NTZ '2024-02-01' AS ingested_at",
+        "'20240201' AS ingestion_date",
+    )
+    lake.bronze.append("history", history)
+    ingest_rows(lake, feed(spark, [("2020", "1", "7", "5", "")]))
+    publish(lake)
+    with work_done(spark) as work:
+        withdraw_loads(lake, loads(spark, 1))
+    assert work["shuffled"] < 60_000
+    assert rows(lake.serving.read(), "quantity") == [(n,) for n in range(59_950, 60_000)]
+    assert lake.silver.read().count() == 60_000
+
+
+@pytest.mark.parametrize("words", [1, SIEVE_WORDS])
+def test_sifting_loses_no_row_however_full_the_sieve_is(spark, words):
+    ids = [None, *range(500)]
+    wanted = loads(spark, *ids[:40], 3)
+    possible, others = map(rows, sift(loads(spark, *ids, 3), wanted, ["load_id"], words))
+    assert set(rows(wanted)) <= set(possible) and not set(possible) & set(others)
+    assert others and len(possible) + len(others) == len(ids) + 1
