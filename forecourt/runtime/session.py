@@ -30,6 +30,11 @@ def settings(spark: SparkSession, values: dict) -> Iterator[None]:
                 spark.conf.set(key, value)
 
 
+def size_setting(spark: SparkSession, key: str) -> int:
+    """A setting such as ``4m``, in bytes."""
+    return spark._jvm.org.apache.spark.network.util.JavaUtils.byteStringAsBytes(spark.conf.get(key))
+
+
 def listing_by_cores(spark: SparkSession) -> AbstractContextManager[None]:
     """While readers are made in this block, list many paths with a task per core, not per path."""
     cores = spark.sparkContext.defaultParallelism

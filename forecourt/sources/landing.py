@@ -3,8 +3,9 @@
 Each file is one load. A file named ``<yyyyMMddTHHmmssSSSSSS>_<load id>.csv`` states its time and
 id. Any other file is loaded as of its modification time, under an id derived from its path.
 
-Files are scanned as lines, so that many tasks share a large one. A task that starts inside a file
-cannot know whether it is inside quotes, so a file with line breaks in quotes is read by one task.
+Small plain files are read whole and once, many to a task. Other files are scanned as lines, so
+that many tasks share a large one. A task that starts inside a file cannot know whether it is
+inside quotes, so a file with line breaks in quotes is read by one task.
 """
 
 import datetime as dt
@@ -21,16 +22,19 @@ from forecourt.functions import csv_text
 from forecourt.functions.text import null_if_missing
 from forecourt.runtime.folder import Folder, literal_path
 from forecourt.runtime.scratch import materialize
-from forecourt.runtime.session import listing_by_cores
+from forecourt.runtime.session import listing_by_cores, size_setting
 from forecourt.schemas import FIELDS
 
 _NAME = "{:%Y%m%dT%H%M%S%f}_{}.{}"
 _STAMPED_NAME = r"^.*/(\d{4})(\d\d)(\d\d)T(\d\d)(\d\d)(\d\d)(\d{6})_(-?\d+)\.[^/]*$"
+# Any other ending may stand for a compression, which only Spark's text reader undoes.
+_PLAIN_NAME = r"(?i)\.(csv|txt)$"
+_TASKS_PER_CORE = 2
 
 
 def read_csv(spark: SparkSession, location: str) -> DataFrame:
     """The raw rows of a file, folder or glob. A location that does not exist is an error."""
-    return raw_rows(_with_origin(spark.read.text(location, lineSep="\n", recursiveFileLookup=True)))
+    return _raw_rows(_scan(spark, location))
 
 
 def list_files(spark: SparkSession, location: str) -> DataFrame:
@@ -56,6 +60,36 @@ def raw_rows(lines: DataFrame) -> DataFrame:
     Each row also has its ``load_id`` and ``ingested_at``, all its ``fields`` and its file's
     ``header``, the ``absent_fields`` that the header lacks, and whether it has ``too_many_fields``.
     """
+    return _bind(_records_of_lines(lines))
+
+
+def _scan(spark: SparkSession, locations: str | list[str]) -> DataFrame:
+    """One row per file. A file is opened only if its ``content`` is asked for."""
+    with listing_by_cores(spark):
+        return spark.read.format("binaryFile").load(locations, recursiveFileLookup=True)
+
+
+def _task_count(spark: SparkSession) -> int:
+    """How many tasks share the small files. Spark alone would start one for every 32 of them."""
+    return _TASKS_PER_CORE * spark.sparkContext.defaultParallelism
+
+
+def _raw_rows(files: DataFrame) -> DataFrame:
+    """The raw rows of a :func:`_scan`. A file is small if opening it costs more than reading it."""
+    spark, tasks = files.sparkSession, _task_count(files.sparkSession)
+    size, name = F.col("_metadata.file_size"), F.col("_metadata.file_name")
+    limit = size_setting(spark, "spark.sql.files.openCostInBytes")
+    is_small = (size <= limit) & name.rlike(_PLAIN_NAME)
+    small = files.where(is_small).select(*_identity(), "content").coalesce(tasks)
+    texts = small.select("path", "modified", F.col("content").cast("string").alias("text"))
+    # A scan orders files by size, so their texts are dealt out again for the costlier parsing.
+    records = _records_of_texts(texts.repartition(tasks))
+    if others := _paths(files.where(~is_small).select(*_identity())):
+        records = records.union(_records_of_lines(_read_texts(spark, others, lineSep="\n")))
+    return _bind(records)
+
+
+def _records_of_lines(lines: DataFrame) -> DataFrame:
     files = materialize(_describe_files(lines))
     is_linewise, header_line = F.col("is_linewise"), F.col("header_line")
     heads = (
@@ -66,8 +100,9 @@ def raw_rows(lines: DataFrame) -> DataFrame:
     bound = lines.join(heads, "path").where(F.col("text") != header_line).select("load", "text")
     records = bound.union(heads.select("load", F.explode(F.array_repeat(header_line, "repeats"))))
     if others := _paths(files.where(~is_linewise)):
-        records = records.union(_records_of_whole_files(lines.sparkSession, others))
-    return _bind(records.where(~csv_text.is_blank(F.col("text"))))
+        texts = _read_texts(lines.sparkSession, others, wholetext=True)
+        records = records.union(_records_of_texts(texts))
+    return records
 
 
 def _identity() -> list[Column]:
@@ -117,10 +152,10 @@ def _describe_files(lines: DataFrame) -> DataFrame:
     )
 
 
-def _records_of_whole_files(spark: SparkSession, paths: list[str]) -> DataFrame:
-    text = csv_text.without_preamble(F.col("text"))
+def _records_of_texts(files: DataFrame) -> DataFrame:
+    text = F.col("text")
     return (
-        _read_texts(spark, paths, wholetext=True)
+        files.withColumn("text", csv_text.without_preamble(text))
         .withColumn("header", csv_text.values(csv_text.first_record(text)))
         .select(_load().alias("load"), "text")
         .select("load", F.posexplode(csv_text.records(text)).alias("position", "text"))
@@ -152,7 +187,8 @@ def _load() -> Column:
 
 def _bind(records: DataFrame) -> DataFrame:
     """Pick the five fields out of each record by the places that its file's header gives."""
-    cut = records.select("load.*", csv_text.values(F.col("text")).alias("fields"))
+    filled = records.where(~csv_text.is_blank(F.col("text")))
+    cut = filled.select("load.*", csv_text.values(F.col("text")).alias("fields"))
     cells = {name: null_if_missing(F.get("fields", f"place.{name}")) for name in FIELDS}
     overlong = F.size("fields") > F.size("header")
     return cut.withColumns({**cells, "too_many_fields": overlong}).drop("place")

@@ -17,7 +17,7 @@ from forecourt.functions.text import MISSING_MARKERS
 from forecourt.runtime.session import settings
 from forecourt.schemas import FIELDS
 from forecourt.sources import landing
-from tests.support import HEADER, at, final_plan, in_any_order, land, rows, table
+from tests.support import HEADER, at, final_plan, in_any_order, land, rows, table, work_done
 
 CELLS = ("load_id", *FIELDS, "too_many_fields")
 SMALL_BLOCKS = {"spark.sql.files.maxPartitionBytes": 150, "spark.sql.files.openCostInBytes": 0}
@@ -156,3 +156,30 @@ def test_an_archive_unpacks_to_its_files(spark, tmp_path):
 def test_a_missing_location_is_an_error(spark, tmp_path):
     with pytest.raises(AnalysisException, match="PATH_NOT_FOUND"):
         landing.read_csv(spark, str(tmp_path / "nowhere"))
+
+
+def test_small_files_are_read_once(spark, tmp_path):
+    content = HEADER + "2020,1,Alpha,4,5\n" * 50
+    for load_id in range(100):
+        land(tmp_path, load_id, content)
+    with work_done(spark) as work:
+        assert landing.read_csv(spark, str(tmp_path)).count() == 5000
+    assert work["read"] == 100 * len(content)
+
+
+def test_the_number_of_tasks_does_not_follow_the_number_of_small_files(spark, tmp_path):
+    count = 20 * spark.sparkContext.defaultParallelism
+    for load_id in range(count):
+        land(tmp_path, load_id, HEADER + "2020,1,Alpha,4,5\n")
+    with settings(spark, {"spark.sql.files.maxPartitionBytes": "4m"}), work_done(spark) as work:
+        assert landing.read_csv(spark, str(tmp_path)).count() == count
+    assert work["tasks"] < count / 2
+
+
+def test_a_large_file_among_small_ones_is_not_read_whole(spark, tmp_path):
+    land(tmp_path, 1, HEADER + "1,2,small,4,5\n")
+    land(tmp_path, 2, HEADER + "1,2,large,4,5\n" * 200)
+    limits = {"spark.sql.files.openCostInBytes": "1k", "spark.sql.sources.binaryFile.maxLength": 99}
+    with settings(spark, limits):
+        raw = rows(landing.read_csv(spark, str(tmp_path)), "load_id", "make")
+    assert raw == [(1, "small"), *[(2, "large")] * 200]
