@@ -183,3 +183,16 @@ def test_a_large_file_among_small_ones_is_not_read_whole(spark, tmp_path):
     with settings(spark, limits):
         raw = rows(landing.read_csv(spark, str(tmp_path)), "load_id", "make")
     assert raw == [(1, "small"), *[(2, "large")] * 200]
+
+
+def test_many_files_are_listed_by_few_tasks_and_only_the_chosen_are_read_once(spark, tmp_path):
+    cores, content = spark.sparkContext.defaultParallelism, HEADER + "2020,1,Alpha,4,5\n"
+    for load_id in range(100 * cores):
+        land(tmp_path, load_id, content)
+    files = landing.list_files(spark, str(tmp_path))
+    assert files.rdd.getNumPartitions() <= 2 * cores
+    with work_done(spark) as work:
+        raw = landing.read_listed(files.where("load_id < 40"))
+        assert rows(raw, "load_id") == [(load_id,) for load_id in range(40)]
+    assert work["read"] == 40 * len(content)
+    assert rows(landing.read_listed(files.limit(0))) == []
