@@ -6,7 +6,9 @@ from contextlib import AbstractContextManager, contextmanager
 from contextvars import copy_context
 
 from pyspark import inheritable_thread_target
-from pyspark.sql import SparkSession
+from pyspark.sql import DataFrame, SparkSession
+
+from forecourt.runtime.folder import unique_name
 
 _LISTING = "spark.sql.sources.parallelPartitionDiscovery"
 
@@ -53,6 +55,24 @@ def file_lookup(spark: SparkSession, locations: Iterable[str]) -> dict:
     return {f"{_LISTING}.parallelism": spark.sparkContext.defaultParallelism}
 
 
+def stream_with(
+    spark: SparkSession, values: dict, read: Callable[[SparkSession], DataFrame]
+) -> DataFrame:
+    """A stream of this session whose source has some settings of its own.
+
+    A file source asks the session that made it at every batch, long after a :func:`settings` block
+    has ended. So it is made in a copy of the session and handed over through a view.
+    """
+    own, view = spark.newSession(), unique_name("source")
+    for key, value in (dict(spark.conf.getAll.items() - own.conf.getAll.items()) | values).items():
+        own.conf.set(key, value)
+    read(own).createGlobalTempView(view)
+    try:
+        return spark.readStream.table(f"{spark.conf.get('spark.sql.globalTempDatabase')}.{view}")
+    finally:
+        spark.catalog.dropGlobalTempView(view)
+
+
 def together(spark: SparkSession, *steps: Callable) -> list:
     """Run independent Spark jobs at once, in the caller's job group, and return their results.
 

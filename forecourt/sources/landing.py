@@ -22,18 +22,30 @@ from forecourt.functions import csv_text
 from forecourt.functions.text import null_if_missing
 from forecourt.runtime.folder import Folder, literal_path
 from forecourt.runtime.scratch import materialize
-from forecourt.runtime.session import file_lookup, listing_by_cores, settings, size_setting
+from forecourt.runtime.session import (
+    file_lookup,
+    listing_by_cores,
+    settings,
+    size_setting,
+    stream_with,
+)
 from forecourt.schemas import FIELDS
 
 _NAME = "{:%Y%m%dT%H%M%S%f}_{}.{}"
 _STAMPED_NAME = r"^.*/(\d{4})(\d\d)(\d\d)T(\d\d)(\d\d)(\d\d)(\d{6})_(-?\d+)\.[^/]*$"
 # Any other ending may stand for a compression, which only Spark's text reader undoes.
 _PLAIN_NAME = r"(?i)\.(csv|txt)$"
+_FILE_COLUMNS = "path string, modificationTime timestamp, length long, content binary"
 _TASKS_PER_CORE = 2
 
 
 def read_csv(spark: SparkSession, location: str) -> DataFrame:
-    """The raw rows of a file, folder or glob. A location that does not exist is an error."""
+    """The raw rows of a file, folder or glob. A location that does not exist is an error.
+
+    There is one row per CSV record, with the five fields as text and null where they are missing.
+    Each row also has its ``load_id`` and ``ingested_at``, all its ``fields`` and its file's
+    ``header``, the ``absent_fields`` that the header lacks, and whether it has ``too_many_fields``.
+    """
     return _raw_rows(_scan(spark, location))
 
 
@@ -50,19 +62,16 @@ def read_listed(files: DataFrame) -> DataFrame:
         return _raw_rows(_scan(spark, paths))
 
 
-def stream_lines(spark: SparkSession, location: str, bytes_per_batch: int) -> DataFrame:
-    """The lines of newly landed files. :func:`raw_rows` turns each batch of them into rows."""
-    reader = spark.readStream.options(maxBytesPerTrigger=bytes_per_batch, maxFileAge="36500d")
-    return _with_origin(reader.text(location, lineSep="\n", recursiveFileLookup=True))
+def stream_files(spark: SparkSession, location: str, bytes_per_batch: int) -> DataFrame:
+    """The ``path`` of each newly landed file. :func:`read_listed` reads a batch of them."""
 
+    def watch(session: SparkSession) -> DataFrame:
+        reader = session.readStream.format("binaryFile").schema(_FILE_COLUMNS)
+        reader = reader.options(maxBytesPerTrigger=bytes_per_batch, maxFileAge="36500d")
+        return reader.load(location, recursiveFileLookup=True).select(*_identity())
 
-def raw_rows(lines: DataFrame) -> DataFrame:
-    """One row per CSV record, with the five fields as text and null where they are missing.
-
-    Each row also has its ``load_id`` and ``ingested_at``, all its ``fields`` and its file's
-    ``header``, the ``absent_fields`` that the header lacks, and whether it has ``too_many_fields``.
-    """
-    return _bind(_records_of_lines(lines))
+    lookup = file_lookup(spark, [Folder(spark, location).location])
+    return stream_with(spark, lookup, watch).select("path").coalesce(_task_count(spark))
 
 
 def _scan(spark: SparkSession, locations: str | list[str]) -> DataFrame:

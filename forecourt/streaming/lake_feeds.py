@@ -32,12 +32,12 @@ def start_ingest(
 
     def ingest(batch: Batch) -> None:
         with temporary_scratch():
-            ingest_rows(lake, landing.raw_rows(batch.rows), batch.name, rules)
+            ingest_rows(lake, landing.read_listed(batch.rows), batch.name, rules)
 
     lake.bronze.folder.make()
     lake.quarantine.folder.make()
-    lines = landing.stream_lines(lake.spark, location, bytes_per_batch)
-    return start(lines, ingest, checkpoint, every)
+    files = landing.stream_files(lake.spark, location, bytes_per_batch)
+    return start(files, ingest, checkpoint, every)
 
 
 def start_serving_refresh(

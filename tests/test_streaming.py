@@ -14,7 +14,19 @@ from forecourt.sources.versioned_table import VersionedTable
 from forecourt.streaming import lake_feeds, live_results, runner
 from forecourt.streaming.inputs import first_sightings, parquet_stream
 from forecourt.streaming.live_results import live_table
-from tests.support import HEADER, Stop, at, feed, land, rows, sales, stops_at, table, write_foreign
+from tests.support import (
+    HEADER,
+    Stop,
+    at,
+    feed,
+    land,
+    rows,
+    sales,
+    stops_at,
+    table,
+    work_done,
+    write_foreign,
+)
 
 
 def run_with_a_repeated_batch(start):
@@ -205,3 +217,15 @@ def test_a_lookup_call_counts_once_however_often_it_is_logged(spark, lake):
     start().awaitTermination()
     traffic = live_table(lake, "lookup_traffic").read()
     assert rows(traffic) == [("20240301", "A", 4, 2), ("20240301", "a", 2, 1)]
+
+
+def test_a_stream_starts_no_task_per_landed_file(spark, lake):
+    count, before = 60 * spark.sparkContext.defaultParallelism, spark.conf.getAll
+    for load_id in range(count):
+        land(lake.landing + "/a b[1]%20+", load_id, HEADER + "2020,1,Alpha,5,1.5\n")
+    with work_done(spark) as work:
+        lake_feeds.start_ingest(lake, lake.landing, lake.location("progress")).awaitTermination()
+    assert work["tasks"] < count / 2 and spark.conf.getAll == before
+    land(lake.landing, count, "")
+    lake_feeds.start_ingest(lake, lake.landing, lake.location("progress")).awaitTermination()
+    assert rows(lake.bronze.read(), "load_id") == [(load_id,) for load_id in range(count)]
