@@ -143,11 +143,12 @@ def daily_traffic(calls: DataFrame, months: DataFrame) -> DataFrame:
     """Per day and brand, the number of calls and of those that find nothing.
 
     ``calls`` are distinct lookups from :func:`as_calls`, ``months`` from :func:`served_months`.
+    The months are never broadcast: their files are tiny, but in memory they hold every serving key.
     """
     demand = calls.groupBy("request_date", *_QUESTION).agg(F.count("*").alias("calls"))
     is_found = F.exists("months", lambda month: month.startswith(F.col("prefix")))
     return (
-        attach(demand, months, ["manufacturer"])
+        attach(demand, months.hint("merge"), ["manufacturer"])
         .groupBy("request_date", "manufacturer")
         .agg(
             F.sum("calls").alias("request_count"),

@@ -162,3 +162,14 @@ def test_a_long_list_is_numbered_across_many_ranges(skewed):
     expected = sorted((make for (make,) in skewed.select("make").collect()), reverse=True)
     assert len(numbered.inputFiles()) > 1
     assert [tuple(row) for row in numbered.collect()] == list(enumerate(expected, 1))
+
+
+def test_the_served_months_are_not_broadcast_to_the_calls(spark, tmp_path):
+    served, stored = figures.as_served(sales(spark, [(2020, 1, "0", 5)])), str(tmp_path / "months")
+    lookups.served_months(served).write.parquet(stored)
+    calls = spark.range(2).selectExpr(
+        "'20240301' AS request_date", "string(id) AS manufacturer", "'2020' AS prefix"
+    )
+    traffic = lookups.daily_traffic(calls, spark.read.parquet(stored))
+    assert "Broadcast" not in final_plan(traffic)
+    assert rows(traffic) == [("20240301", "0", 1, 0), ("20240301", "1", 1, 1)]
