@@ -3,6 +3,9 @@
 See Li, Owen and Zhang, "One Permutation Hashing" (NeurIPS 2012); Shrivastava, "Optimal
 Densification for Fast and Accurate Minwise Hashing" (ICML 2017); and Li and König, "b-Bit Minwise
 Hashing" (WWW 2010).
+
+An empty bin borrows in its own random order, as in optimal densification, but from all shingles
+and not only from the bins' minima. Two shingles of a short text that share a bin thus both count.
 """
 
 from dataclasses import dataclass
@@ -32,7 +35,7 @@ class MinHash:
 
     def fingerprint(self, text: Column) -> Column:
         """A text's fingerprint as bytes. Null and all texts without words share one."""
-        probes = self._probe_order()
+        probes = self._probe_keys()
         of_bytes = arrow_function(lambda data: self._fingerprint(data or b"", probes), "binary")
         return of_bytes(text.cast("binary"))
 
@@ -40,10 +43,9 @@ class MinHash:
         """The estimated similarity of two fingerprints, from 0 to 1, or null if one is null."""
         return arrow_function(self._likeness, "double")(first, second)
 
-    def _probe_order(self) -> np.ndarray:
-        """For each bin, when its own random sequence of probes first reaches each other bin."""
-        draws = scramble(np.arange(1, self.bins**2 + 1, dtype=np.uint64))
-        return draws.reshape(self.bins, self.bins).argsort().astype(np.uint16)
+    def _probe_keys(self) -> np.ndarray:
+        """For each bin, an odd factor that puts shingle hashes into a random order of its own."""
+        return scramble(np.arange(1, self.bins + 1, dtype=np.uint64)) | np.uint64(1)
 
     def _fingerprint(self, text: bytes, probes: np.ndarray) -> bytes:
         shingles = shingle_set(text, self.shingle_words)
@@ -54,7 +56,7 @@ class MinHash:
             filled = bins[least]
             minima[filled] = shingles[least]
             empty = np.bincount(filled, minlength=self.bins) == 0
-            minima[empty] = minima[filled[probes[empty][:, filled].argmin(axis=1)]]
+            minima[empty] = shingles[np.outer(probes[empty], shingles).argmin(axis=1)]
         # Bins that borrowed the same minimum must not agree by chance all together.
         values = scramble(minima + np.arange(self.bins, dtype=np.uint64)).astype(np.uint8)
         return np.packbits(np.unpackbits(values).reshape(-1, 8)[:, -self.bits :]).tobytes()
