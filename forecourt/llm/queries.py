@@ -57,15 +57,24 @@ def texts_without_templates(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def repeated_bytes_report(spark: SparkSession, folder: str) -> DataFrame:
-    """Per document: how much of it lies in repeated 400-byte strings, and a digest of the rest."""
-    zero = F.lit(0).cast("long")
-    n_removed = F.aggregate("removed_spans", zero, lambda n, span: n + span["end"] - span["start"])
-    return drop_repeated_bytes(read_documents(spark, folder).select("doc_id", "text")).select(
+    """Per document: how much of it lies in repeated 400-byte strings, and a digest of the rest.
+
+    ``n_repeated_words`` counts its words in repeated passages of 50 words or more, removed or not.
+    """
+
+    def covered(spans: str) -> Column:
+        zero = F.lit(0).cast("long")
+        return F.aggregate(spans, zero, lambda n, span: n + span["end"] - span["start"])
+
+    docs = read_documents(spark, folder).select("doc_id", "text")
+    n_removed = covered("removed_spans")
+    return drop_repeated_bytes(docs, passage_words=50).select(
         "doc_id",
         (F.length("kept_bytes") + n_removed).alias("n_bytes"),
         n_removed.alias("n_removed"),
         F.size("removed_spans").cast("long").alias("n_spans"),
         F.sha2("kept_bytes", 256).alias("kept_sha256"),
+        covered("repeated_passages").alias("n_repeated_words"),
     )
 
 

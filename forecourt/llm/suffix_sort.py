@@ -1,7 +1,8 @@
 """Sort the suffixes that one task holds by mergesort, comparing them through prefix hashes.
 
 The hashes tell in constant time whether two substrings agree. A binary search thus finds how far
-two suffixes agree, and the next byte decides their order.
+two suffixes agree, and the next symbol decides their order. Symbols are unsigned integers, such as
+bytes or the hashes of words.
 """
 
 from itertools import count
@@ -30,7 +31,7 @@ class Polynomial:
 
 
 class _HashedOrder:
-    """Compares suffixes of a text by their first ``depth`` bytes, in ``log(depth)`` steps."""
+    """Compares suffixes of a text by their first ``depth`` symbols, in ``log(depth)`` steps."""
 
     def __init__(self, text: np.ndarray, depth: int, base: int):
         polynomial = Polynomial(len(text), base)
@@ -38,7 +39,7 @@ class _HashedOrder:
         self._sums, self._scales = polynomial.prefix_sums(text), polynomial.scales
 
     def common_extension(self, a: np.ndarray, b: np.ndarray) -> np.ndarray:
-        """For how many bytes each pair of suffixes agrees, short of the last one that counts."""
+        """For how many symbols each pair of suffixes agrees, short of the last one that counts."""
         sums, limit = self._sums, self._depth - 1
         before_a, before_b, scale_a, scale_b = sums[a], sums[b], self._scales[a], self._scales[b]
         length = np.zeros(len(a), np.intp)
@@ -55,7 +56,7 @@ class _HashedOrder:
 
 
 class _ExactOrder:
-    """Compares the same prefixes byte by byte."""
+    """Compares the same prefixes symbol by symbol."""
 
     def __init__(self, text: np.ndarray, depth: int):
         self._text, self._prefixes = text, sliding_window_view(text, depth)
@@ -66,7 +67,8 @@ class _ExactOrder:
         for start in range(0, len(a), _PAIRS_AT_ONCE):
             part = slice(start, start + _PAIRS_AT_ONCE)
             length[part] = (self._prefixes[a[part]] != self._prefixes[b[part]]).argmax(axis=1)
-        return self._text[a + length].astype(np.int16) - self._text[b + length]
+        of_a, of_b = self._text[a + length], self._text[b + length]
+        return (of_a > of_b).astype(np.int8) - (of_a < of_b)
 
     def in_order(self, a: np.ndarray, b: np.ndarray) -> np.ndarray:
         """Whether each suffix of ``a`` may stand before that of ``b``."""
@@ -76,11 +78,11 @@ class _ExactOrder:
 def sort_suffixes(
     text: np.ndarray, suffixes: np.ndarray, buckets: np.ndarray, depth: int, base: int = BASE
 ) -> tuple[np.ndarray, np.ndarray]:
-    """Order suffixes, given by their starts, by bucket and then by their first ``depth`` bytes.
+    """Order suffixes, given by their starts, by bucket and then by their first ``depth`` symbols.
 
-    Returns the suffix array, and the places in it whose suffix has the same bucket and first bytes
-    as the next. Neighbours are verified byte by byte. If a hash collision has misled the sort, it
-    is repeated on the bytes themselves, so the result is always exact.
+    Returns the suffix array, and the places in it whose suffix has the same bucket and first
+    symbols as the next. Neighbours are verified symbol by symbol. If a hash collision has misled
+    the sort, it is repeated on the symbols themselves, so the result is always exact.
     """
     by_bucket = np.argsort(buckets, kind="stable")
     suffixes, buckets = suffixes[by_bucket], buckets[by_bucket]

@@ -4,6 +4,7 @@ import re
 from collections import Counter
 
 import numpy as np
+import pyarrow.parquet as pq
 import pytest
 from hypothesis import given, settings
 from hypothesis import strategies as st
@@ -12,7 +13,7 @@ from forecourt.llm import queries
 from forecourt.llm.corpus import read_documents
 from forecourt.llm.suffix_dedup import drop_repeated_bytes
 from forecourt.llm.suffix_sort import BASE, sort_suffixes
-from tests.llm.support import by_id, documents, odd_rows, prose
+from tests.llm.support import by_id, documents, documents_table, odd_rows, prose, words_of
 
 
 def by_counting(texts, length):
@@ -38,6 +39,28 @@ def assert_exact(spark, rows, length, **options):
     return result
 
 
+def passages_by_counting(texts, length):
+    """Each text's spans of repeated words, from a count of all its runs of words."""
+    runs = [list(zip(*(words[at:] for at in range(length)))) for words in map(words_of, texts)]
+    counts = Counter(run for of_text in runs for run in of_text)
+    results = []
+    for of_text in runs:
+        marks = bytearray(len(of_text) + length)
+        for at, run in enumerate(of_text):
+            if counts[run] > 1:
+                marks[at : at + length] = b"x" * length
+        results.append([run.span() for run in re.finditer(b"x+", marks)])
+    return results
+
+
+def assert_exact_passages(spark, rows, words, **options):
+    result = assert_exact(spark, rows, 400, passage_words=words, **options)
+    expected = passages_by_counting([row[1] for row in rows], words)
+    found = [(r.doc_id, *map(tuple, r.repeated_passages)) for r in result]
+    assert Counter(found) == Counter((row[0], *of) for row, of in zip(rows, expected))
+    return result
+
+
 @settings(max_examples=150, deadline=None)
 @given(st.text("ab\0", min_size=9, max_size=120), st.integers(2, 9), st.sampled_from([BASE, 1]))
 def test_suffixes_are_sorted_exactly_even_if_hashes_collide(text, depth, base):
@@ -88,11 +111,53 @@ def test_an_empty_table_stays_empty(spark):
     assert_exact(spark, [], 400)
 
 
+def test_passages_at_the_limit_and_odd_rows(spark):
+    exact, short, long_word = prose("exact", 50), prose("short", 49), "".join(map(str, range(300)))
+    rows = [
+        (1, f"< {exact} >"),
+        (2, "\t\r\n ".join(words_of(exact))),
+        (3, f"< {short} >"),
+        (4, f"[ {short} ]"),
+        (5, "a " * 50),
+        (6, "b " * 51),
+        (7, long_word),
+        (8, long_word),
+        (9, " ".join(words_of(prose("long", 60_000))[16_300:16_500])),
+        *odd_rows(),
+    ]
+    result = {row.doc_id: row for row in assert_exact_passages(spark, rows, 50)}
+    passages = [list(map(tuple, result[n].repeated_passages)) for n in (1, 2, 3, 5, 6, 7, 900)]
+    assert passages == [[(1, 51)], [(0, 50)], [], [], [(0, 51)], [], []]
+    assert [result[n].text for n in (6, 7, 900)] == ["b " * 51, "", None]
+
+
+@pytest.mark.parametrize("words, part_size", [(13, 512), (12, 2)])
+def test_passages_of_few_words_with_and_without_split_buckets(spark, words, part_size):
+    pick = random.Random(words)
+    rows = [(n, " ".join(pick.choices(["ka", "düña"], k=pick.randrange(90)))) for n in range(80)]
+    assert_exact_passages(spark, rows, words, part_size=part_size)
+
+
+def test_an_empty_table_has_no_passages(spark):
+    assert_exact_passages(spark, [], 50)
+
+
+def test_the_report_shows_a_shared_passage_that_is_too_short_to_remove(spark, tmp_path):
+    passage = " ".join(f"w{n}" for n in range(55))
+    rows = [(1, f"{prose(1, 80)} {passage}"), (2, f"{passage} {prose(2, 80)}"), (3, prose(3, 200))]
+    pq.write_table(documents_table(rows), tmp_path / "documents.parquet")
+    report = queries.repeated_bytes_report(spark, str(tmp_path))
+    found = report.select("doc_id", "n_removed", "n_repeated_words").collect()
+    assert sorted(map(tuple, found)) == [(1, 0, 55), (2, 0, 55), (3, 0, 0)]
+
+
 def test_the_report_matches_a_count_of_all_strings(spark, data_dir):
     texts = by_id(read_documents(spark, f"{data_dir}/sf0.001"), "text")
+    passages = dict(zip(texts, passages_by_counting(texts.values(), 50)))
     expected = []
     for (doc_id, text), (spans, kept) in zip(texts.items(), by_counting(texts.values(), 400)):
         size, digest = len(text.encode()), hashlib.sha256(kept).hexdigest()
-        expected.append((doc_id, size, size - len(kept), len(spans), digest))
+        words = sum(end - start for start, end in passages[doc_id])
+        expected.append((doc_id, size, size - len(kept), len(spans), digest, words))
     report = queries.repeated_bytes_report(spark, f"{data_dir}/sf0.001")
     assert sorted(map(tuple, report.collect())) == sorted(expected)
