@@ -133,7 +133,7 @@ def final_plan(frame: DataFrame) -> str:
 
 @contextmanager
 def work_done(spark):
-    """After a block: its ``tasks``, and the bytes ``shuffled``, ``read`` and ``fetched``."""
+    """After a block: ``tasks``, ``rows_read`` and bytes ``shuffled``, ``read`` and ``fetched``."""
     context, work = spark.sparkContext._jsc.sc(), Counter()
 
     def next_stage() -> int:
@@ -148,6 +148,7 @@ def work_done(spark):
             stage = context.statusStore().lastStageAttempt(number)
             work.update(
                 tasks=stage.numCompleteTasks(),
+                rows_read=stage.inputRecords(),
                 shuffled=stage.shuffleWriteBytes(),
                 read=stage.inputBytes(),
                 fetched=stage.resultSize(),

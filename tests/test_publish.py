@@ -84,6 +84,53 @@ def test_a_stopped_publish_is_logged_and_a_restart_completes_it(spark, lake):
     ]
 
 
+def test_a_restart_reads_only_the_silver_that_the_stopped_publish_wrote(spark, lake):
+    with stops_at(lake.catalog, "switch"):
+        publish(lake)
+    reopened = Lake(spark, lake.folder.location, lake.catalog.database)
+    with work_done(spark) as work:
+        report = publish(reopened)
+    assert work["rows_read"] == 14 and report.silver_version == 1
+    assert (lake.catalog.read(SILVER_TABLE).count(), lake.serving.read().count()) == (14, 13)
+    assert publish(lake).silver_version == 2
+
+
+@pytest.mark.parametrize("meanwhile", ["load", "restatement"])
+def test_a_restart_copies_bronze_again_if_either_table_has_changed(spark, lake, meanwhile):
+    with stops_at(lake.serving, "put"):
+        publish(lake)
+    if meanwhile == "load":
+        lake.bronze.append("more", sales(spark, [(2019, 1, "Late", 1)]))
+    else:
+        restate(lake, feed(spark, [("2019", "1", "Late", "1", "")]))
+    publish(lake)
+    assert rows(lake.catalog.read(SILVER_TABLE)) == rows(lake.bronze.read(), *schemas.SILVER.names)
+    assert lake.serving.read(["Late"]).count() == (meanwhile == "load")
+
+
+def test_a_restart_sees_a_file_that_another_writer_has_filled_anew(spark):
+    lake = Sandbox(spark)
+    write_foreign(lake.location("bronze"), "20240101", "sales", 9)
+    with stops_at(lake.serving, "put"):
+        publish(lake)
+    write_foreign(lake.location("bronze"), "20240101", "sales", 8)
+    publish(lake)
+    assert rows(lake.silver.read(), "quantity") == rows(lake.serving.read(), "quantity") == [(8,)]
+
+
+@pytest.mark.parametrize(
+    "records", [[], [(2020, 1, "A", 1), (None, 1, "A", 2), (2020, 123, None, None)] * 2]
+)
+def test_a_restart_on_empty_or_odd_rows_equals_an_undisturbed_publish(spark, records):
+    stopped, undisturbed = (Sandbox(spark, bronze=sales(spark, records)) for _ in range(2))
+    with stops_at(stopped.serving, "put"):
+        publish(stopped)
+    for lake in (stopped, undisturbed):
+        publish(lake)
+    assert rows(stopped.silver.read()) == rows(undisturbed.silver.read())
+    assert rows(stopped.serving.read()) == rows(undisturbed.serving.read())
+
+
 def test_only_one_publish_runs_at_a_time(lake):
     with exclusive(lake.silver.folder, lease_seconds=1), pytest.raises(AlreadyRunning):
         publish(lake)
