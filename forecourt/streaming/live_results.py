stream_monthly_trend: cache no names per row

Symptom: The trend stream built and cached the file name again for every arriving row, and cached every new brand's name only to count it.
Evidence: With 6,000,000 bronze rows, the three stages that update the state and fill the cache took 70 of 103 task seconds and cached 101 MB, which was then read twice.
Fix: Only a file's first row carries its name, which is all that the receipt needs, and a new brand is cached as a flag.
Effect, together with 3 more commits on this code: at 1 GB of input CPU 1606 -> 1339 s, shuffle 2.20 -> 2.20 GB, spill 0.00 -> 0.00 GB, read 3.51 -> 3.06 GB, longest task 32 -> 24 s, peak JVM execution memory of a task 671 -> 671 MB; at 6 GB of input CPU 8709 -> 6691 s, shuffle 13.10 -> 13.10 GB, spill 0.97 -> 0.97 GB, read 21.21 -> 17.81 GB, longest task 205 -> 126 s, peak JVM execution memory of a task 2674 -> 2674 MB; with hot keys, at 1 GB of input CPU 1366 -> 1153 s, shuffle 2.08 -> 2.09 GB, spill 0.00 -> 0.00 GB, read 3.46 -> 3.02 GB, longest task 26 -> 18 s, peak JVM execution memory of a task 570 -> 570 MB.

@@ -96,14 +96,17 @@ def start_monthly_trend(
         with cached(batch.rows) as arrived:
             gains = arrived.groupBy(*key).agg(
                 total("quantity").alias("total_market_units"),
-                F.count("make").alias("active_brands"),
+                F.count_if("is_brand").alias("active_brands"),
             )
             add_once(table, batch, gains, key)
             reader.confirm(arrived, batch.number)
 
-    brands = first_sightings(rows.select(*key, "make"))
-    news = stack([rows.select(*key, "quantity", "file"), brands])
-    return start(news, update, checkpoint, every)
+    # Text is costly to cache. The receipt needs a file's name once, and the count no brand's name.
+    file_once = F.when(F.col("_metadata.row_index") == 0, F.col("file"))
+    units = rows.select(*key, "quantity", file_once.alias("file"), F.lit(False).alias("is_brand"))
+    sighted = first_sightings(rows.select(*key, "make"))
+    brands = sighted.select(*key, F.col("make").isNotNull().alias("is_brand"))
+    return start(stack([units, brands]), update, checkpoint, every)
 
 
 def start_gate_metrics(

@@ -5,11 +5,14 @@ from unittest import mock
 
 import pytest
 from pyspark.errors import StreamingQueryException
+from pyspark.sql import functions as F
 
 from forecourt import schemas
 from forecourt.operators.audits import serving_drift
 from forecourt.plans.compaction import compact
 from forecourt.plans.publish import publish
+from forecourt.runtime.session import settings
+from forecourt.sources.stream_readers import Reader, readers
 from forecourt.sources.versioned_table import VersionedTable
 from forecourt.streaming import lake_feeds, live_results, runner
 from forecourt.streaming.inputs import first_sightings, parquet_stream
@@ -116,6 +119,39 @@ def test_the_monthly_trend_counts_a_brand_once_and_survives_compactions(spark, l
     assert rows(live_table(lake, "monthly_trend").read()) == [(2020, 1, 15, 2), (2020, 13, 0, 1)]
 
 
+def test_the_monthly_trend_caches_no_brand_and_the_name_of_a_split_file_once(spark, lake):
+    def confirm(_, arrived, __):
+        texts = [name for name, kind in arrived.dtypes if kind == "string"]
+        cached_texts.extend(rows(arrived.select(*texts).dropna(how="all")))
+
+    many, cached_texts = sales(spark, [(2020, 1, str(n), 1) for n in range(5_000)]), []
+    with settings(spark, {"parquet.block.size": 8192, "spark.sql.files.maxPartitionBytes": 8192}):
+        (file,) = lake.bronze.append("many", many).added.values()
+        assert lake.bronze.read().select(F.spark_partition_id()).distinct().count() > 1
+        with mock.patch.object(Reader, "confirm", confirm):
+            live_results.start_monthly_trend(lake, lake.location("progress")).awaitTermination()
+    assert cached_texts == [(file,)]
+    assert rows(live_table(lake, "monthly_trend").read()) == [(2020, 1, 5_000, 5_000)]
+
+
+def test_the_monthly_trend_takes_nulls_and_repeats_and_confirms_every_file(spark, lake):
+    def start():
+        return live_results.start_monthly_trend(lake, lake.location("progress"))
+
+    trend, before = live_table(lake, "monthly_trend"), spark.conf.getAll
+    start().awaitTermination()
+    assert rows(trend.read()) == []
+    odd = [(2020, 1, "A", 1), (2020, 1, None, 2), (2020, None, "", 4), (2020, 2, None, None)] * 2
+    on_two_days = sales(spark, [(*row, None, hours) for row in odd for hours in (0, 24)])
+    for name in ("one", "two"):
+        lake.bronze.append(name, on_two_days)
+        run_with_a_repeated_batch(start)
+    assert rows(trend.read()) == [(2020, None, 32, 1), (2020, 1, 24, 1), (2020, 2, 0, 0)]
+    (reader,) = readers(lake.bronze).values()
+    assert reader.awaits(lake.bronze.listing(), may_repeat=False).isEmpty()
+    assert spark.conf.getAll == before
+
+
 def test_compaction_waits_for_a_stream_that_lags_behind(spark, lake):
     def catch_up():
         lake_feeds.start_serving_refresh(lake, lake.location("progress")).awaitTermination()
