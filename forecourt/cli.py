@@ -199,7 +199,8 @@ def _import_bronze(lake: Lake, options: Options) -> Any:
 def _withdraw(lake: Lake, options: Options) -> Any:
     """Take wrong loads out of bronze, silver and serving."""
     loads = lake.spark.range(1).select(F.explode(F.lit(options.loads)).alias("load_id"))
-    return withdraw_loads(lake, loads)
+    report = withdraw_loads(lake, loads)
+    return {"withdrawn": report.withdrawn, "dates": report.dates}
 
 
 @_command("restate", "csv")

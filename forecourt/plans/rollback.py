@@ -1,6 +1,7 @@
 """Withdraw loads that were found wrong after they had been published."""
 
-from dataclasses import dataclass
+from contextlib import nullcontext
+from dataclasses import dataclass, field
 
 from pyspark.sql import DataFrame
 
@@ -15,20 +16,24 @@ from forecourt.sources.stream_readers import next_rewrite, readers
 
 @dataclass(frozen=True)
 class RollbackReport:
-    """How many rows left bronze, and from which dates."""
+    """How many rows left bronze and from which dates, and the ``rows`` if they were asked for."""
 
     withdrawn: int
     dates: list[str]
+    rows: DataFrame | None = field(default=None, compare=False, repr=False)
 
 
-def withdraw_loads(lake: Lake, loads: DataFrame) -> RollbackReport:
+def withdraw_loads(lake: Lake, loads: DataFrame, keep_rows: bool = False) -> RollbackReport:
     """Leave bronze, silver and serving as if the loads of some ``load_id`` had never come.
 
     Only the bronze files and the years that hold their rows are rewritten. Bronze changes last, so
     after a stop the same call finds the same rows and finishes the job. A repeat changes nothing.
+
+    With ``keep_rows``, the report has the withdrawn rows, so that nobody need search a table for
+    them again. They last until the end of the caller's own ``temporary_scratch()``.
     """
-    bronze = lake.bronze
-    with temporary_scratch(), exclusive(lake.silver.folder), exclusive(bronze.folder):
+    bronze, scratch = lake.bronze, nullcontext() if keep_rows else temporary_scratch()
+    with scratch, exclusive(lake.silver.folder), exclusive(bronze.folder):
         ids = materialize(loads.select("load_id").distinct())
 
         def without_them(rows: DataFrame) -> DataFrame:
@@ -36,9 +41,10 @@ def withdraw_loads(lake: Lake, loads: DataFrame) -> RollbackReport:
 
         stored = bronze.scan()
         wrong = materialize(stored.join(ids, "load_id", "left_semi"))
+        kept = wrong.select(*bronze.schema.names) if keep_rows else None
         per_file = dict(wrong.groupBy("file").count().collect())
         if not per_file:
-            return RollbackReport(0, [])
+            return RollbackReport(0, [], kept)
         for reader in readers(bronze).values():
             if not reader.awaits(wrong, may_repeat=False).isEmpty():
                 raise RuntimeError(f"let the stream of {reader.checkpoint} catch up first")
@@ -49,4 +55,4 @@ def withdraw_loads(lake: Lake, loads: DataFrame) -> RollbackReport:
         change = bronze.stage(next_rewrite(bronze), without_them(bronze.scan(per_file)))
         change.retired = list(per_file)
         bronze.commit(change)
-        return RollbackReport(sum(per_file.values()), sorted(set(map(date_of, per_file))))
+        return RollbackReport(sum(per_file.values()), sorted(set(map(date_of, per_file))), kept)

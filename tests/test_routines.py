@@ -1,5 +1,7 @@
 """The lake's cycle, and withdrawing loads. The bad rows are made up for the tests."""
 
+from pathlib import PurePath
+
 import pytest
 
 from forecourt import schemas
@@ -9,6 +11,7 @@ from forecourt.plans.ingest import ingest_rows
 from forecourt.plans.publish import publish
 from forecourt.plans.refresh import refresh_brand_years
 from forecourt.plans.rollback import RollbackReport, withdraw_loads
+from forecourt.queries.publishing import load_rollback
 from forecourt.streaming import lake_feeds
 from tests.support import HEADER, at, data_files, feed, land, rows, stops_at, table, work_done
 
@@ -88,6 +91,26 @@ def test_a_withdrawal_does_not_shuffle_the_history_of_other_keys(spark, lake):
     assert lake.silver.read().count() == 60_000
 
 
+def test_a_withdrawal_hands_back_its_rows_with_their_repeats_and_nulls(spark, lake):
+    def stored(make, quantity, load_id):
+        return (2020, 1, make, quantity, None, at(0), "20240301", load_id, 1)
+
+    wrong = [stored(None, 9, 1), stored("A", 9, 1), stored("A", 9, 1)]
+    lake.bronze.append("all", table(spark, schemas.BRONZE, [*wrong, stored("A", 5, None)]))
+    publish(lake)
+    assert rows(withdraw_loads(lake, loads(spark, 1, 1, None), keep_rows=True).rows) == wrong
+    assert rows(withdraw_loads(lake, loads(spark), keep_rows=True).rows) == []
+    assert withdraw_loads(lake, loads(spark, 1)).rows is None
+    assert rows(lake.serving.read()) == [("A", "2020-01", 5, None)]
+
+
+def test_the_account_of_a_rollback_reads_one_version_of_each_silver_year(spark, data_dir):
+    account = load_rollback(spark, f"{data_dir}/sf0.001")
+    folders = {PurePath(file).parent for file in account.inputFiles() if "/silver/" in file}
+    assert len(folders) == len({folder.name for folder in folders}) > 0
+    assert not account.isEmpty()
+
+
 @pytest.mark.parametrize("words", [1, SIEVE_WORDS])
 def test_sifting_loses_no_row_however_full_the_sieve_is(spark, words):
     ids = [None, *range(500)]
