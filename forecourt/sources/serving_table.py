@@ -59,12 +59,12 @@ class ServingTable:
 
         def corrected(stored: DataFrame, withdrawn: DataFrame) -> DataFrame:
             suspects, others = sift(stored, withdrawn, SERVING_KEY)
-            suspects, withdrawn = materialize(suspects), withdrawn.hint("merge")
-            served = attach(suspects, withdrawn, whole_row, "left_semi")
-            keys = materialize(served.select(*SERVING_KEY))
+            marked = withdrawn.select(*whole_row, F.lit(True).alias("is_wrong"))
+            judged = materialize(attach(suspects, marked.hint("merge"), whole_row))
+            keys = judged.where("is_wrong").select(*SERVING_KEY)
             candidates, _ = sift(remaining, keys, SERVING_KEY)
             fallbacks = attach(_newest(candidates), keys.hint("merge"), SERVING_KEY, "left_semi")
-            return stack([others, attach(suspects, withdrawn, whole_row, "left_anti"), fallbacks])
+            return stack([others, judged.where("is_wrong IS NULL").drop("is_wrong"), fallbacks])
 
         with temporary_scratch():
             self.versions.merge(_with_year(wrong.distinct()), corrected)

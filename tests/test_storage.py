@@ -1,5 +1,6 @@
 """The guarantees of the lake's tables: whole changes, applied once, by one writer at a time."""
 
+import math
 import time
 from types import SimpleNamespace
 
@@ -12,7 +13,7 @@ from forecourt.runtime.folder import Folder, OwnFolder
 from forecourt.sources.dated_store import DatedStore
 from forecourt.sources.lease import AlreadyRunning, exclusive
 from forecourt.sources.versioned_table import ConcurrentWrite, VersionedTable
-from tests.support import data_files, final_plan, local, rows, sales, stops_at, table
+from tests.support import data_files, final_plan, local, rows, sales, stops_at, table, work_done
 
 THREE_DAYS = [(2020, 1, "A", day, None, 24 * day) for day in range(3)]
 
@@ -95,6 +96,50 @@ def test_serving_puts_replace_keys_and_a_batch_rewrites_only_its_year(spark, lak
     assert put(lake.serving.put, 3, hours=3) == [(3, None)]
 
 
+def test_a_withdrawal_matches_served_rows_with_nulls_repeats_and_odd_shares(spark, lake):
+    wrong = [
+        (2020, 1, None, 9, None, 1),
+        (2020, None, "No Month", 9, None, 1),
+        (2020, 1, "Gone", 9, math.nan),
+        (2020, 1, "Gone", 9, math.nan),
+        (2020, 1, "Zero", 9, 0.0),
+        (2020, 1, "Zero", 9, -0.0),
+        (2020, 1, "Equal", 3),
+        (2020, 1, "Outdated", 9, None, -1),
+    ]
+    remaining = [
+        (2020, 1, None, 1),
+        (2020, None, "No Month", 2),
+        (2020, 1, "Equal", 3),
+        (2020, 1, "Outdated", 4),
+        (2020, 1, "Other", 5),
+    ]
+    lake.serving.put(as_served(sales(spark, wrong + remaining)))
+    for withdrawn in (wrong, []):
+        lake.serving.withdraw(*(as_served(sales(spark, part)) for part in (withdrawn, remaining)))
+        expected = rows(as_served(sales(spark, remaining)), *schemas.SERVING.names)
+        assert rows(lake.serving.read()) == expected
+
+
+def test_withdrawn_rows_are_matched_with_the_served_ones_once(spark, lake):
+    remaining = as_served(sales(spark, [(2020, 1, "A", 1)]))
+    wrong = spark.range(50_000).selectExpr(
+        "if(id = 0, 'B', 'A') AS manufacturer",
+        "'2020-01' AS year_month",
+        "xxhash64(id) AS quantity",
+        "sin(id) AS market_share_pct",
+        "TIMESTAMP_NTZ '2024-02-01' AS ingested_at",
+    )
+    lake.serving.put(remaining.union(wrong))
+    with work_done(spark) as one_shuffle:
+        scratch.materialize(wrong.repartition(8, "quantity"))
+    with work_done(spark) as work:
+        lake.serving.withdraw(wrong, remaining)
+    # The wrong rows move once to lose their repeats, and once for the match.
+    assert work["shuffled"] < 2.5 * one_shuffle["shuffled"]
+    assert rows(lake.serving.read()) == [("A", "2020-01", 1, None)]
+
+
 def test_a_held_lease_turns_others_away_until_it_is_released(spark, tmp_path):
     folder = Folder(spark, str(tmp_path))
     with exclusive(folder, lease_seconds=2), pytest.raises(AlreadyRunning):
