stream_monthly_trend: look each brand-month up once

Symptom: The trend stream read every brand-month from its state twice per batch, the second time only to keep a count of state entries for the progress report.
Evidence: With 6,000,000 bronze rows, RocksDB served 7,231,970 lookups for 3,615,985 writes, in the stream's three costliest stages.
Fix: This stream no longer counts its state entries (numRowsTotal) unless the session sets trackTotalNumberOfRows. The state and the checkpoint keep their form.
Effect, together with 3 more commits on this code: at 1 GB of input CPU 1606 -> 1339 s, shuffle 2.20 -> 2.20 GB, spill 0.00 -> 0.00 GB, read 3.51 -> 3.06 GB, longest task 32 -> 24 s, peak JVM execution memory of a task 671 -> 671 MB; at 6 GB of input CPU 8709 -> 6691 s, shuffle 13.10 -> 13.10 GB, spill 0.97 -> 0.97 GB, read 21.21 -> 17.81 GB, longest task 205 -> 126 s, peak JVM execution memory of a task 2674 -> 2674 MB; with hot keys, at 1 GB of input CPU 1366 -> 1153 s, shuffle 2.08 -> 2.09 GB, spill 0.00 -> 0.00 GB, read 3.46 -> 3.02 GB, longest task 26 -> 18 s, peak JVM execution memory of a task 570 -> 570 MB.

@@ -10,6 +10,7 @@ from forecourt.operators import gate, gold, lookups, quality, reports
 from forecourt.plans.ingest import show_quarantine_change
 from forecourt.runtime.frames import stack
 from forecourt.runtime.scratch import cached
+from forecourt.runtime.session import settings
 from forecourt.schemas import LEADERBOARD, LONG, SERVED_MONTHS, TEXT, TIME, YEARLY_UNITS, columns
 from forecourt.sources.lake import Lake
 from forecourt.sources.versioned_table import VersionedTable
@@ -18,6 +19,7 @@ from forecourt.streaming.outputs import add_once, replace_keys
 from forecourt.streaming.runner import Batch, start
 
 _ERROR_COUNTERS = {f"{name}_errors": LONG for name in (*quality.COUNTED_FIELDS, "pct")}
+_COUNT_STATE = "spark.sql.streaming.stateStore.rocksdb.trackTotalNumberOfRows"
 
 # Each live result, with its columns and the one that it is partitioned by.
 LIVE_RESULTS = {
@@ -87,7 +89,8 @@ def start_monthly_trend(
 ) -> StreamingQuery:
     """Keep each month's units and exact number of brands current as bronze rows arrive.
 
-    The state has one small entry per brand-month rather than one set of brands per month.
+    The state has one small entry per brand-month rather than one set of brands per month. Progress
+    reports count these entries only if the session asks for it, as that looks each one up again.
     """
     table, key = live_table(lake, "monthly_trend"), ["year", "month"]
     rows, reader = bronze_stream(lake.bronze, checkpoint, files_per_batch)
@@ -106,7 +109,8 @@ def start_monthly_trend(
     units = rows.select(*key, "quantity", file_once.alias("file"), F.lit(False).alias("is_brand"))
     sighted = first_sightings(rows.select(*key, "make"))
     brands = sighted.select(*key, F.col("make").isNotNull().alias("is_brand"))
-    return start(stack([units, brands]), update, checkpoint, every)
+    with settings(lake.spark, {_COUNT_STATE: lake.spark.conf.get(_COUNT_STATE, "false")}):
+        return start(stack([units, brands]), update, checkpoint, every)
 
 
 def start_gate_metrics(

@@ -134,6 +134,19 @@ def test_the_monthly_trend_caches_no_brand_and_the_name_of_a_split_file_once(spa
     assert rows(live_table(lake, "monthly_trend").read()) == [(2020, 1, 5_000, 5_000)]
 
 
+def test_the_monthly_trend_looks_a_brand_month_up_once_unless_asked_to_count(spark, lake):
+    def state_after(name):
+        lake.bronze.append(name, sales(spark, [(2020, 1, f"{name} {n}", 1) for n in range(100)]))
+        query = live_results.start_monthly_trend(lake, lake.location("progress"))
+        query.awaitTermination()
+        return query.recentProgress[0].stateOperators[0]
+
+    assert state_after("one").customMetrics["rocksdbGetCount"] == 100
+    with settings(spark, {"spark.sql.streaming.stateStore.rocksdb.trackTotalNumberOfRows": "true"}):
+        assert state_after("two").numRowsTotal == 200
+    assert rows(live_table(lake, "monthly_trend").read()) == [(2020, 1, 200, 200)]
+
+
 def test_the_monthly_trend_takes_nulls_and_repeats_and_confirms_every_file(spark, lake):
     def start():
         return live_results.start_monthly_trend(lake, lake.location("progress"))
